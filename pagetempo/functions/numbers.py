@@ -43,6 +43,10 @@ def money_sum(amount: Column | str) -> Column:
     return F.coalesce(ordinary + unusual, ordinary, unusual)
 
 
+def percentile_of(values: Column, percent: int) -> Column:
+    """The value at the nearest rank of a short array; null if it is empty."""
+    return F.get(F.sort_array(values), nearest_rank(F.array_size(values), percent).cast("int") - 1)
+
+
 def median_of(values: Column) -> Column:
-    """The lower median of a non-empty array."""
-    return F.element_at(F.sort_array(values), nearest_rank(F.array_size(values), 50).cast("int"))
+    return percentile_of(values, 50)

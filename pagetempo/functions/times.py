@@ -33,6 +33,11 @@ def monday_of(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def weeks_between(monday: Column | str, day: Column | str) -> Column:
+    """How many weeks after the one that starts on `monday` a day lies."""
+    return floor_divide(F.datediff(day, monday), 7).cast("int")
+
+
 def compact_date(day: Column | str) -> Column:
     return F.date_format(day, "yyyyMMdd")
 

@@ -5,6 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetempo.functions.times import shifted, time_slot
+
+BLOCKS_PER_SPAN = 60
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first n rows of each group, numbered from 1. Spark cuts each task's rows to n before it shuffles."""
@@ -65,3 +69,35 @@ def with_previous(
     across = Window.partitionBy(*keys, interior_block).orderBy(*order)
     linked = marked.withColumn(name, F.when(F.col("_opens"), F.lag(column).over(across)).otherwise(F.col(name)))
     return linked.drop("_block", "_opens", "_closes")
+
+
+def with_trailing_totals(
+    rows: DataFrame, keys: Sequence[str], time: str, span: int, sums: Sequence[str], maxima: Sequence[str]
+) -> DataFrame:
+    """Replace columns by their sum or maximum over the group's last `span` microseconds, both ends included.
+
+    Keys and times must not be null, and `span` must be a multiple of `BLOCKS_PER_SPAN`. Spark's sliding frames
+    take a group to one task and add up each frame anew. Here time is cut into blocks, and a frame is the end of one
+    block, some whole blocks and the start of the row's own. Each row is echoed `span` later, which brings that end
+    into the row's own block, so both edges are running totals.
+    """
+    functions = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+    cell, is_echo = [*keys, "_block"], F.col("_echo") == 1
+    both = rows.select("*", F.posexplode(F.array(time, shifted(time, span))).alias("_echo", "_at"))
+    both = both.withColumn("_block", time_slot("_at", span // BLOCKS_PER_SPAN))
+
+    def running(order: Column, counted: Column) -> Column:
+        frame = Window.partitionBy(*cell).orderBy(order)
+        return F.struct(*(f(F.when(counted, F.col(name))).over(frame).alias(name) for name, f in functions.items()))
+
+    edges = both.withColumns({"_head": running(F.asc("_at"), ~is_echo), "_tail": running(F.desc("_at"), is_echo)})
+    whole_blocks = Window.partitionBy(*keys).orderBy("_block").rangeBetween(1 - BLOCKS_PER_SPAN, -1)
+    middles = (
+        both.where(~is_echo)
+        .groupBy(*cell)
+        .agg(F.struct(*(f(f(name)).over(whole_blocks).alias(name) for name, f in functions.items())).alias("_middle"))
+    )
+    parts = {name: [F.col(part)[name] for part in ("_tail", "_middle", "_head")] for name in functions}
+    totals = {name: sum(map(F.zeroifnull, parts[name])) for name in sums}
+    totals |= {name: F.greatest(*parts[name]) for name in maxima}
+    return edges.where(~is_echo).join(middles, cell).withColumns(totals).select(*rows.columns)

@@ -15,12 +15,16 @@ REVENUE_TOLERANCE = 0.000001
 
 def upsert(
     table: VersionedTable,
-    partitions: Collection[str],
+    partitions: Collection[str] | None,
     outdated: DataFrame,
     rows: DataFrame,
     batch_id: int | None = None,
 ) -> None:
-    """In one step, remove from `partitions` the rows that match the key columns of `outdated`, and add `rows`."""
+    """In one step, remove the rows that match the key columns of `outdated` and add `rows`.
+
+    Only `partitions` are searched and rewritten. None means all, which suits small tables.
+    """
+    partitions = table.version().partitions if partitions is None else partitions
     kept = lookup(table.read(partitions, like=rows), outdated, outdated.columns, "anti")
     table.append(kept.unionByName(rows), drop=partitions, batch_id=batch_id)
 

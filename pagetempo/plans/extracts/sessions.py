@@ -20,14 +20,12 @@ from pagetempo.operators.summary import (
     session_groups,
     session_label_values,
 )
-from pagetempo.schema import SUMMARY_COLUMNS, SUMMARY_KEY
+from pagetempo.schema import SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY
 from pagetempo.sources.export import SiteData
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import materialize, scratch_path
 from pagetempo.sources.tables import VersionedTable
 
-LABELS = ["user_type", "session_engagement"]
-
 
 def label_sessions(events: DataFrame) -> DataFrame:
     """One row per session: its labels, its number of summary rows, its first and last time, and its shards.
@@ -68,7 +66,7 @@ def nest_measurements(measurements: DataFrame, span: int = DAY) -> DataFrame:
     """
     element = F.struct("event_timestamp", "metric_id", "metric_name", "metric_value", "page_path")
     return (
-        measurements.groupBy("ga_session_id", "day", *LABELS, time_slot("event_timestamp", span).alias("slot"))
+        measurements.groupBy("ga_session_id", "day", *SESSION_LABELS, time_slot("event_timestamp", span).alias("slot"))
         .agg(F.count("*").alias("measurement_count"), F.sort_array(F.collect_list(element)).alias("measurements"))
         .drop("slot")
     )
@@ -134,8 +132,8 @@ def draw_sessions(sessions: DataFrame, percent: int) -> DataFrame:
     no ties, and the cut-off is an exact percentile of it: no stratum has to be sorted or numbered in one task.
     """
     lots = sessions.withColumn("lot", F.xxhash64("ga_session_id"))
-    four_strata = percentiles(lots, LABELS, [percent], value="lot", count_as="sessions")
-    return lots.join(F.broadcast(four_strata), LABELS).select(
+    four_strata = percentiles(lots, SESSION_LABELS, [percent], value="lot", count_as="sessions")
+    return lots.join(F.broadcast(four_strata), list(SESSION_LABELS)).select(
         *sessions.columns,
         (F.col("sessions") / nearest_rank(F.col("sessions"), percent)).alias("weight"),
         (F.col("lot") <= F.col(f"p{percent}")).alias("sampled"),

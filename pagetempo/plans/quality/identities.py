@@ -10,12 +10,10 @@ from pagetempo.operators.joins import lookup, overall, with_group_totals
 from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.operators.summary import kept_reports, marks_engagement, marks_new_user
-from pagetempo.schema import DESCRIPTIVE_COLUMNS, SUMMARY_KEY
+from pagetempo.schema import DESCRIPTIVE_COLUMNS, SUMMARY_KEY, VISITOR
 from pagetempo.sources.export import SiteData
 from pagetempo.sources.scratch import materialize
 
-VISITOR = "user_pseudo_id"
-
 
 def shared_session_ids(events: DataFrame) -> DataFrame:
     """Session ids with several visitors. Their labels conflict if only some of them are new, or some engaged."""

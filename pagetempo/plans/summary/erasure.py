@@ -8,14 +8,12 @@ from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.summary import kept_reports, merge_groups, summarize, summarize_groups
 from pagetempo.operators.upserts import correct_sessions
-from pagetempo.schema import KEPT_EVENTS
+from pagetempo.schema import KEPT_EVENTS, VISITOR
 from pagetempo.sources.export import SiteData
 from pagetempo.sources.layouts import summary_table, table_by_shard
 from pagetempo.sources.scratch import materialize, scratch_path
 from pagetempo.sources.tables import VersionedTable
 
-VISITOR = ["user_pseudo_id"]
-
 
 def receipt_table(spark: SparkSession, root: str) -> VersionedTable:
     """One row per request that was carried out: `request_id`, `requested_at` and `events_removed`, but no cookie."""
@@ -33,29 +31,29 @@ def erase_visitors(
 
     The erasure is complete once the storage's retention job has purged the returned folders.
     """
-    visitors = materialize(having(requests, *VISITOR).groupBy(*VISITOR).agg(F.min("request_id").alias("request_id")))
+    visitors = materialize(having(requests, VISITOR).groupBy(VISITOR).agg(F.min("request_id").alias("request_id")))
     events = shards.read()
     in_summary = F.when(F.col("event_name").isin(*KEPT_EVENTS), F.col("ga_session_id")).alias("ga_session_id")
     found = materialize(
-        lookup(flatten(events, *VISITOR, "event_date", "event_name", "ga_session_id"), visitors, VISITOR)
+        lookup(flatten(events, VISITOR, "event_date", "event_name", "ga_session_id"), visitors, [VISITOR])
         .groupBy("request_id", "event_date", in_summary)
         .count()
     )
     touched = shards.partitions_of(found)
     if touched:
         sessions = materialize(having(found, "ga_session_id").select("ga_session_id").distinct())
-        remaining = lookup(lookup(kept_reports(events), sessions, sessions.columns, "semi"), visitors, VISITOR, "anti")
+        remaining = lookup(lookup(kept_reports(events), sessions, sessions.columns, "semi"), visitors, [VISITOR], "anti")
         correct_sessions(summary, sessions, summarize_groups(merge_groups(remaining)))
     _record_receipts(requests, found, receipts)
     if touched:
-        shards.append(lookup(shards.read(touched), visitors, VISITOR, "anti"), drop=touched)
+        shards.append(lookup(shards.read(touched), visitors, [VISITOR], "anti"), drop=touched)
     return shards.retired_folders() + summary.retired_folders()
 
 
 def _record_receipts(requests: DataFrame, found: DataFrame, receipts: VersionedTable) -> None:
     """A visitor's events count towards their first request. Requests that have a receipt keep it."""
     removed = found.groupBy("request_id").agg(F.sum("count").alias("events_removed"))
-    rows = lookup(requests.drop(*VISITOR), removed, ["request_id"], "left").fillna({"events_removed": 0})
+    rows = lookup(requests.drop(VISITOR), removed, ["request_id"], "left").fillna({"events_removed": 0})
     receipts.append(lookup(rows, receipts.read(like=rows).select("request_id"), ["request_id"], "anti"))
 
 

@@ -21,12 +21,16 @@ KEPT_EVENTS = METRICS + SESSION_MARKERS
 SUMMARY_PARAMS = ("ga_session_id", "metric_id", "page_location", "debug_target", "session_engaged", "metric_value")
 
 # The session labels that dashboards expect.
+SESSION_LABELS = ("user_type", "session_engagement")
 NEW_USER, RETURNING_USER = "New user", "Returning user"
 ENGAGED, NOT_ENGAGED = "Engaged", "Not engaged"
 
 # Shards are cut at midnight in the site's zone, which has no daylight saving.
 SITE_UTC_OFFSET_HOURS = -6
 
+# The browser cookie, which stands for a visitor.
+VISITOR = "user_pseudo_id"
+
 DESCRIPTIVE_COLUMNS = (
     "country",
     "device_category",

@@ -9,15 +9,20 @@ class Folder:
     """A folder on HDFS, an object store or a local disk, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._hadoop_path(path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def find(self, pattern: str) -> list[str]:
-        """Paths that match a glob pattern, relative to this folder."""
+        """Paths that match a glob pattern, sorted and relative to this folder."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._child(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last in sorted order of the file names that match."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -37,12 +42,21 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(made)
-        self._system.deleteOnExit(made)
-        return made.toString()
-
     def _child(self, name: str):
-        return self._hadoop.Path(self._path, name)
+        return self._hadoop_path(self._location, name)
+
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._child(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside `parent`. It goes away on `remove` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/pagetempo-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetempo.sources.folders import Folder
+from pagetempo.sources.folders import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,22 +20,42 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+class Workspace:
+    """A new folder in the shared one. In a `with` block, it is removed at the end with all that it holds."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def new_path(self, name: str) -> str:
+        return f"{self._folder.path}/{name}-{uuid.uuid4().hex}"
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        path = self.new_path("step")
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 @functools.cache
-def _workspace(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).create_temporary("pagetempo")
+def _session_workspace(spark: SparkSession) -> Workspace:
+    return Workspace(spark)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path for data that lasts as long as the application."""
-    return f"{_workspace(spark)}/{name}-{uuid.uuid4().hex}"
+    return _session_workspace(spark).new_path(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from shared storage.
+    """Compute the rows once and read them back from shared storage, where they last as long as the application.
 
     Use it before several branches read a costly result, which Spark would otherwise compute for each, and to cut
     lineage in loops. The planner then also knows the result's real size when it decides what to broadcast.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _session_workspace(rows.sparkSession).materialize(rows)

@@ -104,6 +104,17 @@ class VersionedTable:
         """Names of the partitions that these rows fall in: one short string for each folder."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
+    def stored_partitions_of(self, rows: DataFrame) -> set[str]:
+        """Those of `partitions_of` that hold rows already."""
+        stored = self.version().partitions
+        return stored and stored & self.partitions_of(rows)
+
+    def stored_partitions_from(self, rows: DataFrame) -> set[str]:
+        """The partitions that hold rows already, from the first that these rows fall in onwards."""
+        stored = self.version().partitions
+        wanted = stored and self.partitions_of(rows)
+        return {name for name in stored if wanted and name >= min(wanted)}
+
     def arranged(self, rows: DataFrame, outer_levels: Sequence[str] = ()) -> DataFrame:
         """Rows ready for a partitioned write. Rebalancing merges small partitions and splits large ones."""
         levels = [*outer_levels, *self.partition_by]
@@ -137,10 +148,9 @@ class VersionedTable:
         )
         self._log().create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows the whole table."""
-        base = self.version()
-        self.commit(base, rows.schema, self.stage(rows), drop=base.partitions)
+        self.append(rows, self.version().partitions, batch_id)
 
     def append(self, rows: DataFrame, drop: Collection[str] = (), batch_id: int | None = None) -> None:
         """Add rows and, in the same step, drop what the partitions `drop` held before.
