@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def floor_divide(number: Column, divisor: int) -> Column:
-    """Integer division that rounds down, also below zero, without passing through a double."""
+    """Integer division towards minus infinity, without passing through a double."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 

@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def non_empty(text: Column) -> Column:
+    """Null in place of empty text. `nullif` would add a projection that keeps the scan from pruning nested fields."""
+    return F.when(text != "", text)
+
+
 def without_query(url: Column) -> Column:
     """The address before its first `?`, or null if nothing comes before it."""
-    return F.nullif(F.substring_index(url, "?", 1), F.lit(""))
+    return non_empty(F.substring_index(url, "?", 1))
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Nested events as flat, typed columns."""
 
+import functools
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -34,11 +35,16 @@ FIELDS: dict[str, Callable[[], Column]] = {
 }
 
 
+@functools.cache
+def _field(name: str) -> Column:
+    return FIELDS[name]().alias(name) if name in FIELDS else F.col(name)
+
+
 def flatten(events: DataFrame, *columns: str, named: Iterable[str] | None = None) -> DataFrame:
     """One flat row for each event, or for each event with one of the names `named`. Works on streams too."""
     if named is not None:
         events = events.where(F.col("event_name").isin(*named))
-    return events.select([FIELDS[name]().alias(name) if name in FIELDS else name for name in columns])
+    return events.select(*map(_field, columns))
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:

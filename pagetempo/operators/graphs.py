@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetempo.operators.joins import lookup
-from pagetempo.sources.scratch import materialize
+from pagetempo.sources.scratch import LoopState, materialize
 
 STEPS_PER_CHECKPOINT = 6
 
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    loop = LoopState()
+    links = loop.store(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = loop.store(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -65,7 +66,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     # A move of chance 0 from each node to itself keeps the nodes without incoming links in every step.
     staying = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("chance"))
     moves = materialize(followed.unionByName(staying))
-    state = materialize(
+    loop = LoopState()
+    state = loop.store(
         moves.groupBy("source").agg((1 - F.sum("chance")).alias("jump_chance")).withColumn("mass", F.lit(1.0))
     )
     size, total, jumping = state.agg(F.count("*"), F.sum("mass"), F.sum("jump_chance")).first()
@@ -78,7 +80,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
             masses = lookup(moves, masses, ["source"]).groupBy("target").agg(arriving.alias("mass"))
             masses = masses.withColumnRenamed("target", "source")
         before = state.select("source", "jump_chance", F.col("mass").alias("before"))
-        state = materialize(masses.join(before, "source"))
+        state = loop.store(masses.join(before, "source"))
         growth = F.col("mass") / F.col("before")
         total, jumping, spread = state.agg(
             F.sum("mass"), F.sum(F.col("mass") * F.col("jump_chance")), F.max(growth) / F.min(growth) - 1

@@ -34,13 +34,13 @@ def with_group_totals(
     """Put aggregates of each group on all its rows, as a window would, without bringing the group to one task.
 
     Each total is (function, expression), the function being `min`, `max` or a sum. Rows must be distinct and
-    keys not null. A group is cut into slices by a hash of the whole row, and only one line per slice meets in a
-    window. Because that hash needs every column, both sides of the join are served by the same shuffle, and the
-    input is computed once.
+    keys not null. A group is cut into slices by a hash of the row, and only one line per slice meets in a window.
+    Because that hash needs every column, both sides of the join reuse the input's last shuffle and the source is
+    scanned once. Of a double it takes only whether it is null, as a sum may differ in its last bits between sides.
     """
     slice_key = ["_slice", *keys]
-    sliced = rows.withColumn("_slice", F.xxhash64(*rows.columns).bitwiseAND(SLICES_PER_GROUP - 1))
-    sliced = sliced.repartition(*slice_key)
+    row_hash = F.xxhash64(*(F.isnull(name) if kind == "double" else name for name, kind in rows.dtypes))
+    sliced = rows.withColumn("_slice", row_hash.bitwiseAND(SLICES_PER_GROUP - 1)).repartition(*slice_key)
     per_slice = sliced.groupBy(*slice_key).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     group = Window.partitionBy(*keys)
     per_group = per_slice.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})

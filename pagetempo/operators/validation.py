@@ -1,5 +1,9 @@
 """Checks on the parameters that the summary reads."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +11,10 @@ from pagetempo.functions import params
 from pagetempo.schema import KEPT_EVENTS, SUMMARY_PARAMS
 
 
+class InvalidEventError(ValueError):
+    """A strict run met an event with a repeated key or a malformed number."""
+
+
 def _checks() -> list[tuple[str, str, Column]]:
     repeated = [("repeated_key", key, params.is_repeated(key)) for key in SUMMARY_PARAMS]
     return [*repeated, ("malformed_number", "session_engaged", params.is_malformed_number("session_engaged"))]
@@ -27,8 +35,15 @@ def is_offending() -> Column:
     return F.coalesce(F.col("event_name").isin(*KEPT_EVENTS) & any_problem, F.lit(False))
 
 
-def require_valid(events: DataFrame) -> DataFrame:
-    """The same events, but the job fails at the first offending one. It takes no extra pass."""
+@contextmanager
+def strictly(events: DataFrame) -> Iterator[DataFrame]:
+    """The same events, but a job in the block stops with InvalidEventError at an offending one, in no extra pass."""
     details = F.struct("event_date", "event_timestamp", problems().alias("problems"))
-    message = F.concat(F.lit("Invalid event: "), F.to_json(details))
-    return events.where(F.when(is_offending(), F.raise_error(message)).otherwise(True))
+    failure = F.raise_error(F.concat(F.lit("Invalid event: "), F.to_json(details)))
+    try:
+        yield events.where(F.when(is_offending(), failure).otherwise(True))
+    except Exception as error:
+        # How Spark wraps the failure depends on how many stages were running.
+        if found := re.search(r"Invalid event: \{.*\}", str(error)):
+            raise InvalidEventError(found[0]) from error
+        raise

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetempo.functions.urls import non_empty
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup, with_limits
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.ordered import top_per_group
-from pagetempo.plans.alerts.limits import CHECK_KEY, CHECKED_DAYS, daily_checks
+from pagetempo.plans.alerts.limits import CHECKED_DAYS, CHECK_KEY, daily_checks
 from pagetempo.plans.alerts.releases import with_live_release
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 BASELINE_DAYS = 14
@@ -17,6 +17,7 @@ BASELINE_DAYS = 14
 ALLOWED_BAD_SHARE = 0.25
 # A suspect's own history counts fully once it is well above this many measurements.
 PRIOR_MEASUREMENTS = 20
+CAUSES_PER_KIND = 2
 KINDS = ["page", "element", "device", "country", "traffic_medium", "release"]
 
 
@@ -54,7 +55,8 @@ def explain_alerts(measurements: DataFrame, thresholds: DataFrame, releases: Dat
         .withColumns({"excess_bad": _excess(F.col("expected_bad_share")), "evidence": _evidence()})
     )
     order = [F.desc("evidence"), "kind", "cause"]
-    shortlist = top_per_group(top_per_group(scored, [*CHECK_KEY, "kind"], order, 2, "kind_rank"), CHECK_KEY, order, causes, "cause_rank")
+    leaders = top_per_group(scored, [*CHECK_KEY, "kind"], order, CAUSES_PER_KIND, "kind_rank")
+    shortlist = top_per_group(leaders, CHECK_KEY, order, causes, "cause_rank")
     explained = F.when(F.col("total_excess") > 0, F.col("excess_bad") / F.col("total_excess"))
     return (
         lookup(shortlist.where((F.col("excess_bad") > 0) | (F.col("cause_rank") == 1)), alerts, CHECK_KEY)
@@ -78,7 +80,7 @@ def _with_suspects(measurements: DataFrame, thresholds: DataFrame, releases: Dat
         "metric_value",
         (F.col("metric_value") > F.col("good_max")).alias("is_bad"),
         F.col("page_path").alias("page"),
-        F.nullif("debug_target", F.lit("")).alias("element"),
+        non_empty(F.col("debug_target")).alias("element"),
         F.col("device_category").alias("device"),
         "country",
         "traffic_medium",
@@ -120,4 +122,4 @@ def _evidence() -> Column:
 def alert_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each raised alert, a short ranked list of the pages, elements, audiences or releases behind it."""
     site = SiteData(spark, data_dir)
-    return explain_alerts(measurements_of(site.daily_events()), site.thresholds(), site.releases())
+    return explain_alerts(site.measurements(), site.thresholds(), site.releases())

@@ -7,9 +7,8 @@ from pagetempo.functions.numbers import median_of
 from pagetempo.functions.times import monday_of
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup, overall, with_limits
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.percentiles import percentiles
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 PAGE_SERIES = ["page_path", "metric_name"]
@@ -31,14 +30,15 @@ def find_regressions(
         with_limits(compared, thresholds)
         .where(F.col("previous_week_start") == F.date_sub("week_start", 7))
         .where((p75 > F.col("good_max")) & (p75 > factor * previous))
-        .select(*weekly.columns, "previous_measurements", previous, F.when(previous > 0, p75 / previous).alias("p75_ratio"))
+        .select(*weekly.columns, "previous_measurements", previous)
+        .withColumn("p75_ratio", F.when(previous > 0, p75 / previous))
     )
 
 
 def weekly_page_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that became clearly worse from one week to the next and now miss the limit."""
     site = SiteData(spark, data_dir)
-    return find_regressions(measurements_of(site.daily_events()), site.thresholds())
+    return find_regressions(site.measurements(), site.thresholds())
 
 
 def find_change_points(measurements: DataFrame, min_days: int = 14, min_run: int = 5) -> DataFrame:
@@ -50,7 +50,10 @@ def find_change_points(measurements: DataFrame, min_days: int = 14, min_run: int
     series = (
         percentiles(having(measurements, "page_path"), [*PAGE_SERIES, "day"])
         .groupBy(*PAGE_SERIES)
-        .agg(F.count("*").cast("int").alias("days"), F.sort_array(F.collect_list(F.struct("day", "p75"))).alias("points"))
+        .agg(
+            F.count("*").cast("int").alias("days"),
+            F.sort_array(F.collect_list(F.struct("day", "p75"))).alias("points"),
+        )
         .where(F.col("days") >= min_days)
         .withColumn("values", F.col("points.p75"))
     )
@@ -85,7 +88,7 @@ def _deviation(values: Column) -> Column:
 
 def page_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each page's level of a metric shifted most clearly."""
-    return find_change_points(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return find_change_points(SiteData(spark, data_dir).measurements())
 
 
 def decompose_good_share(measurements: DataFrame, thresholds: DataFrame, days: int = 14) -> DataFrame:
@@ -125,4 +128,4 @@ def decompose_good_share(measurements: DataFrame, thresholds: DataFrame, days: i
 def traffic_mix_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change in the share of good experiences explained: did the site change, or only its mix of visitors?"""
     site = SiteData(spark, data_dir)
-    return decompose_good_share(measurements_of(site.daily_events()), site.thresholds())
+    return decompose_good_share(site.measurements(), site.thresholds())

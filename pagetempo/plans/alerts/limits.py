@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetempo.operators.joins import lookup, overall, with_limits
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.percentiles import percentiles, trailing_percentile, value_counts
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import table_by_metric
 from pagetempo.sources.scratch import materialize, scratch_path
 from pagetempo.sources.tables import VersionedTable
@@ -40,12 +39,17 @@ def notify(checks: DataFrame, outbox: VersionedTable) -> None:
     outbox.append(lookup(records, outbox.read(like=records).select(*CHECK_KEY), CHECK_KEY, "anti"))
 
 
+def check_and_notify(measurements: DataFrame, thresholds: DataFrame, outbox: VersionedTable) -> DataFrame:
+    """The daily job: run the checks, record their alerts, and return the checks."""
+    checks = materialize(daily_checks(measurements, thresholds))
+    notify(checks, outbox)
+    return checks
+
+
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily alert check: each metric whose recent 75th percentile is worse than the site's limit."""
-    site = SiteData(spark, data_dir)
-    checks = materialize(daily_checks(measurements_of(site.daily_events()), site.thresholds()))
-    notify(checks, table_by_metric(spark, scratch_path(spark, "notifications")))
-    return checks
+    site, outbox = SiteData(spark, data_dir), table_by_metric(spark, scratch_path(spark, "notifications"))
+    return check_and_notify(site.measurements(), site.thresholds(), outbox)
 
 
 def find_episodes(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -74,4 +78,4 @@ def find_episodes(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
 def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily breaches of a limit turned into episodes with a start, an end and a worst day."""
     site = SiteData(spark, data_dir)
-    return find_episodes(measurements_of(site.daily_events()), site.thresholds())
+    return find_episodes(site.measurements(), site.thresholds())

@@ -7,9 +7,8 @@ from pagetempo.functions.times import day_of
 from pagetempo.functions.urls import ascii_lower, host_of
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.percentiles import percentiles
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 
 RELEASE_ORDER = ["released_at", "release_id"]
 
@@ -62,4 +61,4 @@ def compare_releases(measurements: DataFrame, releases: DataFrame) -> DataFrame:
 def release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each release moved each metric on its host."""
     site = SiteData(spark, data_dir)
-    return compare_releases(measurements_of(site.daily_events()), site.releases())
+    return compare_releases(site.measurements(), site.releases())

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import rating
 from pagetempo.operators.joins import with_limits
-from pagetempo.operators.measurements import measurements_of
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 ATTRIBUTES = ["country", "device_category", "device_os", "traffic_medium", "page_path"]
@@ -64,4 +63,4 @@ def _product(a: Column, b: Column) -> Column:
 def slow_segment_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of pages and audiences in which poor experiences are far more common than usual."""
     site = SiteData(spark, data_dir)
-    return mine_slow_segments(measurements_of(site.daily_events()), site.thresholds())
+    return mine_slow_segments(site.measurements(), site.thresholds())

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from pagetempo.functions.numbers import magnitude_bucket
 from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import lookup
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.ordered import with_sums_before
 from pagetempo.operators.percentiles import FINE_BUCKETS, percentiles, value_counts
 from pagetempo.schema import VISITOR
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 ARM = ["metric_name", "variant"]
@@ -75,5 +74,5 @@ def _tie_term(count: Column) -> Column:
 
 def experiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each experiment variant made the site faster than its control, counting each visitor once."""
-    events = SiteData(spark, data_dir).daily_events()
-    return compare_variants(visitor_scores(events, measurements_of(events)))
+    site = SiteData(spark, data_dir)
+    return compare_variants(visitor_scores(site.daily_events(), site.measurements()))

@@ -13,7 +13,7 @@ from pagetempo.operators.measurements import earliest_lcp
 from pagetempo.operators.sessions import SESSION, landings, with_lcp_rating
 from pagetempo.operators.summary import session_groups
 from pagetempo.schema import ENGAGED, VISITOR
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 # The shop's events from product view to purchase, in order.

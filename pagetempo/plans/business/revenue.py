@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from pagetempo.functions.metrics import rating_counts
 from pagetempo.functions.numbers import is_finite, money_sum, nearest_rank
 from pagetempo.operators.joins import lookup, with_limits
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.sessions import SESSION, landings, with_lcp_rating, with_orders
 from pagetempo.plans.pages.sections import assign_page_groups
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 AUDIENCE = ["user_type", "device_category", "traffic_medium"]
@@ -49,8 +48,7 @@ def compare_revenue(measurements: DataFrame, events: DataFrame, thresholds: Data
 def revenue_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion and revenue of the sessions with good, middling and poor experiences of each metric."""
     site = SiteData(spark, data_dir)
-    events = site.daily_events()
-    return compare_revenue(measurements_of(events), events, site.thresholds())
+    return compare_revenue(site.measurements(), site.daily_events(), site.thresholds())
 
 
 def estimate_speedup_gain(sessions: DataFrame) -> DataFrame:

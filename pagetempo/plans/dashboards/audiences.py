@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetempo.operators.joins import lookup, with_limits
-from pagetempo.operators.measurements import labelled_measurements_of, measurements_of
 from pagetempo.operators.percentiles import percentiles, value_counts
 from pagetempo.operators.subtotals import at_levels, cube_levels, drill_levels
-from pagetempo.sources.export import SiteData
+from pagetempo.schema import VISITOR
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 
@@ -34,14 +34,14 @@ def cube_audiences(measurements: DataFrame) -> DataFrame:
 
 def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """New against returning users, engaged against other sessions, and devices, in every combination."""
-    return cube_audiences(labelled_measurements_of(SiteData(spark, data_dir).daily_events(), "device_category"))
+    return cube_audiences(SiteData(spark, data_dir).labelled_measurements("device_category"))
 
 
 def drill_into_traffic(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Visitors, p75 and good share for all traffic (depth 0), then by medium, source and campaign."""
     path = ["traffic_medium", "traffic_source", "traffic_name"]
     finest, keys, levels = ["metric_name", *path], ["metric_name", "depth", *path], drill_levels(path)
-    rows = materialize(with_limits(measurements, thresholds).select(*finest, "good_max", "user_pseudo_id", "metric_value"))
+    rows = materialize(with_limits(measurements, thresholds).select(*finest, "good_max", VISITOR, "metric_value"))
     speeds = percentiles(
         at_levels(value_counts(rows, [*finest, "good_max"]), "depth", levels),
         [*keys, "good_max"],
@@ -49,9 +49,9 @@ def drill_into_traffic(measurements: DataFrame, thresholds: DataFrame) -> DataFr
         count_where={"good": F.col("metric_value") <= F.col("good_max")},
     )
     visitors = (
-        at_levels(rows.select(*finest, "user_pseudo_id").distinct(), "depth", levels)
+        at_levels(rows.select(*finest, VISITOR).distinct(), "depth", levels)
         .groupBy(*keys)
-        .agg(F.count_distinct("user_pseudo_id").alias("visitors"))
+        .agg(F.count_distinct(VISITOR).alias("visitors"))
     )
     good_share = (F.col("good") / F.col("measurements")).alias("good_share")
     return lookup(speeds, visitors, keys).select(*keys, "measurements", "visitors", "p75", good_share)
@@ -60,7 +60,7 @@ def drill_into_traffic(measurements: DataFrame, thresholds: DataFrame) -> DataFr
 def traffic_source_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """From medium to source to campaign: how fast the site is for the visitors each one brings."""
     site = SiteData(spark, data_dir)
-    return drill_into_traffic(measurements_of(site.daily_events()), site.thresholds())
+    return drill_into_traffic(site.measurements(), site.thresholds())
 
 
 def rank_countries(measurements: DataFrame, min_measurements: int = 10) -> DataFrame:
@@ -79,4 +79,4 @@ def rank_countries(measurements: DataFrame, min_measurements: int = 10) -> DataF
 
 def country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by slowness for each metric and operating system."""
-    return rank_countries(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return rank_countries(SiteData(spark, data_dir).measurements())

@@ -10,12 +10,11 @@ from pagetempo.functions.numbers import clamp, magnitude_bucket
 from pagetempo.functions.times import monday_of
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup, with_limits
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.ordered import with_sums_before
 from pagetempo.operators.page_loads import metric_values, page_loads
 from pagetempo.operators.percentiles import FINE_BUCKETS, percentiles
 from pagetempo.schema import METRICS
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 HEADLINE_PERCENTS = (50, 75, 90, 95, 99)
@@ -31,7 +30,7 @@ def headline_percentiles(measurements: DataFrame) -> DataFrame:
 
 def metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline: exact percentiles of each metric over the whole history."""
-    return headline_percentiles(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return headline_percentiles(SiteData(spark, data_dir).measurements())
 
 
 def weekly_ratings(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def weekly_ratings(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly shares of good, middling and poor experiences for each metric and device category."""
     site = SiteData(spark, data_dir)
-    return weekly_ratings(measurements_of(site.daily_events()), site.thresholds())
+    return weekly_ratings(site.measurements(), site.thresholds())
 
 
 def limit_histogram(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -58,7 +57,10 @@ def limit_histogram(measurements: DataFrame, thresholds: DataFrame) -> DataFrame
         .groupBy("metric_name", "good_max", F.floor(clamp(scaled, 0, LAST_BUCKET)).cast("int").alias("bucket"))
         .count()
         .groupBy("metric_name", "good_max")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "count"))).alias("counts"), F.sum("count").alias("total"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("bucket", "count"))).alias("counts"),
+            F.sum("count").alias("total"),
+        )
     )
     buckets = filled.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(LAST_BUCKET))))
     count = F.zeroifnull(F.try_element_at("counts", F.col("bucket")))
@@ -75,7 +77,7 @@ def limit_histogram(measurements: DataFrame, thresholds: DataFrame) -> DataFrame
 def metric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's distribution in buckets scaled to its good limit, with cumulative shares."""
     site = SiteData(spark, data_dir)
-    return limit_histogram(measurements_of(site.daily_events()), site.thresholds())
+    return limit_histogram(site.measurements(), site.thresholds())
 
 
 def rank_correlations(loads: DataFrame, min_loads: int = 10) -> DataFrame:

@@ -8,10 +8,9 @@ from pagetempo.functions.numbers import is_finite, magnitude_bucket, nearest_ran
 from pagetempo.functions.times import monday_of
 from pagetempo.operators.events import flatten
 from pagetempo.operators.joins import overall, with_limits
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.percentiles import window_ends
 from pagetempo.schema import METRICS
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize, scratch_path
 from pagetempo.sources.tables import VersionedTable
 
@@ -38,7 +37,7 @@ def estimate_page_percentiles(measurements: DataFrame, percents: tuple[int, ...]
 
 def approx_page_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap percentiles for every page and metric, for dashboards that accept a small rank error."""
-    return estimate_page_percentiles(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return estimate_page_percentiles(SiteData(spark, data_dir).measurements())
 
 
 def estimate_affected_visitors(measurements: DataFrame, thresholds: DataFrame, days: int = 7) -> DataFrame:
@@ -75,7 +74,7 @@ def estimate_affected_visitors(measurements: DataFrame, thresholds: DataFrame, d
 def approx_affected_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different visitors had a poor experience in each trailing week."""
     site = SiteData(spark, data_dir)
-    return estimate_affected_visitors(measurements_of(site.daily_events()), site.thresholds())
+    return estimate_affected_visitors(site.measurements(), site.thresholds())
 
 
 def digest_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -101,7 +100,7 @@ def daily_digests(measurements: DataFrame) -> DataFrame:
 def period_percentiles(digests: DataFrame, percents: tuple[int, ...] = (75, 95)) -> DataFrame:
     """Percentiles of each week, each month and all time from daily digests alone, at most 1.1% too low."""
     starts = {"week": monday_of("day"), "month": F.trunc("day", "month"), "all": F.lit(None).cast("date")}
-    periods = [F.struct(F.lit(kind).alias("period_kind"), start.alias("period_start")) for kind, start in starts.items()]
+    periods = [F.struct(F.lit(kind).alias("period_kind"), day.alias("period_start")) for kind, day in starts.items()]
     keys = ["period_kind", "period_start", "metric_name", "device_category"]
     merged = (
         digests.select("*", F.inline(F.array(*periods)))
@@ -122,7 +121,7 @@ def period_percentiles(digests: DataFrame, percents: tuple[int, ...] = (75, 95))
 def digest_period_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and all-time percentiles, answered from a small stored digest of each day."""
     digests = digest_table(spark, scratch_path(spark, "digests"))
-    digests.replace(daily_digests(measurements_of(SiteData(spark, data_dir).daily_events())))
+    digests.replace(daily_digests(SiteData(spark, data_dir).measurements()))
     return period_percentiles(digests.read())
 
 

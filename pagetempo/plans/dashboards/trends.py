@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.times import HOUR, day_of, time_slot
 from pagetempo.operators.joins import lookup, overall
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.percentiles import percentiles, trailing_percentile, value_counts, window_ends
 from pagetempo.operators.subtotals import at_levels
 from pagetempo.schema import SITE_UTC_OFFSET_HOURS
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 
@@ -29,7 +28,7 @@ def daily_trend(measurements: DataFrame) -> DataFrame:
 
 def daily_p75_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's 75th percentile day by day, with gaps shown and the change from a week before."""
-    return daily_trend(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return daily_trend(SiteData(spark, data_dir).measurements())
 
 
 def rolling_trend(measurements: DataFrame, days: int) -> DataFrame:
@@ -50,7 +49,7 @@ def rolling_trend(measurements: DataFrame, days: int) -> DataFrame:
 
 def rolling_28_day_p75(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 75th percentile over the trailing 28 days, by metric and device category."""
-    return rolling_trend(measurements_of(SiteData(spark, data_dir).daily_events()), days=28)
+    return rolling_trend(SiteData(spark, data_dir).measurements(), days=28)
 
 
 def weekly_rhythm(measurements: DataFrame, utc_offset_hours: int = SITE_UTC_OFFSET_HOURS) -> DataFrame:
@@ -68,4 +67,4 @@ def weekly_rhythm(measurements: DataFrame, utc_offset_hours: int = SITE_UTC_OFFS
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which hours of the site's week each metric is worst, to tell peak-load slowness from steady slowness."""
-    return weekly_rhythm(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return weekly_rhythm(SiteData(spark, data_dir).measurements())

@@ -7,7 +7,7 @@ from pagetempo.operators.events import flatten
 from pagetempo.operators.page_loads import page_loads
 from pagetempo.operators.summary import group_values, kept_reports
 from pagetempo.schema import METRICS, SUMMARY_KEY
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 
 
 def flat_events(events: DataFrame) -> DataFrame:

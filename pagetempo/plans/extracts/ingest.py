@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagetempo.functions.numbers import money_sum
 from pagetempo.operators.events import flatten
 from pagetempo.operators.joins import lookup
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.json_lines import ACCEPTED, parse_lines
 from pagetempo.sources.layouts import table_by_shard
 from pagetempo.sources.scratch import materialize, scratch_path

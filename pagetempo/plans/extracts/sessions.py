@@ -8,7 +8,6 @@ from pagetempo.functions.numbers import money_sum, nearest_rank
 from pagetempo.functions.times import DAY, time_slot
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup, with_group_totals
-from pagetempo.operators.measurements import labelled_measurements_of
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.operators.summary import (
     group_name,
@@ -21,7 +20,7 @@ from pagetempo.operators.summary import (
     session_label_values,
 )
 from pagetempo.schema import SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import materialize, scratch_path
 from pagetempo.sources.tables import VersionedTable
@@ -79,7 +78,7 @@ def unnest_measurements(nested: DataFrame) -> DataFrame:
 
 def session_measurement_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's measurements of a day in one time-ordered array, for drilling into single sessions."""
-    return nest_measurements(labelled_measurements_of(SiteData(spark, data_dir).daily_events(), "page_path"))
+    return nest_measurements(SiteData(spark, data_dir).labelled_measurements("page_path"))
 
 
 def summarize_visitor_sessions(events: DataFrame) -> DataFrame:
@@ -147,7 +146,8 @@ def write_session_sample(events: DataFrame, extract: VersionedTable, percent: in
         *session_label_values(), F.count_if(is_metric_group()).alias("summary_rows")
     )
     draw = materialize(draw_sessions(sessions.where(F.col("summary_rows") > 0), percent))
-    extract.replace(lookup(metric_rows(groups), draw.where("sampled"), ["ga_session_id"]).select(*SUMMARY_COLUMNS, "weight"))
+    sampled = lookup(metric_rows(groups), draw.where("sampled"), ["ga_session_id"])
+    extract.replace(sampled.select(*SUMMARY_COLUMNS, "weight"))
     return draw
 
 

@@ -4,26 +4,25 @@ import itertools
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import with_limits
-from pagetempo.operators.measurements import measurements_of
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 SHARES = {metric: f"{metric.lower()}_good" for metric in ("LCP", "CLS", "INP", "TTFB")}
 POINTS_PER_TASK = 500_000
 # Once centres move less than this, no page is noticeably closer to another centre than to its own.
-CENTRE_TOLERANCE = 1e-6
+TOLERANCE = 1e-6
 MAX_ITERATIONS = 10_000
 
 
 def page_profiles(measurements: DataFrame, thresholds: DataFrame, min_measurements: int = 5) -> DataFrame:
     """Each page's share of good measurements of four metrics, for the pages that have enough of all four."""
 
-    def good_share(metric: str):
+    def good_share(metric: str) -> Column:
         is_metric = F.col("metric_name") == metric
         good = F.count_if(is_metric & (F.col("metric_value") <= F.col("good_max")))
         return F.when(F.count_if(is_metric) >= min_measurements, F.try_divide(good, F.count_if(is_metric)))
@@ -34,21 +33,21 @@ def page_profiles(measurements: DataFrame, thresholds: DataFrame, min_measuremen
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Add each page's k-means `cluster`. All numbers are used if there are that many different profiles."""
-    profiles = materialize(profiles)
-    features = array_to_vector(F.array(*SHARES.values()))
-    points = profiles.groupBy(*SHARES.values()).count()
+    profiles, axes = materialize(profiles), list(SHARES.values())
+    features = array_to_vector(F.array(*axes))
+    points = profiles.groupBy(*axes).count()
     distinct = points.count()
     if distinct < 2:
         return profiles.withColumn("cluster", F.lit(0))
     # The first centres are drawn task by task, so reruns agree only if the points are always laid out alike.
-    points = points.repartition(1 + distinct // POINTS_PER_TASK, *SHARES.values()).sortWithinPartitions(*SHARES.values())
+    points = points.repartition(1 + distinct // POINTS_PER_TASK, *axes).sortWithinPartitions(*axes)
     model = _fit_without_empty_clusters(points.withColumn("features", features), min(clusters, distinct))
     return model.transform(profiles.withColumn("features", features)).drop("features")
 
 
 def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel:
     """K-means can leave a centre without points, though rarely. It is then started again from other centres."""
-    k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster", tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS)
+    k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster", tol=TOLERANCE, maxIter=MAX_ITERATIONS)
     models = (k_means.setSeed(seed).fit(points) for seed in itertools.count())
     return next(model for model in models if sum(size > 0 for size in model.summary.clusterSizes) == clusters)
 
@@ -56,4 +55,4 @@ def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel
 def page_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages with similar strengths and weaknesses in four groups, since one fix tends to serve a whole group."""
     site = SiteData(spark, data_dir)
-    return cluster_profiles(page_profiles(measurements_of(site.daily_events()), site.thresholds()))
+    return cluster_profiles(page_profiles(site.measurements(), site.thresholds()))

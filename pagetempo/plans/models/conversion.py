@@ -12,7 +12,7 @@ from pagetempo.operators.measurements import is_measured
 from pagetempo.operators.sessions import landings, with_orders
 from pagetempo.operators.summary import is_metric_group
 from pagetempo.schema import NEW_USER
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 TERMS = ("intercept", "log2_lcp", "mobile", "new_user")

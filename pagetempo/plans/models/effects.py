@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup
-from pagetempo.operators.measurements import measurements_of
-from pagetempo.sources.export import SiteData
-from pagetempo.sources.scratch import materialize
+from pagetempo.site_data import SiteData
+from pagetempo.sources.scratch import LoopState, materialize
 
 AUDIENCE = ["country", "device_category"]
 # Every effect is drawn towards 0 as if by this many ordinary measurements.
@@ -66,11 +65,11 @@ def _solve_audiences(cells: DataFrame, start: DataFrame) -> DataFrame:
     vectors = ["effect", "residual", "direction"]
     effect, residual, direction = map(F.col, vectors)
     image, size = F.col("left") + PENALTY * direction, F.col("measurements") + PENALTY
-    state = start.withColumns({"effect": F.lit(0.0), "direction": residual / size})
-    state = materialize(state)
+    loop = LoopState()
+    state = loop.store(start.withColumns({"effect": F.lit(0.0), "direction": residual / size}))
     while True:
         spread = lookup(cells, state.select(*AUDIENCE, *vectors), AUDIENCE)
-        state = materialize(_left_by_pages(spread, direction, *vectors))
+        state = loop.store(_left_by_pages(spread, direction, *vectors))
         products = [direction * image, residual * residual / size, residual * image / size, image * image / size]
         curvature, error, mixed, moved, largest = state.agg(*map(F.sum, products), F.max(size)).first()
         if not curvature:
@@ -85,4 +84,4 @@ def _solve_audiences(cells: DataFrame, start: DataFrame) -> DataFrame:
 
 def page_audience_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what factor each page, and each country and device category, makes loading slower than usual."""
-    return separate_effects(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return separate_effects(SiteData(spark, data_dir).measurements())

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.numbers import median_of, percentile_of
 from pagetempo.operators.joins import lookup, overall
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.ordered import top_per_group
 from pagetempo.operators.percentiles import percentiles
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 SERIES = ["metric_name", "device_category"]
@@ -64,4 +63,4 @@ def backtest_forecast(measurements: DataFrame, days: int = 7) -> DataFrame:
 
 def daily_p75_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's daily 75th percentile forecast a week ahead, with a band, and tested on the latest week."""
-    return backtest_forecast(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return backtest_forecast(SiteData(spark, data_dir).measurements())

@@ -13,7 +13,7 @@ from pagetempo.operators.events import having
 from pagetempo.operators.joins import overall
 from pagetempo.operators.page_loads import LOAD_KEY, page_loads
 from pagetempo.operators.sessions import with_lcp_rating
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize, scratch_path
 
 # What a server knows about a request, besides its page and time.

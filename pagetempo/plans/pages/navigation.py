@@ -8,12 +8,11 @@ from pagetempo.functions.times import MINUTE, time_slot
 from pagetempo.operators.events import flatten, having
 from pagetempo.operators.graphs import page_rank
 from pagetempo.operators.joins import lookup, with_group_totals, with_limits
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.ordered import top_per_group, with_previous
 from pagetempo.operators.page_loads import metric_values, page_loads
 from pagetempo.operators.percentiles import percentiles, value_counts
 from pagetempo.schema import CORE_METRICS
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 VISIT = ["ga_session_id", "user_pseudo_id"]
@@ -119,5 +118,4 @@ def prioritize_pages(events: DataFrame, measurements: DataFrame, thresholds: Dat
 def page_fix_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages ranked for speed work by how central they are to navigation and how often they load badly."""
     site = SiteData(spark, data_dir)
-    events = site.daily_events()
-    return prioritize_pages(events, measurements_of(events), site.thresholds())
+    return prioritize_pages(site.daily_events(), site.measurements(), site.thresholds())

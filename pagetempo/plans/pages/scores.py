@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from pagetempo.functions.metrics import largest_report, rating
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup, with_limits
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.ordered import top_per_group
 from pagetempo.operators.page_loads import page_loads
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.schema import CORE_METRICS
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 PAGE_AND_DEVICE = ["page_path", "device_category"]
@@ -51,7 +50,7 @@ def assess_pages(measurements: DataFrame, thresholds: DataFrame, min_measurement
 def page_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page passes on the three core metrics, by device category."""
     site = SiteData(spark, data_dir)
-    return assess_pages(measurements_of(site.daily_events()), site.thresholds())
+    return assess_pages(site.measurements(), site.thresholds())
 
 
 def compare_fid_with_inp(measurements: DataFrame, thresholds: DataFrame, min_measurements: int = 5) -> DataFrame:
@@ -71,7 +70,7 @@ def compare_fid_with_inp(measurements: DataFrame, thresholds: DataFrame, min_mea
 def fid_to_inp_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages go from passing to failing when responsiveness is judged by INP instead of FID."""
     site = SiteData(spark, data_dir)
-    return compare_fid_with_inp(measurements_of(site.daily_events()), site.thresholds())
+    return compare_fid_with_inp(site.measurements(), site.thresholds())
 
 
 def rank_slow_pages(measurements: DataFrame, pages: int = 20, min_measurements: int = 10) -> DataFrame:
@@ -86,8 +85,8 @@ def rank_slow_pages(measurements: DataFrame, pages: int = 20, min_measurements:
 
 
 def slowest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty worst pages for each metric, among pages with enough traffic to judge."""
-    return rank_slow_pages(measurements_of(SiteData(spark, data_dir).daily_events()))
+    """The twenty worst pages for each metric, among pages with enough traffic to tell."""
+    return rank_slow_pages(SiteData(spark, data_dir).measurements())
 
 
 def rank_debug_targets(measurements: DataFrame, thresholds: DataFrame, targets: int = 3) -> DataFrame:
@@ -108,7 +107,7 @@ def rank_debug_targets(measurements: DataFrame, thresholds: DataFrame, targets:
 def debug_target_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page elements most often to blame for bad measurements, for each page and metric."""
     site = SiteData(spark, data_dir)
-    return rank_debug_targets(measurements_of(site.daily_events()), site.thresholds())
+    return rank_debug_targets(site.measurements(), site.thresholds())
 
 
 def loading_phases(events: DataFrame, min_loads: int = 5) -> DataFrame:
@@ -119,9 +118,9 @@ def loading_phases(events: DataFrame, min_loads: int = 5) -> DataFrame:
     byte, paint, content = F.col("first_byte"), F.col("first_paint"), F.col("main_content")
     marks = {"first_byte": "TTFB", "first_paint": "FCP", "main_content": "LCP"}
     phases = {"server": byte, "paint": paint - byte, "content": content - paint}
-    loads = page_loads(events, "page_path", extra=[largest_report(metric).alias(name) for name, metric in marks.items()])
+    times = [largest_report(metric).alias(name) for name, metric in marks.items()]
     durations = (
-        having(loads, "page_path")
+        having(page_loads(events, "page_path", extra=times), "page_path")
         .where((byte >= 0) & paint.between(byte, content))
         .withColumns(phases)
         .unpivot("page_path", list(phases), "phase", "duration")

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.urls import host_of, is_web_page, path_pieces
 from pagetempo.operators.joins import lookup, overall, with_limits
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.percentiles import percentiles, value_counts
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 UNASSIGNED = "unassigned"
@@ -41,7 +40,7 @@ def roll_up_sections(measurements: DataFrame) -> DataFrame:
 
 def url_section_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics rolled up the site's URL tree, from single pages through folders to hosts."""
-    return roll_up_sections(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return roll_up_sections(SiteData(spark, data_dir).measurements())
 
 
 def assign_page_groups(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -86,4 +85,4 @@ def score_page_groups(measurements: DataFrame, rules: DataFrame, thresholds: Dat
 def page_group_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's own page groups scored, so that each kind of page has one figure per metric."""
     site = SiteData(spark, data_dir)
-    return score_page_groups(measurements_of(site.daily_events()), site.page_groups(), site.thresholds())
+    return score_page_groups(site.measurements(), site.page_groups(), site.thresholds())

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from pagetempo.functions.urls import host_of, is_web_page, path_pieces
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.plans.pages.sections import page_value_counts
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 ID, SLUG = "{id}", "{slug}"
@@ -74,4 +73,4 @@ def score_templates(measurements: DataFrame, min_measurements: int = 5) -> DataF
 
 def url_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page templates learned from raw addresses, with the pages that each one pools and their joint p75."""
-    return score_templates(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return score_templates(SiteData(spark, data_dir).measurements())

@@ -10,7 +10,7 @@ from pagetempo.operators.joins import lookup
 from pagetempo.operators.ordered import with_maxima_before
 from pagetempo.operators.percentiles import percentiles, window_ends
 from pagetempo.schema import KEPT_EVENTS, METRICS, SITE_UTC_OFFSET_HOURS, SUMMARY_KEY
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 LAG_LIMITS = {"behind_10_minutes": 10 * MINUTE, "behind_1_hour": HOUR, "behind_24_hours": DAY}
@@ -98,7 +98,8 @@ def reconcile(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     """
     keys = ["event_date", "event_name"]
     identity = [*keys, "event_timestamp", "user_pseudo_id", "batch_page_id"]
-    shared_dates = materialize(daily.select("event_date").distinct().intersect(intraday.select("event_date").distinct()))
+    daily_dates, intraday_dates = (side.select("event_date").distinct() for side in (daily, intraday))
+    shared_dates = materialize(daily_dates.join(intraday_dates, "event_date"))
     both = daily.select(*identity, F.lit(True).alias("is_daily")).unionByName(
         intraday.select(*identity, F.lit(False).alias("is_daily"))
     )
@@ -112,7 +113,8 @@ def reconcile(daily: DataFrame, intraday: DataFrame) -> DataFrame:
         F.sum("intraday").alias("intraday_rows"),
         F.sum(F.least("daily", "intraday")).alias("matched"),
     )
-    return totals.withColumns({f"only_{side}": F.col(f"{side}_rows") - F.col("matched") for side in ("daily", "intraday")})
+    unmatched = {f"only_{side}": F.col(f"{side}_rows") - F.col("matched") for side in ("daily", "intraday")}
+    return totals.withColumns(unmatched)
 
 
 def intraday_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +132,8 @@ def profile_arrivals(intraday: DataFrame) -> DataFrame:
     arrivals = having(intraday, "event_timestamp").select(
         "received_at", "event_timestamp", day_of("received_at").alias("received_day")
     )
-    delay = (F.unix_micros("received_at") - F.col("event_timestamp")) / SECOND
-    delays = percentiles(arrivals.withColumn("delay", delay), ["received_day"], [50, 99], value="delay", count_as="events")
+    delayed = arrivals.withColumn("delay", (F.unix_micros("received_at") - F.col("event_timestamp")) / SECOND)
+    delays = percentiles(delayed, ["received_day"], [50, 99], value="delay", count_as="events")
 
     instants = arrivals.groupBy("received_at").agg(F.max("event_timestamp").alias("latest"))
     fronts = with_maxima_before(instants, [], "received_at", time_slot("received_at", MINUTE), {"front": "latest"})

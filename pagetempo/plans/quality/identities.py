@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.times import day_of
+from pagetempo.functions.urls import non_empty
 from pagetempo.operators.events import flatten, having
 from pagetempo.operators.graphs import connected_components
 from pagetempo.operators.joins import lookup, overall, with_group_totals
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.operators.summary import kept_reports, marks_engagement, marks_new_user
 from pagetempo.schema import DESCRIPTIVE_COLUMNS, SUMMARY_KEY, VISITOR
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 
@@ -52,9 +52,9 @@ def group_disagreements(events: DataFrame) -> DataFrame:
     counted = with_group_totals(
         variants.withColumn("group", F.struct(*key)).drop(*key), ["group"], variants=(F.sum, F.lit(1))
     )
-    cells = counted.where(F.col("variants") > 1).select("group.*", *examined).unpivot(key, examined, "column_name", "value")
+    disputed = counted.where(F.col("variants") > 1).select("group.*", *examined)
     return (
-        having(cells, "value")
+        having(disputed.unpivot(key, examined, "column_name", "value"), "value")
         .distinct()
         .groupBy(*key, "column_name")
         .agg(
@@ -81,7 +81,11 @@ def profile_visitors(events: DataFrame, loads_per_day: int = 200, days_per_sessi
         activity.groupBy(VISITOR, "day")
         .agg(F.sum("count").alias("events"), F.count_distinct("batch_page_id").alias("loads"))
         .groupBy(VISITOR)
-        .agg(F.sum("events").alias("events"), F.count("*").alias("active_days"), F.max("loads").alias("busiest_day_loads"))
+        .agg(
+            F.sum("events").alias("events"),
+            F.count("*").alias("active_days"),
+            F.max("loads").alias("busiest_day_loads"),
+        )
     )
     by_session = (
         having(activity, "ga_session_id")
@@ -117,7 +121,7 @@ def resolve_people(events: DataFrame, measurements: DataFrame) -> DataFrame:
     An account links each of its visitors to its smallest one, not to each other, so a widely shared account adds
     as many links as it has visitors.
     """
-    account = F.nullif("user_id", F.lit("")).alias("account")
+    account = non_empty(F.col("user_id")).alias("account")
     sign_ins = materialize(having(events, VISITOR).select(VISITOR, account).distinct())
     signed_in = having(sign_ins, "account")
     owners = signed_in.groupBy("account").agg(F.min(VISITOR).alias("owner"))
@@ -129,7 +133,8 @@ def resolve_people(events: DataFrame, measurements: DataFrame) -> DataFrame:
         .distinct()
         .join(owned, VISITOR, "left")
         .join(linked.withColumnRenamed("node", VISITOR), VISITOR, "left")
-        .select(VISITOR, F.coalesce("component", VISITOR).alias("person_id"), F.zeroifnull("accounts").alias("accounts"))
+        .select(VISITOR, F.coalesce("component", VISITOR).alias("person_id"), "accounts")
+        .fillna({"accounts": 0})
     )
     sizes = members.groupBy("person_id").agg(
         F.count("*").alias("person_visitors"), F.sum("accounts").alias("person_accounts")
@@ -142,5 +147,5 @@ def resolve_people(events: DataFrame, measurements: DataFrame) -> DataFrame:
 
 def visitor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cookies that share accounts joined into people, so that experience can be judged across devices."""
-    events = SiteData(spark, data_dir).daily_events()
-    return resolve_people(events, measurements_of(events))
+    site = SiteData(spark, data_dir)
+    return resolve_people(site.daily_events(), site.measurements())

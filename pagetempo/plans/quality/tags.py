@@ -7,11 +7,10 @@ from pagetempo.functions.numbers import is_finite
 from pagetempo.functions.times import day_of, monday_of
 from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import lookup
-from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.page_loads import page_loads
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.schema import METRICS, SUMMARY_KEY
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 VALUE_KINDS = ("string", "int", "float", "double")
@@ -120,4 +119,4 @@ def find_outliers(measurements: DataFrame, spreads: float = 10) -> DataFrame:
 
 def measurement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible and extreme measurements, judged against others of the same metric and device category."""
-    return find_outliers(measurements_of(SiteData(spark, data_dir).daily_events()))
+    return find_outliers(SiteData(spark, data_dir).measurements())

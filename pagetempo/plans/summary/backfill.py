@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.operators.summary import summarize
 from pagetempo.schema import ENGAGED, NEW_USER, SUMMARY_SCHEMA
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import scratch_path
 from pagetempo.sources.tables import VersionedTable

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.plans.summary.rebuild import publish_summary
 from pagetempo.schema import SUMMARY_SCHEMA
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import stored_days, summary_table
 from pagetempo.sources.scratch import scratch_path
 from pagetempo.sources.tables import VersionedTable

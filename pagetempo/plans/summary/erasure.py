@@ -9,11 +9,14 @@ from pagetempo.operators.joins import lookup
 from pagetempo.operators.summary import kept_reports, merge_groups, summarize, summarize_groups
 from pagetempo.operators.upserts import correct_sessions
 from pagetempo.schema import KEPT_EVENTS, VISITOR
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table, table_by_shard
 from pagetempo.sources.scratch import materialize, scratch_path
 from pagetempo.sources.tables import VersionedTable
 
+# The list of visitors is broadcast if it takes no more than this, counting some overhead for each entry.
+BROADCAST_BYTES, BYTES_PER_ENTRY = 128 * 2**20, 64
+
 
 def receipt_table(spark: SparkSession, root: str) -> VersionedTable:
     """One row per request that was carried out: `request_id`, `requested_at` and `events_removed`, but no cookie."""
@@ -42,14 +45,23 @@ def erase_visitors(
     touched = shards.partitions_of(found)
     if touched:
         sessions = materialize(having(found, "ga_session_id").select("ga_session_id").distinct())
-        remaining = lookup(lookup(kept_reports(events), sessions, sessions.columns, "semi"), visitors, [VISITOR], "anti")
+        affected = lookup(kept_reports(events), sessions, sessions.columns, "semi")
+        remaining = lookup(affected, visitors, [VISITOR], "anti")
         correct_sessions(summary, sessions, summarize_groups(merge_groups(remaining)))
     _record_receipts(requests, found, receipts)
     if touched:
-        shards.append(lookup(shards.read(touched), visitors, [VISITOR], "anti"), drop=touched)
+        _remove_events(shards, touched, visitors.select(VISITOR))
     return shards.retired_folders() + summary.retired_folders()
 
 
+def _remove_events(shards: VersionedTable, partitions: set[str], visitors: DataFrame) -> None:
+    """A short list of visitors is sent to the shards, which are then rewritten without any shuffle."""
+    (size,) = visitors.agg(F.sum(F.octet_length(VISITOR) + BYTES_PER_ENTRY)).first()
+    if size <= BROADCAST_BYTES:
+        shards, visitors = shards.without_shuffle(), F.broadcast(visitors)
+    shards.append(lookup(shards.read(partitions), visitors, [VISITOR], "anti"), drop=partitions)
+
+
 def _record_receipts(requests: DataFrame, found: DataFrame, receipts: VersionedTable) -> None:
     """A visitor's events count towards their first request. Requests that have a receipt keep it."""
     removed = found.groupBy("request_id").agg(F.sum("count").alias("events_removed"))
@@ -61,7 +73,7 @@ def summary_visitor_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary after the visitors who asked for it were erased from it and from the stored shards."""
     site, root = SiteData(spark, data_dir), scratch_path(spark, "erasure")
     shards, summary = table_by_shard(spark, f"{root}/shards"), summary_table(spark, f"{root}/summary")
-    shards.replace(site.daily_events())
+    shards.without_shuffle().replace(site.daily_events())
     summary.replace(summarize(shards.read()))
     erase_visitors(site.erasure_requests(), shards, summary, receipt_table(spark, f"{root}/receipts"))
     return summary.read()

@@ -7,7 +7,7 @@ from pagetempo.operators.joins import lookup
 from pagetempo.operators.shards import latest_deliveries
 from pagetempo.operators.summary import merge_groups, session_groups, summarize_groups
 from pagetempo.operators.upserts import correct_sessions
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table, table_by_shard
 from pagetempo.sources.scratch import materialize, scratch_path
 

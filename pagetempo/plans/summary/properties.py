@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from pagetempo.operators.summary import summarize
 from pagetempo.schema import SUMMARY_COLUMNS, SUMMARY_SCHEMA
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.json_lines import ACCEPTED, parse_lines
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import scratch_path

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.operators.validation import is_offending, problems
 from pagetempo.plans.summary.rebuild import publish_summary
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import table_by_shard
 from pagetempo.sources.scratch import scratch_path
 

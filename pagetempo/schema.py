@@ -77,6 +77,17 @@ THRESHOLD_SCHEMA = _record(metric_name=_TEXT, good_max=_DOUBLE, poor_above=_DOUB
 RELEASE_SCHEMA = _record(release_id=_LONG, host=_TEXT, released_at=_INSTANT, version=_TEXT)
 PAGE_GROUP_SCHEMA = _record(url_prefix=_TEXT, page_group=_TEXT)
 
+TABLE_SCHEMAS = {
+    "daily_events": EVENT_SCHEMA,
+    "intraday_events": INTRADAY_SCHEMA,
+    "refresh_events": DELIVERY_SCHEMA,
+    "export_lines": DUMP_LINE_SCHEMA,
+    "erasure_requests": ERASURE_REQUEST_SCHEMA,
+    "metric_thresholds": THRESHOLD_SCHEMA,
+    "site_releases": RELEASE_SCHEMA,
+    "page_groups": PAGE_GROUP_SCHEMA,
+}
+
 SUMMARY_SCHEMA = _record(
     ga_session_id=_LONG,
     user_type=_TEXT,

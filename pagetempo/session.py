@@ -12,11 +12,26 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Unlike the legacy INT96 encoding, this one has min/max statistics and is read by every engine.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+STARTUP_SETTINGS = {
+    # Scheduled jobs serve no web page; the event log tells what they did.
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "pagetempo", overrides: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Master, memory and shuffle width come from spark-submit or `overrides`."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("pagetempo").config(map={**STARTUP_SETTINGS, **(overrides or {})})
+    spark = builder.getOrCreate()
+    set_defaults(spark, SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has no value of its own for, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -1,56 +1,19 @@
-"""Readers for the event export and the site's settings. Every schema is declared, none inferred."""
-
-from dataclasses import dataclass
+"""Readers for the event export. Every schema is declared, none inferred."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pagetempo import schema
-
-
-def read_shards(spark: SparkSession, *patterns: str) -> DataFrame:
-    """All Parquet shards that match the paths or glob patterns, as one table of nested events.
-
-    `export/events_*` takes daily and intraday shards alike, `export/events_[0-9]*` the daily ones only.
-    Columns that a shard has beyond the declared ones are not read, and those it lacks are null.
-    """
-    return _read(spark, schema.EVENT_SCHEMA, *patterns)
+from pagetempo.schema import EVENT_SCHEMA
 
 
-def _read(spark: SparkSession, declared: StructType, *paths: str) -> DataFrame:
+def read_declared(spark: SparkSession, declared: StructType, *paths: str) -> DataFrame:
+    """Parquet files as exactly the declared columns: others are not read, and those that a file lacks are null."""
     return spark.read.schema(declared).parquet(*paths).select(*declared.names)
 
 
-@dataclass(frozen=True)
-class SiteData:
-    """One site's tables, kept in one folder as `<table>.parquet` files or directories."""
-
-    spark: SparkSession
-    folder: str
-
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
-    def daily_events(self) -> DataFrame:
-        return read_shards(self.spark, self.path("daily_events"))
-
-    def intraday_events(self) -> DataFrame:
-        return _read(self.spark, schema.INTRADAY_SCHEMA, self.path("intraday_events"))
-
-    def refresh_events(self) -> DataFrame:
-        return _read(self.spark, schema.DELIVERY_SCHEMA, self.path("refresh_events"))
-
-    def export_lines(self) -> DataFrame:
-        return _read(self.spark, schema.DUMP_LINE_SCHEMA, self.path("export_lines"))
-
-    def erasure_requests(self) -> DataFrame:
-        return _read(self.spark, schema.ERASURE_REQUEST_SCHEMA, self.path("erasure_requests"))
-
-    def thresholds(self) -> DataFrame:
-        return _read(self.spark, schema.THRESHOLD_SCHEMA, self.path("metric_thresholds"))
-
-    def releases(self) -> DataFrame:
-        return _read(self.spark, schema.RELEASE_SCHEMA, self.path("site_releases"))
+def read_shards(spark: SparkSession, *patterns: str) -> DataFrame:
+    """All shards that match the paths or glob patterns, as one table of nested events.
 
-    def page_groups(self) -> DataFrame:
-        return _read(self.spark, schema.PAGE_GROUP_SCHEMA, self.path("page_groups"))
+    `export/events_*` takes daily and intraday shards alike, `export/events_[0-9]*` the daily ones only.
+    """
+    return read_declared(spark, EVENT_SCHEMA, *patterns)

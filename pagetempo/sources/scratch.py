@@ -31,6 +31,9 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._folder.remove()
 
     def new_path(self, name: str) -> str:
@@ -55,7 +58,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage, where they last as long as the application.
 
-    Use it before several branches read a costly result, which Spark would otherwise compute for each, and to cut
-    lineage in loops. The planner then also knows the result's real size when it decides what to broadcast.
+    Use it before several branches read a costly result, which Spark would otherwise compute for each. Each then
+    reads only its own columns, and the planner knows the result's real size when it decides what to broadcast.
     """
     return _session_workspace(rows.sparkSession).materialize(rows)
+
+
+class LoopState:
+    """Cuts the lineage of a loop. Each stored state replaces the one before, so only two ever take up space."""
+
+    def __init__(self):
+        self._workspace = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        outdated, self._workspace = self._workspace, Workspace(rows.sparkSession)
+        stored = self._workspace.materialize(rows)
+        if outdated:
+            outdated.remove()
+        return stored

@@ -12,8 +12,9 @@ Nothing is ever deleted from here: `retired_folders` tells the storage's retenti
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from pagetempo.sources.folders import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Appends add a folder each. A partition with this many is written anew as one.
+CROWDED_FOLDERS = 32
 
 
 def folder_safe(text: Column) -> Column:
@@ -53,6 +56,10 @@ class Version:
     def partitions(self) -> set[str]:
         return {partition_of(folder) for folder in self.folders}
 
+    @property
+    def crowded_partitions(self) -> set[str]:
+        return {name for name, count in Counter(map(partition_of, self.folders)).items() if count >= CROWDED_FOLDERS}
+
 
 def partition_of(folder: str) -> str:
     """`write=<id>/event_day=2024-03-01` belongs to the partition `event_day=2024-03-01`."""
@@ -71,11 +78,16 @@ class VersionedTable:
     root: str
     partition_by: Mapping[str, Column]
     cluster_by: Sequence[str] = ()
+    rebalance: bool = True
+
+    def without_shuffle(self) -> "VersionedTable":
+        """The same table, for writing rows that come from files of one partition each and need not be gathered."""
+        return replace(self, rebalance=False)
 
     def version(self) -> Version:
         log = self._log()
-        names = log.find("*.json")
-        return Version(**json.loads(log.read_text(names[-1]))) if names else Version()
+        newest = log.find_last("*.json")
+        return Version(**json.loads(log.read_text(newest))) if newest else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -119,7 +131,9 @@ class VersionedTable:
         """Rows ready for a partitioned write. Rebalancing merges small partitions and splits large ones."""
         levels = [*outer_levels, *self.partition_by]
         laid_out = rows.withColumns(dict(self.partition_by))
-        return laid_out.hint("rebalance", *levels).sortWithinPartitions(*levels, *self.cluster_by)
+        if self.rebalance:
+            laid_out = laid_out.hint("rebalance", *levels)
+        return laid_out.sortWithinPartitions(*levels, *self.cluster_by)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return their folders for `commit`."""
@@ -158,8 +172,11 @@ class VersionedTable:
         A streaming batch that the table already includes is ignored, so replaying it is harmless.
         """
         base = self.version()
-        if batch_id is None or batch_id > base.last_batch:
-            self.commit(base, rows.schema, self.stage(rows), drop, batch_id)
+        if batch_id is not None and batch_id <= base.last_batch:
+            return
+        if crowded := base.crowded_partitions.difference(drop):
+            rows, drop = rows.unionByName(self.read(crowded)), crowded.union(drop)
+        self.commit(base, rows.schema, self.stage(rows), drop, batch_id)
 
     def retired_folders(self) -> list[str]:
         """Folders of older versions and of failed runs. They may go once no job reads or writes the table."""

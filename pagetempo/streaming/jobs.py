@@ -1,14 +1,14 @@
 """What all live jobs share: reading an inbox of files, saving progress, and replaying an archive."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetempo.schema import INTRADAY_SCHEMA
+from pagetempo.session import set_defaults
 from pagetempo.sources.scratch import Workspace, scratch_path
 
 # State that no watermark trims belongs on disk, and a batch should upload only its changes to it.
@@ -21,11 +21,7 @@ STATE_SETTINGS = {
 
 
 class LiveJob(ABC):
-    """A streaming job that keeps its tables and its progress under `root`.
-
-    Spark replays a batch that was under way at a stop. Every table records the last batch that it includes in the
-    same step as the rows, and ignores that batch if it comes again.
-    """
+    """A streaming job that keeps its tables and its progress under `root`."""
 
     schema = INTRADAY_SCHEMA
     arrival_column = "received_at"
@@ -34,12 +30,8 @@ class LiveJob(ABC):
         self.spark, self.root = spark, root
 
     @abstractmethod
-    def updates(self, events: DataFrame) -> DataFrame:
-        """The streaming part: from events to the rows that are new or have changed."""
-
-    @abstractmethod
-    def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
-        """Bring the tables up to date with one batch of updates. `work` lasts until the batch is done."""
+    def sink(self, events: DataFrame) -> DataStreamWriter:
+        """What to make of the stream of events."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -66,31 +58,37 @@ class LiveJob(ABC):
 
     def _writer(self, inbox: str, source_options: Mapping[str, str]) -> DataStreamWriter:
         events = self.spark.readStream.schema(self.schema).options(**source_options).parquet(inbox)
-        return (
-            self.updates(events)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.root}/progress")
-            .foreachBatch(self._on_batch)
-        )
+        return self.sink(events).option("checkpointLocation", f"{self.root}/progress")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with _defaults(self.spark, STATE_SETTINGS):
+        """A query copies the session's settings as it starts, so the caller's session can be left as it was."""
+        changed = set_defaults(self.spark, STATE_SETTINGS)
+        try:
             return writer.start()
+        finally:
+            for key in changed:
+                self.spark.conf.unset(key)
+
+
+class UpdatingJob(LiveJob):
+    """A live job that corrects rows which it has already written.
+
+    Spark replays a batch that was under way at a stop. Every table records the last batch that it includes in the
+    same step as the rows, and ignores that batch if it comes again.
+    """
+
+    @abstractmethod
+    def updates(self, events: DataFrame) -> DataFrame:
+        """The streaming part: from events to the rows that are new or have changed."""
+
+    @abstractmethod
+    def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
+        """Bring the tables up to date with one batch of updates. `work` lasts until the batch is done."""
+
+    def sink(self, events: DataFrame) -> DataStreamWriter:
+        return self.updates(events).writeStream.outputMode("update").foreachBatch(self._on_batch)
 
     def _on_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Storing the batch runs the stateful step once, and leaves the rest to a session with adaptive execution."""
         with Workspace(self.spark) as work:
             self.apply(work.materialize(updates), batch_id, work)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, the settings that the session has not set itself have these values."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

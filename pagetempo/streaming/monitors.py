@@ -10,10 +10,10 @@ from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import lookup, with_limits
 from pagetempo.operators.upserts import upsert
 from pagetempo.schema import METRICS
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import table_by_day, table_by_metric
 from pagetempo.sources.scratch import Workspace, materialize, scratch_path
-from pagetempo.streaming.jobs import LiveJob
+from pagetempo.streaming.jobs import UpdatingJob
 
 EXPERIENCE = ["metric_id", "metric_name"]
 HOURLY = ["hour_start", "metric_name"]
@@ -33,7 +33,7 @@ def _reports(events: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-class HourlyRatings(LiveJob):
+class HourlyRatings(UpdatingJob):
     """Counts experiences by rating and hour. The reports of one metric id are one experience, at their largest value.
 
     A later report can move an experience to another rating or an earlier hour. So `counts` is kept like an account:
@@ -92,7 +92,7 @@ def stream_hourly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return HourlyRatings(spark, scratch_path(spark, "live"), site.thresholds()).replay(site.intraday_events())
 
 
-class PoorShareAlerts(LiveJob):
+class PoorShareAlerts(UpdatingJob):
     """Keeps in `alerts` the hours, starting at each quarter, in which poor reports piled up.
 
     An alert is withdrawn when later reports dilute it. The state is two counts per metric and quarter of an hour.
@@ -132,7 +132,7 @@ def stream_poor_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return PoorShareAlerts(spark, scratch_path(spark, "live"), site.thresholds()).replay(site.intraday_events())
 
 
-class NewTargets(LiveJob):
+class NewTargets(UpdatingJob):
     """Keeps in `targets` the page elements that live events blame for a metric and `history` never did.
 
     Reports are totalled before they are looked up, so a much blamed element is one row in the join.

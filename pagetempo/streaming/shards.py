@@ -2,14 +2,17 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from pagetempo.functions.numbers import money_sum
 from pagetempo.operators.events import flatten
 from pagetempo.operators.joins import lookup
 from pagetempo.schema import DELIVERY_SCHEMA, EVENT_SCHEMA, KEPT_EVENTS
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
+from pagetempo.sources.export import read_shards
 from pagetempo.sources.layouts import table_by_shard
 from pagetempo.sources.scratch import Workspace, scratch_path
+from pagetempo.sources.tables import folder_safe
 from pagetempo.streaming.jobs import LiveJob
 
 DELIVERY = ["event_date", "delivered_at"]
@@ -29,18 +32,19 @@ class LatestShards(LiveJob):
         self.shards = table_by_shard(spark, f"{root}/shards")
         self.receipts = table_by_shard(spark, f"{root}/receipts")
 
-    def updates(self, events: DataFrame) -> DataFrame:
-        return events
+    def sink(self, events: DataFrame) -> DataStreamWriter:
+        return events.writeStream.foreachBatch(self._file_deliveries)
 
-    def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
+    def _file_deliveries(self, batch: DataFrame, batch_id: int) -> None:
         """Receipts are written last, so a replayed batch takes the same decisions."""
-        received = work.materialize(updates.groupBy(*DELIVERY).count())
-        seen = self.receipts.read(self.receipts.stored_partitions_of(received), like=received)
-        newest = seen.unionByName(received).groupBy("event_date").agg(F.max("delivered_at").alias("delivered_at"))
-        superseded = self.shards.stored_partitions_of(lookup(newest, seen, DELIVERY, "anti"))
-        current = lookup(updates, newest, DELIVERY, "semi").select(*EVENT_SCHEMA.names)
-        self.shards.append(current, drop=superseded, batch_id=batch_id)
-        self.receipts.append(received, batch_id=batch_id)
+        with Workspace(self.spark) as work:
+            received = work.materialize(batch.groupBy(*DELIVERY).count())
+            seen = self.receipts.read(like=received)
+            newest = seen.unionByName(received).groupBy("event_date").agg(F.max("delivered_at").alias("delivered_at"))
+            superseded = self.shards.stored_partitions_of(lookup(newest, seen, DELIVERY, "anti"))
+            current = lookup(batch, newest, DELIVERY, "semi").select(*EVENT_SCHEMA.names)
+            self.shards.without_shuffle().append(current, drop=superseded, batch_id=batch_id)
+            self.receipts.append(received, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """For each date, what the store holds and what was superseded."""
@@ -66,25 +70,27 @@ def stream_shard_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class DistinctEvents(LiveJob):
-    """Appends each event to `events` once, however often and however late it is delivered again.
+    """Appends each event to a Parquet table once, however often and however late it is delivered again.
 
-    The state remembers 32 bytes of an event, not the event.
+    The state remembers 32 bytes of an event, not the event. Spark's file sink ignores a replayed batch itself.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.events = table_by_shard(spark, f"{root}/events")
-
-    def updates(self, events: DataFrame) -> DataFrame:
-        marked = events.select(*EVENT_SCHEMA.names, _fingerprint().alias("fingerprint"))
-        return marked.dropDuplicates(["fingerprint"]).drop("fingerprint")
+    def sink(self, events: DataFrame) -> DataStreamWriter:
+        return (
+            events.withColumn("fingerprint", _fingerprint())
+            .dropDuplicates(["fingerprint"])
+            .select(*EVENT_SCHEMA.names, folder_safe(F.col("event_date")).alias("shard"))
+            .writeStream.format("parquet")
+            .partitionBy("shard")
+            .option("path", f"{self.root}/events")
+        )
 
-    def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
-        self.events.append(updates, batch_id=batch_id)
+    def events(self) -> DataFrame:
+        return read_shards(self.spark, f"{self.root}/events")
 
     def result(self) -> DataFrame:
         own = ("event_date", "event_timestamp", "event_name", "user_pseudo_id", "batch_page_id")
-        return flatten(self.events.read(), *own, "metric_id", "metric_value")
+        return flatten(self.events(), *own, "metric_id", "metric_value")
 
 
 def _fingerprint() -> Column:

@@ -17,17 +17,17 @@ from pagetempo.operators.summary import (
     session_label_values,
 )
 from pagetempo.schema import SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import Workspace, scratch_path
 from pagetempo.sources.tables import VersionedTable
-from pagetempo.streaming.jobs import LiveJob
+from pagetempo.streaming.jobs import UpdatingJob
 
 # A session id is the second in which the session began, so ids of one day share a folder and a batch opens few.
 IDS_PER_FOLDER, NOTE_FOLDERS = DAY // SECOND, 64
 
 
-class LiveSummary(LiveJob):
+class LiveSummary(UpdatingJob):
     """Upserts the groups that a batch changed into `summary`, and relabels sessions whose labels it changed.
 
     Groups live in Spark's state, keyed by session and metric id, so a huge session is spread like any other rows.
@@ -43,11 +43,11 @@ class LiveSummary(LiveJob):
         self._notes = VersionedTable(spark, f"{root}/notes", {"sessions": folder}, SESSION)
 
     def updates(self, events: DataFrame) -> DataFrame:
-        day = F.struct(slot_start("event_timestamp", DAY).alias("day"))
+        days = F.collect_set(F.struct(slot_start("event_timestamp", DAY).alias("day")))
         return (
             having(kept_reports(events), *SESSION)
             .groupBy(*SUMMARY_KEY)
-            .agg(*group_values(), F.bool_or(marks_new_user()).alias("had_first_visit"), F.collect_set(day).alias("days"))
+            .agg(*group_values(), F.bool_or(marks_new_user()).alias("had_first_visit"), days.alias("days"))
         )
 
     def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:

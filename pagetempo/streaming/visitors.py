@@ -15,10 +15,10 @@ from pagetempo.operators.joins import lookup
 from pagetempo.operators.ordered import with_trailing_totals
 from pagetempo.operators.upserts import upsert
 from pagetempo.schema import CORE_METRICS, METRICS, VISITOR
-from pagetempo.sources.export import SiteData
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import table_by_day
 from pagetempo.sources.scratch import Workspace, scratch_path
-from pagetempo.streaming.jobs import LiveJob
+from pagetempo.streaming.jobs import UpdatingJob
 
 VISIT_GAP = 30 * MINUTE
 LOOK_BACK = 30 * MINUTE
@@ -30,7 +30,7 @@ def _worst_values() -> list[Column]:
 
 
 def visit_pieces(events: DataFrame) -> DataFrame:
-    """Flat events totalled by visitor and slot of time. A slot is no longer than the gap, so it is part of one visit."""
+    """Flat events totalled by visitor and slot of time. No longer than the gap, a slot is part of one visit."""
     pieces = events.groupBy(VISITOR, time_slot("event_time", VISIT_GAP).alias("slot")).agg(
         F.min("event_time").alias("visit_start"),
         F.max("event_time").alias("visit_end"),
@@ -59,7 +59,7 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-class LiveVisits(LiveJob):
+class LiveVisits(UpdatingJob):
     """Cuts each visitor's events into `visits` at gaps of more than half an hour. A late event can join two."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -107,7 +107,7 @@ def enrich_purchases(activity: DataFrame) -> DataFrame:
         )
     )
     totals = with_trailing_totals(instants, [VISITOR], "event_time", LOOK_BACK, sums=["reports"], maxima=list(WORST))
-    return totals.where("bought").select(VISITOR, F.col("event_time").alias("purchased_at"), "revenue", "reports", *WORST)
+    return totals.where("bought").drop("bought").withColumnRenamed("event_time", "purchased_at")
 
 
 def _slots_near(activity: DataFrame, *offsets: int) -> DataFrame:
@@ -120,7 +120,7 @@ def _in_slots(rows: DataFrame, time: str, slots: DataFrame) -> DataFrame:
     return lookup(rows.withColumn("slot", slot_start(time, LOOK_BACK)), slots, slots.columns, "semi").drop("slot")
 
 
-class PurchaseVitals(LiveJob):
+class PurchaseVitals(UpdatingJob):
     """Keeps in `purchases` each purchase with the performance that its visitor saw in the half hour before.
 
     Purchases and reports are logged as they come. A batch then computes anew the purchases that it can reach.
