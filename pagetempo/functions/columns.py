@@ -1,0 +1,13 @@
+"""Helpers for selecting columns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(*columns: str) -> Column:
+    """Select these costly columns so that a later filter uses their values instead of their expressions.
+
+    Spark copies a column's expression into a filter on it, where common parts are not shared and the generated
+    code can grow too long for the JVM to compile. It does not move filters below a generator, which this is.
+    """
+    return F.inline(F.array(F.struct(*columns)))

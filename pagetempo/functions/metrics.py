@@ -7,6 +7,8 @@ from pagetempo.functions.numbers import is_finite
 from pagetempo.schema import ENGAGED, NEW_USER, NOT_ENGAGED, RETURNING_USER
 
 RATINGS = ("good", "needs_improvement", "poor")
+# The p75 is within a limit exactly when at least this share of the values is.
+PASSING_SHARE = 0.75
 
 
 def in_summary_units(name: Column, value: Column) -> Column:

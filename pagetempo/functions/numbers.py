@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Half the width of a 95% interval.
+STANDARD_ERRORS_95 = 1.96
+
 
 def floor_divide(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, without passing through a double."""

@@ -40,11 +40,11 @@ def _field(name: str) -> Column:
     return FIELDS[name]().alias(name) if name in FIELDS else F.col(name)
 
 
-def flatten(events: DataFrame, *columns: str, named: Iterable[str] | None = None) -> DataFrame:
+def flatten(events: DataFrame, *columns: str | Column, named: Iterable[str] | None = None) -> DataFrame:
     """One flat row for each event, or for each event with one of the names `named`. Works on streams too."""
     if named is not None:
         events = events.where(F.col("event_name").isin(*named))
-    return events.select(*map(_field, columns))
+    return events.select([_field(column) if isinstance(column, str) else column for column in columns])
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:

@@ -23,6 +23,7 @@ SELECT event_date, event_timestamp, make_timestamp(event_timestamp) AS event_tim
     nullif(regexp_extract(referrer.string_value, '^[^?]*'), '') AS referrer_path,
     list_filter(event_params, lambda p: p.key = 'debug_target')[1].value.string_value AS debug_target,
     list_filter(event_params, lambda p: p.key = 'navigation_type')[1].value.string_value AS navigation_type,
+    list_filter(event_params, lambda p: p.key = 'connection_type')[1].value.string_value AS connection_type,
     list_filter(event_params, lambda p: p.key = 'experiment_variant')[1].value.string_value AS experiment_variant,
     geo.country AS country,
     device.category AS device_category,

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from pagetempo.schema import METRICS
 
-SLICES_PER_GROUP = 32_768
+PIECES_PER_TASK, MIN_PIECES = 4, 64
+
+
+def pieces_per_group(rows: DataFrame) -> int:
+    """Into how many pieces to cut a group, so that a piece of even the largest is less than one task's share."""
+    settings = rows.sparkSession.conf
+    tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(MIN_PIECES, PIECES_PER_TASK * int(tasks or settings.get("spark.sql.shuffle.partitions")))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,7 +47,7 @@ def with_group_totals(
     """
     slice_key = ["_slice", *keys]
     row_hash = F.xxhash64(*(F.isnull(name) if kind == "double" else name for name, kind in rows.dtypes))
-    sliced = rows.withColumn("_slice", row_hash.bitwiseAND(SLICES_PER_GROUP - 1)).repartition(*slice_key)
+    sliced = rows.withColumn("_slice", F.pmod(row_hash, F.lit(pieces_per_group(rows)))).repartition(*slice_key)
     per_slice = sliced.groupBy(*slice_key).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     group = Window.partitionBy(*keys)
     per_group = per_slice.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})

@@ -5,9 +5,10 @@ in one task's memory, and with five metrics a group is a fifth of the data. Here
 
 1. equal values are counted before any shuffle;
 2. a histogram with logarithmic buckets shows in which bucket the wanted rank falls;
-3. only the distinct values of that bucket, which lie within 0.02% of each other, are sorted.
+3. only the distinct values of that bucket are sorted.
 
-The size of a histogram follows from the range of the values, not from their number. Values must be finite.
+The size of a histogram follows from the range of the values, not from their number. Buckets get finer as the
+shuffle gets wider: with 2,000 partitions, the values in one lie within 0.01% of each other. Values must be finite.
 """
 
 import functools
@@ -18,9 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetempo.functions.numbers import magnitude_bucket, nearest_rank
-from pagetempo.operators.joins import lookup
+from pagetempo.operators.joins import lookup, pieces_per_group
 
-FINE_BUCKETS = 4096
 COARSE_BUCKETS = 16
 
 
@@ -103,10 +103,14 @@ def window_ends(day: Column | str, days: int) -> Column:
     return F.array(*(F.date_add(day, later) for later in range(days)))
 
 
+def fine_bucket(rows: DataFrame, value: str) -> Column:
+    """A number that cuts a column's values into ranges, in order, and finely enough to spread them over all tasks."""
+    return magnitude_bucket(F.col(value).cast("double"), pieces_per_group(rows))
+
+
 def _by_fine_bucket(counts: DataFrame) -> DataFrame:
     """One shuffle that serves the histogram, the join back to the values and their final sort."""
-    bucket = magnitude_bucket(F.col("_value").cast("double"), FINE_BUCKETS)
-    return counts.withColumn("_bucket", bucket).repartition("_bucket", "_group")
+    return counts.withColumn("_bucket", fine_bucket(counts, "_value")).repartition("_bucket", "_group")
 
 
 def _with_ranks(

@@ -1,8 +1,4 @@
-"""Choosing among several exports of the same shard date.
-
-The choice is made on a list of dates, which is stored first. Spark then sees how small it is and sends it to the
-events, instead of shuffling the events by date.
-"""
+"""Choosing shards by their date, without shuffling the events."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +7,30 @@ from pagetempo.operators.joins import lookup
 from pagetempo.schema import EVENT_SCHEMA
 from pagetempo.sources.scratch import materialize
 
+# More than ten years of daily shards.
+MAX_LISTED_SHARDS = 4000
+
+
+def on_shards_of(events: DataFrame, others: DataFrame, present: bool = True) -> DataFrame:
+    """The events whose shard date is among those of `others`, or with `present=False` is not.
+
+    The dates become a filter, so the scan skips whole files. Only if there are too many to list are they joined.
+    """
+    dates = others.select("event_date").distinct()
+    listed = [date for (date,) in dates.take(MAX_LISTED_SHARDS + 1)]
+    if len(listed) > MAX_LISTED_SHARDS:
+        return lookup(events, dates, dates.columns, "semi" if present else "anti")
+    is_listed = F.col("event_date").isin(listed)
+    return events.where(is_listed if present else ~is_listed)
+
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The events of each shard date's newest delivery."""
+    """The events of each shard date's newest delivery. The list of those is stored, so that Spark sees its size."""
     newest = materialize(deliveries.groupBy("event_date").agg(F.max("delivered_at").alias("delivered_at")))
     return lookup(deliveries, newest, newest.columns, "semi").select(*EVENT_SCHEMA.names)
 
 
 def prefer_shards(preferred: DataFrame, fallback: DataFrame) -> DataFrame:
     """All `preferred` events, and the `fallback` events of the shard dates that `preferred` lacks."""
-    covered = materialize(preferred.select("event_date").distinct())
-    rest = lookup(fallback, covered, ["event_date"], "anti")
+    rest = on_shards_of(fallback, preferred, present=False)
     return preferred.select(*EVENT_SCHEMA.names).unionByName(rest.select(*EVENT_SCHEMA.names))

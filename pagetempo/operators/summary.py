@@ -18,7 +18,7 @@ from pagetempo.operators.joins import with_group_totals
 from pagetempo.schema import DESCRIPTIVE_COLUMNS, KEPT_EVENTS, SESSION_MARKERS, SUMMARY_COLUMNS, SUMMARY_KEY
 
 
-def kept_reports(events: DataFrame, *extra: str) -> DataFrame:
+def kept_reports(events: DataFrame, *extra: str | Column) -> DataFrame:
     """The kept events, flat and with the column names of a group: each is a group of one."""
     values = ("event_name", "event_time", "metric_value", "session_engaged", "purchase_revenue")
     flat = flatten(events, *extra, *SUMMARY_KEY, *DESCRIPTIVE_COLUMNS, *values, named=KEPT_EVENTS)
@@ -104,6 +104,11 @@ def summarize_groups(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame
     return metric_rows(with_session_labels(groups, within)).select(*within, *SUMMARY_COLUMNS)
 
 
+def summarize_reports(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The summary of `kept_reports`."""
+    return summarize_groups(merge_groups(having(reports, "ga_session_id"), within), within)
+
+
 def summarize(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The summary of nested events. Sessions never merge across different values of the columns `within`."""
-    return summarize_groups(session_groups(events, within), within)
+    return summarize_reports(kept_reports(events, *within), within)

@@ -8,42 +8,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetempo.functions import params
+from pagetempo.functions.columns import computed_once
+from pagetempo.operators.summary import kept_reports
 from pagetempo.schema import KEPT_EVENTS, SUMMARY_PARAMS
 
+CHECKS = [
+    *(("repeated_key", key, params.is_repeated) for key in SUMMARY_PARAMS),
+    ("malformed_number", "session_engaged", params.is_malformed_number),
+]
+
 
 class InvalidEventError(ValueError):
     """A strict run met an event with a repeated key or a malformed number."""
 
 
-def _checks() -> list[tuple[str, str, Column]]:
-    repeated = [("repeated_key", key, params.is_repeated(key)) for key in SUMMARY_PARAMS]
-    return [*repeated, ("malformed_number", "session_engaged", params.is_malformed_number("session_engaged"))]
-
-
-def problems() -> Column:
-    """What is wrong with an event's parameters, as an array of (problem, param_key)."""
-    found = [
-        F.when(applies, F.struct(F.lit(problem).alias("problem"), F.lit(key).alias("param_key")))
-        for problem, key, applies in _checks()
-    ]
-    return F.array_compact(F.array(*found))
+def offending_events(events: DataFrame) -> DataFrame:
+    """The nested events that would stop a strict run, each with its `problems`."""
+    examined = _settled(events.where(F.col("event_name").isin(*KEPT_EVENTS)).select("*", _failed_checks()))
+    return examined.where(_offends()).select(*events.columns, _problems())
 
 
-def is_offending() -> Column:
-    """True for an event that the summary would use and that has a problem; never null."""
-    any_problem = F.greatest(*(applies for _, _, applies in _checks()))
-    return F.coalesce(F.col("event_name").isin(*KEPT_EVENTS) & any_problem, F.lit(False))
+def valid_reports(events: DataFrame) -> DataFrame:
+    """The `kept_reports` of the events that have no problem."""
+    return _settled(kept_reports(events, _failed_checks())).where(~_offends()).drop("failed")
 
 
 @contextmanager
-def strictly(events: DataFrame) -> Iterator[DataFrame]:
-    """The same events, but a job in the block stops with InvalidEventError at an offending one, in no extra pass."""
-    details = F.struct("event_date", "event_timestamp", problems().alias("problems"))
-    failure = F.raise_error(F.concat(F.lit("Invalid event: "), F.to_json(details)))
+def strict_reports(events: DataFrame) -> Iterator[DataFrame]:
+    """All `kept_reports`, but a job in the block stops with InvalidEventError at an offending event.
+
+    It takes no extra pass. The check is made as the session id is read, so it covers events without one too.
+    """
+    details = F.to_json(F.struct("event_date", "event_timestamp", _problems()))
+    failure = F.raise_error(F.concat(F.lit("Invalid event: "), details))
+    session = F.when(_offends(), failure).otherwise(F.col("ga_session_id"))
+    examined = _settled(kept_reports(events, _failed_checks(), "event_date"))
     try:
-        yield events.where(F.when(is_offending(), failure).otherwise(True))
+        yield examined.withColumn("ga_session_id", session).drop("failed", "event_date")
     except Exception as error:
         # How Spark wraps the failure depends on how many stages were running.
         if found := re.search(r"Invalid event: \{.*\}", str(error)):
             raise InvalidEventError(found[0]) from error
         raise
+
+
+def _failed_checks() -> Column:
+    """For each of the checks, whether the event fails it."""
+    return F.array(*(fails(key).eqNullSafe(True) for _, key, fails in CHECKS)).alias("failed")
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    return rows.select(*rows.drop("failed").columns, computed_once("failed"))
+
+
+def _offends() -> Column:
+    return F.array_contains("failed", True)
+
+
+def _problems() -> Column:
+    found = [
+        F.when(F.col("failed")[index], F.struct(F.lit(problem).alias("problem"), F.lit(key).alias("param_key")))
+        for index, (problem, key, _) in enumerate(CHECKS)
+    ]
+    return F.array_compact(F.array(*found)).alias("problems")

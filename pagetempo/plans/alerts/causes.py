@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetempo.functions.metrics import PASSING_SHARE
 from pagetempo.functions.urls import non_empty
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup, with_limits
@@ -13,8 +14,6 @@ from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 BASELINE_DAYS = 14
-# The p75 is above the limit exactly when more than this share of the values is.
-ALLOWED_BAD_SHARE = 0.25
 # A suspect's own history counts fully once it is well above this many measurements.
 PRIOR_MEASUREMENTS = 20
 CAUSES_PER_KIND = 2
@@ -40,7 +39,7 @@ def explain_alerts(measurements: DataFrame, thresholds: DataFrame, releases: Dat
     days = alerts.select(*CHECK_KEY, F.explode(ages).alias("age")).withColumn("day", F.date_sub("run_date", "age"))
 
     metrics = _compare_periods(rows, days, []).withColumn(
-        "usual_share", F.coalesce(F.try_divide("earlier_bad", "earlier"), F.lit(ALLOWED_BAD_SHARE))
+        "usual_share", F.coalesce(F.try_divide("earlier_bad", "earlier"), F.lit(1 - PASSING_SHARE))
     )
     metrics = metrics.select(*CHECK_KEY, "usual_share", _excess(F.col("usual_share")).alias("total_excess"))
     named = having(rows.unpivot(["metric_name", "day", "is_bad"], KINDS, "kind", "cause"), "cause")

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetempo.functions.numbers import magnitude_bucket
 from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.ordered import with_sums_before
-from pagetempo.operators.percentiles import FINE_BUCKETS, percentiles, value_counts
+from pagetempo.operators.percentiles import fine_bucket, percentiles, value_counts
 from pagetempo.schema import VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
@@ -37,8 +36,7 @@ def compare_variants(scores: DataFrame, control: str = "control") -> DataFrame:
     counts = materialize(value_counts(scores, ARM, "score"))
     is_control, weight, tied = F.col("variant") == control, F.col("weight"), F.col("tied")
     levels = counts.groupBy("metric_name", "score").agg(F.sum(F.when(is_control, weight).otherwise(0)).alias("tied"))
-    block = magnitude_bucket("score", FINE_BUCKETS)
-    ranked = with_sums_before(levels, ["metric_name"], "score", block, {"below": "tied"})
+    ranked = with_sums_before(levels, ["metric_name"], "score", fine_bucket(levels, "score"), {"below": "tied"})
     # The control's line holds the tie term of its own scores, and a variant's line what pooling adds to that.
     ties = F.when(is_control, _tie_term(tied)).otherwise(_tie_term(tied + weight) - _tie_term(tied))
     sums = (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import rating_counts
-from pagetempo.functions.numbers import is_finite, money_sum, nearest_rank
+from pagetempo.functions.numbers import STANDARD_ERRORS_95, is_finite, money_sum, nearest_rank
 from pagetempo.operators.joins import lookup, with_limits
 from pagetempo.operators.sessions import SESSION, landings, with_lcp_rating, with_orders
 from pagetempo.plans.pages.sections import assign_page_groups
@@ -14,8 +14,6 @@ from pagetempo.sources.scratch import materialize
 AUDIENCE = ["user_type", "device_category", "traffic_medium"]
 # A comparison with this weight, which 100 fast against 100 slow sessions have, is trusted by half.
 PRIOR_WEIGHT = 50
-# Half the width of a 95% interval, in standard errors.
-INTERVAL_ERRORS = 1.96
 
 
 def compare_revenue(measurements: DataFrame, events: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def estimate_speedup_gain(sessions: DataFrame) -> DataFrame:
         }
     )
     compared = F.sum(F.when(F.col("weight") > 0, F.col("slow_sessions")).otherwise(0))
-    margin = INTERVAL_ERRORS * F.sqrt(F.sum("variance"))
+    margin = STANDARD_ERRORS_95 * F.sqrt(F.sum("variance"))
     return gains.groupBy("page_group").agg(
         F.sum("sessions").alias("sessions"),
         F.sum("slow_sessions").alias("slow_sessions"),

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetempo.operators.joins import lookup, with_limits
+from pagetempo.operators.joins import lookup, overall, with_limits
+from pagetempo.operators.page_loads import page_loads
 from pagetempo.operators.percentiles import percentiles, value_counts
 from pagetempo.operators.subtotals import at_levels, cube_levels, drill_levels
-from pagetempo.schema import VISITOR
+from pagetempo.schema import CORE_METRICS, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
@@ -80,3 +81,31 @@ def rank_countries(measurements: DataFrame, min_measurements: int = 10) -> DataF
 def country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by slowness for each metric and operating system."""
     return rank_countries(SiteData(spark, data_dir).measurements())
+
+
+def pass_rates(loads: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """By device and connection, the page loads on which every core metric that was reported is good.
+
+    `only_lcp`, `only_cls` and `only_inp` count the loads that miss just that limit: what fixing one metric would win.
+    """
+    audience, names = ["device_category", "connection_type"], [metric.lower() for metric in CORE_METRICS]
+    limits = [F.max(F.when(F.col("metric_name") == name.upper(), F.col("good_max"))).alias(name) for name in names]
+    missed = loads.withColumn("limits", overall(thresholds, F.struct(*limits))).withColumns(
+        {name: (F.col(name) > F.col("limits")[name]).cast("int") for name in names}
+    )
+    misses = sum(map(F.zeroifnull, names))
+    return (
+        missed.where(F.coalesce(*names).isNotNull())
+        .groupBy(*audience)
+        .agg(
+            F.count("*").alias("page_loads"),
+            (F.count_if(misses == 0) / F.count("*")).alias("pass_rate"),
+            *(F.count_if((misses == 1) & (F.col(name) == 1)).alias(f"only_{name}") for name in names),
+        )
+    )
+
+
+def core_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many page loads are good on all core metrics at once, and which single metric holds the others back."""
+    site = SiteData(spark, data_dir)
+    return pass_rates(page_loads(site.daily_events(), "device_category", "connection_type"), site.thresholds())

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import rating_counts
-from pagetempo.functions.numbers import clamp, magnitude_bucket
+from pagetempo.functions.numbers import clamp
 from pagetempo.functions.times import monday_of
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup, with_limits
 from pagetempo.operators.ordered import with_sums_before
 from pagetempo.operators.page_loads import metric_values, page_loads
-from pagetempo.operators.percentiles import FINE_BUCKETS, percentiles
+from pagetempo.operators.percentiles import fine_bucket, percentiles
 from pagetempo.schema import METRICS
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
@@ -120,7 +120,7 @@ def _ranks_among_partners(loads: DataFrame) -> DataFrame:
         .agg(*(F.count(other.lower()).alias(f"ties_{other}") for other in METRICS))
     )
     below = {f"below_{other}": f"ties_{other}" for other in METRICS}
-    counted = with_sums_before(ties, keys, "metric_value", magnitude_bucket("metric_value", FINE_BUCKETS), below)
+    counted = with_sums_before(ties, keys, "metric_value", fine_bucket(ties, "metric_value"), below)
     return counted.select(
         *keys,
         "metric_value",

@@ -64,3 +64,9 @@ def backtest_forecast(measurements: DataFrame, days: int = 7) -> DataFrame:
 def daily_p75_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's daily 75th percentile forecast a week ahead, with a band, and tested on the latest week."""
     return backtest_forecast(SiteData(spark, data_dir).measurements())
+
+
+def next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each metric's daily 75th percentile forecast, with a band, for the seven days after the last measurement."""
+    daily = materialize(percentiles(SiteData(spark, data_dir).measurements(), [*SERIES, "day"]))
+    return forecast_series(daily, overall(daily, F.max("day")))

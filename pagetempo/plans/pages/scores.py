@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetempo.functions.metrics import largest_report, rating
+from pagetempo.functions.metrics import PASSING_SHARE, largest_report, rating
+from pagetempo.functions.numbers import STANDARD_ERRORS_95, clamp
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup, with_limits
 from pagetempo.operators.ordered import top_per_group
@@ -139,3 +140,33 @@ def loading_phases(events: DataFrame, min_loads: int = 5) -> DataFrame:
 def lcp_phase_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's loading time split into server, first paint and main content, to show where to work."""
     return loading_phases(SiteData(spark, data_dir).daily_events())
+
+
+def weigh_verdicts(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Each page's good share of each metric with its 95% Wilson interval, and the verdict that this bears out.
+
+    The p75 is good exactly when three quarters of the values are. While the interval holds that share, the verdict
+    is `undecided`: the page could flip between passing and failing by chance alone.
+    """
+    size, share, z = F.col("measurements"), F.col("good_share"), STANDARD_ERRORS_95
+    centre = (size * share + z * z / 2) / (size + z * z)
+    margin = z * F.sqrt(size * share * (1 - share) + z * z / 4) / (size + z * z)
+    verdict = (
+        F.when(F.col("share_low") >= PASSING_SHARE, "pass")
+        .when(F.col("share_high") < PASSING_SHARE, "fail")
+        .otherwise("undecided")
+    )
+    is_good = F.col("metric_value") <= F.col("good_max")
+    return (
+        with_limits(having(measurements, "page_path"), thresholds)
+        .groupBy("page_path", "metric_name")
+        .agg(F.count("*").alias("measurements"), (F.count_if(is_good) / F.count("*")).alias("good_share"))
+        .withColumns({"share_low": clamp(centre - margin, 0, 1), "share_high": clamp(centre + margin, 0, 1)})
+        .withColumn("verdict", verdict)
+    )
+
+
+def page_verdict_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages surely pass or fail a metric, and which have too few measurements to say."""
+    site = SiteData(spark, data_dir)
+    return weigh_verdicts(site.measurements(), site.thresholds())

@@ -7,8 +7,10 @@ from pagetempo.functions.numbers import money_sum
 from pagetempo.functions.times import DAY, HOUR, MINUTE, SECOND, day_of, parse_compact_date, time_slot
 from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import lookup
+from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.ordered import with_maxima_before
 from pagetempo.operators.percentiles import percentiles, window_ends
+from pagetempo.operators.shards import on_shards_of
 from pagetempo.schema import KEPT_EVENTS, METRICS, SITE_UTC_OFFSET_HOURS, SUMMARY_KEY
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
@@ -98,15 +100,13 @@ def reconcile(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     """
     keys = ["event_date", "event_name"]
     identity = [*keys, "event_timestamp", "user_pseudo_id", "batch_page_id"]
-    daily_dates, intraday_dates = (side.select("event_date").distinct() for side in (daily, intraday))
-    shared_dates = materialize(daily_dates.join(intraday_dates, "event_date"))
-    both = daily.select(*identity, F.lit(True).alias("is_daily")).unionByName(
-        intraday.select(*identity, F.lit(False).alias("is_daily"))
+    both = (
+        on_shards_of(daily, intraday)
+        .select(*identity, F.lit(True).alias("is_daily"))
+        .unionByName(on_shards_of(intraday, daily).select(*identity, F.lit(False).alias("is_daily")))
     )
-    copies = (
-        lookup(both, shared_dates, ["event_date"], "semi")
-        .groupBy(*identity)
-        .agg(F.count_if("is_daily").alias("daily"), F.count_if(~F.col("is_daily")).alias("intraday"))
+    copies = both.groupBy(*identity).agg(
+        F.count_if("is_daily").alias("daily"), F.count_if(~F.col("is_daily")).alias("intraday")
     )
     totals = copies.groupBy(*keys).agg(
         F.sum("daily").alias("daily_rows"),
@@ -123,6 +123,30 @@ def intraday_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(site.daily_events(), site.intraday_events())
 
 
+def compare_early_figures(daily: DataFrame, intraday: DataFrame) -> DataFrame:
+    """Each day's p75 as the streaming export gave it and as the daily one does, from the shard dates in both."""
+    sides = {"early": on_shards_of(intraday, daily), "final": on_shards_of(daily, intraday)}
+    early, final = (measurements_of(events).withColumn("side", F.lit(side)) for side, events in sides.items())
+    figures = [
+        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
+        for name in ("measurements", "p75")
+        for side in sides
+    ]
+    return (
+        percentiles(early.unionByName(final), ["day", "metric_name", "side"])
+        .groupBy("day", "metric_name")
+        .agg(*figures)
+        .fillna({f"{side}_measurements": 0 for side in sides})
+        .withColumn("p75_drift", F.col("final_p75") - F.col("early_p75"))
+    )
+
+
+def early_p75_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a day's 75th percentile moves when the daily export replaces the streaming one."""
+    site = SiteData(spark, data_dir)
+    return compare_early_figures(site.daily_events(), site.intraday_events())
+
+
 def profile_arrivals(intraday: DataFrame) -> DataFrame:
     """For each day of arrival, the delay of its events in seconds and how many lagged far behind the stream.
 

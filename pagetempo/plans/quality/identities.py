@@ -1,6 +1,6 @@
 """Do session ids, metric ids and cookies stand for what the summary takes them for?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.times import day_of
@@ -8,7 +8,8 @@ from pagetempo.functions.urls import non_empty
 from pagetempo.operators.events import flatten, having
 from pagetempo.operators.graphs import connected_components
 from pagetempo.operators.joins import lookup, overall, with_group_totals
-from pagetempo.operators.percentiles import percentiles
+from pagetempo.operators.percentiles import percentiles, value_counts
+from pagetempo.operators.subtotals import at_levels
 from pagetempo.operators.summary import kept_reports, marks_engagement, marks_new_user
 from pagetempo.schema import DESCRIPTIVE_COLUMNS, SUMMARY_KEY, VISITOR
 from pagetempo.site_data import SiteData
@@ -115,6 +116,35 @@ def automated_visitor_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_visitors(SiteData(spark, data_dir).daily_events())
 
 
+def compare_without_automation(measurements: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each metric's p75 with and without the automated visitors. Measurements without a visitor count as people's."""
+    automated = profiles.where("automated").select(VISITOR, "automated")
+    marked = lookup(measurements, materialize(automated), [VISITOR], "left")
+    counts = value_counts(marked, ["metric_name", "automated"])
+    both = at_levels(counts, "people_only", {False: [], True: []}).where("NOT people_only OR automated IS NULL")
+
+    def figure(name: str, people_only: bool) -> Column:
+        return F.max(F.when(F.col("people_only") == people_only, F.col(name)))
+
+    everyone = figure("measurements", False)
+    return (
+        percentiles(both, ["metric_name", "people_only"], weighted=True)
+        .groupBy("metric_name")
+        .agg(
+            everyone.alias("measurements"),
+            (1 - F.zeroifnull(figure("measurements", True)) / everyone).alias("automated_share"),
+            figure("p75", False).alias("p75"),
+            figure("p75", True).alias("people_p75"),
+        )
+    )
+
+
+def automation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far monitors and bots move each metric's 75th percentile."""
+    site = SiteData(spark, data_dir)
+    return compare_without_automation(site.measurements(), profile_visitors(site.daily_events()))
+
+
 def resolve_people(events: DataFrame, measurements: DataFrame) -> DataFrame:
     """One row per visitor with the person they belong to: the visitors connected through shared accounts.
 

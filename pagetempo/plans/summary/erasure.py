@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagetempo.functions.times import day_of
 from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import lookup
-from pagetempo.operators.summary import kept_reports, merge_groups, summarize, summarize_groups
+from pagetempo.operators.summary import kept_reports, summarize, summarize_reports
 from pagetempo.operators.upserts import correct_sessions
 from pagetempo.schema import KEPT_EVENTS, VISITOR
 from pagetempo.site_data import SiteData
@@ -47,7 +47,7 @@ def erase_visitors(
         sessions = materialize(having(found, "ga_session_id").select("ga_session_id").distinct())
         affected = lookup(kept_reports(events), sessions, sessions.columns, "semi")
         remaining = lookup(affected, visitors, [VISITOR], "anti")
-        correct_sessions(summary, sessions, summarize_groups(merge_groups(remaining)))
+        correct_sessions(summary, sessions, summarize_reports(remaining))
     _record_receipts(requests, found, receipts)
     if touched:
         _remove_events(shards, touched, visitors.select(VISITOR))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetempo.operators.validation import is_offending, problems
-from pagetempo.plans.summary.rebuild import publish_summary
+from pagetempo.operators.validation import offending_events, valid_reports
+from pagetempo.plans.summary.rebuild import publish_reports
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import table_by_shard
 from pagetempo.sources.scratch import scratch_path
@@ -17,8 +17,8 @@ def publish_with_quarantine(events: DataFrame, target: str, quarantine: str) ->
     Returns the quarantine as stored.
     """
     held = table_by_shard(events.sparkSession, quarantine)
-    held.replace(events.where(is_offending()).withColumn("problems", problems()))
-    publish_summary(events.where(~is_offending()), target)
+    held.replace(offending_events(events))
+    publish_reports(valid_reports(events), target)
     return held.read()
 
 

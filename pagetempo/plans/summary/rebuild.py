@@ -4,29 +4,34 @@ Sessions and metric ids span shards, so a rebuild always reads the whole history
 one in a single step: a run that fails leaves the old one readable and can simply be started again.
 """
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetempo.operators.shards import latest_deliveries, prefer_shards
-from pagetempo.operators.summary import summarize
-from pagetempo.operators.validation import strictly
+from pagetempo.operators.summary import kept_reports, summarize_reports
+from pagetempo.operators.validation import strict_reports
 from pagetempo.site_data import SiteData
 from pagetempo.sources.export import read_shards
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import scratch_path
 
 
+def publish_reports(reports: DataFrame, target: str) -> DataFrame:
+    """Replace the table at `target` with the summary of these `kept_reports`, and return it as stored."""
+    table = summary_table(reports.sparkSession, target)
+    table.replace(summarize_reports(reports))
+    return table.read()
+
+
 def publish_summary(events: DataFrame, target: str, strict: bool = False) -> DataFrame:
     """Replace the table at `target` with the summary of these events, and return it as stored.
 
     By default the first of two entries for a parameter counts, and malformed engagement text reads as null.
     With `strict`, either one stops the run with InvalidEventError.
     """
-    table = summary_table(events.sparkSession, target)
-    with strictly(events) if strict else nullcontext(events) as checked:
-        table.replace(summarize(checked))
-    return table.read()
+    if not strict:
+        return publish_reports(kept_reports(events), target)
+    with strict_reports(events) as reports:
+        return publish_reports(reports, target)
 
 
 def rebuild_summary(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:

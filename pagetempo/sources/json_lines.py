@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetempo.functions.columns import computed_once
 from pagetempo.schema import EVENT_SCHEMA
 
 ACCEPTED = "accepted"
@@ -36,7 +37,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("document", F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), end_mark, F.lit("]"))))
         .withColumn("event", F.try_variant_get(document, "$[0]", EVENT_SCHEMA.simpleString()))
         .withColumn("status", status)
+        .withColumn("event", F.when(F.col("status") == ACCEPTED, event))
     )
-    outcome = F.struct("status", F.when(F.col("status") == ACCEPTED, event).alias("event"))
-    # Filters are not pushed below a generator, so a caller's filter on the outcome does not parse the line again.
-    return parsed.select(*lines.columns, F.inline(F.array(outcome)))
+    return parsed.select(*lines.columns, computed_once("status", "event"))

@@ -4,8 +4,8 @@ import pytest
 
 from pagetempo.catalog import named_queries
 from pagetempo.cli import main
-from pagetempo.operators.summary import summarize
-from pagetempo.operators.validation import is_offending
+from pagetempo.operators.summary import summarize_reports
+from pagetempo.operators.validation import valid_reports
 from pagetempo.plans.extracts.ingest import DumpStore
 from pagetempo.plans.summary.properties import property_table
 from pagetempo.sources.layouts import summary_table, table_by_metric, table_by_shard
@@ -43,8 +43,8 @@ def test_a_clean_store_can_be_summarised_read_and_erased_from(spark, run, tmp_pa
     run("erase --requests {site}/erasure_* --shards {out}/shards --target {out}/summary --receipts {out}/receipts")
     assert f"{tmp_path}/shards/write=" in capsys.readouterr().out
     run("read --target {out}/summary LCP 2024-01-01 2024-12-31 --output {out}/slice")
-    remaining = table_by_shard(spark, f"{tmp_path}/shards").read().where(~is_offending())
-    expected = summarize(remaining).where("metric_name = 'LCP' AND event_date IS NOT NULL")
+    remaining = valid_reports(table_by_shard(spark, f"{tmp_path}/shards").read())
+    expected = summarize_reports(remaining).where("metric_name = 'LCP' AND event_date IS NOT NULL")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/slice"), expected)
 
 

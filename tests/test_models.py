@@ -12,7 +12,7 @@ from pagetempo.operators.page_loads import LOAD_KEY
 from pagetempo.plans.models.clusters import SHARES, cluster_profiles, page_profile_clusters
 from pagetempo.plans.models.conversion import TERMS, conversion_speed_model, fit_logistic
 from pagetempo.plans.models.effects import page_audience_effects, separate_effects
-from pagetempo.plans.models.forecast import daily_p75_forecast, forecast_series
+from pagetempo.plans.models.forecast import backtest_forecast, daily_p75_forecast, forecast_series, next_week_forecast
 from pagetempo.plans.models.slow_loads import labelled_loads, score_latest_days, slow_load_classifier
 from pagetempo.plans.pages.navigation import page_fix_priority
 from pagetempo.site_data import SiteData
@@ -194,3 +194,14 @@ def test_forecasts_follow_a_new_level_and_a_weekly_habit_without_looking_ahead(s
     forecasts = tuples(forecast_series(daily, F.lit(day(27))), "device_category", "day", "forecast")
     expected = [shape(number) for shape in shapes.values() for number in range(28, 35)]
     assert [value for _, _, value in forecasts] == pytest.approx(expected, abs=0.15)
+
+
+def test_next_weeks_forecast_is_the_one_that_the_backtest_will_check(spark, odd_site):
+    known = SiteData(spark, odd_site).measurements().select("metric_name", "device_category", "day", "metric_value")
+    a_week_later = known.groupBy("metric_name").agg(F.max("day").alias("day")).orderBy(F.desc("day")).limit(1)
+    extended = known.unionByName(
+        a_week_later.withColumns({"day": F.date_add("day", 7), "metric_value": F.lit(1.0)}), allowMissingColumns=True
+    )
+    forecasts = next_week_forecast(spark, odd_site)
+    assert not forecasts.isEmpty()
+    assert_same_rows(forecasts, backtest_forecast(extended).drop("actual_p75"))

@@ -6,16 +6,23 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
-from pagetempo.functions.times import HOUR, MINUTE, SECOND, time_slot
+from pagetempo.functions.times import DAY, HOUR, MINUTE, SECOND, time_slot
 from pagetempo.operators.joins import lookup, with_group_totals
 from pagetempo.operators.ordered import with_previous, with_sums_before, with_trailing_totals
 from pagetempo.operators.percentiles import percentiles
-from pagetempo.operators.summary import summarize
+from pagetempo.operators.shards import MAX_LISTED_SHARDS, prefer_shards
+from pagetempo.operators.summary import kept_reports, summarize, summarize_reports
+from pagetempo.operators.validation import strict_reports, valid_reports
 from pagetempo.plans.dashboards.distributions import metric_histogram
 from pagetempo.schema import EVENT_SCHEMA
 from pagetempo.site_data import SiteData
+from pagetempo.sources.export import read_shards
+from tests.builders import event, frame, write_file, write_site
+from tests.compare import tuples
 
 ROWS, PARTITIONS = 90_000, 32
+# The JVM only interprets methods of more bytes than this, which is over ten times slower.
+LONGEST_COMPILED = 8000
 
 
 @pytest.fixture(autouse=True)
@@ -90,8 +97,30 @@ def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(hot_rows):
     assert "skew=true" in final_plan(joined.groupBy("key").sum("metric_value", "count")).toString()
 
 
-def test_the_summary_scans_once_and_reads_only_what_it_uses(spark, shop):
-    plan = final_plan(summarize(SiteData(spark, shop).daily_events())).toString()
+@pytest.fixture(params=["lenient", "filtered", "strict"])
+def reports(request, spark, tmp_path):
+    shards = SiteData(spark, write_site(tmp_path, daily_events=[event("LCP")])).daily_events()
+    with strict_reports(shards) as checked:
+        yield {"lenient": kept_reports(shards), "filtered": valid_reports(shards), "strict": checked}[request.param]
+
+
+def test_the_code_for_each_event_is_short_enough_to_be_compiled(reports, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    summarize_reports(reports).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LONGEST_COMPILED
+
+
+@pytest.mark.parametrize("listed", [MAX_LISTED_SHARDS, 1])
+def test_shards_are_chosen_in_the_scan_unless_there_are_too_many(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr("pagetempo.operators.shards.MAX_LISTED_SHARDS", listed)
+    shards = read_shards(spark, write_file(tmp_path / "shards", [event(str(n), at=n * DAY) for n in range(3)]))
+    chosen = prefer_shards(frame(spark, [event("new"), event("new", at=DAY)]), shards)
+    assert tuples(chosen, "event_name") == [("2",), ("new",), ("new",)]
+    assert ("Not(In(event_date" in chosen._jdf.queryExecution().executedPlan().toString()) == (listed > 1)
+
+
+def test_the_summary_scans_once_and_reads_only_what_it_uses(reports):
+    plan = final_plan(summarize_reports(reports)).toString()
     (scan,) = re.findall("FileScan.*", plan)
     assert "In(event_name" in scan and "ReusedExchange" in plan
     assert not re.search("float_value|web_info|transaction_id|user_id|batch_page_id", scan)
