@@ -1,6 +1,7 @@
 """The jobs as commands, for a scheduler to call: `python -m pagetempo <command> --help`."""
 
 import argparse
+import sys
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date
@@ -8,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from pagetempo.catalog import named_queries
+from pagetempo.operators.validation import InvalidEventError
 from pagetempo.plans.alerts.limits import check_and_notify
 from pagetempo.plans.extracts.ingest import DumpStore, write_without_copies
 from pagetempo.plans.summary.backfill import backfill_summary
@@ -184,4 +186,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    return args.run(args) or 0
+    try:
+        return args.run(args) or 0
+    except (InvalidEventError, FileNotFoundError) as error:
+        print(error, file=sys.stderr)
+        return 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagetempo.operators.joins import lookup
 from pagetempo.sources.scratch import LoopState, materialize
 
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -77,8 +77,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         masses = state.select("source", "mass")
         for _ in range(STEPS_PER_CHECKPOINT):
             arriving = F.sum(F.col("mass") * F.col("chance")) + jumping / size
-            masses = lookup(moves, masses, ["source"]).groupBy("target").agg(arriving.alias("mass"))
-            masses = masses.withColumnRenamed("target", "source")
+            carried = lookup(moves, masses, ["source"])
+            masses = carried.groupBy(F.col("target").alias("source")).agg(arriving.alias("mass"))
         before = state.select("source", "jump_chance", F.col("mass").alias("before"))
         state = loop.store(masses.join(before, "source"))
         growth = F.col("mass") / F.col("before")

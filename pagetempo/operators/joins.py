@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pagetempo.schema import METRICS
 
 PIECES_PER_TASK, MIN_PIECES = 4, 64
+BROADCAST_BYTES, BYTES_PER_ENTRY = 64 * 2**20, 64
 
 
 def pieces_per_group(rows: DataFrame) -> int:
@@ -29,6 +30,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def fits_broadcast(rows: DataFrame, key: str) -> bool:
+    """Measure whether these keys, with a number or two each, are few and short enough to send to every executor."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY)).first()
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def with_limits(rows: DataFrame, thresholds: DataFrame, how: str = "inner") -> DataFrame:
     """Add `good_max` and `poor_above` by `metric_name`. What is broadcast is one row for each of five metrics."""
     limits = thresholds.where(F.col("metric_name").isin(*METRICS))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import worst_value
 from pagetempo.operators.events import flatten, having
-from pagetempo.schema import METRICS
+from pagetempo.schema import METRICS, VISITOR
 
-LOAD_KEY = ("user_pseudo_id", "batch_page_id")
+LOAD_KEY = (VISITOR, "batch_page_id")
 
 
 def page_loads(events: DataFrame, *attributes: str, extra: Sequence[Column] = ()) -> DataFrame:

@@ -9,8 +9,7 @@ from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import with_limits
 from pagetempo.operators.measurements import earliest_lcp
 from pagetempo.operators.summary import session_groups, session_label_values
-
-SESSION = ["ga_session_id"]
+from pagetempo.schema import SESSION
 
 
 def landings(events: DataFrame, *descriptive: str, extra: tuple[Column, ...] = ()) -> DataFrame:
@@ -19,7 +18,7 @@ def landings(events: DataFrame, *descriptive: str, extra: tuple[Column, ...] = (
     `extra` are further aggregates over the session's groups.
     """
     first = earliest_lcp(*descriptive).alias("landing")
-    sessions = session_groups(events).groupBy(*SESSION).agg(*session_label_values(), *extra, first)
+    sessions = session_groups(events).groupBy(SESSION).agg(*session_label_values(), *extra, first)
     return having(sessions, "landing").select("*", "landing.*").drop("landing", "event_timestamp")
 
 
@@ -35,18 +34,18 @@ def session_orders(events: DataFrame) -> DataFrame:
     Purchases fire more than once. Those with the same transaction id, or without one at the same time, are one
     order that is worth their largest amount.
     """
-    purchases = flatten(events, *SESSION, "transaction_id", "event_timestamp", "purchase_revenue", named=["purchase"])
+    purchases = flatten(events, SESSION, "transaction_id", "event_timestamp", "purchase_revenue", named=["purchase"])
     time_without_id = F.when(F.col("transaction_id").isNull(), F.col("event_timestamp"))
     return (
-        having(purchases, *SESSION)
-        .groupBy(*SESSION, "transaction_id", time_without_id)
+        having(purchases, SESSION)
+        .groupBy(SESSION, "transaction_id", time_without_id)
         .agg(F.zeroifnull(F.max("purchase_revenue")).alias("worth"))
-        .groupBy(*SESSION)
+        .groupBy(SESSION)
         .agg(F.count("*").alias("orders"), money_sum("worth").alias("revenue"))
     )
 
 
 def with_orders(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Add `orders` and `revenue`, both 0 without a purchase, to a table with one or a few rows per session."""
-    joined = sessions.join(session_orders(events), SESSION, "left")
+    joined = sessions.join(session_orders(events), [SESSION], "left")
     return joined.withColumns({name: F.zeroifnull(name) for name in ("orders", "revenue")})

@@ -15,7 +15,7 @@ from pagetempo.functions.numbers import money_sum
 from pagetempo.functions.times import compact_date, day_of
 from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import with_group_totals
-from pagetempo.schema import DESCRIPTIVE_COLUMNS, KEPT_EVENTS, SESSION_MARKERS, SUMMARY_COLUMNS, SUMMARY_KEY
+from pagetempo.schema import DESCRIPTIVE_COLUMNS, KEPT_EVENTS, SESSION, SESSION_MARKERS, SUMMARY_COLUMNS, SUMMARY_KEY
 
 
 def kept_reports(events: DataFrame, *extra: str | Column) -> DataFrame:
@@ -52,7 +52,7 @@ def merge_groups(parts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def session_groups(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The groups that have a session, formed separately for each value of the event columns `within`."""
-    return merge_groups(having(kept_reports(events, *within), "ga_session_id"), within)
+    return merge_groups(having(kept_reports(events, *within), SESSION), within)
 
 
 def is_metric_group() -> Column:
@@ -79,7 +79,7 @@ def with_session_labels(groups: DataFrame, within: Sequence[str] = ()) -> DataFr
     """Put `user_type` and `session_engagement` on every group, however many groups a session has."""
     flagged = with_group_totals(
         groups,
-        ["ga_session_id", *within],
+        [SESSION, *within],
         user_type=(F.max, marks_new_user()),
         session_engagement=(F.max, marks_engagement()),
     )
@@ -106,7 +106,7 @@ def summarize_groups(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame
 
 def summarize_reports(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The summary of `kept_reports`."""
-    return summarize_groups(merge_groups(having(reports, "ga_session_id"), within), within)
+    return summarize_groups(merge_groups(having(reports, SESSION), within), within)
 
 
 def summarize(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:

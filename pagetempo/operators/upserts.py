@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetempo.operators.joins import lookup
-from pagetempo.schema import SUMMARY_COLUMNS, SUMMARY_KEY
+from pagetempo.operators.summary import merge_groups, metric_rows, session_label_values
+from pagetempo.schema import SESSION, SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY
 from pagetempo.sources.scratch import materialize
 from pagetempo.sources.tables import VersionedTable
 
@@ -59,16 +60,34 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return changes.where(F.col("change_type").isNotNull()).select("change_type", "row.*", "stored_timestamp")
 
 
-def correct_sessions(summary: VersionedTable, sessions: DataFrame, rows: DataFrame) -> DataFrame:
-    """Make `rows` the stored summary rows of these sessions, and return what changed.
+def relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Summary rows with the given labels of some sessions in place of their own, and whether they are `relabelled`."""
+    own, new = F.struct(*SESSION_LABELS), F.col("new_labels")
+    joined = lookup(rows, labels.select(SESSION, own.alias("new_labels")), [SESSION], "left")
+    replaced = {name: F.coalesce(new[name], name) for name in SESSION_LABELS}
+    return joined.withColumn("relabelled", new.isNotNull() & (new != own)).withColumns(replaced).drop("new_labels")
 
-    Days on which no row changes are not written, and if nothing changes the table keeps its version.
+
+def correct_groups(summary: VersionedTable, changed: DataFrame, parts: DataFrame) -> DataFrame:
+    """Correct the stored summary for the groups whose keys are in `changed`, and return the rows that changed.
+
+    `parts` are reports or partial groups, and hold all that is now known of those groups' sessions. Of the other
+    groups only the columns that labels need are shuffled, so a small change to a huge session stays cheap. Days on
+    which no row changes are not written, and if nothing changes the table keeps its version.
     """
-    stored = lookup(summary.read(), sessions, ["ga_session_id"], "semi")
-    changes = materialize(summary_changes(stored, rows))
+    sessions = lookup(parts, changed.select(SESSION).distinct(), [SESSION], "semi")
+    labels = materialize(merge_groups(sessions).groupBy(SESSION).agg(*session_label_values()))
+    rebuilt = lookup(metric_rows(merge_groups(lookup(parts, changed, SUMMARY_KEY, "semi"))), labels, [SESSION])
+
+    stored = summary.read()
+    new_labels_only = lookup(relabelled(stored, labels).where("relabelled"), changed, SUMMARY_KEY, "anti").select(
+        F.lit("update").alias("change_type"), *SUMMARY_COLUMNS, F.col("event_timestamp").alias("stored_timestamp")
+    )
+    outdated = lookup(stored, changed, SUMMARY_KEY, "semi")
+    changes = materialize(summary_changes(outdated, rebuilt).unionByName(new_labels_only))
+
     times = changes.select(F.explode(F.array("event_timestamp", "stored_timestamp")).alias("event_timestamp"))
-    days = summary.partitions_of(times)
-    if days:
+    if days := summary.partitions_of(times):
         written = changes.where(F.col("change_type") != "delete").select(*SUMMARY_COLUMNS)
         upsert(summary, days, changes.select(*SUMMARY_KEY), written)
     return changes.drop("stored_timestamp")

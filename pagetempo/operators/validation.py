@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagetempo.functions import params
 from pagetempo.functions.columns import computed_once
 from pagetempo.operators.summary import kept_reports
-from pagetempo.schema import KEPT_EVENTS, SUMMARY_PARAMS
+from pagetempo.schema import KEPT_EVENTS, SESSION, SUMMARY_PARAMS
 
 CHECKS = [
     *(("repeated_key", key, params.is_repeated) for key in SUMMARY_PARAMS),
@@ -41,10 +41,10 @@ def strict_reports(events: DataFrame) -> Iterator[DataFrame]:
     """
     details = F.to_json(F.struct("event_date", "event_timestamp", _problems()))
     failure = F.raise_error(F.concat(F.lit("Invalid event: "), details))
-    session = F.when(_offends(), failure).otherwise(F.col("ga_session_id"))
+    session = F.when(_offends(), failure).otherwise(F.col(SESSION))
     examined = _settled(kept_reports(events, _failed_checks(), "event_date"))
     try:
-        yield examined.withColumn("ga_session_id", session).drop("failed", "event_date")
+        yield examined.withColumn(SESSION, session).drop("failed", "event_date")
     except Exception as error:
         # How Spark wraps the failure depends on how many stages were running.
         if found := re.search(r"Invalid event: \{.*\}", str(error)):

@@ -1,6 +1,6 @@
 """The batch jobs and reports.
 
-Each comes as a function of DataFrames and tables, for use in your own pipelines, and as a named query of
-`(spark, data_dir)` that runs it on the tables of one site. A `.sql` file of the query's name states the same
-result in plain DuckDB SQL, and the tests hold the two against each other.
+Each comes as a function of DataFrames and tables, for use in your own jobs, and as a named query of
+`(spark, data_dir)` that runs it on the tables of one site. Where SQL can state the result, a `.sql` file of the
+query's name does so for DuckDB, and the tests hold the two against each other.
 """

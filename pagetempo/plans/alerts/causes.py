@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import PASSING_SHARE
+from pagetempo.functions.numbers import clamp
 from pagetempo.functions.urls import non_empty
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup, with_limits
@@ -14,57 +15,46 @@ from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 BASELINE_DAYS = 14
-# A suspect's own history counts fully once it is well above this many measurements.
-PRIOR_MEASUREMENTS = 20
 CAUSES_PER_KIND = 2
 KINDS = ["page", "element", "device", "country", "traffic_medium", "release"]
 
 
 def explain_alerts(measurements: DataFrame, thresholds: DataFrame, releases: DataFrame, causes: int = 5) -> DataFrame:
-    """For each newly raised alert, the suspects that best account for its bad measurements, strongest first.
+    """For each newly raised alert, the suspects that best account for the worsening, strongest first.
 
-    A suspect is a page, an element, a device category, a country, a traffic medium or a release. Its share of bad
-    measurements in the alert's week is compared with its `expected_bad_share`: what it had in the two weeks
-    before, drawn towards the share of the whole metric where it has little history, as a new release has. With no
-    earlier data at all, the share that the limit allows stands in.
+    A suspect is a page, an element, a device category, a country, a traffic medium or a release. The alert's week
+    has more bad measurements than the share of the two weeks before would give, or, with no earlier data, the share
+    that the limit allows. `excess_bad` is a suspect's part of that excess, whether it got worse, is new and bad, or
+    was always bad and has grown. A suspect that is as slow and as large as ever has none.
 
-    `excess_bad` is the number of bad measurements beyond the expected ones, and `explained_share` compares it with
-    the excess of the whole metric. Suspects of different kinds overlap, so these shares do not add up to 1.
-    The order is by `evidence`, the log-likelihood ratio of the two shares: of two suspects with the same excess
-    it prefers the narrower, so that "mobile" does not hide the one page that got slow.
+    Suspects of different kinds overlap, so their `explained_share` does not add up to 1. The order is by `evidence`,
+    the excess in standard errors: of two suspects with the same excess it prefers the narrower, so that "mobile"
+    does not hide the one page that got slow.
     """
     rows = materialize(_with_suspects(measurements, thresholds, releases))
     alerts = materialize(daily_checks(rows, thresholds).where("newly_raised").select(*CHECK_KEY, "p75", "good_max"))
     ages = F.sequence(F.lit(1), F.lit(CHECKED_DAYS + BASELINE_DAYS))
     days = alerts.select(*CHECK_KEY, F.explode(ages).alias("age")).withColumn("day", F.date_sub("run_date", "age"))
 
-    metrics = _compare_periods(rows, days, []).withColumn(
-        "usual_share", F.coalesce(F.try_divide("earlier_bad", "earlier"), F.lit(1 - PASSING_SHARE))
-    )
-    metrics = metrics.select(*CHECK_KEY, "usual_share", _excess(F.col("usual_share")).alias("total_excess"))
     named = having(rows.unpivot(["metric_name", "day", "is_bad"], KINDS, "kind", "cause"), "cause")
-    suspects = lookup(_compare_periods(named, days, ["kind", "cause"]), metrics, CHECK_KEY)
-
-    # The half observation keeps the expected share off 0 and 1, where the evidence would be infinite.
-    prior_bad = PRIOR_MEASUREMENTS * F.col("usual_share") + 0.5
-    expected = (F.col("earlier_bad") + prior_bad) / (F.col("earlier") + PRIOR_MEASUREMENTS + 1)
-    scored = (
-        suspects.where(F.col("bad_measurements") > 0)
-        .withColumns({"bad_share": F.col("bad_measurements") / F.col("measurements"), "expected_bad_share": expected})
-        .withColumns({"excess_bad": _excess(F.col("expected_bad_share")), "evidence": _evidence()})
-    )
+    totals = _compare_periods(rows, days, []).select(*CHECK_KEY, F.struct("*").alias("total"))
+    suspects = _compare_periods(named, days, ["kind", "cause"]).where(F.col("bad_measurements") > 0)
+    scored = _with_blame(lookup(suspects, totals, CHECK_KEY))
+
     order = [F.desc("evidence"), "kind", "cause"]
     leaders = top_per_group(scored, [*CHECK_KEY, "kind"], order, CAUSES_PER_KIND, "kind_rank")
-    shortlist = top_per_group(leaders, CHECK_KEY, order, causes, "cause_rank")
-    explained = F.when(F.col("total_excess") > 0, F.col("excess_bad") / F.col("total_excess"))
-    return (
-        lookup(shortlist.where((F.col("excess_bad") > 0) | (F.col("cause_rank") == 1)), alerts, CHECK_KEY)
-        .withColumn("explained_share", explained)
-        .select(
-            *alerts.columns,
-            *("cause_rank", "kind", "cause", "measurements", "bad_measurements"),
-            *("bad_share", "expected_bad_share", "excess_bad", "explained_share", "evidence"),
-        )
+    shortlist = top_per_group(leaders, CHECK_KEY, order, causes, "cause_rank").where("excess_bad > 0 OR cause_rank = 1")
+    return lookup(shortlist, alerts, CHECK_KEY).select(
+        *alerts.columns,
+        "cause_rank",
+        "kind",
+        "cause",
+        "measurements",
+        (F.col("bad_measurements") / F.col("measurements")).alias("bad_share"),
+        F.try_divide("earlier_bad", "earlier").alias("earlier_bad_share"),
+        "excess_bad",
+        "explained_share",
+        "evidence",
     )
 
 
@@ -107,15 +97,23 @@ def _compare_periods(rows: DataFrame, days: DataFrame, keys: list[str]) -> DataF
     )
 
 
-def _excess(expected_share: Column) -> Column:
-    return F.col("bad_measurements") - F.col("measurements") * expected_share
-
-
-def _evidence() -> Column:
-    """The binomial log-likelihood ratio of the observed share over the expected one; negative if it is lower."""
-    seen, expected = F.col("bad_share"), F.col("expected_bad_share")
-    divergence = seen * F.log(seen / expected) + F.zeroifnull((1 - seen) * F.log((1 - seen) / (1 - expected)))
-    return F.signum(seen - expected) * F.col("measurements") * divergence
+def _with_blame(suspects: DataFrame) -> DataFrame:
+    """A suspect's excess over the usual share now, less its excess before at today's traffic."""
+    size, bad, earlier, earlier_bad = map(F.col, ("measurements", "bad_measurements", "earlier", "earlier_bad"))
+    total = F.col("total")
+    usual_share = F.coalesce(F.try_divide(total.earlier_bad, total.earlier), F.lit(1 - PASSING_SHARE))
+    growth = F.zeroifnull(F.try_divide(total.measurements, total.earlier))
+    excess = bad - size * usual_share - growth * (earlier_bad - earlier * usual_share)
+    total_excess = total.bad_measurements - total.measurements * usual_share
+    # The half observation keeps the share off 0 and 1, where there would be no variance.
+    pooled_share = (total.bad_measurements + total.earlier_bad + 0.5) / (total.measurements + total.earlier + 1)
+    return suspects.withColumns(
+        {
+            "excess_bad": excess,
+            "explained_share": F.when(total_excess > 0, clamp(excess / total_excess, 0, 1)),
+            "evidence": excess / F.sqrt(pooled_share * (1 - pooled_share) * (size + growth * growth * earlier)),
+        }
+    )
 
 
 def alert_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:

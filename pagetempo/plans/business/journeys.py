@@ -10,9 +10,9 @@ from pagetempo.functions.times import day_of, monday_of, weeks_between
 from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import lookup, overall
 from pagetempo.operators.measurements import earliest_lcp
-from pagetempo.operators.sessions import SESSION, landings, with_lcp_rating
+from pagetempo.operators.sessions import landings, with_lcp_rating
 from pagetempo.operators.summary import session_groups
-from pagetempo.schema import ENGAGED, VISITOR
+from pagetempo.schema import ENGAGED, SESSION, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
@@ -24,15 +24,15 @@ BUCKETS_PER_SECOND, LAST_BUCKET = 2, 16
 def engagement_by_speed(events: DataFrame) -> DataFrame:
     """The shares of engaged and of single-page sessions, by user type and half-second bucket of the first LCP."""
     page_loads = (
-        having(flatten(events, *SESSION, "batch_page_id"), *SESSION)
-        .groupBy(*SESSION)
+        having(flatten(events, SESSION, "batch_page_id"), SESSION)
+        .groupBy(SESSION)
         .agg((F.min("batch_page_id") < F.max("batch_page_id")).alias("went_on"))
     )
     bucket = F.floor(clamp(BUCKETS_PER_SECOND * F.col("lcp"), 0, LAST_BUCKET)).cast("int")
     sessions = F.count("*")
     return (
         landings(events)
-        .join(page_loads, SESSION)
+        .join(page_loads, [SESSION])
         .groupBy("user_type", bucket.alias("bucket"))
         .agg(
             sessions.alias("sessions"),
@@ -53,18 +53,18 @@ def steps_reached(events: DataFrame, steps: tuple[str, ...]) -> DataFrame:
     Taking every step at the earliest possible time gets furthest. That is one minimum per step, so a session's
     events are never sorted or gathered.
     """
-    flat = flatten(events, *SESSION, "event_name", "event_timestamp", named=steps)
-    taken = materialize(having(flat, *SESSION, "event_timestamp"))
+    flat = flatten(events, SESSION, "event_name", "event_timestamp", named=steps)
+    taken = materialize(having(flat, SESSION, "event_timestamp"))
 
     def times_of(step: str) -> DataFrame:
         return taken.where(F.col("event_name") == step)
 
     earliest = F.min("event_timestamp").alias("at")
-    stages = [times_of(steps[0]).groupBy(*SESSION).agg(earliest)]
+    stages = [times_of(steps[0]).groupBy(SESSION).agg(earliest)]
     for step in steps[1:]:
-        later = lookup(times_of(step), stages[-1], SESSION).where(F.col("event_timestamp") > F.col("at"))
-        stages.append(later.groupBy(*SESSION).agg(earliest))
-    return functools.reduce(DataFrame.unionByName, stages).groupBy(*SESSION).agg(F.count("at").alias("reached"))
+        later = lookup(times_of(step), stages[-1], [SESSION]).where(F.col("event_timestamp") > F.col("at"))
+        stages.append(later.groupBy(SESSION).agg(earliest))
+    return functools.reduce(DataFrame.unionByName, stages).groupBy(SESSION).agg(F.count("at").alias("reached"))
 
 
 def funnel_by_speed(events: DataFrame, thresholds: DataFrame, steps: tuple[str, ...] = CHECKOUT_STEPS) -> DataFrame:
@@ -73,7 +73,7 @@ def funnel_by_speed(events: DataFrame, thresholds: DataFrame, steps: tuple[str,
     reached = F.array(*(F.count_if(F.zeroifnull("reached") >= step) for step in range(len(names))))
     funnels = (
         with_lcp_rating(landings(events), thresholds)
-        .join(steps_reached(events, steps), SESSION, "left")
+        .join(steps_reached(events, steps), [SESSION], "left")
         .groupBy("rating")
         .agg(reached.alias("counts"))
     )

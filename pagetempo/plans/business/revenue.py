@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pagetempo.functions.metrics import rating_counts
 from pagetempo.functions.numbers import STANDARD_ERRORS_95, is_finite, money_sum, nearest_rank
 from pagetempo.operators.joins import lookup, with_limits
-from pagetempo.operators.sessions import SESSION, landings, with_lcp_rating, with_orders
+from pagetempo.operators.sessions import landings, with_lcp_rating, with_orders
 from pagetempo.plans.pages.sections import assign_page_groups
+from pagetempo.schema import SESSION
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ def compare_revenue(measurements: DataFrame, events: DataFrame, thresholds: Data
         .when(rank <= F.col("good") + F.col("needs_improvement"), "needs_improvement")
         .otherwise("poor")
     )
-    rated = with_limits(measurements, thresholds).groupBy(*SESSION, "metric_name").agg(*rating_counts("metric_value"))
+    rated = with_limits(measurements, thresholds).groupBy(SESSION, "metric_name").agg(*rating_counts("metric_value"))
     sessions, buyers, revenue = F.count("*"), F.count_if(F.col("orders") > 0), money_sum("revenue")
     return (
         with_orders(rated, events)

@@ -7,7 +7,7 @@ from pagetempo.operators.joins import lookup, overall, with_limits
 from pagetempo.operators.page_loads import page_loads
 from pagetempo.operators.percentiles import percentiles, value_counts
 from pagetempo.operators.subtotals import at_levels, cube_levels, drill_levels
-from pagetempo.schema import CORE_METRICS, VISITOR
+from pagetempo.schema import CORE_METRICS, SESSION, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
@@ -16,13 +16,13 @@ def cube_audiences(measurements: DataFrame) -> DataFrame:
     """Sessions and p75 for all eight subsets of the two labels and the device category, told apart by `level`."""
     audience = ["user_type", "session_engagement", "device_category"]
     finest, keys, levels = ["metric_name", *audience], ["metric_name", "level", *audience], cube_levels(audience)
-    rows = materialize(measurements.select(*finest, "ga_session_id", "metric_value"))
+    rows = materialize(measurements.select(*finest, SESSION, "metric_value"))
     speeds = percentiles(at_levels(value_counts(rows, finest), "level", levels), keys, weighted=True)
     # A session has one pair of labels, so its counts add up across them. Only devices need a distinct count.
     by_labels = (
         at_levels(rows.drop("metric_value"), "all_devices", {0: ["device_category"], 1: []})
         .groupBy(*finest, "all_devices")
-        .agg(F.count_distinct("ga_session_id").alias("sessions"))
+        .agg(F.count_distinct(SESSION).alias("sessions"))
     )
     sessions = (
         at_levels(by_labels, "level", levels)

@@ -13,7 +13,7 @@ from pagetempo.operators.joins import lookup, with_limits
 from pagetempo.operators.ordered import with_sums_before
 from pagetempo.operators.page_loads import metric_values, page_loads
 from pagetempo.operators.percentiles import fine_bucket, percentiles
-from pagetempo.schema import METRICS
+from pagetempo.schema import METRICS, SESSION
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ BUCKETS_PER_LIMIT, LAST_BUCKET = 10, 40
 
 def headline_percentiles(measurements: DataFrame) -> DataFrame:
     """For each metric, its numbers of measurements and sessions and five exact percentiles."""
-    sessions = measurements.groupBy("metric_name").agg(F.count_distinct("ga_session_id").alias("sessions"))
+    sessions = measurements.groupBy("metric_name").agg(F.count_distinct(SESSION).alias("sessions"))
     figures = lookup(percentiles(measurements, ["metric_name"], HEADLINE_PERCENTS), sessions, ["metric_name"])
     return figures.select("metric_name", "measurements", "sessions", *(f"p{percent}" for percent in HEADLINE_PERCENTS))
 

@@ -9,7 +9,7 @@ from pagetempo.functions.times import monday_of
 from pagetempo.operators.events import flatten
 from pagetempo.operators.joins import overall, with_limits
 from pagetempo.operators.percentiles import window_ends
-from pagetempo.schema import METRICS
+from pagetempo.schema import METRICS, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize, scratch_path
 from pagetempo.sources.tables import VersionedTable
@@ -45,9 +45,9 @@ def estimate_affected_visitors(measurements: DataFrame, thresholds: DataFrame, d
 
     Each day is sketched once with HyperLogLog, and windows are unions of the daily sketches.
     """
-    counted = F.col("user_pseudo_id").isNotNull() & F.col("good_max").isNotNull()
+    counted = F.col(VISITOR).isNotNull() & F.col("good_max").isNotNull()
     # The sketch would skip an empty string, but not its hash.
-    visitor = F.when(counted, F.xxhash64("user_pseudo_id"))
+    visitor = F.when(counted, F.xxhash64(VISITOR))
     daily = materialize(
         with_limits(measurements, thresholds, "left")
         .groupBy("day", "metric_name")

@@ -9,7 +9,7 @@ from pagetempo.operators.joins import lookup
 from pagetempo.site_data import SiteData
 from pagetempo.sources.json_lines import ACCEPTED, parse_lines
 from pagetempo.sources.layouts import table_by_shard
-from pagetempo.sources.scratch import materialize, scratch_path
+from pagetempo.sources.scratch import scratch_path
 from pagetempo.sources.tables import VersionedTable, folder_safe
 
 
@@ -27,7 +27,7 @@ class DumpStore:
         A dump holds whole shards and replaces them, so loading it again adds no second copy.
         """
         origin, accepted = ["line_id", "property_code", "shard_name"], F.col("status") == ACCEPTED
-        parsed = materialize(parse_lines(lines).withColumn("line", F.when(~accepted, F.col("line"))))
+        parsed = parse_lines(lines)
         shards = self.events.partitions_of(parsed)
         self.quarantine.append(parsed.where(~accepted).select(*origin, "status", "line"), drop=shards)
         self.events.append(parsed.where(accepted).select(*origin, "event.*"), drop=shards)

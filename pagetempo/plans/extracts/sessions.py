@@ -19,7 +19,7 @@ from pagetempo.operators.summary import (
     session_groups,
     session_label_values,
 )
-from pagetempo.schema import SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY
+from pagetempo.schema import SESSION, SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import materialize, scratch_path
@@ -32,9 +32,9 @@ def label_sessions(events: DataFrame) -> DataFrame:
     Labels follow from the session's groups and the count of shards from its shard dates. Grouping sets give both
     from one pass.
     """
-    by_group, by_shard = list(SUMMARY_KEY), ["ga_session_id", "event_date"]
+    by_group, by_shard = list(SUMMARY_KEY), [SESSION, "event_date"]
     parts = (
-        having(kept_reports(events, "event_date"), "ga_session_id")
+        having(kept_reports(events, "event_date"), SESSION)
         .groupingSets([by_group, by_shard], *SUMMARY_KEY, "event_date")
         .agg(
             F.when(F.grouping("event_date") == 1, group_name()).alias("event_name"),
@@ -43,7 +43,7 @@ def label_sessions(events: DataFrame) -> DataFrame:
             F.max("event_timestamp").alias("last_time"),
         )
     )
-    return parts.groupBy("ga_session_id").agg(
+    return parts.groupBy(SESSION).agg(
         *session_label_values(),
         F.count_if(is_metric_group()).alias("summary_rows"),
         F.min("first_time").alias("first_time"),
@@ -65,7 +65,7 @@ def nest_measurements(measurements: DataFrame, span: int = DAY) -> DataFrame:
     """
     element = F.struct("event_timestamp", "metric_id", "metric_name", "metric_value", "page_path")
     return (
-        measurements.groupBy("ga_session_id", "day", *SESSION_LABELS, time_slot("event_timestamp", span).alias("slot"))
+        measurements.groupBy(SESSION, "day", *SESSION_LABELS, time_slot("event_timestamp", span).alias("slot"))
         .agg(F.count("*").alias("measurement_count"), F.sort_array(F.collect_list(element)).alias("measurements"))
         .drop("slot")
     )
@@ -87,7 +87,7 @@ def summarize_visitor_sessions(events: DataFrame) -> DataFrame:
     A session id is the second in which the session began, so on a large site many visitors share one. Here they
     stay apart, as do metrics that share a metric id, and every row carries the revenue of its whole session.
     """
-    session = ["user_pseudo_id", "ga_session_id"]
+    session = [VISITOR, SESSION]
     reports = materialize(
         having(kept_reports(events), *session)
         .groupBy(*session, "event_name", "metric_id")
@@ -130,7 +130,7 @@ def draw_sessions(sessions: DataFrame, percent: int) -> DataFrame:
     The sessions with the smallest hashes of their ids are drawn. The hash maps 64-bit ids one to one, so there are
     no ties, and the cut-off is an exact percentile of it: no stratum has to be sorted or numbered in one task.
     """
-    lots = sessions.withColumn("lot", F.xxhash64("ga_session_id"))
+    lots = sessions.withColumn("lot", F.xxhash64(SESSION))
     four_strata = percentiles(lots, SESSION_LABELS, [percent], value="lot", count_as="sessions")
     return lots.join(F.broadcast(four_strata), list(SESSION_LABELS)).select(
         *sessions.columns,
@@ -142,11 +142,11 @@ def draw_sessions(sessions: DataFrame, percent: int) -> DataFrame:
 def write_session_sample(events: DataFrame, extract: VersionedTable, percent: int = 10) -> DataFrame:
     """Store all summary rows of a sample of sessions, with their weights, and return the draw for every session."""
     groups = materialize(session_groups(events))
-    sessions = groups.groupBy("ga_session_id").agg(
+    sessions = groups.groupBy(SESSION).agg(
         *session_label_values(), F.count_if(is_metric_group()).alias("summary_rows")
     )
     draw = materialize(draw_sessions(sessions.where(F.col("summary_rows") > 0), percent))
-    sampled = lookup(metric_rows(groups), draw.where("sampled"), ["ga_session_id"])
+    sampled = lookup(metric_rows(groups), draw.where("sampled"), [SESSION])
     extract.replace(sampled.select(*SUMMARY_COLUMNS, "weight"))
     return draw
 

@@ -13,8 +13,8 @@ from pagetempo.sources.scratch import materialize
 SERIES = ["metric_name", "device_category"]
 HISTORY, MIN_HISTORY, RECENT = 28, 14, 7
 # The median of k values has a standard error of about 1.86 median deviations over the root of k.
-# A difference within two such errors is taken for noise.
-NOISE = 2 * 1.86
+# A difference within three such errors is taken for noise.
+NOISE = 3 * 1.86
 BAND_PERCENTS = (10, 90)
 
 

@@ -33,6 +33,7 @@ FEATURES = [*REQUEST_ATTRIBUTES, *SECTIONS, "part_of_day"]
 WEIGHTS = 2**14
 # The ridge penalty on the summed loss. It matters for rare values only.
 PENALTY = 3.0
+LOSS_TOLERANCE = 1e-4
 # Sums over tasks differ in their last bits from run to run; probabilities rounded to this many digits do not.
 DIGITS = 4
 
@@ -60,7 +61,9 @@ def train_model(loads: DataFrame, model_path: str) -> bool:
     if not size:
         return False
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=WEIGHTS)
-    learner = LogisticRegression(family="binomial", weightCol="count", regParam=PENALTY / size, standardization=False)
+    learner = LogisticRegression(
+        family="binomial", weightCol="count", regParam=PENALTY / size, standardization=False, tol=LOSS_TOLERANCE
+    )
     PipelineModel([hasher, learner.fit(hasher.transform(cases))]).save(model_path)
     return True
 

@@ -11,11 +11,11 @@ from pagetempo.operators.joins import lookup, with_group_totals, with_limits
 from pagetempo.operators.ordered import top_per_group, with_previous
 from pagetempo.operators.page_loads import metric_values, page_loads
 from pagetempo.operators.percentiles import percentiles, value_counts
-from pagetempo.schema import CORE_METRICS
+from pagetempo.schema import CORE_METRICS, SESSION, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
-VISIT = ["ga_session_id", "user_pseudo_id"]
+VISIT = [SESSION, VISITOR]
 LOAD_ORDER = ["started_at", "batch_page_id"]
 # Navigation types as browsers report them: restored from the back/forward cache, or loaded again.
 CACHE_HIT, CACHE_MISS = "back-forward-cache", "back-forward"
@@ -24,7 +24,7 @@ CACHE_HIT, CACHE_MISS = "back-forward-cache", "back-forward"
 def likely_next_pages(loads: DataFrame, candidates: int = 3) -> DataFrame:
     """For each page, the pages most often loaded right after it in a visit, and the LCP of those loads."""
     pair = ["from_page", "to_page"]
-    placed = having(loads, "ga_session_id", "started_at", "page_path")
+    placed = having(loads, SESSION, "started_at", "page_path")
     steps = placed.select(*VISIT, *LOAD_ORDER, F.col("page_path").alias("to_page"), "lcp")
     moves = with_previous(steps, VISIT, LOAD_ORDER, time_slot("started_at", 10 * MINUTE), "to_page", "from_page")
     counts = materialize(value_counts(moves.where(F.col("from_page") != F.col("to_page")), pair, "lcp"))
@@ -45,12 +45,12 @@ def likely_next_pages(loads: DataFrame, candidates: int = 3) -> DataFrame:
 
 def prefetch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest next pages of each page and how slowly they load, to decide what to fetch ahead."""
-    return likely_next_pages(page_loads(SiteData(spark, data_dir).daily_events(), "ga_session_id", "page_path"))
+    return likely_next_pages(page_loads(SiteData(spark, data_dir).daily_events(), SESSION, "page_path"))
 
 
 def exit_rates(loads: DataFrame, thresholds: DataFrame, min_loads: int = 5) -> DataFrame:
     """The share of a page's loads that were the last of their visit, by core metric and its rating."""
-    placed = having(loads, "ga_session_id", "started_at").select(
+    placed = having(loads, SESSION, "started_at").select(
         *VISIT, *LOAD_ORDER, "page_path", *(metric.lower() for metric in CORE_METRICS)
     )
     position = F.struct(*LOAD_ORDER)
@@ -69,7 +69,7 @@ def exit_rates(loads: DataFrame, thresholds: DataFrame, min_loads: int = 5) -> D
 def exit_rate_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page, how much more often visitors leave after a bad experience of it."""
     site = SiteData(spark, data_dir)
-    return exit_rates(page_loads(site.daily_events(), "ga_session_id", "page_path"), site.thresholds())
+    return exit_rates(page_loads(site.daily_events(), SESSION, "page_path"), site.thresholds())
 
 
 def cache_hit_rates(loads: DataFrame) -> DataFrame:

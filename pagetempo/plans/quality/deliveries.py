@@ -11,7 +11,7 @@ from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.ordered import with_maxima_before
 from pagetempo.operators.percentiles import percentiles, window_ends
 from pagetempo.operators.shards import on_shards_of
-from pagetempo.schema import KEPT_EVENTS, METRICS, SITE_UTC_OFFSET_HOURS, SUMMARY_KEY
+from pagetempo.schema import KEPT_EVENTS, METRICS, SESSION, SITE_UTC_OFFSET_HOURS, SUMMARY_KEY, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def take_inventory(events: DataFrame) -> DataFrame:
     counts = ["events", "kept_events", "visitors", "late_events"]
     site_day = day_of(F.timestamp_micros("event_timestamp"), SITE_UTC_OFFSET_HOURS)
     # Shard dates are parsed after the first aggregation, not once per event.
-    visits = events.groupBy("event_date", "user_pseudo_id", site_day.alias("site_day")).agg(
+    visits = events.groupBy("event_date", VISITOR, site_day.alias("site_day")).agg(
         F.count("*").alias("events"), F.count_if(F.col("event_name").isin(*KEPT_EVENTS)).alias("kept_events")
     )
     shards = materialize(
@@ -35,7 +35,7 @@ def take_inventory(events: DataFrame) -> DataFrame:
         .agg(
             F.sum("events").alias("events"),
             F.sum("kept_events").alias("kept_events"),
-            F.count_distinct("user_pseudo_id").alias("visitors"),
+            F.count_distinct(VISITOR).alias("visitors"),
             F.sum(F.when(F.col("site_day") < F.col("shard_date"), F.col("events"))).alias("late_events"),
         )
     )
@@ -66,7 +66,7 @@ def account_for_events(events: DataFrame) -> DataFrame:
     """
     flat = flatten(events, "event_date", "event_name", *SUMMARY_KEY, "purchase_revenue")
     kept = F.coalesce(F.col("event_name").isin(*KEPT_EVENTS), F.lit(False))
-    early_fate = F.when(~kept, "other_name").when(F.col("ga_session_id").isNull(), "no_session")
+    early_fate = F.when(~kept, "other_name").when(F.col(SESSION).isNull(), "no_session")
     parts = (
         flat.withColumn("early_fate", early_fate)
         .withColumn("group", F.when(F.col("early_fate").isNull(), F.struct(*SUMMARY_KEY)))
@@ -99,7 +99,7 @@ def reconcile(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     copies of an identity and the smaller count matches; copies are never paired.
     """
     keys = ["event_date", "event_name"]
-    identity = [*keys, "event_timestamp", "user_pseudo_id", "batch_page_id"]
+    identity = [*keys, "event_timestamp", VISITOR, "batch_page_id"]
     both = (
         on_shards_of(daily, intraday)
         .select(*identity, F.lit(True).alias("is_daily"))

@@ -11,7 +11,7 @@ from pagetempo.operators.joins import lookup, overall, with_group_totals
 from pagetempo.operators.percentiles import percentiles, value_counts
 from pagetempo.operators.subtotals import at_levels
 from pagetempo.operators.summary import kept_reports, marks_engagement, marks_new_user
-from pagetempo.schema import DESCRIPTIVE_COLUMNS, SUMMARY_KEY, VISITOR
+from pagetempo.schema import DESCRIPTIVE_COLUMNS, SESSION, SUMMARY_KEY, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
@@ -19,15 +19,15 @@ from pagetempo.sources.scratch import materialize
 def shared_session_ids(events: DataFrame) -> DataFrame:
     """Session ids with several visitors. Their labels conflict if only some of them are new, or some engaged."""
     visitors = (
-        having(kept_reports(events), "ga_session_id", VISITOR)
-        .groupBy("ga_session_id", VISITOR)
+        having(kept_reports(events), SESSION, VISITOR)
+        .groupBy(SESSION, VISITOR)
         .agg(
             F.bool_or(marks_new_user()).alias("is_new"),
             F.bool_or(marks_engagement()).alias("is_engaged"),
             F.count("*").alias("events"),
         )
     )
-    sessions = visitors.groupBy("ga_session_id").agg(
+    sessions = visitors.groupBy(SESSION).agg(
         F.count("*").alias("visitors"),
         F.count_if("is_new").alias("new_visitors"),
         F.count_if("is_engaged").alias("engaged_visitors"),
@@ -49,7 +49,7 @@ def group_disagreements(events: DataFrame) -> DataFrame:
     Most groups agree in everything, so only those with several variants of a row are taken apart by column.
     """
     key, examined = list(SUMMARY_KEY), ["event_name", *DESCRIPTIVE_COLUMNS]
-    variants = having(kept_reports(events), "ga_session_id").select(*key, *examined).distinct()
+    variants = having(kept_reports(events), SESSION).select(*key, *examined).distinct()
     counted = with_group_totals(
         variants.withColumn("group", F.struct(*key)).drop(*key), ["group"], variants=(F.sum, F.lit(1))
     )
@@ -74,9 +74,9 @@ def ambiguous_group_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_visitors(events: DataFrame, loads_per_day: int = 200, days_per_session: int = 7) -> DataFrame:
     """One row per visitor. They are `automated` if they reach either limit, which people do not."""
-    flat = flatten(having(events, VISITOR, "event_timestamp"), VISITOR, "event_time", "batch_page_id", "ga_session_id")
+    flat = flatten(having(events, VISITOR, "event_timestamp"), VISITOR, "event_time", "batch_page_id", SESSION)
     activity = materialize(
-        flat.groupBy(VISITOR, day_of("event_time").alias("day"), "batch_page_id", "ga_session_id").count()
+        flat.groupBy(VISITOR, day_of("event_time").alias("day"), "batch_page_id", SESSION).count()
     )
     by_day = (
         activity.groupBy(VISITOR, "day")
@@ -89,8 +89,8 @@ def profile_visitors(events: DataFrame, loads_per_day: int = 200, days_per_sessi
         )
     )
     by_session = (
-        having(activity, "ga_session_id")
-        .groupBy(VISITOR, "ga_session_id")
+        having(activity, SESSION)
+        .groupBy(VISITOR, SESSION)
         .agg(F.count_distinct("day").alias("days"))
         .groupBy(VISITOR)
         .agg(F.max("days").alias("longest_session_days"))

@@ -9,7 +9,7 @@ from pagetempo.operators.events import flatten, having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.page_loads import page_loads
 from pagetempo.operators.percentiles import percentiles
-from pagetempo.schema import METRICS, SUMMARY_KEY
+from pagetempo.schema import METRICS, SESSION, SUMMARY_KEY
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
@@ -79,11 +79,11 @@ def audit_resends(events: DataFrame) -> DataFrame:
     the one before, so deltas that do not add up to the last value show that a report was lost.
     """
     series_key, report = ["metric_id", "event_name"], ["event_timestamp", "metric_value", "metric_delta"]
-    flat = having(flatten(events, *series_key, *report, "ga_session_id", named=METRICS), "metric_id", "event_timestamp")
+    flat = having(flatten(events, *series_key, *report, SESSION, named=METRICS), "metric_id", "event_timestamp")
     reports = (
         flat.where(is_finite("metric_value") & is_finite("metric_delta"))
         .groupBy(*series_key, *report)
-        .agg(F.min("ga_session_id").alias("least_session"), F.max("ga_session_id").alias("greatest_session"))
+        .agg(F.min(SESSION).alias("least_session"), F.max(SESSION).alias("greatest_session"))
     )
     series = reports.groupBy(*series_key).agg(
         F.count("*").alias("reports"),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.operators.summary import summarize
-from pagetempo.schema import ENGAGED, NEW_USER, SUMMARY_SCHEMA
+from pagetempo.schema import ENGAGED, NEW_USER, SESSION, SUMMARY_SCHEMA
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import scratch_path
@@ -61,7 +61,7 @@ def daily_control_totals(summary: DataFrame) -> DataFrame:
     """Counts by day and metric that reveal lost or repeated rows when two builds of the summary are compared."""
     return summary.groupBy("event_date", "metric_name").agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("ga_session_id").alias("sessions"),
+        F.count_distinct(SESSION).alias("sessions"),
         F.count_if(F.col("user_type") == NEW_USER).alias("new_user_rows"),
         F.count_if(F.col("session_engagement") == ENGAGED).alias("engaged_rows"),
         F.max("metric_value").alias("max_value"),

@@ -5,18 +5,15 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.times import day_of
 from pagetempo.operators.events import flatten, having
-from pagetempo.operators.joins import lookup
-from pagetempo.operators.summary import kept_reports, summarize, summarize_reports
-from pagetempo.operators.upserts import correct_sessions
-from pagetempo.schema import KEPT_EVENTS, VISITOR
+from pagetempo.operators.joins import fits_broadcast, lookup
+from pagetempo.operators.summary import kept_reports, merge_groups, summarize
+from pagetempo.operators.upserts import correct_groups
+from pagetempo.schema import KEPT_EVENTS, SESSION, SUMMARY_KEY, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table, table_by_shard
 from pagetempo.sources.scratch import materialize, scratch_path
 from pagetempo.sources.tables import VersionedTable
 
-# The list of visitors is broadcast if it takes no more than this, counting some overhead for each entry.
-BROADCAST_BYTES, BYTES_PER_ENTRY = 128 * 2**20, 64
-
 
 def receipt_table(spark: SparkSession, root: str) -> VersionedTable:
     """One row per request that was carried out: `request_id`, `requested_at` and `events_removed`, but no cookie."""
@@ -36,18 +33,14 @@ def erase_visitors(
     """
     visitors = materialize(having(requests, VISITOR).groupBy(VISITOR).agg(F.min("request_id").alias("request_id")))
     events = shards.read()
-    in_summary = F.when(F.col("event_name").isin(*KEPT_EVENTS), F.col("ga_session_id")).alias("ga_session_id")
-    found = materialize(
-        lookup(flatten(events, VISITOR, "event_date", "event_name", "ga_session_id"), visitors, [VISITOR])
-        .groupBy("request_id", "event_date", in_summary)
-        .count()
-    )
+    flat = flatten(events, VISITOR, "event_date", "event_name", *SUMMARY_KEY)
+    found = materialize(lookup(flat, visitors, [VISITOR]).drop(VISITOR))
     touched = shards.partitions_of(found)
     if touched:
-        sessions = materialize(having(found, "ga_session_id").select("ga_session_id").distinct())
-        affected = lookup(kept_reports(events), sessions, sessions.columns, "semi")
-        remaining = lookup(affected, visitors, [VISITOR], "anti")
-        correct_sessions(summary, sessions, summarize_reports(remaining))
+        summarised = having(found, SESSION).where(F.col("event_name").isin(*KEPT_EVENTS))
+        affected = lookup(kept_reports(events), summarised.select(SESSION).distinct(), [SESSION], "semi")
+        remaining = materialize(merge_groups(lookup(affected, visitors, [VISITOR], "anti")))
+        correct_groups(summary, summarised.select(*SUMMARY_KEY).distinct(), remaining)
     _record_receipts(requests, found, receipts)
     if touched:
         _remove_events(shards, touched, visitors.select(VISITOR))
@@ -56,15 +49,14 @@ def erase_visitors(
 
 def _remove_events(shards: VersionedTable, partitions: set[str], visitors: DataFrame) -> None:
     """A short list of visitors is sent to the shards, which are then rewritten without any shuffle."""
-    (size,) = visitors.agg(F.sum(F.octet_length(VISITOR) + BYTES_PER_ENTRY)).first()
-    if size <= BROADCAST_BYTES:
+    if fits_broadcast(visitors, VISITOR):
         shards, visitors = shards.without_shuffle(), F.broadcast(visitors)
     shards.append(lookup(shards.read(partitions), visitors, [VISITOR], "anti"), drop=partitions)
 
 
 def _record_receipts(requests: DataFrame, found: DataFrame, receipts: VersionedTable) -> None:
     """A visitor's events count towards their first request. Requests that have a receipt keep it."""
-    removed = found.groupBy("request_id").agg(F.sum("count").alias("events_removed"))
+    removed = found.groupBy("request_id").agg(F.count("*").alias("events_removed"))
     rows = lookup(requests.drop(VISITOR), removed, ["request_id"], "left").fillna({"events_removed": 0})
     receipts.append(lookup(rows, receipts.read(like=rows).select("request_id"), ["request_id"], "anti"))
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetempo.operators.joins import lookup
 from pagetempo.operators.shards import latest_deliveries
 from pagetempo.operators.summary import merge_groups, session_groups, summarize_groups
-from pagetempo.operators.upserts import correct_sessions
+from pagetempo.operators.upserts import correct_groups
+from pagetempo.schema import SUMMARY_KEY
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table, table_by_shard
 from pagetempo.sources.scratch import materialize, scratch_path
@@ -31,19 +31,18 @@ class IncrementalSummary:
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Let each date's newest delivery replace or add its shard, and return the summary rows that changed.
 
-        Only sessions whose groups differ in a delivered shard are computed again. The shard groups are switched
-        last: after a stop at any point, the same call finds the same sessions and finishes the work.
+        Only the groups that differ in a delivered shard are computed again. The shard groups are switched last:
+        after a stop at any point, the same call finds the same groups and finishes the work.
         """
         shards = self.shard_groups.partitions_of(deliveries)
         delivered = materialize(session_groups(latest_deliveries(deliveries), within=["event_date"]))
         both = self.shard_groups.read(shards).unionByName(delivered)
         unmatched = both.groupBy(*both.columns).count().where(F.col("count") == 1)
-        sessions = materialize(unmatched.select("ga_session_id").distinct())
+        changed = materialize(unmatched.select(*SUMMARY_KEY).distinct())
 
         history = self.shard_groups.read(self.shard_groups.version().partitions - shards).unionByName(delivered)
-        rows = summarize_groups(merge_groups(lookup(history, sessions, ["ga_session_id"], "semi")))
-        changes = correct_sessions(self.summary, sessions, rows)
-        if not sessions.isEmpty():
+        changes = correct_groups(self.summary, changed, history)
+        if not changed.isEmpty():
             self.shard_groups.append(delivered, drop=shards)
         return changes
 

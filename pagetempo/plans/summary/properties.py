@@ -51,11 +51,9 @@ def publish_properties(lines: DataFrame, properties: Iterable[str], target: str)
     dumped = lines.where(F.col("property_code").isin(codes) & F.col("shard_name").startswith("events_"))
     events = parse_lines(dumped).where(F.col("status") == ACCEPTED).select("property_code", "event.*")
 
-    write_id, outer_levels = new_write_id(), ["property_code", "write"]
+    write_id = new_write_id()
     rows = summarize(events, within=["property_code"]).withColumn("write", F.lit(write_id))
-    layout = tables[0]
-    writer = layout.arranged(rows, outer_levels).write.partitionBy(*outer_levels, *layout.partition_by)
-    writer.mode("append").parquet(target)
+    tables[0].write_files(rows, target, outer_levels=["property_code", "write"])
     for table, base in zip(tables, versions):
         table.commit(base, SUMMARY_SCHEMA, table.folders_of(write_id), drop=base.partitions)
     return PropertyRun(codes, refused)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.operators.validation import offending_events, valid_reports
 from pagetempo.plans.summary.rebuild import publish_reports
+from pagetempo.schema import VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import table_by_shard
 from pagetempo.sources.scratch import scratch_path
@@ -26,4 +27,4 @@ def summary_input_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each problem of each event that was quarantined before the summary was published."""
     events = SiteData(spark, data_dir).daily_events()
     held = publish_with_quarantine(events, scratch_path(spark, "summary"), scratch_path(spark, "quarantine"))
-    return held.select("event_date", "event_timestamp", "event_name", "user_pseudo_id", F.inline("problems"))
+    return held.select("event_date", "event_timestamp", "event_name", VISITOR, F.inline("problems"))

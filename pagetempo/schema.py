@@ -28,8 +28,8 @@ ENGAGED, NOT_ENGAGED = "Engaged", "Not engaged"
 # Shards are cut at midnight in the site's zone, which has no daylight saving.
 SITE_UTC_OFFSET_HOURS = -6
 
-# The browser cookie, which stands for a visitor.
-VISITOR = "user_pseudo_id"
+# The browser cookie stands for a visitor, and the session id alone for a session, whoever sent it.
+VISITOR, SESSION = "user_pseudo_id", "ga_session_id"
 
 DESCRIPTIVE_COLUMNS = (
     "country",

@@ -1,6 +1,7 @@
-"""A Spark session with the settings that suit these jobs. No result depends on them."""
+"""A Spark session with the settings that suit these jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,8 +9,9 @@ SETTINGS = {
     # Hot join keys and hot output partitions are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Nested events cost far more CPU per byte than flat rows, so scans are cut finer than by default.
+    # Nested events and partitioned writes cost much time per byte, so small work is cut finer than by default.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Unlike the legacy INT96 encoding, this one has min/max statistics and is read by every engine.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -25,12 +27,22 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Master, memory and shuffle width come from spark-submit or `overrides`."""
     builder = SparkSession.builder.appName("pagetempo").config(map={**STARTUP_SETTINGS, **(overrides or {})})
     spark = builder.getOrCreate()
-    set_defaults(spark, SETTINGS)
+    _set_defaults(spark, SETTINGS)
     return spark
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those settings that the session has no value of its own for, and return their keys."""
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the settings that the session has no value of its own for have these values."""
+    changed = _set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
+def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

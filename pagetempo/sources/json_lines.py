@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetempo.functions.columns import computed_once
 from pagetempo.schema import EVENT_SCHEMA
+from pagetempo.session import default_settings
+from pagetempo.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 
@@ -14,17 +15,17 @@ def _text_at(document: Column, path: str) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `status` to each `line` and, where it is `accepted`, the nested `event`.
+    """The lines, parsed once and stored. Each has a `status`; if that is `accepted`, `event` replaces its `line`.
 
     The other statuses, in the order in which they are tested: `blank`, `not_object`, `no_name` and `bad_time`.
-    Any other field of the wrong type reads as null, and unknown fields are ignored.
+    Any other field of the wrong type reads as null, unknown fields are ignored, and of a repeated one the last counts.
 
     Spark's JSON readers stop after the first value and would let trailing text pass. So each line is parsed as
     the first element of an array whose second is the line's own hash: only a single whole value keeps it second.
     """
     line, document = F.col("line"), F.col("document")
     end_mark = F.xxhash64(line).cast("string")
-    event = F.col("event")
+    event, accepted = F.col("event"), F.col("status") == ACCEPTED
     time = _text_at(document, "$[0].event_timestamp")
     status = (
         F.when(line.isNull() | (F.trim(line) == ""), "blank")
@@ -37,6 +38,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("document", F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), end_mark, F.lit("]"))))
         .withColumn("event", F.try_variant_get(document, "$[0]", EVENT_SCHEMA.simpleString()))
         .withColumn("status", status)
-        .withColumn("event", F.when(F.col("status") == ACCEPTED, event))
+        .withColumns({"event": F.when(accepted, event), "line": F.when(~accepted, line)})
     )
-    return parsed.select(*lines.columns, computed_once("status", "event"))
+    with default_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(parsed.drop("document"))

@@ -1,12 +1,13 @@
 """How the tables that several jobs share are laid out."""
 
+import re
 from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.times import day_of
-from pagetempo.sources.tables import NULL_PARTITION, VersionedTable, folder_safe
+from pagetempo.sources.tables import VersionedTable, folder_safe
 
 
 def summary_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -20,9 +21,9 @@ def table_by_day(spark: SparkSession, root: str, instant: str, *cluster_by: str)
 
 
 def stored_days(table: VersionedTable) -> dict[date, str]:
-    """The days that a `table_by_day` holds and the names of their partitions, found without reading any rows."""
-    values = {name.removeprefix("event_day="): name for name in table.version().partitions}
-    return {date.fromisoformat(value): name for value, name in values.items() if value != NULL_PARTITION}
+    """The days of the years 1 to 9999 that a `table_by_day` holds, and their partitions. No rows are read."""
+    matches = (re.fullmatch(r"event_day=((?!0000)\d{4}-.*)", name) for name in table.version().partitions)
+    return {date.fromisoformat(match[1]): match[0] for match in matches if match}
 
 
 def table_by_shard(spark: SparkSession, root: str) -> VersionedTable:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagetempo.session import SETTINGS, default_settings
 from pagetempo.sources.folders import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -127,18 +128,19 @@ class VersionedTable:
         wanted = stored and self.partitions_of(rows)
         return {name for name in stored if wanted and name >= min(wanted)}
 
-    def arranged(self, rows: DataFrame, outer_levels: Sequence[str] = ()) -> DataFrame:
-        """Rows ready for a partitioned write. Rebalancing merges small partitions and splits large ones."""
+    def write_files(self, rows: DataFrame, path: str, outer_levels: Sequence[str] = ()) -> None:
+        """Add files in this table's layout below a path. Rebalancing merges small partitions and splits large ones."""
         levels = [*outer_levels, *self.partition_by]
         laid_out = rows.withColumns(dict(self.partition_by))
         if self.rebalance:
             laid_out = laid_out.hint("rebalance", *levels)
-        return laid_out.sortWithinPartitions(*levels, *self.cluster_by)
+        with default_settings(rows.sparkSession, SETTINGS):
+            laid_out.sortWithinPartitions(*levels, *self.cluster_by).write.parquet(path, "append", partitionBy=levels)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return their folders for `commit`."""
         write_id = new_write_id()
-        self.arranged(rows).write.partitionBy(*self.partition_by).parquet(f"{self.root}/write={write_id}")
+        self.write_files(rows, f"{self.root}/write={write_id}")
         return self.folders_of(write_id)
 
     def folders_of(self, write_id: str) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetempo.schema import INTRADAY_SCHEMA
-from pagetempo.session import set_defaults
+from pagetempo.session import default_settings
 from pagetempo.sources.scratch import Workspace, scratch_path
 
 # State that no watermark trims belongs on disk, and a batch should upload only its changes to it.
@@ -62,12 +62,8 @@ class LiveJob(ABC):
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         """A query copies the session's settings as it starts, so the caller's session can be left as it was."""
-        changed = set_defaults(self.spark, STATE_SETTINGS)
-        try:
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.start()
-        finally:
-            for key in changed:
-                self.spark.conf.unset(key)
 
 
 class UpdatingJob(LiveJob):

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagetempo.functions.numbers import money_sum
 from pagetempo.operators.events import flatten
 from pagetempo.operators.joins import lookup
-from pagetempo.schema import DELIVERY_SCHEMA, EVENT_SCHEMA, KEPT_EVENTS
+from pagetempo.schema import DELIVERY_SCHEMA, EVENT_SCHEMA, KEPT_EVENTS, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.export import read_shards
 from pagetempo.sources.layouts import table_by_shard
@@ -72,12 +72,15 @@ def stream_shard_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 class DistinctEvents(LiveJob):
     """Appends each event to a Parquet table once, however often and however late it is delivered again.
 
-    The state remembers 32 bytes of an event, not the event. Spark's file sink ignores a replayed batch itself.
+    The state remembers a fingerprint of 32 bytes, not the event. Spark does not combine copies before it shuffles
+    them, so they are first dropped per reading task: a flood of one event is then spread over the cluster.
+    The file sink ignores a replayed batch by itself.
     """
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
         return (
-            events.withColumn("fingerprint", _fingerprint())
+            events.withColumns({"fingerprint": _fingerprint(), "task": F.spark_partition_id()})
+            .dropDuplicates(["fingerprint", "task"])
             .dropDuplicates(["fingerprint"])
             .select(*EVENT_SCHEMA.names, folder_safe(F.col("event_date")).alias("shard"))
             .writeStream.format("parquet")
@@ -89,7 +92,7 @@ class DistinctEvents(LiveJob):
         return read_shards(self.spark, f"{self.root}/events")
 
     def result(self) -> DataFrame:
-        own = ("event_date", "event_timestamp", "event_name", "user_pseudo_id", "batch_page_id")
+        own = ("event_date", "event_timestamp", "event_name", VISITOR, "batch_page_id")
         return flatten(self.events(), *own, "metric_id", "metric_value")
 
 

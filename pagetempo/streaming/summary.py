@@ -7,7 +7,6 @@ from pagetempo.functions.numbers import floor_divide
 from pagetempo.functions.times import DAY, SECOND, slot_start
 from pagetempo.operators.events import having
 from pagetempo.operators.joins import lookup
-from pagetempo.operators.sessions import SESSION
 from pagetempo.operators.summary import (
     group_name,
     group_values,
@@ -16,7 +15,8 @@ from pagetempo.operators.summary import (
     metric_rows,
     session_label_values,
 )
-from pagetempo.schema import SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY
+from pagetempo.operators.upserts import relabelled
+from pagetempo.schema import SESSION, SUMMARY_COLUMNS, SUMMARY_KEY
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import Workspace, scratch_path
@@ -39,13 +39,13 @@ class LiveSummary(UpdatingJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.summary = summary_table(spark, f"{root}/summary")
-        folder = floor_divide(F.pmod("ga_session_id", F.lit(IDS_PER_FOLDER * NOTE_FOLDERS)), IDS_PER_FOLDER)
-        self._notes = VersionedTable(spark, f"{root}/notes", {"sessions": folder}, SESSION)
+        folder = floor_divide(F.pmod(SESSION, F.lit(IDS_PER_FOLDER * NOTE_FOLDERS)), IDS_PER_FOLDER)
+        self._notes = VersionedTable(spark, f"{root}/notes", {"sessions": folder}, [SESSION])
 
     def updates(self, events: DataFrame) -> DataFrame:
         days = F.collect_set(F.struct(slot_start("event_timestamp", DAY).alias("day")))
         return (
-            having(kept_reports(events), *SESSION)
+            having(kept_reports(events), SESSION)
             .groupBy(*SUMMARY_KEY)
             .agg(*group_values(), F.bool_or(marks_new_user()).alias("had_first_visit"), days.alias("days"))
         )
@@ -54,13 +54,14 @@ class LiveSummary(UpdatingJob):
         fresh = _notes_on(updates).withColumn("batch", F.lit(batch_id).cast("long"))
         self._notes.append(fresh, batch_id=batch_id)
         notes = self._notes.read(self._notes.partitions_of(updates))
-        notes = lookup(notes, updates.select(*SESSION).distinct(), SESSION, "semi")
+        notes = lookup(notes, updates.select(SESSION).distinct(), [SESSION], "semi")
         labels, earlier = work.materialize(_labels_by(notes)), notes.where(F.col("batch") < batch_id)
 
-        rows = lookup(metric_rows(updates), labels, SESSION).select(*SUMMARY_COLUMNS)
+        rows = lookup(metric_rows(updates), labels, [SESSION]).select(*SUMMARY_COLUMNS)
         days = self.summary.stored_partitions_of(_outdated_days(updates, labels, earlier))
         others = lookup(self.summary.read(days, like=rows), updates.select(*SUMMARY_KEY), SUMMARY_KEY, "anti")
-        self.summary.append(_relabelled(others, labels).unionByName(rows), drop=days, batch_id=batch_id)
+        others = relabelled(others, labels).select(*SUMMARY_COLUMNS)
+        self.summary.append(others.unionByName(rows), drop=days, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -69,30 +70,25 @@ class LiveSummary(UpdatingJob):
 def _notes_on(groups: DataFrame) -> DataFrame:
     """A group is `tracked` by its id if a later report could hide its first visit, or if its day is in doubt."""
     tracked = F.when(F.col("had_first_visit") | (F.array_size("days") > 1), F.struct("metric_id")).alias("tracked")
-    return groups.groupBy(*SESSION, tracked, slot_start("event_timestamp", DAY).alias("day")).agg(
+    return groups.groupBy(SESSION, tracked, slot_start("event_timestamp", DAY).alias("day")).agg(
         group_name().alias("event_name"), F.max("session_engaged").alias("session_engaged")
     )
 
 
 def _labels_by(notes: DataFrame) -> DataFrame:
     """A group's name only ever gets smaller, so its smallest note is its current one."""
-    current = notes.groupBy(*SESSION, "tracked").agg(
+    current = notes.groupBy(SESSION, "tracked").agg(
         group_name().alias("event_name"), F.max("session_engaged").alias("session_engaged")
     )
-    return current.groupBy(*SESSION).agg(*session_label_values())
+    return current.groupBy(SESSION).agg(*session_label_values())
 
 
 def _outdated_days(groups: DataFrame, labels: DataFrame, earlier_notes: DataFrame) -> DataFrame:
     """The days that hold rows of a session whose labels changed, or may hold the old row of a changed group."""
-    relabelled = lookup(earlier_notes, labels.subtract(_labels_by(earlier_notes)), SESSION, "semi")
-    filed = having(earlier_notes, "tracked").groupBy(*SESSION, "tracked.metric_id").agg(F.max("day").alias("filed"))
+    mislabelled = lookup(earlier_notes, labels.subtract(_labels_by(earlier_notes)), [SESSION], "semi")
+    filed = having(earlier_notes, "tracked").groupBy(SESSION, "tracked.metric_id").agg(F.max("day").alias("filed"))
     candidates = lookup(groups.select(*SUMMARY_KEY, F.inline("days")), filed, SUMMARY_KEY, "left")
-    return candidates.select(F.coalesce("filed", "day")).union(relabelled.select("day")).toDF("event_timestamp")
-
-
-def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    joined = lookup(rows, labels.select(*SESSION, F.struct(*SESSION_LABELS).alias("now")), SESSION, "left")
-    return joined.withColumns({name: F.coalesce(f"now.{name}", name) for name in SESSION_LABELS}).drop("now")
+    return candidates.select(F.coalesce("filed", "day")).union(mislabelled.select("day")).toDF("event_timestamp")
 
 
 def stream_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

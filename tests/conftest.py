@@ -4,6 +4,7 @@ import pytest
 
 from pagetempo.session import build_session
 from pagetempo.sources.tables import VersionedTable
+from tests.builders import write_site
 from tests.odd_site import write_odd_site
 
 pytest.register_assert_rewrite("tests.compare")
@@ -50,6 +51,11 @@ def odd_site(tmp_path_factory) -> str:
     return write_odd_site(tmp_path_factory.mktemp("odd_site"))
 
 
+@pytest.fixture(scope="session")
+def empty_site(tmp_path_factory) -> str:
+    return write_site(tmp_path_factory.mktemp("empty_site"))
+
+
 @pytest.fixture(params=["shop", "odd_site"])
 def any_site(request) -> str:
     return request.getfixturevalue(request.param)

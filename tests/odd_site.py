@@ -34,6 +34,7 @@ BAD_LINES = [
     *(f'{{"event_name":"LCP","event_timestamp":{time}}}' for time in ("1.5", '""', '"n/a"', "true", "[1]", 2**63)),
     *(f' {{"event_name":"","event_timestamp":{time},"new":[1]}} ' for time in ("null", "-3", '"5"', 2**53 + 1)),
     '{"event_name":"a\\u00e9\\n","geo":{"country":"\\ud83d\\ude00"},"event_params":[null,{}]}',
+    '{"event_name":"twice","event_name":"twice"}',
 ]
 
 
@@ -129,7 +130,7 @@ def _page_load(dice: _Dice, visitor: str | None, session: int, start: int) -> li
             "metric_value": dice.mostly(value, *ODD_NUMBERS),
             "metric_delta": dice.mostly(value, 0, math.nan),
             "session_engaged": dice.mostly("0", *ENGAGEMENTS),
-            "debug_target": text("img", "div", "h1", "p"),
+            "debug_target": text("img", "div", "h1", "p" if start < DAYS * DAY else "IMG"),
             **described,
         }
         entries = [param(*entry) for entry in values.items() if dice.random() > 0.03]

@@ -48,6 +48,13 @@ def test_a_clean_store_can_be_summarised_read_and_erased_from(spark, run, tmp_pa
     assert_same_rows(spark.read.parquet(f"{tmp_path}/slice"), expected)
 
 
+def test_expected_failures_are_reported_in_one_line(run, capsys, odd_site):
+    assert run(f"rebuild --strict --source {odd_site}/daily_* --target {{out}}") == 1
+    assert run("read --target {out} LCP 2024-01-01 2024-12-31") == 1
+    invalid, missing = capsys.readouterr().err.splitlines()[-2:]
+    assert invalid.startswith("Invalid event") and missing.startswith("No table")
+
+
 def test_dump_commands(spark, run, stated, tmp_path):
     assert run("ingest --lines {site}/export_lines.parquet --root {out}") == 0
     assert_same_rows(DumpStore(spark, str(tmp_path)).outcomes(), stated("export_json_ingest"))

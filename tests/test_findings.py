@@ -66,6 +66,16 @@ def test_the_planted_cause_of_an_alert_ranks_first(spark, kind, cause, is_hit):
     assert (first.kind, first.cause) == (kind, cause) and first.explained_share == pytest.approx(1, abs=0.2)
 
 
+def test_a_slow_audience_is_blamed_if_it_grew_and_not_if_it_stayed(spark):
+    rows = []
+    for number in range(25):
+        traffic = {"fast": (80, 1.0), "slow as ever": (15, 5.0), "slow and growing": (40 if number >= 18 else 2, 5.0)}
+        for country, (count, seconds) in traffic.items():
+            rows += [measurement("LCP", seconds, number * DAY, country=country)] * count
+    causes = explain_alerts(measurements(spark, rows), thresholds(spark), frame(spark, [], RELEASE_SCHEMA))
+    assert tuples(causes, "cause") == [("slow and growing",)]
+
+
 def test_every_raised_alert_gets_a_short_list_of_causes(spark, any_site):
     causes = alert_root_causes(spark, any_site)
     raised = run_sql(any_site, "SELECT run_date, metric_name, p75 FROM $threshold_alerts WHERE newly_raised")

@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from pagetempo.functions.times import DAY
+from pagetempo.operators.joins import BROADCAST_BYTES
 from pagetempo.operators.summary import summarize
 from pagetempo.operators.validation import InvalidEventError
 from pagetempo.plans.alerts.limits import check_and_notify
@@ -15,7 +16,7 @@ from pagetempo.plans.extracts.ingest import DumpStore, write_without_copies
 from pagetempo.plans.extracts.sessions import session_sample, write_session_sample
 from pagetempo.plans.summary.backfill import Backfill, backfill_summary
 from pagetempo.plans.summary.dashboard import read_slice
-from pagetempo.plans.summary.erasure import BROADCAST_BYTES, erase_visitors, receipt_table
+from pagetempo.plans.summary.erasure import erase_visitors, receipt_table
 from pagetempo.plans.summary.merge import IncrementalSummary
 from pagetempo.plans.summary.properties import PropertyRun, publish_properties, read_properties
 from pagetempo.plans.summary.quarantine import publish_with_quarantine
@@ -129,7 +130,7 @@ def test_a_merge_equals_a_rebuild_even_after_a_stop(spark, tmp_path, fail_commit
 
 @pytest.mark.parametrize(("stop_at", "broadcast_bytes"), [("receipts", BROADCAST_BYTES), ("shards", 0)])
 def test_erasure_corrects_shared_sessions(spark, tmp_path, monkeypatch, fail_commit, stop_at, broadcast_bytes):
-    monkeypatch.setattr("pagetempo.plans.summary.erasure.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("pagetempo.operators.joins.BROADCAST_BYTES", broadcast_bytes)
     staying = [event("LCP", 1, "a", 1000), event("LCP", 2, "b", at=DAY, visitor=None)]
     leaving = [event(name, 1, "a" if name == "LCP" else None, 9000, visitor="gone") for name in ("LCP", "first_visit")]
     shards, summary = table_by_shard(spark, f"{tmp_path}/shards"), summary_table(spark, f"{tmp_path}/summary")

@@ -1,24 +1,42 @@
 """Every named query against the plain SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pagetempo.catalog import named_queries
 from pagetempo.statements import has_statement
-from tests.builders import write_site
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
-STATED = [name for name in QUERIES if has_statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_says(spark, any_site, name):
-    expected = run_sql(any_site, f"SELECT * FROM ${name}")
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """On small tables a query mostly waits for the planner, so the selected ones run ahead, four at a time."""
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["site"]): pool.submit(run, case["name"], request.getfixturevalue(case["site"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("site", ["shop", "odd_site"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
+def test_query_returns_what_its_statement_says(results, request, name, site):
+    expected = run_sql(request.getfixturevalue(site), f"SELECT * FROM ${name}")
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, any_site), expected)
+    assert_same_rows(results[name, site].result(), expected)
 
 
+@pytest.mark.parametrize("site", ["empty_site"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_a_site_without_rows(spark, tmp_path, name):
+def test_query_copes_with_a_site_without_rows(results, name, site):
     terms_of_the_untrained_model = 4 if name == "conversion_speed_model" else 0
-    assert len(QUERIES[name](spark, write_site(tmp_path)).collect()) == terms_of_the_untrained_model
+    assert results[name, site].result().num_rows == terms_of_the_untrained_model
