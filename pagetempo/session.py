@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session gives the same results."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,28 +24,35 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_open_blocks_lock = threading.Lock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Master, memory and shuffle width come from spark-submit or `overrides`."""
     builder = SparkSession.builder.appName("pagetempo").config(map={**STARTUP_SETTINGS, **(overrides or {})})
     spark = builder.getOrCreate()
-    _set_defaults(spark, SETTINGS)
+    for key, value in SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, the settings that the session has no value of its own for have these values."""
-    changed = _set_defaults(spark, settings)
+    """Within the block, the settings that the session has no value of its own for have these values.
+
+    Jobs that share a session may overlap, so a setting is taken back by the last block that needs it.
+    """
+    with _open_blocks_lock:
+        lent = [key for key in settings if _open_blocks[spark, key] or spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, settings[key])
+            _open_blocks[spark, key] += 1
     try:
         yield
     finally:
-        for key in changed:
-            spark.conf.unset(key)
-
-
-def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+        with _open_blocks_lock:
+            for key in lent:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    spark.conf.unset(key)

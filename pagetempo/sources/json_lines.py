@@ -10,10 +10,6 @@ from pagetempo.sources.scratch import materialize
 ACCEPTED = "accepted"
 
 
-def _text_at(document: Column, path: str) -> Column:
-    return F.try_variant_get(document, path, "string")
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The lines, parsed once and stored. Each has a `status`; if that is `accepted`, `event` replaces its `line`.
 
@@ -23,22 +19,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Spark's JSON readers stop after the first value and would let trailing text pass. So each line is parsed as
     the first element of an array whose second is the line's own hash: only a single whole value keeps it second.
     """
-    line, document = F.col("line"), F.col("document")
+    line, accepted = F.col("line"), F.col("status") == ACCEPTED
     end_mark = F.xxhash64(line).cast("string")
-    event, accepted = F.col("event"), F.col("status") == ACCEPTED
-    time = _text_at(document, "$[0].event_timestamp")
-    status = (
+    wrapped = F.concat(F.lit("["), line, F.lit(","), end_mark, F.lit("]"))
+    with default_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(
+            lines.withColumn("document", F.try_parse_json(wrapped))
+            .withColumn("event", F.try_variant_get("document", "$[0]", EVENT_SCHEMA.simpleString()))
+            .withColumn("status", _status(end_mark))
+            .withColumns({"event": F.when(accepted, F.col("event")), "line": F.when(~accepted, line)})
+            .drop("document")
+        )
+
+
+def _status(end_mark: Column) -> Column:
+    line, event = F.col("line"), F.col("event")
+    time, second = (F.try_variant_get("document", path, "string") for path in ("$[0].event_timestamp", "$[1]"))
+    return (
         F.when(line.isNull() | (F.trim(line) == ""), "blank")
-        .when(event.isNull() | ~_text_at(document, "$[1]").eqNullSafe(end_mark), "not_object")
+        .when(event.isNull() | ~second.eqNullSafe(end_mark), "not_object")
         .when(event["event_name"].isNull(), "no_name")
         .when(time.isNotNull() & ~(time.rlike(r"\A[+-]?[0-9]+\z") & time.try_cast("long").isNotNull()), "bad_time")
         .otherwise(ACCEPTED)
     )
-    parsed = (
-        lines.withColumn("document", F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), end_mark, F.lit("]"))))
-        .withColumn("event", F.try_variant_get(document, "$[0]", EVENT_SCHEMA.simpleString()))
-        .withColumn("status", status)
-        .withColumns({"event": F.when(accepted, event), "line": F.when(~accepted, line)})
-    )
-    with default_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(parsed.drop("document"))

@@ -23,6 +23,7 @@ from pagetempo.plans.summary.quarantine import publish_with_quarantine
 from pagetempo.plans.summary.rebuild import publish_summary, rebuild_summary
 from pagetempo.schema import DELIVERY_SCHEMA, DUMP_LINE_SCHEMA, ERASURE_REQUEST_SCHEMA, INTRADAY_SCHEMA, SESSION_LABELS
 from pagetempo.site_data import SiteData
+from pagetempo.sources.json_lines import parse_lines
 from pagetempo.sources.layouts import summary_table, table_by_metric, table_by_shard
 from tests.builders import day, event, frame, instant, measurement, measurements, param, thresholds, write_file
 from tests.compare import assert_same_rows, records, run_sql, tuples
@@ -184,6 +185,19 @@ def test_ingest_restores_dumped_events_exactly_and_only_once(spark, odd_site, tm
     assert tuples(store.quarantine.read(), "status", "line") == [("not_object", texts[0][:30])]
 
 
+def test_a_line_gets_the_first_status_that_applies(spark):
+    # These lines are broken on purpose.
+    statuses = {
+        "  ": "blank",
+        '{"event_name": "a"} {}': "not_object",
+        '{"event_timestamp": "soon"}': "no_name",
+        '{"event_name": "a", "event_timestamp": 1.5}': "bad_time",
+        '{"event_name": null, "event_name": "a", "geo": 3}': "accepted",
+    }
+    parsed = parse_lines(dump(spark, *(("1", "events_20240304", line) for line in statuses)))
+    assert tuples(parsed, "line_id", "status") == list(enumerate(statuses.values()))
+
+
 def test_deduplication_tells_null_from_empty_and_minds_the_order_of_parameters(spark, tmp_path):
     pair = [param("a", 1), param("b", 2)]
     distinct = [event("LCP", event_params=entries) for entries in (None, [], [None], pair, pair[::-1])]
