@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 
 def computed_once(*columns: str) -> Column:
-    """Select these costly columns so that a later filter uses their values instead of their expressions.
+    """Select these columns so that a later filter on them stays above this point, as it does above any generator.
 
-    Spark copies a column's expression into a filter on it, where common parts are not shared and the generated
-    code can grow too long for the JVM to compile. It does not move filters below a generator, which this is.
+    Moving a filter down is not always a gain. It copies the column's expression, which can make the generated code
+    too long for the JVM to compile, and it can make two branches differ that would have shared their input.
     """
     return F.inline(F.array(F.struct(*columns)))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetempo.functions.columns import computed_once
 from pagetempo.schema import METRICS
 
 PIECES_PER_TASK, MIN_PIECES = 4, 64
@@ -18,6 +19,15 @@ def pieces_per_group(rows: DataFrame) -> int:
     return max(MIN_PIECES, PIECES_PER_TASK * int(tasks or settings.get("spark.sql.shuffle.partitions")))
 
 
+def shuffled_into(rows: DataFrame, name: str, piece: Column, keys: Sequence[str]) -> DataFrame:
+    """The rows partitioned by their keys and `piece`, which is added as the column `name`.
+
+    The piece is computed on both sides of the shuffle, so every reader needs the columns that it is made of. Spark
+    then cannot prune the shuffle differently for each, and it serves both an aggregate and the join back to it.
+    """
+    return rows.repartition(piece, *keys).withColumn(name, piece)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a `table` that has one row, or a fixed few, per key. Null is a key like any other.
 
@@ -49,16 +59,16 @@ def with_group_totals(
 
     Each total is (function, expression), the function being `min`, `max` or a sum. Rows must be distinct and
     keys not null. A group is cut into slices by a hash of the row, and only one line per slice meets in a window.
-    Because that hash needs every column, both sides of the join reuse the input's last shuffle and the source is
-    scanned once. Of a double it takes only whether it is null, as a sum may differ in its last bits between sides.
+    The hash takes in every column, so both sides of the join read the same shuffle and the input is computed once.
     """
-    slice_key = ["_slice", *keys]
+    # A sum of doubles may change in its last bits when a lost task is run again, and must not change slices then.
     row_hash = F.xxhash64(*(F.isnull(name) if kind == "double" else name for name, kind in rows.dtypes))
-    sliced = rows.withColumn("_slice", F.pmod(row_hash, F.lit(pieces_per_group(rows)))).repartition(*slice_key)
+    row_slice, slice_key = F.xxhash64(*keys, F.pmod(row_hash, F.lit(pieces_per_group(rows)))), ["_slice", *keys]
+    sliced = shuffled_into(rows, "_slice", row_slice, keys)
     per_slice = sliced.groupBy(*slice_key).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     group = Window.partitionBy(*keys)
     per_group = per_slice.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})
-    return sliced.join(per_group, slice_key).select(*rows.columns, *totals)
+    return sliced.join(per_group, slice_key).select(computed_once(*rows.columns), *totals)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -1,11 +1,12 @@
 """Order-dependent results for groups that are too large to sort in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetempo.functions.times import shifted, time_slot
+from pagetempo.operators.joins import shuffled_into
 
 BLOCKS_PER_SPAN = 60
 
@@ -33,14 +34,22 @@ def with_maxima_before(
     return _scan(rows, keys, order, block, columns, F.max, F.greatest)
 
 
-def _scan(rows, keys, order, block, columns, aggregate, combine) -> DataFrame:
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column,
+    columns: Mapping[str, str],
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     """A running aggregate in two levels: within each block, and over one total per block."""
 
     def earlier(partition: Sequence[str], by: str):
         return Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
 
     cell = ["_block", "_group"]
-    blocked = rows.withColumns({"_group": F.struct(*keys), "_block": F.coalesce(block, F.lit(0))}).repartition(*cell)
+    blocked = shuffled_into(rows.withColumn("_group", F.struct(*keys)), "_block", F.zeroifnull(block), ["_group"])
     totals = blocked.groupBy(*cell).agg(*(aggregate(source).alias(name) for name, source in columns.items()))
     carried = totals.withColumns({name: aggregate(name).over(earlier(["_group"], "_block")) for name in columns})
     running = {

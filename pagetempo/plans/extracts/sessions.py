@@ -88,7 +88,7 @@ def summarize_visitor_sessions(events: DataFrame) -> DataFrame:
     stay apart, as do metrics that share a metric id, and every row carries the revenue of its whole session.
     """
     session = [VISITOR, SESSION]
-    reports = materialize(
+    reports = (
         having(kept_reports(events), *session)
         .groupBy(*session, "event_name", "metric_id")
         .agg(

@@ -19,17 +19,13 @@ DELTA_TOLERANCE = 0.00005
 
 def catalog_params(events: DataFrame) -> DataFrame:
     """For each event name and parameter key: how often it occurs, in which value fields, and in which shards."""
-    keys = F.col("event_params.key")
-    first_null_key = F.array_position(F.transform(keys, lambda key: key.isNull()), True)
-    entries = events.select(
-        "event_date",
-        "event_name",
-        keys.alias("keys"),
-        first_null_key.alias("first_null_key"),
-        F.posexplode("event_params").alias("index", "entry"),
-    )
+    entries = events.select("event_date", "event_name", "event_params", F.col("event_params.key").alias("keys"))
+    entries = entries.select("*", F.posexplode("event_params").alias("index", "entry"))
     # An event is counted at the first entry with the key, so events need no id and no distinct count.
-    is_first = F.coalesce(F.array_position("keys", F.col("entry.key")), "first_null_key") == F.col("index") + 1
+    # A null key has no position; it is the first if it adds to the distinct keys so far.
+    index = F.col("index")
+    before, after = (F.array_size(F.array_distinct(F.slice("keys", 1, length))) for length in (index, index + 1))
+    is_first = F.coalesce(F.array_position("keys", F.col("entry.key")) == index + 1, after > before)
     is_set = {kind: F.col(f"entry.value.{kind}_value").isNotNull() for kind in VALUE_KINDS}
     shards = entries.groupBy("event_name", F.col("entry.key").alias("param_key"), "event_date").agg(
         F.count("*").alias("entries"),

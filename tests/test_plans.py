@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
+from pagetempo.catalog import named_queries
 from pagetempo.functions.times import DAY, HOUR, MINUTE, SECOND, time_slot
 from pagetempo.operators.joins import lookup, with_group_totals
 from pagetempo.operators.ordered import with_previous, with_sums_before, with_trailing_totals
@@ -122,11 +123,20 @@ def test_shards_are_chosen_in_the_scan_unless_there_are_too_many(spark, tmp_path
 def test_the_summary_scans_once_and_reads_only_what_it_uses(reports):
     plan = final_plan(summarize_reports(reports)).toString()
     (scan,) = re.findall("FileScan.*", plan)
-    assert "In(event_name" in scan and "ReusedExchange" in plan
+    assert "In(event_name" in scan and len(re.findall("SortAggregate", plan)) == 2
     assert not re.search("float_value|web_info|transaction_id|user_id|batch_page_id", scan)
     assert not re.search("Python|Cartesian|NestedLoop|collect_list", plan)
 
 
+@pytest.mark.parametrize(
+    "name", ["page_assessment", "summary_by_visitor_session", "ambiguous_group_values", "exit_rate_by_rating"]
+)
+def test_both_sides_of_a_join_back_share_one_shuffle(spark, odd_site, name):
+    plan = final_plan(named_queries()[name](spark, odd_site)).toString()
+    assert len(re.findall("FileScan.*event_params", plan)) == 1
+    assert len(re.findall("- Exchange.*REPARTITION_BY_COL", plan)) == 1
+
+
 def test_reports_without_descriptive_columns_neither_read_nor_sort_them(spark, shop):
     plan = final_plan(metric_histogram(spark, shop)).toString()
     assert not re.search("SortAggregate|device|traffic_source", plan)
