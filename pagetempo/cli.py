@@ -13,7 +13,7 @@ from pagetempo.operators.validation import InvalidEventError
 from pagetempo.plans.alerts.limits import check_and_notify
 from pagetempo.plans.extracts.ingest import DumpStore, write_without_copies
 from pagetempo.plans.summary.backfill import backfill_summary
-from pagetempo.plans.summary.dashboard import read_slice
+from pagetempo.plans.summary.dashboard import publish_view, read_slice
 from pagetempo.plans.summary.erasure import erase_visitors, receipt_table
 from pagetempo.plans.summary.merge import IncrementalSummary
 from pagetempo.plans.summary.properties import publish_properties
@@ -94,6 +94,11 @@ def read(args: Namespace) -> None:
     _deliver(read_slice(summary_table(build_session(), args.target), args.metric, args.first, args.last), args.output)
 
 
+def view(args: Namespace) -> None:
+    """Point a view in Spark's catalog at the summary table. Run it after each job that changes the table."""
+    publish_view(summary_table(build_session(), args.target), args.name)
+
+
 def alert(args: Namespace) -> None:
     """Check the metrics against their limits, and add the alerts that are not yet there to the outbox."""
     site = SiteData(build_session(), args.site)
@@ -167,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command(deduplicate, "source", "shards")
     command(ingest, "lines", "root")
     command(properties, "lines", "root").add_argument("codes", nargs="+", help="numeric property codes")
+    command(view, "target").add_argument("name", help="the view's name in SQL")
     command(alert, "site", "outbox")
     command(queries)
 

@@ -45,8 +45,3 @@ def flatten(events: DataFrame, *columns: str | Column, named: Iterable[str] | No
     if named is not None:
         events = events.where(F.col("event_name").isin(*named))
     return events.select([_field(column) if isinstance(column, str) else column for column in columns])
-
-
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows in which none of the columns is null. Unlike `dropna`, this keeps NaN and reaches the scan."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

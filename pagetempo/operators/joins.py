@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetempo.functions.columns import computed_once
+from pagetempo.operators.filters import block_pushdown
 from pagetempo.schema import METRICS
 
 PIECES_PER_TASK, MIN_PIECES = 4, 64
@@ -68,7 +68,7 @@ def with_group_totals(
     per_slice = sliced.groupBy(*slice_key).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     group = Window.partitionBy(*keys)
     per_group = per_slice.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})
-    return sliced.join(per_group, slice_key).select(computed_once(*rows.columns), *totals)
+    return block_pushdown(sliced.join(per_group, slice_key).select(*rows.columns, *totals), *rows.columns)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import worst_value
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import having
 from pagetempo.schema import METRICS, VISITOR
 
 LOAD_KEY = (VISITOR, "batch_page_id")

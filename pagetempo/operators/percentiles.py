@@ -18,8 +18,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetempo.functions.columns import computed_once
 from pagetempo.functions.numbers import magnitude_bucket, nearest_rank
+from pagetempo.operators.filters import block_pushdown
 from pagetempo.operators.joins import lookup, pieces_per_group, shuffled_into
 
 COARSE_BUCKETS = 16
@@ -147,7 +147,7 @@ def _values_at(counts: DataFrame, targets: DataFrame, ranks: Sequence[str]) -> D
     carried = [name for name in targets.columns if name not in (*cell, "_weight", *ranks)]
     found = _cells_holding(counts.join(targets.drop("_weight"), cell), ranks, cell, "_value")
     # A later filter on the keys would move into one side of the join only, and the two would not share their input.
-    found = found.select(computed_once("_group"), *found.drop("_group").columns)
+    found = block_pushdown(found, "_group")
     if len(ranks) == 1:
         return found.select("_group", *carried, F.col("_value").alias(ranks[0]))
     picked = [F.max(F.when(_holds(rank), F.col("_value"))).alias(rank) for rank in ranks]

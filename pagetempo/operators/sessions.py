@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import rating
 from pagetempo.functions.numbers import money_sum
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import with_limits
 from pagetempo.operators.measurements import earliest_lcp
 from pagetempo.operators.summary import session_groups, session_label_values

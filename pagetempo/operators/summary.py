@@ -5,6 +5,7 @@ metric id, null being an id, are a *group*. Where the events of a group disagree
 every run gives the same table. The smallest event name is the group's name.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from pagetempo.functions.metrics import engagement, in_summary_units, user_type
 from pagetempo.functions.numbers import money_sum
 from pagetempo.functions.times import compact_date, day_of
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import block_pushdown, having
 from pagetempo.operators.joins import with_group_totals
 from pagetempo.schema import DESCRIPTIVE_COLUMNS, KEPT_EVENTS, SESSION, SESSION_MARKERS, SUMMARY_COLUMNS, SUMMARY_KEY
 
@@ -25,6 +27,11 @@ def kept_reports(events: DataFrame, *extra: str | Column) -> DataFrame:
     return flat.withColumnsRenamed({"event_time": "event_timestamp", "purchase_revenue": "session_revenue"})
 
 
+def in_sessions(reports: DataFrame) -> DataFrame:
+    """The reports that have a session. Nearly all do, so the id is not looked up a second time to filter early."""
+    return having(block_pushdown(reports, SESSION), SESSION)
+
+
 def group_name() -> Column:
     """Aggregate: the smallest of the kept names.
 
@@ -35,14 +42,15 @@ def group_name() -> Column:
     return F.element_at(names, F.min(F.array_position(names, F.col("event_name"))).cast("int"))
 
 
-def group_values() -> list[Column]:
+@functools.cache
+def group_values() -> tuple[Column, ...]:
     """The aggregates that make a group. Each keeps the name of its input, so they can be applied in stages."""
-    return [
+    return (
         group_name().alias("event_name"),
         *(F.min(name).alias(name) for name in DESCRIPTIVE_COLUMNS),
         *(F.max(name).alias(name) for name in ("event_timestamp", "metric_value", "session_engaged")),
         money_sum("session_revenue").alias("session_revenue"),
-    ]
+    )
 
 
 def merge_groups(parts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +60,7 @@ def merge_groups(parts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def session_groups(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The groups that have a session, formed separately for each value of the event columns `within`."""
-    return merge_groups(having(kept_reports(events, *within), SESSION), within)
+    return merge_groups(in_sessions(kept_reports(events, *within)), within)
 
 
 def is_metric_group() -> Column:
@@ -106,7 +114,7 @@ def summarize_groups(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame
 
 def summarize_reports(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The summary of `kept_reports`."""
-    return summarize_groups(merge_groups(having(reports, SESSION), within), within)
+    return summarize_groups(merge_groups(in_sessions(reports), within), within)
 
 
 def summarize(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetempo.functions import params
-from pagetempo.functions.columns import computed_once
+from pagetempo.operators.filters import block_pushdown
 from pagetempo.operators.summary import kept_reports
 from pagetempo.schema import KEPT_EVENTS, SESSION, SUMMARY_PARAMS
 
@@ -24,13 +24,13 @@ class InvalidEventError(ValueError):
 
 def offending_events(events: DataFrame) -> DataFrame:
     """The nested events that would stop a strict run, each with its `problems`."""
-    examined = _settled(events.where(F.col("event_name").isin(*KEPT_EVENTS)).select("*", _failed_checks()))
-    return examined.where(_offends()).select(*events.columns, _problems())
+    examined = events.where(F.col("event_name").isin(*KEPT_EVENTS)).select("*", _failed_checks())
+    return block_pushdown(examined, "failed").where(_offends()).select(*events.columns, _problems())
 
 
 def valid_reports(events: DataFrame) -> DataFrame:
     """The `kept_reports` of the events that have no problem."""
-    return _settled(kept_reports(events, _failed_checks())).where(~_offends()).drop("failed")
+    return block_pushdown(kept_reports(events, _failed_checks()), "failed").where(~_offends()).drop("failed")
 
 
 @contextmanager
@@ -42,7 +42,7 @@ def strict_reports(events: DataFrame) -> Iterator[DataFrame]:
     details = F.to_json(F.struct("event_date", "event_timestamp", _problems()))
     failure = F.raise_error(F.concat(F.lit("Invalid event: "), details))
     session = F.when(_offends(), failure).otherwise(F.col(SESSION))
-    examined = _settled(kept_reports(events, _failed_checks(), "event_date"))
+    examined = block_pushdown(kept_reports(events, _failed_checks(), "event_date"), "failed")
     try:
         yield examined.withColumn(SESSION, session).drop("failed", "event_date")
     except Exception as error:
@@ -57,10 +57,6 @@ def _failed_checks() -> Column:
     return F.array(*(fails(key).eqNullSafe(True) for _, key, fails in CHECKS)).alias("failed")
 
 
-def _settled(rows: DataFrame) -> DataFrame:
-    return rows.select(*rows.drop("failed").columns, computed_once("failed"))
-
-
 def _offends() -> Column:
     return F.array_contains("failed", True)
 

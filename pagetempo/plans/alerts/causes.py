@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagetempo.functions.metrics import PASSING_SHARE
 from pagetempo.functions.numbers import clamp
 from pagetempo.functions.urls import non_empty
-from pagetempo.operators.events import having
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup, with_limits
 from pagetempo.operators.ordered import top_per_group
 from pagetempo.plans.alerts.limits import CHECKED_DAYS, CHECK_KEY, daily_checks

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.numbers import median_of
 from pagetempo.functions.times import monday_of
-from pagetempo.operators.events import having
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup, overall, with_limits
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.site_data import SiteData

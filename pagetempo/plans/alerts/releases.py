@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.times import day_of
 from pagetempo.functions.urls import ascii_lower, host_of
-from pagetempo.operators.events import having
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.site_data import SiteData

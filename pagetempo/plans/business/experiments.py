@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.ordered import with_sums_before
 from pagetempo.operators.percentiles import fine_bucket, percentiles, value_counts

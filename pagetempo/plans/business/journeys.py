@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.numbers import clamp
 from pagetempo.functions.times import day_of, monday_of, weeks_between
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup, overall
 from pagetempo.operators.measurements import earliest_lcp
 from pagetempo.operators.sessions import landings, with_lcp_rating

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetempo.functions.metrics import rating_counts
 from pagetempo.functions.numbers import clamp
 from pagetempo.functions.times import monday_of
-from pagetempo.operators.events import having
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup, with_limits
 from pagetempo.operators.ordered import with_sums_before
 from pagetempo.operators.page_loads import metric_values, page_loads

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from pagetempo.functions.metrics import engagement, in_summary_units, user_type
 from pagetempo.functions.numbers import money_sum, nearest_rank
 from pagetempo.functions.times import DAY, time_slot
-from pagetempo.operators.events import having
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup, with_group_totals
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.operators.summary import (
     group_name,
+    in_sessions,
     is_metric_group,
     kept_reports,
     marks_engagement,
@@ -34,7 +35,7 @@ def label_sessions(events: DataFrame) -> DataFrame:
     """
     by_group, by_shard = list(SUMMARY_KEY), [SESSION, "event_date"]
     parts = (
-        having(kept_reports(events, "event_date"), SESSION)
+        in_sessions(kept_reports(events, "event_date"))
         .groupingSets([by_group, by_shard], *SUMMARY_KEY, "event_date")
         .agg(
             F.when(F.grouping("event_date") == 1, group_name()).alias("event_name"),

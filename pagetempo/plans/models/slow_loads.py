@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.times import HOUR, day_of, time_slot
 from pagetempo.functions.urls import host_of, path_pieces
-from pagetempo.operators.events import having
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import overall
 from pagetempo.operators.page_loads import LOAD_KEY, page_loads
 from pagetempo.operators.sessions import with_lcp_rating

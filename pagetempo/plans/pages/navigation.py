@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import rating
 from pagetempo.functions.times import MINUTE, time_slot
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import having
 from pagetempo.operators.graphs import page_rank
 from pagetempo.operators.joins import lookup, with_group_totals, with_limits
 from pagetempo.operators.ordered import top_per_group, with_previous

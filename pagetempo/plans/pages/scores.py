@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import PASSING_SHARE, largest_report, rating
 from pagetempo.functions.numbers import STANDARD_ERRORS_95, clamp
-from pagetempo.operators.events import having
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup, with_limits
 from pagetempo.operators.ordered import top_per_group
 from pagetempo.operators.page_loads import page_loads

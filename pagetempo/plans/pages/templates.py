@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.urls import host_of, is_web_page, path_pieces
-from pagetempo.operators.events import having
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.plans.pages.sections import page_value_counts

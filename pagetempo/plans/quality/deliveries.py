@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.numbers import money_sum
 from pagetempo.functions.times import DAY, HOUR, MINUTE, SECOND, day_of, parse_compact_date, time_slot
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.measurements import measurements_of
 from pagetempo.operators.ordered import with_maxima_before

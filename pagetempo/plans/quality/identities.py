@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.times import day_of
 from pagetempo.functions.urls import non_empty
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import having
 from pagetempo.operators.graphs import connected_components
 from pagetempo.operators.joins import lookup, overall, with_group_totals
 from pagetempo.operators.percentiles import percentiles, value_counts
 from pagetempo.operators.subtotals import at_levels
-from pagetempo.operators.summary import kept_reports, marks_engagement, marks_new_user
+from pagetempo.operators.summary import in_sessions, kept_reports, marks_engagement, marks_new_user
 from pagetempo.schema import DESCRIPTIVE_COLUMNS, SESSION, SUMMARY_KEY, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
@@ -49,7 +50,7 @@ def group_disagreements(events: DataFrame) -> DataFrame:
     Most groups agree in everything, so only those with several variants of a row are taken apart by column.
     """
     key, examined = list(SUMMARY_KEY), ["event_name", *DESCRIPTIVE_COLUMNS]
-    variants = having(kept_reports(events), SESSION).select(*key, *examined).distinct()
+    variants = in_sessions(kept_reports(events)).select(*key, *examined).distinct()
     counted = with_group_totals(
         variants.withColumn("group", F.struct(*key)).drop(*key), ["group"], variants=(F.sum, F.lit(1))
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.numbers import is_finite
 from pagetempo.functions.times import day_of, monday_of
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.page_loads import page_loads
 from pagetempo.operators.percentiles import percentiles

@@ -1,16 +1,17 @@
 """Serving slices of the stored summary."""
 
+from collections import defaultdict
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.plans.summary.rebuild import publish_summary
-from pagetempo.schema import SUMMARY_SCHEMA
+from pagetempo.schema import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import stored_days, summary_table
 from pagetempo.sources.scratch import scratch_path
-from pagetempo.sources.tables import VersionedTable
+from pagetempo.sources.tables import NULL_PARTITION, VersionedTable
 
 
 def read_slice(table: VersionedTable, metric: str, first_day: date, last_day: date) -> DataFrame:
@@ -32,6 +33,26 @@ def read_latest(table: VersionedTable, metric: str, days: int) -> DataFrame:
     return read_slice(table, metric, last_day - timedelta(days=days - 1), last_day)
 
 
+def publish_view(table: VersionedTable, name: str) -> None:
+    """Point a view in the catalog at the table's current version, for dashboards that speak SQL.
+
+    Beside the summary's columns it has the date `event_day`. A filter on that opens only the days asked for.
+    """
+    days_by_write = defaultdict(list)
+    for folder in table.version().folders:
+        write, day = folder.split("/event_day=")
+        days_by_write[write].append(f"'{day}'")
+    no_rows = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in SUMMARY_SCHEMA)
+    parts = [f"SELECT {no_rows}, CAST(NULL AS DATE) AS event_day WHERE false"]
+    for write, days in days_by_write.items():
+        files = f"{table.root}/{write}".replace("`", "``")
+        parts.append(
+            f"SELECT {', '.join(SUMMARY_COLUMNS)}, CAST(event_day AS DATE) AS event_day FROM parquet.`{files}` "
+            f"WHERE coalesce(CAST(event_day AS STRING), '{NULL_PARTITION}') IN ({', '.join(days)})"
+        )
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+
+
 def summary_dashboard_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard's default request to the stored summary: LCP over the last 28 days."""
     target = scratch_path(spark, "summary")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.times import day_of
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import fits_broadcast, lookup
 from pagetempo.operators.summary import kept_reports, merge_groups, summarize
 from pagetempo.operators.upserts import correct_groups

@@ -14,6 +14,8 @@ SETTINGS = {
     # Nested events and partitioned writes cost much time per byte, so small work is cut finer than by default.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Listing a quarter's daily folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     # Unlike the legacy INT96 encoding, this one has min/max statistics and is read by every engine.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -41,7 +41,8 @@ def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str],
     """The Parquet files in these folders, of which there may be none."""
     if not paths:
         return spark.range(0).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).where(F.lit(False))
-    return spark.read.schema(schema).options(**options).parquet(*paths)
+    with default_settings(spark, SETTINGS):
+        return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
 @dataclass(frozen=True)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.numbers import floor_divide
 from pagetempo.functions.times import DAY, SECOND, slot_start
-from pagetempo.operators.events import having
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.summary import (
     group_name,
     group_values,
+    in_sessions,
     kept_reports,
     marks_new_user,
     metric_rows,
@@ -45,7 +46,7 @@ class LiveSummary(UpdatingJob):
     def updates(self, events: DataFrame) -> DataFrame:
         days = F.collect_set(F.struct(slot_start("event_timestamp", DAY).alias("day")))
         return (
-            having(kept_reports(events), SESSION)
+            in_sessions(kept_reports(events))
             .groupBy(*SUMMARY_KEY)
             .agg(*group_values(), F.bool_or(marks_new_user()).alias("had_first_visit"), days.alias("days"))
         )

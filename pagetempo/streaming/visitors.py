@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pagetempo.functions.metrics import worst_value
 from pagetempo.functions.numbers import is_finite
 from pagetempo.functions.times import MINUTE, shifted, slot_start, time_slot
-from pagetempo.operators.events import flatten, having
+from pagetempo.operators.events import flatten
+from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.ordered import with_trailing_totals
 from pagetempo.operators.upserts import upsert

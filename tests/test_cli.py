@@ -1,16 +1,20 @@
 """Each command, run as a scheduler would."""
 
+import re
+
 import pytest
 
 from pagetempo.catalog import named_queries
 from pagetempo.cli import main
-from pagetempo.operators.summary import summarize_reports
+from pagetempo.functions.times import DAY
+from pagetempo.operators.summary import summarize, summarize_reports
 from pagetempo.operators.validation import valid_reports
 from pagetempo.plans.extracts.ingest import DumpStore
 from pagetempo.plans.summary.properties import property_table
 from pagetempo.sources.layouts import summary_table, table_by_metric, table_by_shard
 from pagetempo.streaming.visitors import LiveVisits
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import day, event, frame
+from tests.compare import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -48,6 +52,25 @@ def test_a_clean_store_can_be_summarised_read_and_erased_from(spark, run, tmp_pa
     assert_same_rows(spark.read.parquet(f"{tmp_path}/slice"), expected)
 
 
+def test_a_view_shows_the_current_version_and_skips_other_days(spark, run, tmp_path):
+    def rows(*times):
+        return summarize(frame(spark, [event("LCP", 1, str(at), at=at) for at in times]))
+
+    table = summary_table(spark, str(tmp_path))
+    table.replace(rows())
+    run("view vitals --target {out}")
+    assert spark.table("vitals").isEmpty()
+
+    table.replace(rows(0, DAY))
+    table.append(rows(DAY + 1), drop={f"event_day={day(1)}"})
+    table.append(rows(None))
+    run("view vitals --target {out}")
+    assert_same_rows(spark.table("vitals").drop("event_day"), rows(0, DAY + 1, None))
+    one_day = spark.sql(f"SELECT metric_id FROM vitals WHERE event_day = DATE '{day(1)}'")
+    assert tuples(one_day) == [(str(DAY + 1),)]
+    assert "event_day" not in "".join(re.findall(r"Filter .*", one_day._jdf.queryExecution().executedPlan().toString()))
+
+
 def test_expected_failures_are_reported_in_one_line(run, capsys, odd_site):
     assert run(f"rebuild --strict --source {odd_site}/daily_* --target {{out}}") == 1
     assert run("read --target {out} LCP 2024-01-01 2024-12-31") == 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.times import DAY
 from pagetempo.operators.page_loads import LOAD_KEY
+from pagetempo.plans.business.journeys import funnel_by_speed, return_rates
 from pagetempo.plans.models.clusters import SHARES, cluster_profiles, page_profile_clusters
 from pagetempo.plans.models.conversion import TERMS, conversion_speed_model, fit_logistic
 from pagetempo.plans.models.effects import page_audience_effects, separate_effects
@@ -17,7 +18,7 @@ from pagetempo.plans.models.slow_loads import labelled_loads, score_latest_days,
 from pagetempo.plans.pages.navigation import page_fix_priority
 from pagetempo.site_data import SiteData
 from tests.brute_force import exact_page_rank
-from tests.builders import day, event, frame, measurement, measurements, thresholds
+from tests.builders import LIMITS, day, event, frame, measurement, measurements, thresholds
 from tests.compare import assert_same_rows, records, run_sql, tuples
 
 
@@ -128,6 +129,12 @@ def test_loads_get_a_probability_whatever_the_history(spark, tmp_path, earlier_l
     assert scored.batch_page_id == 2 and 0 <= scored.slow_probability <= 1
 
 
+def test_nothing_is_rated_slow_on_a_site_without_a_limit_for_lcp(spark, odd_site):
+    events, limits = SiteData(spark, odd_site).daily_events(), thresholds(spark, {"CLS": LIMITS["CLS"]})
+    assert labelled_loads(events, limits).isEmpty() and funnel_by_speed(events, limits).isEmpty()
+    assert set(tuples(return_rates(events, limits), "rating")) == {("unmeasured",)}
+
+
 def test_page_clusters_are_tight_settled_and_repeatable(spark, shop):
     sql = """
         WITH shares AS (
