@@ -63,8 +63,9 @@ def with_group_totals(
     """
     # A sum of doubles may change in its last bits when a lost task is run again, and must not change slices then.
     row_hash = F.xxhash64(*(F.isnull(name) if kind == "double" else name for name, kind in rows.dtypes))
-    row_slice, slice_key = F.xxhash64(*keys, F.pmod(row_hash, F.lit(pieces_per_group(rows)))), ["_slice", *keys]
-    sliced = shuffled_into(rows, "_slice", row_slice, keys)
+    # With the keys mixed in, this one number decides nearly every comparison in the join's sort.
+    row_slice = F.xxhash64(*keys, F.pmod(row_hash, F.lit(pieces_per_group(rows))))
+    sliced, slice_key = shuffled_into(rows, "_slice", row_slice, keys), ["_slice", *keys]
     per_slice = sliced.groupBy(*slice_key).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     group = Window.partitionBy(*keys)
     per_group = per_slice.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})

@@ -13,7 +13,7 @@ from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 SHARES = {metric: f"{metric.lower()}_good" for metric in ("LCP", "CLS", "INP", "TTFB")}
-POINTS_PER_TASK = 500_000
+MIN_TASKS, POINTS_PER_TASK = 4, 500_000
 # Once centres move less than this, no page is noticeably closer to another centre than to its own.
 TOLERANCE = 1e-6
 MAX_ITERATIONS = 10_000
@@ -40,7 +40,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     if distinct < 2:
         return profiles.withColumn("cluster", F.lit(0))
     # The first centres are drawn task by task, so reruns agree only if the points are always laid out alike.
-    points = points.repartition(1 + distinct // POINTS_PER_TASK, *axes).sortWithinPartitions(*axes)
+    points = points.repartition(MIN_TASKS + distinct // POINTS_PER_TASK, *axes).sortWithinPartitions(*axes)
     model = _fit_without_empty_clusters(points.withColumn("features", features), min(clusters, distinct))
     return model.transform(profiles.withColumn("features", features)).drop("features")
 

@@ -34,7 +34,7 @@ def erase_visitors(
     """
     visitors = materialize(having(requests, VISITOR).groupBy(VISITOR).agg(F.min("request_id").alias("request_id")))
     events = shards.read()
-    flat = flatten(events, VISITOR, "event_date", "event_name", *SUMMARY_KEY)
+    flat = flatten(having(events, VISITOR), VISITOR, "event_date", "event_name", *SUMMARY_KEY)
     found = materialize(lookup(flat, visitors, [VISITOR]).drop(VISITOR))
     touched = shards.partitions_of(found)
     if touched:

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 STARTUP_SETTINGS = {
+    # Beyond 2,000 partitions Spark otherwise records only average block sizes, in which a hot key does not show.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Scheduled jobs serve no web page; the event log tells what they did.
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression slows the building of wide plans.

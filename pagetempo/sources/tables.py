@@ -10,11 +10,12 @@ Readers take the highest number. They see the old table or the new one, and a ru
 Nothing is ever deleted from here: `retired_folders` tells the storage's retention job what it may remove.
 """
 
+import dataclasses
 import json
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ class VersionedTable:
 
     def without_shuffle(self) -> "VersionedTable":
         """The same table, for writing rows that come from files of one partition each and need not be gathered."""
-        return replace(self, rebalance=False)
+        return dataclasses.replace(self, rebalance=False)
 
     def version(self) -> Version:
         log = self._log()
@@ -121,13 +122,13 @@ class VersionedTable:
     def stored_partitions_of(self, rows: DataFrame) -> set[str]:
         """Those of `partitions_of` that hold rows already."""
         stored = self.version().partitions
-        return stored and stored & self.partitions_of(rows)
+        return stored & self.partitions_of(rows) if stored else set()
 
     def stored_partitions_from(self, rows: DataFrame) -> set[str]:
         """The partitions that hold rows already, from the first that these rows fall in onwards."""
         stored = self.version().partitions
-        wanted = stored and self.partitions_of(rows)
-        return {name for name in stored if wanted and name >= min(wanted)}
+        first = min(self.partitions_of(rows), default=None) if stored else None
+        return {name for name in stored if first is not None and name >= first}
 
     def write_files(self, rows: DataFrame, path: str, outer_levels: Sequence[str] = ()) -> None:
         """Add files in this table's layout below a path. Rebalancing merges small partitions and splits large ones."""
@@ -163,7 +164,7 @@ class VersionedTable:
             folders=[*(folder for folder in base.folders if partition_of(folder) not in drop), *add],
             last_batch=base.last_batch if batch_id is None else batch_id,
         )
-        self._log().create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._log().create_text(f"{version.number:010d}.json", json.dumps(dataclasses.asdict(version)))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows the whole table."""

@@ -139,6 +139,14 @@ def test_reports_reach_a_purchase_that_arrived_before_them(spark, tmp_path):
     assert tuples(feed(job, late), "revenue", "reports", "worst_lcp") == [(5.0, 1, 2.0)]
 
 
+def test_a_backlog_is_taken_in_several_batches(spark, tmp_path):
+    job = HourlyRatings(spark, str(tmp_path), thresholds(spark))
+    for value in (100, 900, 300):
+        write_file(tmp_path / f"inbox/{value}.parquet", [event("INP", 1, "a", value)], job.schema)
+    job.catch_up(f"{tmp_path}/inbox", batch_size="1")
+    assert job.counts.version().last_batch == 2 and tuples(job.result(), "experiences", "poor") == [(1, 1)]
+
+
 def test_a_followed_inbox_is_taken_in_and_the_session_is_left_as_it_was(spark, tmp_path):
     job = LiveVisits(spark, str(tmp_path))
     write_file(tmp_path / "inbox/0.parquet", [event("scroll")], job.schema)
