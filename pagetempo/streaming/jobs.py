@@ -11,7 +11,7 @@ from pagetempo.session import default_settings
 from pagetempo.sources.scratch import Workspace, scratch_path
 
 # A long backlog is taken in batches of about this many bytes, so that progress is saved along the way.
-BATCH_SIZE = "256g"
+BATCH_BYTES = 256 * 2**30
 # State that no watermark trims belongs on disk, and a batch should upload only its changes to it.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,13 +38,13 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The current contents, as stored."""
 
-    def follow(self, inbox: str, every: str = "5 minutes", batch_size: str = BATCH_SIZE) -> StreamingQuery:
+    def follow(self, inbox: str, every: str = "5 minutes", batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Start taking in the Parquet files that appear in `inbox`, until the returned query is stopped."""
-        return self._start(self._writer(inbox, batch_size).trigger(processingTime=every))
+        return self._start(self._writer(inbox, batch_bytes).trigger(processingTime=every))
 
-    def catch_up(self, inbox: str, batch_size: str = BATCH_SIZE) -> None:
+    def catch_up(self, inbox: str, batch_bytes: int = BATCH_BYTES) -> None:
         """Take in the files that have appeared since the last run, then stop."""
-        self._start(self._writer(inbox, batch_size).trigger(availableNow=True)).awaitTermination()
+        self._start(self._writer(inbox, batch_bytes).trigger(availableNow=True)).awaitTermination()
 
     def replay(self, archive: DataFrame, runs: int = 2) -> DataFrame:
         """Feed archived rows to a new job in order of arrival, with a restart between `runs` equal spans of time."""
@@ -57,8 +57,8 @@ class LiveJob(ABC):
             self.catch_up(inbox)
         return self.result()
 
-    def _writer(self, inbox: str, batch_size: str) -> DataStreamWriter:
-        events = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_size).parquet(inbox)
+    def _writer(self, inbox: str, batch_bytes: int) -> DataStreamWriter:
+        events = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
         return self.sink(events).option("checkpointLocation", f"{self.root}/progress")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:

@@ -143,7 +143,7 @@ def test_a_backlog_is_taken_in_several_batches(spark, tmp_path):
     job = HourlyRatings(spark, str(tmp_path), thresholds(spark))
     for value in (100, 900, 300):
         write_file(tmp_path / f"inbox/{value}.parquet", [event("INP", 1, "a", value)], job.schema)
-    job.catch_up(f"{tmp_path}/inbox", batch_size="1")
+    job.catch_up(f"{tmp_path}/inbox", batch_bytes=1)
     assert job.counts.version().last_batch == 2 and tuples(job.result(), "experiences", "poor") == [(1, 1)]
 
 
