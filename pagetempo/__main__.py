@@ -1,5 +1,8 @@
+"""Entry point for `python -m pagetempo` and for spark-submit."""
+
 import sys
 
 from pagetempo.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())
