@@ -1,14 +1,35 @@
 """Filters, and control over where Spark applies them."""
 
-from pyspark.sql import DataFrame
+import functools
+import heapq
+import operator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_CELLS, MAX_RANGES = 4000, 12
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows in which none of the columns is null. Unlike `dropna`, this keeps NaN and reaches the scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def near_keys(keys: DataFrame, key: str, width: int) -> Column:
+    """A condition that all these whole-number keys meet, as a few ranges by which a scan can skip other rows.
+
+    It goes before the join that finds the keys exactly. Keys are gathered in cells of `width`, and the ranges leave
+    out the widest gaps between those. If the keys are too scattered for that, every row passes.
+    """
+    cells = keys.groupBy(F.floor(F.col(key) / width)).agg(F.min(key), F.max(key)).take(MAX_CELLS + 1)
+    if not cells or len(cells) > MAX_CELLS:
+        return F.lit(bool(cells))
+    _, lows, highs = zip(*sorted(cells))
+    gaps = sorted(heapq.nlargest(MAX_RANGES - 1, zip(highs, lows[1:]), key=lambda gap: gap[1] - gap[0]))
+    edges = [lows[0], *(edge for gap in gaps for edge in gap), highs[-1]]
+    return functools.reduce(operator.or_, map(F.col(key).between, edges[::2], edges[1::2]))
+
+
 def block_pushdown(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, but later filters on these columns stay above this point, as they do above any generator.
 

@@ -5,9 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetempo.operators.filters import near_keys
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.summary import merge_groups, metric_rows, session_label_values
-from pagetempo.schema import SESSION, SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY
+from pagetempo.schema import SESSION, SESSION_IDS_PER_DAY, SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY
 from pagetempo.sources.scratch import materialize
 from pagetempo.sources.tables import VersionedTable
 
@@ -75,11 +76,12 @@ def correct_groups(summary: VersionedTable, changed: DataFrame, parts: DataFrame
     groups only the columns that labels need are shuffled, so a small change to a huge session stays cheap. Days on
     which no row changes are not written, and if nothing changes the table keeps its version.
     """
+    nearby = near_keys(changed, SESSION, SESSION_IDS_PER_DAY)
+    parts, stored = parts.where(nearby), summary.read().where(nearby)
     sessions = lookup(parts, changed.select(SESSION).distinct(), [SESSION], "semi")
     labels = materialize(merge_groups(sessions).groupBy(SESSION).agg(*session_label_values()))
     rebuilt = lookup(metric_rows(merge_groups(lookup(parts, changed, SUMMARY_KEY, "semi"))), labels, [SESSION])
 
-    stored = summary.read()
     new_labels_only = lookup(relabelled(stored, labels).where("relabelled"), changed, SUMMARY_KEY, "anti").select(
         F.lit("update").alias("change_type"), *SUMMARY_COLUMNS, F.col("event_timestamp").alias("stored_timestamp")
     )

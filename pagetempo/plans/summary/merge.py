@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagetempo.operators.shards import latest_deliveries
 from pagetempo.operators.summary import merge_groups, session_groups, summarize_groups
 from pagetempo.operators.upserts import correct_groups
-from pagetempo.schema import SUMMARY_KEY
+from pagetempo.schema import SESSION, SUMMARY_KEY
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table, table_by_shard
 from pagetempo.sources.scratch import materialize, scratch_path
@@ -21,7 +21,7 @@ class IncrementalSummary:
 
     def __init__(self, spark: SparkSession, root: str):
         self.summary = summary_table(spark, f"{root}/summary")
-        self.shard_groups = table_by_shard(spark, f"{root}/shard_groups")
+        self.shard_groups = table_by_shard(spark, f"{root}/shard_groups", SESSION)
 
     def build(self, events: DataFrame) -> None:
         """Start, or start over, from the whole history."""

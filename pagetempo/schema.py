@@ -30,6 +30,8 @@ SITE_UTC_OFFSET_HOURS = -6
 
 # The browser cookie stands for a visitor, and the session id alone for a session, whoever sent it.
 VISITOR, SESSION = "user_pseudo_id", "ga_session_id"
+# A session id is normally the second in which the session began. Layouts make use of that; no result depends on it.
+SESSION_IDS_PER_DAY = 86_400
 
 DESCRIPTIVE_COLUMNS = (
     "country",

@@ -7,12 +7,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.times import day_of
+from pagetempo.schema import SESSION
 from pagetempo.sources.tables import VersionedTable, folder_safe
 
 
 def summary_table(spark: SparkSession, root: str) -> VersionedTable:
-    """Dashboards ask for some days of one metric: a folder for each UTC day, its files sorted by metric."""
-    return table_by_day(spark, root, "event_timestamp", "metric_name")
+    """Dashboards ask for some days of one metric: a folder for each UTC day, its files sorted by metric.
+
+    Within a metric, rows are in order of session, by which corrections look them up.
+    """
+    return table_by_day(spark, root, "event_timestamp", "metric_name", SESSION)
 
 
 def table_by_day(spark: SparkSession, root: str, instant: str, *cluster_by: str) -> VersionedTable:
@@ -26,9 +30,9 @@ def stored_days(table: VersionedTable) -> dict[date, str]:
     return {date.fromisoformat(match[1]): match[0] for match in matches if match}
 
 
-def table_by_shard(spark: SparkSession, root: str) -> VersionedTable:
+def table_by_shard(spark: SparkSession, root: str, *cluster_by: str) -> VersionedTable:
     """A folder for each shard date, the unit in which the export is delivered and replaced."""
-    return VersionedTable(spark, root, {"shard": folder_safe(F.col("event_date"))})
+    return VersionedTable(spark, root, {"shard": folder_safe(F.col("event_date"))}, cluster_by)
 
 
 def table_by_metric(spark: SparkSession, root: str, *cluster_by: str) -> VersionedTable:

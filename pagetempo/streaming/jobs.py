@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetempo.schema import INTRADAY_SCHEMA
 from pagetempo.session import default_settings
-from pagetempo.sources.scratch import Workspace, scratch_path
+from pagetempo.sources.scratch import Workspace
 
 # A long backlog is taken in batches of about this many bytes, so that progress is saved along the way.
 BATCH_BYTES = 256 * 2**30
@@ -48,13 +48,15 @@ class LiveJob(ABC):
 
     def replay(self, archive: DataFrame, runs: int = 2) -> DataFrame:
         """Feed archived rows to a new job in order of arrival, with a restart between `runs` equal spans of time."""
-        arrival, inbox = F.unix_micros(self.arrival_column), scratch_path(self.spark, "inbox")
-        first, last = archive.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+        arrival = F.col(self.arrival_column)
+        first, last = archive.agg(*(F.zeroifnull(F.unix_micros(pick(arrival))) for pick in (F.min, F.max))).first()
         span = (last - first) // runs + 1
-        for start in range(first, last + 1, span):
-            begin, end = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
-            archive.where(F.col(self.arrival_column).between(begin, end)).write.mode("append").parquet(inbox)
-            self.catch_up(inbox)
+        with Workspace(self.spark) as work:
+            inbox = work.new_path("inbox")
+            for start in range(first, last + 1, span):
+                begin, end = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
+                archive.where(arrival.between(begin, end)).write.mode("append").parquet(inbox)
+                self.catch_up(inbox)
         return self.result()
 
     def _writer(self, inbox: str, batch_bytes: int) -> DataStreamWriter:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetempo.functions.numbers import floor_divide
-from pagetempo.functions.times import DAY, SECOND, slot_start
+from pagetempo.functions.times import DAY, slot_start
 from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.summary import (
@@ -17,15 +16,15 @@ from pagetempo.operators.summary import (
     session_label_values,
 )
 from pagetempo.operators.upserts import relabelled
-from pagetempo.schema import SESSION, SUMMARY_COLUMNS, SUMMARY_KEY
+from pagetempo.schema import SESSION, SESSION_IDS_PER_DAY, SUMMARY_COLUMNS, SUMMARY_KEY
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import Workspace, scratch_path
 from pagetempo.sources.tables import VersionedTable
 from pagetempo.streaming.jobs import UpdatingJob
 
-# A session id is the second in which the session began, so ids of one day share a folder and a batch opens few.
-IDS_PER_FOLDER, NOTE_FOLDERS = DAY // SECOND, 64
+# The sessions that began on one day share a folder of notes, so a batch opens few of them.
+NOTE_FOLDERS = 64
 
 
 class LiveSummary(UpdatingJob):
@@ -40,7 +39,7 @@ class LiveSummary(UpdatingJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.summary = summary_table(spark, f"{root}/summary")
-        folder = floor_divide(F.pmod(SESSION, F.lit(IDS_PER_FOLDER * NOTE_FOLDERS)), IDS_PER_FOLDER)
+        folder = F.pmod(F.floor(F.col(SESSION) / SESSION_IDS_PER_DAY), F.lit(NOTE_FOLDERS))
         self._notes = VersionedTable(spark, f"{root}/notes", {"sessions": folder}, [SESSION])
 
     def updates(self, events: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.catalog import named_queries
 from pagetempo.functions.times import DAY, HOUR, MINUTE, SECOND, time_slot
+from pagetempo.operators.filters import near_keys
 from pagetempo.operators.joins import lookup, with_group_totals
 from pagetempo.operators.ordered import with_previous, with_sums_before, with_trailing_totals
 from pagetempo.operators.percentiles import percentiles
@@ -18,6 +19,7 @@ from pagetempo.plans.dashboards.distributions import metric_histogram
 from pagetempo.schema import EVENT_SCHEMA
 from pagetempo.site_data import SiteData
 from pagetempo.sources.export import read_shards
+from pagetempo.sources.scratch import materialize
 from tests.builders import event, frame, write_file, write_site
 from tests.compare import tuples
 
@@ -120,6 +122,15 @@ def test_shards_are_chosen_in_the_scan_unless_there_are_too_many(spark, tmp_path
     assert ("Not(In(event_date" in chosen._jdf.queryExecution().executedPlan().toString()) == (listed > 1)
 
 
+def test_ranges_of_keys_reach_the_scan_and_scattered_keys_lose_no_row(spark):
+    stored = materialize(spark.range(-5000, 5000))
+    nearby = stored.where(near_keys(stored.where("id IN (-4000, 11, 13)"), "id", width=10))
+    assert tuples(nearby) == [(-4000,), (11,), (12,), (13,)]
+    assert "PushedFilters: [Or(" in nearby._jdf.queryExecution().executedPlan().toString()
+    for scattered in (stored.where("id % 100 = 0"), stored.where("id % 2 = 0")):
+        assert scattered.where(~near_keys(scattered, "id", width=1)).isEmpty()
+
+
 def test_the_summary_scans_once_and_reads_only_what_it_uses(reports):
     plan = final_plan(summarize_reports(reports)).toString()
     (scan,) = re.findall("FileScan.*", plan)
