@@ -71,8 +71,9 @@ def rank_countries(measurements: DataFrame, min_measurements: int = 10) -> DataF
     figures = percentiles(levels, [*keys, "country", "is_total"], weighted=True)
     one_row_per_country = Window.partitionBy(*keys)
     return (
-        figures.withColumn("overall_p75", F.max(F.when(F.col("is_total"), F.col("p75"))).over(one_row_per_country))
-        .where(~F.col("is_total") & (F.col("measurements") >= min_measurements))
+        figures.where(F.col("measurements") >= min_measurements)
+        .withColumn("overall_p75", F.max(F.when(F.col("is_total"), F.col("p75"))).over(one_row_per_country))
+        .where(~F.col("is_total"))
         .withColumn("slowness_rank", F.rank().over(one_row_per_country.orderBy(F.desc("p75"))))
         .drop("is_total")
     )
