@@ -14,6 +14,11 @@ class Folder:
         self._location = self._hadoop_path(path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which needs no default file system to be understood."""
+        return self._system.makeQualified(self._location).toUri().toString()
+
     def find(self, pattern: str) -> list[str]:
         """Paths that match a glob pattern, sorted and relative to this folder."""
         depth = pattern.count("/") + 1
