@@ -27,7 +27,9 @@ class PieceModel:
     def parse(cls, content: bytes) -> "PieceModel":
         """Raises ValueError unless this is a unigram or BPE model with byte fallback and only learned pieces."""
         fields = list(_fields(content))
-        trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+        # A message that is given in several parts is their concatenation.
+        specifications = (b"".join(part for number, part in fields if number == wanted) for wanted in (2, 3))
+        trainer, normaliser = (dict(_fields(message)) for message in specifications)
         pieces = [
             (piece[1].decode().replace(SPACE_MARK, " "), piece.get(2, 0.0), piece.get(3, NORMAL))
             for piece in (dict(_fields(message)) for number, message in fields if number == 1)

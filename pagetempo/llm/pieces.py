@@ -68,11 +68,14 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     # The second half of the table is for the piece that opens a text, without the space that the normaliser added.
     openings = [spelling.removeprefix(b" ") if drops else spelling for spelling, drops in zip(spellings, drops_space)]
     table = pa.array(spellings + openings, pa.large_binary())
+    continues, invalid = np.array([b"\x80" <= spelling < b"\xc0" for spelling in spellings]), spellings.index(b"\xff")
 
     def decode_slice(lists: pa.Array) -> pa.Array:
         bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         numbers = lists.flatten().fill_null(unknown).to_numpy()
         numbers = np.where((numbers >= 0) & (numbers < len(kinds)), numbers, unknown)
+        # A character cannot run across a control piece.
+        numbers[1:][continues[numbers[1:]] & ~sounds[numbers[:-1]]] = invalid
         spoken = np.append(np.flatnonzero(sounds[numbers]), len(numbers))
         firsts = spoken[np.searchsorted(spoken, bounds[:-1])]
         numbers[firsts[firsts < bounds[1:]]] += len(kinds)
