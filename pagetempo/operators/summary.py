@@ -17,7 +17,16 @@ from pagetempo.functions.times import compact_date, day_of
 from pagetempo.operators.events import flatten
 from pagetempo.operators.filters import block_pushdown, having
 from pagetempo.operators.joins import with_group_totals
-from pagetempo.schema import DESCRIPTIVE_COLUMNS, KEPT_EVENTS, SESSION, SESSION_MARKERS, SUMMARY_COLUMNS, SUMMARY_KEY
+from pagetempo.schema import (
+    DESCRIPTIVE_COLUMNS,
+    ENGAGED,
+    KEPT_EVENTS,
+    NEW_USER,
+    SESSION,
+    SESSION_MARKERS,
+    SUMMARY_COLUMNS,
+    SUMMARY_KEY,
+)
 
 
 def kept_reports(events: DataFrame, *extra: str | Column) -> DataFrame:
@@ -83,6 +92,14 @@ def session_label_values() -> list[Column]:
     ]
 
 
+def label_counts() -> list[Column]:
+    """Aggregates over summary rows: how many are of new users, and how many of engaged sessions."""
+    return [
+        F.count_if(F.col("user_type") == NEW_USER).alias("new_user_rows"),
+        F.count_if(F.col("session_engagement") == ENGAGED).alias("engaged_rows"),
+    ]
+
+
 def with_session_labels(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Put `user_type` and `session_engagement` on every group, however many groups a session has."""
     flagged = with_group_totals(

@@ -1,60 +1,57 @@
 """Publishing a long history a few days at a time, so that a stop loses little work."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetempo.operators.summary import summarize
-from pagetempo.schema import ENGAGED, NEW_USER, SESSION, SUMMARY_SCHEMA
+from pagetempo.operators.erased import ErasedVisitors
+from pagetempo.operators.summary import kept_reports, label_counts, summarize_reports
+from pagetempo.schema import SESSION, SUMMARY_SCHEMA
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table
 from pagetempo.sources.scratch import scratch_path
-from pagetempo.sources.tables import VersionedTable
+from pagetempo.sources.tables import VersionedTable, partition_of
 
 DAYS_PER_COMMIT = 14
 
 
 class Backfill:
-    """One attempt at publishing the days that a summary table still lacks. Use it in a `with` block.
+    """One attempt at publishing the days that a summary table still lacks.
 
-    The table's own version is the record of finished days, so the record and the data cannot disagree, and files
-    of an unfinished day are in no version. Groups and labels come from all `events`, which must be the same in
-    every attempt. Rows without a time count as one more day.
+    Groups and labels come from all `events`, so the first attempt computes all missing days at once and stages
+    them in the table's folder. Later attempts find them there and read no event. The table's own version records
+    both the staged and the finished days, so the record and the data cannot disagree, and files of an unfinished
+    write are in neither list. Rows without a time count as one more day.
     """
 
     def __init__(self, events: DataFrame, table: VersionedTable):
-        self._events, self._table = events, table
-
-    def __enter__(self) -> "Backfill":
-        version = self._table.version()
-        if not self._table.exists():
-            self._table.commit(version, SUMMARY_SCHEMA, add=[])
-        rows = summarize(self._events).withColumn("_day", self._table.partition_name())
-        # Sorted, so that each commit skips the cached blocks of other days.
-        unfinished = rows.where(~F.col("_day").isin(version.partitions)).sortWithinPartitions("_day")
-        self._pending = unfinished.persist(StorageLevel.DISK_ONLY)
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._pending.unpersist()
+        self._table = table
+        base = table.version()
+        if not base.staged:
+            rows = summarize_reports(ErasedVisitors(table).leave_out(kept_reports(events)))
+            staged = table.stage(rows.where(~table.partition_name().isin(base.partitions)))
+            if staged or not table.exists():
+                table.commit(base, SUMMARY_SCHEMA, add=[], staged=staged)
 
     def pending_days(self) -> list[str]:
-        """Names of the partitions that were missing when this attempt began, oldest first."""
-        return sorted(self._table.partitions_of(self._pending))
+        """Names of the partitions that are still missing, oldest first."""
+        return sorted(map(partition_of, self._table.version().staged))
 
     def rows_of(self, days: list[str]) -> DataFrame:
-        return self._pending.where(F.col("_day").between(min(days), max(days)) & F.col("_day").isin(days)).drop("_day")
+        return self._table.rows_in(self._staged(days))
 
     def publish(self, days: list[str], days_per_commit: int = DAYS_PER_COMMIT) -> None:
         for start in range(0, len(days), days_per_commit):
-            batch = days[start : start + days_per_commit]
-            self._table.append(self.rows_of(batch), drop=batch)
+            base, ready = self._table.version(), self._staged(days[start : start + days_per_commit])
+            self._table.commit(base, SUMMARY_SCHEMA, ready, staged=sorted(set(base.staged).difference(ready)))
+
+    def _staged(self, days: list[str]) -> list[str]:
+        return [folder for folder in self._table.version().staged if partition_of(folder) in days]
 
 
 def backfill_summary(events: DataFrame, table: VersionedTable, days_per_commit: int = DAYS_PER_COMMIT) -> None:
-    """Publish every day that the table lacks. After a stop, call it again: finished days are not written twice."""
-    with Backfill(events, table) as attempt:
-        attempt.publish(attempt.pending_days(), days_per_commit)
+    """Publish every day that the table lacks. After a stop, call it again: no day is computed or written twice."""
+    attempt = Backfill(events, table)
+    attempt.publish(attempt.pending_days(), days_per_commit)
 
 
 def daily_control_totals(summary: DataFrame) -> DataFrame:
@@ -62,8 +59,7 @@ def daily_control_totals(summary: DataFrame) -> DataFrame:
     return summary.groupBy("event_date", "metric_name").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(SESSION).alias("sessions"),
-        F.count_if(F.col("user_type") == NEW_USER).alias("new_user_rows"),
-        F.count_if(F.col("session_engagement") == ENGAGED).alias("engaged_rows"),
+        *label_counts(),
         F.max("metric_value").alias("max_value"),
     )
 
@@ -71,12 +67,12 @@ def daily_control_totals(summary: DataFrame) -> DataFrame:
 def summary_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the control totals of a backfill that stopped in the middle of a day and was resumed."""
     events, table = SiteData(spark, data_dir).daily_events(), summary_table(spark, scratch_path(spark, "summary"))
-    with Backfill(events, table) as stopped:
-        days = stopped.pending_days()
-        middle = len(days) // 2
-        stopped.publish(days[:middle])
-        if days:
-            # A day is written in the order of its metrics; this one gets no further than INP and is not committed.
-            table.stage(stopped.rows_of([days[middle]]).where(F.col("metric_name") <= "INP"))
+    stopped = Backfill(events, table)
+    days = stopped.pending_days()
+    middle = len(days) // 2
+    stopped.publish(days[:middle])
+    if days:
+        # A day is written in the order of its metrics; this one gets no further than INP and is not committed.
+        table.stage(stopped.rows_of([days[middle]]).where(F.col("metric_name") <= "INP"))
     backfill_summary(events, table)
     return daily_control_totals(table.read())

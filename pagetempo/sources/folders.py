@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk, reached with the session's Hadoop settings."""
@@ -19,6 +22,14 @@ class Folder:
         """The folder's full address, which needs no default file system to be understood."""
         return self._system.makeQualified(self._location).toUri().toString()
 
+    @property
+    def full_path(self) -> str:
+        """Like `uri`, but without escapes, as Spark's readers take it."""
+        return self._system.makeQualified(self._location).toString()
+
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
     def find(self, pattern: str) -> list[str]:
         """Paths that match a glob pattern, sorted and relative to this folder."""
         depth = pattern.count("/") + 1

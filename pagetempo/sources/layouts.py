@@ -1,27 +1,29 @@
-"""How the tables that several jobs share are laid out."""
+"""How the tables that several jobs share are laid out. `options` are further fields of `VersionedTable`."""
 
 import re
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.times import day_of
-from pagetempo.schema import SESSION
+from pagetempo.schema import SESSION, SESSION_IDS_PER_DAY
 from pagetempo.sources.tables import VersionedTable, folder_safe
 
+SESSION_FOLDERS = 64
 
-def summary_table(spark: SparkSession, root: str) -> VersionedTable:
+
+def summary_table(spark: SparkSession, root: str, **options) -> VersionedTable:
     """Dashboards ask for some days of one metric: a folder for each UTC day, its files sorted by metric.
 
     Within a metric, rows are in order of session, by which corrections look them up.
     """
-    return table_by_day(spark, root, "event_timestamp", "metric_name", SESSION)
+    return table_by_day(spark, root, "event_timestamp", "metric_name", SESSION, **options)
 
 
-def table_by_day(spark: SparkSession, root: str, instant: str, *cluster_by: str) -> VersionedTable:
+def table_by_day(spark: SparkSession, root: str, instant: str, *cluster_by: str, **options) -> VersionedTable:
     """A folder for each UTC day of a timestamp column, and one for rows without a time."""
-    return VersionedTable(spark, root, {"event_day": day_of(instant)}, cluster_by)
+    return VersionedTable(spark, root, {"event_day": day_of(instant)}, cluster_by, **options)
 
 
 def stored_days(table: VersionedTable) -> dict[date, str]:
@@ -35,6 +37,22 @@ def table_by_shard(spark: SparkSession, root: str, *cluster_by: str) -> Versione
     return VersionedTable(spark, root, {"shard": folder_safe(F.col("event_date"))}, cluster_by)
 
 
-def table_by_metric(spark: SparkSession, root: str, *cluster_by: str) -> VersionedTable:
+def table_by_property(spark: SparkSession, root: str) -> VersionedTable:
+    """A folder for each `property_code`, and in it one for each `shard_name`."""
+    levels = {"property": folder_safe(F.col("property_code")), "shard": folder_safe(F.col("shard_name"))}
+    return VersionedTable(spark, root, levels)
+
+
+def table_by_metric(spark: SparkSession, root: str, *cluster_by: str, **options) -> VersionedTable:
     """A folder for each metric, for tables that are small beside the events."""
-    return VersionedTable(spark, root, {"metric": folder_safe(F.col("metric_name"))}, cluster_by)
+    return VersionedTable(spark, root, {"metric": folder_safe(F.col("metric_name"))}, cluster_by, **options)
+
+
+def list_table(spark: SparkSession, root: str) -> VersionedTable:
+    """A single folder, for lists that are always read whole."""
+    return VersionedTable(spark, root, {"list": F.lit("all")})
+
+
+def session_folder() -> Column:
+    """One of a fixed ring of folders. Sessions that began on one day share it, so recent ones are in few of them."""
+    return F.pmod(F.floor(F.col(SESSION) / SESSION_IDS_PER_DAY), F.lit(SESSION_FOLDERS))

@@ -14,7 +14,7 @@ import dataclasses
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetempo.session import SETTINGS, default_settings
-from pagetempo.sources.folders import Folder
+from pagetempo.sources import changes
+from pagetempo.sources.folders import NULL_PARTITION, Folder
+from pagetempo.sources.views import point_view
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Appends add a folder each. A partition with this many is written anew as one.
-CROWDED_FOLDERS = 32
+# Appends add a folder each. More than this many of one tier in a partition are folded into one of the next tier, so
+# a row is rewritten once each time that its partition has grown by about this factor.
+CROWDED_FOLDERS = 16
 
 
 def folder_safe(text: Column) -> Column:
@@ -34,8 +36,8 @@ def folder_safe(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9A-Za-z_-]{1,60}\z"), text).otherwise(F.sha2(text, 256))
 
 
-def new_write_id() -> str:
-    return uuid.uuid4().hex
+def new_write_id(tier: int = 0) -> str:
+    return f"{uuid.uuid4().hex}-{tier}"
 
 
 def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str], **options: str) -> DataFrame:
@@ -48,20 +50,29 @@ def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str],
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `last_batch` is the newest streaming batch that it includes."""
+    """One state of a table.
+
+    `last_batch` is the newest streaming batch that it includes, and `marks` is whatever else a job must remember in
+    the same step as its rows. `staged` folders are complete but not shown yet; the next version drops them.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     last_batch: int = -1
+    key: list[str] = field(default_factory=list)
+    name: str | None = None
+    marks: dict = field(default_factory=dict)
+    staged: list[str] = field(default_factory=list)
 
     @property
     def partitions(self) -> set[str]:
         return {partition_of(folder) for folder in self.folders}
 
-    @property
-    def crowded_partitions(self) -> set[str]:
-        return {name for name, count in Counter(map(partition_of, self.folders)).items() if count >= CROWDED_FOLDERS}
+    def crowded_folders(self, tier: int) -> list[str]:
+        peers = [folder for folder in self.folders if folder.split("/")[0].endswith(f"-{tier}")]
+        counts = Counter(map(partition_of, peers))
+        return [folder for folder in peers if counts[partition_of(folder)] > CROWDED_FOLDERS]
 
 
 def partition_of(folder: str) -> str:
@@ -75,6 +86,10 @@ class VersionedTable:
 
     `partition_by` names the folder levels and derives them from the rows; they are layout and are not read back.
     Their values must be dates, numbers or `folder_safe` text. Within a file, rows are sorted by `cluster_by`.
+
+    With a `key`, an appended row supersedes its partition's older row of that key when the table is read. With a
+    `name`, every commit points the view of that name at the new version. Both are stored, so that they hold for
+    all later readers and writers. `fold` may condense rows whenever their folders are merged.
     """
 
     spark: SparkSession
@@ -82,15 +97,27 @@ class VersionedTable:
     partition_by: Mapping[str, Column]
     cluster_by: Sequence[str] = ()
     rebalance: bool = True
+    key: Sequence[str] = ()
+    name: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    _last_seen: list[Version] = field(default_factory=list, repr=False)
 
     def without_shuffle(self) -> "VersionedTable":
         """The same table, for writing rows that come from files of one partition each and need not be gathered."""
         return dataclasses.replace(self, rebalance=False)
 
     def version(self) -> Version:
+        """The newest version. The log is listed only once; after that, only later numbers are asked for."""
         log = self._log()
-        newest = log.find_last("*.json")
-        return Version(**json.loads(log.read_text(newest))) if newest else Version()
+        seen = self._last_seen[0] if self._last_seen else self.version_at(int((log.find_last("*.json") or "0")[:10]))
+        number = seen.number
+        while log.has(_version_file(number + 1)):
+            number += 1
+        self._last_seen[:] = [seen if number == seen.number else self.version_at(number)]
+        return self._last_seen[0]
+
+    def version_at(self, number: int) -> Version:
+        return Version(**json.loads(self._log().read_text(_version_file(number)))) if number else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -101,11 +128,21 @@ class VersionedTable:
         A table that has not been written yet reads as no rows with the columns of `like`.
         """
         version = self.version()
-        if version.schema is None and like is None:
+        if version.schema is None and like is not None:
+            return read_folders(self.spark, like.schema, [])
+        chosen = {folder for folder in version.folders if partitions is None or partition_of(folder) in partitions}
+        if not version.key:
+            return self.rows_in(chosen)
+        counts = Counter(map(partition_of, chosen))
+        alone = {folder for folder in chosen if counts[partition_of(folder)] == 1}
+        return changes.standing(self.rows_in(alone).union(self._newest_in(chosen - alone)))
+
+    def rows_in(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of some folders as they were written, whether or not the newest version still has them."""
+        if (schema := self.version().schema) is None:
             raise FileNotFoundError(f"No table has been published at {self.root}")
-        schema = like.schema if version.schema is None else StructType.fromJson(version.schema)
-        chosen = [folder for folder in version.folders if partitions is None or partition_of(folder) in partitions]
-        return read_folders(self.spark, schema, [f"{self.root}/{folder}" for folder in chosen])
+        paths = [f"{self.root}/{folder}" for folder in sorted(folders)]
+        return read_folders(self.spark, StructType.fromJson(schema), paths)
 
     def partition_name(self) -> Column:
         """For a row, the name of the partition that it belongs to."""
@@ -124,12 +161,6 @@ class VersionedTable:
         stored = self.version().partitions
         return stored & self.partitions_of(rows) if stored else set()
 
-    def stored_partitions_from(self, rows: DataFrame) -> set[str]:
-        """The partitions that hold rows already, from the first that these rows fall in onwards."""
-        stored = self.version().partitions
-        first = min(self.partitions_of(rows), default=None) if stored else None
-        return {name for name in stored if first is not None and name >= first}
-
     def write_files(self, rows: DataFrame, path: str, outer_levels: Sequence[str] = ()) -> None:
         """Add files in this table's layout below a path. Rebalancing merges small partitions and splits large ones."""
         levels = [*outer_levels, *self.partition_by]
@@ -139,9 +170,9 @@ class VersionedTable:
         with default_settings(rows.sparkSession, SETTINGS):
             laid_out.sortWithinPartitions(*levels, *self.cluster_by).write.parquet(path, "append", partitionBy=levels)
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, tier: int = 0) -> list[str]:
         """Write rows where no reader looks yet, and return their folders for `commit`."""
-        write_id = new_write_id()
+        write_id = new_write_id(tier)
         self.write_files(rows, f"{self.root}/write={write_id}")
         return self.folders_of(write_id)
 
@@ -149,43 +180,69 @@ class VersionedTable:
         levels = "/".join(f"{name}=*" for name in self.partition_by)
         return Folder(self.spark, self.root).find(f"write={write_id}/{levels}")
 
-    def commit(
-        self,
-        base: Version,
-        schema: StructType,
-        add: Iterable[str],
-        drop: Collection[str] = (),
-        batch_id: int | None = None,
-    ) -> None:
-        """Publish `base` less the partitions `drop`, plus the folders `add`. Fails if `base` is out of date."""
-        version = Version(
-            number=base.number + 1,
-            schema=schema.jsonValue(),
-            folders=[*(folder for folder in base.folders if partition_of(folder) not in drop), *add],
-            last_batch=base.last_batch if batch_id is None else batch_id,
-        )
-        self._log().create_text(f"{version.number:010d}.json", json.dumps(dataclasses.asdict(version)))
+    def commit(self, base: Version, schema: StructType, add: Iterable[str], drop: Iterable[str] = (), **fields) -> None:
+        """Publish `base` less the partitions or folders `drop`, plus the folders `add`, with these other fields.
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        Fails if `base` is out of date.
+        """
+        dropped = set(drop)
+        kept = (folder for folder in base.folders if dropped.isdisjoint((folder, partition_of(folder))))
+        fields = {"key": list(self.key) or base.key, "name": self.name or base.name, "staged": [], **fields}
+        version = dataclasses.replace(
+            base, number=base.number + 1, schema=schema.jsonValue(), folders=[*kept, *add], **fields
+        )
+        self._log().create_text(_version_file(version.number), json.dumps(dataclasses.asdict(version)))
+        self._last_seen[:] = [version]
+        if version.name:
+            self.refresh_view()
+
+    def refresh_view(self) -> None:
+        """Make the table's name show its newest version, also if the run that committed it got no further."""
+        version, stored = self.version(), self.rows_in([])
+        if self.name and self.name != version.name:
+            self.commit(version, stored.schema, [], staged=version.staged)
+        elif version.name:
+            root = Folder(self.spark, self.root).full_path
+            levels = stored.select([value.alias(name) for name, value in self.partition_by.items()]).schema
+            point_view(self.spark, version.name, root, version.folders, stored.schema, levels, version.key)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None, **marks) -> None:
         """Make these rows the whole table."""
-        self.append(rows, self.version().partitions, batch_id)
+        self.append(rows, self.version().partitions, batch_id, **marks)
 
-    def append(self, rows: DataFrame, drop: Collection[str] = (), batch_id: int | None = None) -> None:
-        """Add rows and, in the same step, drop what the partitions `drop` held before.
+    def append(self, rows: DataFrame, drop: Collection[str] = (), batch_id: int | None = None, **marks) -> None:
+        """Add rows and, in the same step, drop what the partitions `drop` held before and set these marks.
 
         A streaming batch that the table already includes is ignored, so replaying it is harmless.
         """
         base = self.version()
         if batch_id is not None and batch_id <= base.last_batch:
             return
-        if crowded := base.crowded_partitions.difference(drop):
-            rows, drop = rows.unionByName(self.read(crowded)), crowded.union(drop)
-        self.commit(base, rows.schema, self.stage(rows), drop, batch_id)
+        if self.key or base.key:
+            rows = changes.stamped(rows, base.number + 1)
+        last_batch = base.last_batch if batch_id is None else batch_id
+        self.commit(base, rows.schema, self.stage(rows), drop, last_batch=last_batch, marks=base.marks | marks)
+        self._fold_crowded_folders()
 
     def retired_folders(self) -> list[str]:
-        """Folders of older versions and of failed runs. They may go once no job reads or writes the table."""
-        current = set(self.version().folders)
+        """Folders of older versions and of failed runs. They may go after a run has succeeded and its readers left."""
+        version = self.version()
+        current = {*version.folders, *version.staged}
         return [f"{self.root}/{folder}" for folder in self.folders_of("*") if folder not in current]
 
+    def _fold_crowded_folders(self) -> None:
+        tier = 0
+        while crowded := (base := self.version()).crowded_folders(tier):
+            rows = self._newest_in(crowded) if base.key else self.rows_in(crowded)
+            tier += 1
+            self.commit(base, rows.schema, self.stage(self.fold(rows) if self.fold else rows, tier), crowded)
+
+    def _newest_in(self, folders: Iterable[str]) -> DataFrame:
+        return changes.newest(self.rows_in(folders), [*self.version().key, *self.partition_by.values()])
+
     def _log(self) -> Folder:
         return Folder(self.spark, f"{self.root}/_versions")
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"

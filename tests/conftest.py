@@ -3,6 +3,7 @@ import os
 import pytest
 
 from pagetempo.session import build_session
+from pagetempo.sources import tables
 from pagetempo.sources.tables import VersionedTable
 from tests.builders import write_site
 from tests.odd_site import write_odd_site
@@ -34,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -91,3 +94,16 @@ def fail_commit(monkeypatch):
 
     monkeypatch.setattr(VersionedTable, "commit", failing)
     return doomed.add
+
+
+@pytest.fixture
+def opened(monkeypatch) -> list[str]:
+    """The folders of tables that have been opened for reading."""
+    read, folders = tables.read_folders, []
+
+    def recording(spark, schema, paths, **options):
+        folders.extend(paths)
+        return read(spark, schema, paths, **options)
+
+    monkeypatch.setattr(tables, "read_folders", recording)
+    return folders

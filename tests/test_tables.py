@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pagetempo.operators.upserts import upsert
 from pagetempo.plans.summary.rebuild import publish_summary
 from pagetempo.site_data import SiteData
+from pagetempo.sources.changes import with_removals
+from pagetempo.sources.folders import NULL_PARTITION, Folder
 from pagetempo.sources.scratch import LoopState, Workspace, materialize, shared_folder
-from pagetempo.sources.tables import CROWDED_FOLDERS, NULL_PARTITION, VersionedTable
+from pagetempo.sources.tables import CROWDED_FOLDERS, VersionedTable
 from tests.compare import tuples
 
 
@@ -65,6 +67,38 @@ def test_a_partition_with_many_appends_is_folded_into_one_folder(spark, table):
     assert numbers(table.read()) == list(range(0, 2 * CROWDED_FOLDERS + 1, 2))
 
 
+def test_folded_folders_rest_until_their_own_tier_is_crowded(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("pagetempo.sources.tables.CROWDED_FOLDERS", 2)
+    for number in range(10):
+        table.append(spark.range(2 * number, 2 * number + 1))
+    assert len(table.version().folders) == 2 and numbers(table.read()) == list(range(0, 20, 2))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 10 + 9 + 9
+
+
+def test_every_reader_of_a_table_with_a_key_sees_only_what_stands(spark, tmp_path, monkeypatch):
+    def rows(values: str):
+        return spark.sql(f"VALUES {values} AS rows(id, shelf, price)")
+
+    monkeypatch.setattr("pagetempo.sources.tables.CROWDED_FOLDERS", 2)
+    reader = VersionedTable(spark, str(tmp_path), {"place": F.col("shelf")})
+    writer = VersionedTable(spark, reader.root, reader.partition_by, key=["id"], name="stock")
+    writer.append(rows("(1, 'a', 10), (2, 'a', 20), (NULL, 'a', 30)"))
+    for price in (31, 32, 33):
+        writer.append(rows(f"(CAST(NULL AS INT), 'a', {price})"))
+    writer.append(with_removals(rows("(1, 'b', 11), (2, 'a', 21)"), rows("(1, 'a', 0), (2, 'a', 0)").drop("price")))
+    for _ in range(2):
+        for shown in (reader.read(), spark.table("stock").drop("place")):
+            assert tuples(shown) == [(None, "a", 33), (1, "b", 11), (2, "a", 21)]
+        reader.append(rows("(2, 'a', 21)"))
+
+
+def test_the_log_is_listed_only_once(spark, table, monkeypatch):
+    table.replace(spark.range(1))
+    VersionedTable(spark, table.root, table.partition_by).append(spark.range(1, 2))
+    monkeypatch.delattr(Folder, "find_last")
+    assert numbers(table.read()) == [0, 1]
+
+
 def test_an_upsert_leaves_other_partitions_alone(spark, table):
     table.replace(spark.range(4))
     odd_folder = table.version().folders[1]
