@@ -14,14 +14,16 @@ MAX_LISTED_SHARDS = 4000
 def on_shards_of(events: DataFrame, others: DataFrame, present: bool = True) -> DataFrame:
     """The events whose shard date is among those of `others`, or with `present=False` is not.
 
-    The dates become a filter, so the scan skips whole files. Only if there are too many to list are they joined.
+    A join decides, in which null is a date like any other. Unless the dates are too many to list, they are
+    broadcast, and the scan is told which files it can skip.
     """
-    dates = others.select("event_date").distinct()
-    listed = [date for (date,) in dates.take(MAX_LISTED_SHARDS + 1)]
-    if len(listed) > MAX_LISTED_SHARDS:
-        return lookup(events, dates, dates.columns, "semi" if present else "anti")
-    is_listed = F.col("event_date").isin(listed)
-    return events.where(is_listed if present else ~is_listed)
+    dates = materialize(others.select("event_date").distinct())
+    listed = [date for (date,) in dates.dropna().take(MAX_LISTED_SHARDS + 1)]
+    if len(listed) <= MAX_LISTED_SHARDS:
+        is_listed = F.col("event_date").isin(listed)
+        events = events.where((is_listed if present else ~is_listed) | F.isnull("event_date"))
+        dates = F.broadcast(dates)
+    return lookup(events, dates, dates.columns, "semi" if present else "anti")
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:

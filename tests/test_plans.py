@@ -12,7 +12,7 @@ from pagetempo.operators.filters import near_keys
 from pagetempo.operators.joins import lookup, with_group_totals
 from pagetempo.operators.ordered import with_previous, with_sums_before, with_trailing_totals
 from pagetempo.operators.percentiles import percentiles
-from pagetempo.operators.shards import MAX_LISTED_SHARDS, prefer_shards
+from pagetempo.operators.shards import MAX_LISTED_SHARDS, on_shards_of, prefer_shards
 from pagetempo.operators.summary import kept_reports, summarize, summarize_reports
 from pagetempo.operators.validation import strict_reports, valid_reports
 from pagetempo.plans.dashboards.distributions import metric_histogram
@@ -122,6 +122,16 @@ def test_shards_are_chosen_in_the_scan_unless_there_are_too_many(spark, tmp_path
     assert ("Not(In(event_date" in chosen._jdf.queryExecution().executedPlan().toString()) == (listed > 1)
 
 
+@pytest.mark.parametrize("listed", [MAX_LISTED_SHARDS, 0])
+@pytest.mark.parametrize("dates", [{"a", None}, {"a"}, {None}])
+def test_a_null_shard_date_is_a_date_like_any_other(spark, monkeypatch, listed, dates):
+    monkeypatch.setattr("pagetempo.operators.shards.MAX_LISTED_SHARDS", listed)
+    every = {"a", "b", None}
+    events, others = (frame(spark, [event("LCP", event_date=date) for date in some]) for some in (every, dates))
+    for present, expected in {True: dates, False: every - dates}.items():
+        assert {date for (date,) in tuples(on_shards_of(events, others, present), "event_date")} == expected
+
+
 def test_ranges_of_keys_reach_the_scan_and_scattered_keys_lose_no_row(spark):
     stored = materialize(spark.range(-5000, 5000))
     nearby = stored.where(near_keys(stored.where("id IN (-4000, 11, 13)"), "id", width=10))
