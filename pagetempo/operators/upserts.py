@@ -1,4 +1,4 @@
-"""Correcting stored tables by rewriting only the partitions that change."""
+"""Correcting stored tables by writing only what changes."""
 
 from collections.abc import Collection
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pagetempo.operators.filters import near_keys
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.summary import merge_groups, metric_rows, session_label_values
-from pagetempo.schema import SESSION, SESSION_IDS_PER_DAY, SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY
+from pagetempo.schema import SESSION, SESSION_IDS_PER_DAY, SESSION_LABELS, SUMMARY_KEY
+from pagetempo.sources.changes import with_removals
 from pagetempo.sources.scratch import materialize
 from pagetempo.sources.tables import VersionedTable
 
@@ -21,6 +22,7 @@ def upsert(
     outdated: DataFrame,
     rows: DataFrame,
     batch_id: int | None = None,
+    **marks,
 ) -> None:
     """In one step, remove the rows that match the key columns of `outdated` and add `rows`.
 
@@ -28,18 +30,18 @@ def upsert(
     """
     partitions = table.version().partitions if partitions is None else partitions
     kept = lookup(table.read(partitions, like=rows), outdated, outdated.columns, "anti")
-    table.append(kept.unionByName(rows), drop=partitions, batch_id=batch_id)
+    table.append(kept.unionByName(rows), partitions, batch_id, **marks)
 
 
 def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that turn one summary into another.
+    """The inserts, updates and deletes that turn one summary into another, in the columns of the old one.
 
     A row has its `change_type`, the new values (the old ones for a delete), and in `stored_timestamp` the time
     under which it is filed now, since an update can move it to another day.
     """
     before, after = F.col("before"), F.col("after")
-    pairs = old.select(F.struct(*SUMMARY_COLUMNS).alias("before")).join(
-        new.select(F.struct(*SUMMARY_COLUMNS).alias("after")),
+    pairs = old.select(F.struct(*old.columns).alias("before")).join(
+        new.select(F.struct(*old.columns).alias("after")),
         [before[key].eqNullSafe(after[key]) for key in SUMMARY_KEY],
         "full",
     )
@@ -62,34 +64,48 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Summary rows with the given labels of some sessions in place of their own, and whether they are `relabelled`."""
+    """The summary rows whose session has other labels in `labels`, with those in place of their own."""
     own, new = F.struct(*SESSION_LABELS), F.col("new_labels")
-    joined = lookup(rows, labels.select(SESSION, own.alias("new_labels")), [SESSION], "left")
-    replaced = {name: F.coalesce(new[name], name) for name in SESSION_LABELS}
-    return joined.withColumn("relabelled", new.isNotNull() & (new != own)).withColumns(replaced).drop("new_labels")
+    # Unlike the join that brings the labels, a semi join is pushed down to where the rows are read.
+    concerned = lookup(rows, labels.select(SESSION), [SESSION], "semi")
+    joined = lookup(concerned, labels.select(SESSION, own.alias("new_labels")), [SESSION]).where(new != own)
+    return joined.withColumns({name: new[name] for name in SESSION_LABELS}).drop("new_labels")
 
 
-def correct_groups(summary: VersionedTable, changed: DataFrame, parts: DataFrame) -> DataFrame:
-    """Correct the stored summary for the groups whose keys are in `changed`, and return the rows that changed.
+def corrections(stored: DataFrame, changed: DataFrame, groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """`summary_changes` of stored rows, given the keys that `changed`, their `groups` and their sessions' `labels`."""
+    outdated, rebuilt = lookup(stored, changed, SUMMARY_KEY, "semi"), lookup(metric_rows(groups), labels, [SESSION])
+    others = lookup(relabelled(stored, labels), changed, SUMMARY_KEY, "anti")
+    return summary_changes(outdated, rebuilt).union(others.select(F.lit("update"), *stored.columns, "event_timestamp"))
+
+
+def rewrite_changed_days(summary: VersionedTable, changes: DataFrame, **marks) -> None:
+    """Apply `summary_changes` by writing their days anew. Without changes or marks, the table keeps its version."""
+    times = changes.select(F.explode(F.array("event_timestamp", "stored_timestamp")).alias("event_timestamp"))
+    if (days := summary.partitions_of(times)) or marks:
+        upsert(summary, days, changes.select(*SUMMARY_KEY), _written(changes), **marks)
+
+
+def append_changes(summary: VersionedTable, changes: DataFrame, **marks) -> None:
+    """Apply `summary_changes` to a table with a key, by appending them and nothing else."""
+    moved = (F.col("change_type") == "delete") | ~F.col("stored_timestamp").eqNullSafe(F.col("event_timestamp"))
+    vacated = changes.where(moved).select(*SUMMARY_KEY, F.col("stored_timestamp").alias("event_timestamp"))
+    summary.append(with_removals(_written(changes), vacated), **marks)
+
+
+def _written(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("change_type") != "delete").drop("change_type", "stored_timestamp")
+
+
+def correct_groups(summary: VersionedTable, changed: DataFrame, parts: DataFrame) -> None:
+    """Correct the stored summary for the groups whose keys are in `changed`.
 
     `parts` are reports or partial groups, and hold all that is now known of those groups' sessions. Of the other
-    groups only the columns that labels need are shuffled, so a small change to a huge session stays cheap. Days on
-    which no row changes are not written, and if nothing changes the table keeps its version.
+    groups only the columns that labels need are shuffled, so a small change to a huge session stays cheap.
     """
     nearby = near_keys(changed, SESSION, SESSION_IDS_PER_DAY)
     parts, stored = parts.where(nearby), summary.read().where(nearby)
     sessions = lookup(parts, changed.select(SESSION).distinct(), [SESSION], "semi")
     labels = materialize(merge_groups(sessions).groupBy(SESSION).agg(*session_label_values()))
-    rebuilt = lookup(metric_rows(merge_groups(lookup(parts, changed, SUMMARY_KEY, "semi"))), labels, [SESSION])
-
-    new_labels_only = lookup(relabelled(stored, labels).where("relabelled"), changed, SUMMARY_KEY, "anti").select(
-        F.lit("update").alias("change_type"), *SUMMARY_COLUMNS, F.col("event_timestamp").alias("stored_timestamp")
-    )
-    outdated = lookup(stored, changed, SUMMARY_KEY, "semi")
-    changes = materialize(summary_changes(outdated, rebuilt).unionByName(new_labels_only))
-
-    times = changes.select(F.explode(F.array("event_timestamp", "stored_timestamp")).alias("event_timestamp"))
-    if days := summary.partitions_of(times):
-        written = changes.where(F.col("change_type") != "delete").select(*SUMMARY_COLUMNS)
-        upsert(summary, days, changes.select(*SUMMARY_KEY), written)
-    return changes.drop("stored_timestamp")
+    groups = merge_groups(lookup(parts, changed, SUMMARY_KEY, "semi"))
+    rewrite_changed_days(summary, materialize(corrections(stored, changed, groups, labels)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.times import day_of
+from pagetempo.operators.erased import ErasedVisitors
 from pagetempo.operators.events import flatten
 from pagetempo.operators.filters import having
 from pagetempo.operators.joins import fits_broadcast, lookup
@@ -30,9 +31,11 @@ def erase_visitors(
     the events that remain. Only shards and days that change are written. The shards go last, because they tell
     what is left to do: a run that stops can be repeated, and a repeated run changes nothing.
 
+    The summary remembers the visitors, and later merges and rebuilds leave them out.
     The erasure is complete once the storage's retention job has purged the returned folders.
     """
     visitors = materialize(having(requests, VISITOR).groupBy(VISITOR).agg(F.min("request_id").alias("request_id")))
+    ErasedVisitors(summary).add(visitors)
     events = shards.read()
     flat = flatten(having(events, VISITOR), VISITOR, "event_date", "event_name", *SUMMARY_KEY)
     found = materialize(lookup(flat, visitors, [VISITOR]).drop(VISITOR))

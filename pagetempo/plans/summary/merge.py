@@ -3,48 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetempo.operators.shards import latest_deliveries
-from pagetempo.operators.summary import merge_groups, session_groups, summarize_groups
-from pagetempo.operators.upserts import correct_groups
-from pagetempo.schema import SESSION, SUMMARY_KEY
+from pagetempo.operators.parted_summary import PartedSummary, shard_reports
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table, table_by_shard
-from pagetempo.sources.scratch import materialize, scratch_path
+from pagetempo.sources.scratch import Workspace, scratch_path
 
 
-class IncrementalSummary:
-    """A summary table that can take deliveries without reading the old events again.
+class IncrementalSummary(PartedSummary):
+    """The summary at `root`/summary, which takes deliveries and erasures and remembers both between runs.
 
-    A delivery can withdraw events, and a largest value cannot be undone from the summary alone. So the groups of
-    each single shard are kept beside it. They are flat, and they merge into the groups of the whole history.
+    Given a `name`, every run leaves the view of that name showing its result. After a stop, repeat the call.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.summary = summary_table(spark, f"{root}/summary")
-        self.shard_groups = table_by_shard(spark, f"{root}/shard_groups", SESSION)
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+        super().__init__(summary_table(spark, f"{root}/summary", name=name), f"{root}/shard_groups")
+        self._spark, self._shard = spark, table_by_shard(spark, root).partition_name()
 
     def build(self, events: DataFrame) -> None:
-        """Start, or start over, from the whole history."""
-        self.shard_groups.replace(session_groups(events, within=["event_date"]))
-        self.summary.replace(summarize_groups(merge_groups(self.shard_groups.read())))
+        """Start, or start over, from the whole history. Erased visitors stay erased."""
+        self.parts.replace(self.parts_of(shard_reports(events)), delivered={})
+        self.rebuild()
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Let each date's newest delivery replace or add its shard, and return the summary rows that changed.
 
-        Only the groups that differ in a delivered shard are computed again. The shard groups are switched last:
-        after a stop at any point, the same call finds the same groups and finishes the work.
+        A delivery that is no newer than the one that its date has by now is not even read.
         """
-        shards = self.shard_groups.partitions_of(deliveries)
-        delivered = materialize(session_groups(latest_deliveries(deliveries), within=["event_date"]))
-        both = self.shard_groups.read(shards).unionByName(delivered)
-        unmatched = both.groupBy(*both.columns).count().where(F.col("count") == 1)
-        changed = materialize(unmatched.select(*SUMMARY_KEY).distinct())
-
-        history = self.shard_groups.read(self.shard_groups.version().partitions - shards).unionByName(delivered)
-        changes = correct_groups(self.summary, changed, history)
-        if not changed.isEmpty():
-            self.shard_groups.append(delivered, drop=shards)
-        return changes
+        applied, moment = self.parts.version().marks.get("delivered", {}), F.unix_micros("delivered_at")
+        newest = deliveries.groupBy(self._shard).agg(F.max(moment)).collect()
+        due = {shard: time for shard, time in newest if shard not in applied or time > applied[shard]}
+        if due:
+            wanted = F.concat_ws("@", self._shard, moment).isin([f"{shard}@{time}" for shard, time in due.items()])
+            recent = F.col("delivered_at") >= F.timestamp_micros(F.lit(min(due.values())))
+            parts = self.parts_of(shard_reports(deliveries.where(recent & wanted)))
+            self.parts.append(parts, drop=self.partitions_in(due), delivered=applied | due)
+        return self.catch_up(Workspace(self._spark))
+
+    def erase(self, requests: DataFrame) -> list[str]:
+        """Take the requesting visitors out for good, and return the retired folders that still hold their data."""
+        self.erased.add(requests)
+        if touched := self.parts.partitions_of(self.erased.flag(self.parts.read()).where("erased")):
+            self.parts.append(self.erased.leave_out(self.parts.read(touched)), drop=touched)
+        with Workspace(self._spark) as work:
+            self.catch_up(work)
+        return self.parts.retired_folders() + self.summary.retired_folders()
 
 
 def summary_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Full rebuilds of the summary table.
 
 Sessions and metric ids span shards, so a rebuild always reads the whole history. The new table replaces the old
-one in a single step: a run that fails leaves the old one readable and can simply be started again.
+one in a single step: a run that fails leaves the old one readable and can simply be started again. Visitors who
+were erased from the old table stay out of the new one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetempo.operators.erased import ErasedVisitors
 from pagetempo.operators.shards import latest_deliveries, prefer_shards
 from pagetempo.operators.summary import kept_reports, summarize_reports
 from pagetempo.operators.validation import strict_reports
@@ -18,7 +20,7 @@ from pagetempo.sources.scratch import scratch_path
 def publish_reports(reports: DataFrame, target: str) -> DataFrame:
     """Replace the table at `target` with the summary of these `kept_reports`, and return it as stored."""
     table = summary_table(reports.sparkSession, target)
-    table.replace(summarize_reports(reports))
+    table.replace(summarize_reports(ErasedVisitors(table).leave_out(reports)))
     return table.read()
 
 
