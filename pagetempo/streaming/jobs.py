@@ -1,6 +1,7 @@
 """What all live jobs share: reading an inbox of files, saving progress, and replaying an archive."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,16 +49,22 @@ class LiveJob(ABC):
 
     def replay(self, archive: DataFrame, runs: int = 2) -> DataFrame:
         """Feed archived rows to a new job in order of arrival, with a restart between `runs` equal spans of time."""
+        for _ in self.replay_runs(archive, runs):
+            pass
+        return self.result()
+
+    def replay_runs(self, archive: DataFrame, runs: int = 2) -> Iterator[int]:
+        """`replay` step by step: it pauses after each run, and tells how many are done."""
         arrival = F.col(self.arrival_column)
         first, last = archive.agg(*(F.zeroifnull(F.unix_micros(pick(arrival))) for pick in (F.min, F.max))).first()
         span = (last - first) // runs + 1
         with Workspace(self.spark) as work:
             inbox = work.new_path("inbox")
-            for start in range(first, last + 1, span):
+            for run, start in enumerate(range(first, last + 1, span), start=1):
                 begin, end = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
                 archive.where(arrival.between(begin, end)).write.mode("append").parquet(inbox)
                 self.catch_up(inbox)
-        return self.result()
+                yield run
 
     def _writer(self, inbox: str, batch_bytes: int) -> DataStreamWriter:
         events = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
@@ -70,7 +77,7 @@ class LiveJob(ABC):
 
 
 class UpdatingJob(LiveJob):
-    """A live job that corrects rows which it has already written.
+    """A live job that keeps tables up to date, writing in each batch about as much as the batch brings.
 
     Spark replays a batch that was under way at a stop. Every table records the last batch that it includes in the
     same step as the rows, and ignores that batch if it comes again.

@@ -12,9 +12,10 @@ from pagetempo.operators.joins import lookup, with_limits
 from pagetempo.operators.upserts import upsert
 from pagetempo.schema import METRICS
 from pagetempo.site_data import SiteData
-from pagetempo.sources.layouts import table_by_day, table_by_metric
+from pagetempo.sources.layouts import table_by_metric
 from pagetempo.sources.scratch import Workspace, materialize, scratch_path
 from pagetempo.streaming.jobs import UpdatingJob
+from pagetempo.streaming.logs import HourlyLog
 
 EXPERIENCE = ["metric_id", "metric_name"]
 HOURLY = ["hour_start", "metric_name"]
@@ -38,34 +39,40 @@ class HourlyRatings(UpdatingJob):
     """Counts experiences by rating and hour. The reports of one metric id are one experience, at their largest value.
 
     A later report can move an experience to another rating or an earlier hour. So `counts` is kept like an account:
-    a ledger books +1 where the experience stands now and -1 where it stood before.
+    a ledger books +1 where the experience stands now and -1 where it stood before, and `result` adds them up.
     """
 
     def __init__(self, spark: SparkSession, root: str, thresholds: DataFrame):
         super().__init__(spark, root)
         self._thresholds = thresholds
-        self._ledger = table_by_day(spark, f"{root}/ledger", "hour_start")
-        self.counts = table_by_metric(spark, f"{root}/counts", "hour_start")
+        self._ledger = HourlyLog(spark, f"{root}/ledger", "hour_start")
+        self.counts = table_by_metric(spark, f"{root}/counts", "hour_start", fold=_hourly_totals)
 
     def updates(self, events: DataFrame) -> DataFrame:
-        """The time of the batch rides along with each extreme, to pass on only experiences that the batch changed."""
-        now = F.unix_micros(F.current_timestamp())
+        """The time of the batch rides along with each extreme, to pass on only experiences that the batch changed.
+
+        Each comes with the `former_hours` in which it may be booked: none if it is new.
+        """
+        now, hour = F.unix_micros(F.current_timestamp()), slot_start("event_time", HOUR)
         reports = having(_reports(events, "metric_id"), "metric_id", "event_time", "value").withColumn("batch", now)
         experiences = reports.groupBy(*EXPERIENCE).agg(
-            F.min(F.struct(slot_start("event_time", HOUR).alias("hour_start"), "batch")).alias("first"),
+            F.min(F.struct(hour.alias("hour_start"), "batch")).alias("first"),
             F.min(F.struct(-F.col("value"), "batch", "value")).alias("worst"),
-            F.collect_set(slot_start("event_time", DAY)).alias("days"),
+            F.collect_set(hour).alias("hours"),
+            (F.min("batch") < F.max("batch")).alias("known"),
         )
-        changed = experiences.where(now.isin(F.col("first.batch"), F.col("worst.batch")))
-        return changed.select(*EXPERIENCE, "first.hour_start", "worst.value", "days")
+        moved, worsened = F.col("first.batch") == now, F.col("worst.batch") == now
+        former = F.when(F.col("known"), F.when(moved, F.col("hours")).otherwise(F.array("first.hour_start")))
+        changed = experiences.where(moved | worsened)
+        return changed.select(*EXPERIENCE, "first.hour_start", "worst.value", former.alias("former_hours"))
 
     def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
         """The ledger is written last, so a replayed batch books the same entries."""
         booked = with_limits(updates, self._thresholds).select(
             *EXPERIENCE, "hour_start", rating("value").alias("rating"), F.lit(1).cast("long").alias("change")
         )
-        days = self._ledger.stored_partitions_of(updates.select(F.explode("days").alias("hour_start")))
-        before = lookup(self._ledger.read(days, like=booked), updates.select(*EXPERIENCE), EXPERIENCE, "semi")
+        ledger = self._ledger.read(updates.select(F.explode("former_hours")), like=booked)
+        before = lookup(ledger, having(updates, "former_hours").select(*EXPERIENCE), EXPERIENCE, "semi")
         entries = work.materialize(
             booked.unionByName(before.withColumn("change", -F.col("change")))
             .groupBy(*EXPERIENCE, "hour_start", "rating")
@@ -73,18 +80,16 @@ class HourlyRatings(UpdatingJob):
             .where(F.col("change") != 0)
         )
         by_rating = {name: F.when(F.col("rating") == name, F.col("change")).otherwise(0) for name in RATINGS}
-        changes = entries.withColumns(by_rating).select(*HOURLY, F.col("change").alias("experiences"), *RATINGS)
-        totals = (
-            self.counts.read(like=changes)
-            .unionByName(changes)
-            .groupBy(*HOURLY)
-            .agg(*(F.sum(name).alias(name) for name in ("experiences", *RATINGS)))
-        )
-        self.counts.replace(totals.where(F.col("experiences") > 0), batch_id)
-        self._ledger.append(entries, batch_id=batch_id)
+        changes = entries.withColumns({"experiences": F.col("change"), **by_rating})
+        self.counts.append(_hourly_totals(changes), batch_id=batch_id)
+        self._ledger.append(entries, batch_id)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return _hourly_totals(self.counts.read()).where(F.col("experiences") > 0)
+
+
+def _hourly_totals(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*HOURLY).agg(*(F.sum(name).alias(name) for name in ("experiences", *RATINGS)))
 
 
 def stream_hourly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,36 +139,38 @@ def stream_poor_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class NewTargets(UpdatingJob):
-    """Keeps in `targets` the page elements that live events blame for a metric and `history` never did.
+    """Keeps the page elements that live events blame for a metric and `history` never did.
 
-    Reports are totalled before they are looked up, so a much blamed element is one row in the join.
+    Reports are totalled before they are looked up, so a much blamed element is one row in the join. A batch then
+    appends its totals of the unknown elements. The stream has no state, and a known element leaves nothing behind.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame):
         super().__init__(spark, root)
         self._known = materialize(_reports(history, "debug_target").select(*TARGET).distinct())
-        self.targets = table_by_metric(spark, f"{root}/targets")
+        self._sightings = table_by_metric(spark, f"{root}/targets", fold=_target_totals)
 
     def updates(self, events: DataFrame) -> DataFrame:
-        return (
-            _reports(events, "debug_target", "page_path")
-            .where(F.col("debug_target") != "")
-            .groupBy(*TARGET)
-            .agg(
-                F.count("*").alias("reports"),
-                F.min("event_time").alias("first_seen"),
-                F.max("event_time").alias("last_seen"),
-                F.min("page_path").alias("example_page"),
-                F.max("value").alias("worst_value"),
-            )
+        blaming = _reports(events, "debug_target", "page_path").where(F.col("debug_target") != "")
+        return blaming.select(
+            *TARGET,
+            F.lit(1).alias("reports"),
+            F.col("event_time").alias("first_seen"),
+            F.col("event_time").alias("last_seen"),
+            F.col("page_path").alias("example_page"),
+            F.col("value").alias("worst_value"),
         )
 
     def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
-        unknown = lookup(updates, self._known, TARGET, "anti")
-        upsert(self.targets, None, updates.select(*TARGET), unknown, batch_id)
+        self._sightings.append(lookup(_target_totals(updates), self._known, TARGET, "anti"), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.targets.read()
+        return _target_totals(self._sightings.read())
+
+
+def _target_totals(sightings: DataFrame) -> DataFrame:
+    totals = {"reports": F.sum, "first_seen": F.min, "last_seen": F.max, "example_page": F.min, "worst_value": F.max}
+    return sightings.groupBy(*TARGET).agg(*(total(name).alias(name) for name, total in totals.items()))
 
 
 def stream_new_debug_targets(spark: SparkSession, data_dir: str) -> DataFrame:

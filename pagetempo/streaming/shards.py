@@ -9,11 +9,9 @@ from pagetempo.operators.events import flatten
 from pagetempo.operators.joins import lookup
 from pagetempo.schema import DELIVERY_SCHEMA, EVENT_SCHEMA, KEPT_EVENTS, VISITOR
 from pagetempo.site_data import SiteData
-from pagetempo.sources.export import read_shards
 from pagetempo.sources.layouts import table_by_shard
 from pagetempo.sources.scratch import Workspace, scratch_path
-from pagetempo.sources.tables import folder_safe
-from pagetempo.streaming.jobs import LiveJob
+from pagetempo.streaming.jobs import LiveJob, UpdatingJob
 
 DELIVERY = ["event_date", "delivered_at"]
 
@@ -69,27 +67,28 @@ def stream_shard_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return LatestShards(spark, scratch_path(spark, "live")).replay(SiteData(spark, data_dir).refresh_events())
 
 
-class DistinctEvents(LiveJob):
-    """Appends each event to a Parquet table once, however often and however late it is delivered again.
+class DistinctEvents(UpdatingJob):
+    """Appends each event to a shard store once, however often and however late it is delivered again.
 
     The state remembers a fingerprint of 32 bytes, not the event. Spark does not combine copies before it shuffles
-    them, so they are first dropped per reading task: a flood of one event is then spread over the cluster.
-    The file sink ignores a replayed batch by itself.
+    them to the state, so each reading task first drops the repeats within its Arrow batches. That takes no state,
+    and lets through one in thousands of a flood of one event.
     """
 
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        return (
-            events.withColumns({"fingerprint": _fingerprint(), "task": F.spark_partition_id()})
-            .dropDuplicates(["fingerprint", "task"])
-            .dropDuplicates(["fingerprint"])
-            .select(*EVENT_SCHEMA.names, folder_safe(F.col("event_date")).alias("shard"))
-            .writeStream.format("parquet")
-            .partitionBy("shard")
-            .option("path", f"{self.root}/events")
-        )
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._store = table_by_shard(spark, f"{root}/events")
+
+    def updates(self, events: DataFrame) -> DataFrame:
+        is_first = F.pandas_udf(lambda fingerprints: ~fingerprints.duplicated(), "boolean").asNondeterministic()
+        thinned = events.withColumn("fingerprint", _fingerprint()).where(is_first("fingerprint"))
+        return thinned.dropDuplicates(["fingerprint"]).select(*EVENT_SCHEMA.names)
+
+    def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
+        self._store.append(updates, batch_id=batch_id)
 
     def events(self) -> DataFrame:
-        return read_shards(self.spark, f"{self.root}/events")
+        return self._store.read()
 
     def result(self) -> DataFrame:
         own = ("event_date", "event_timestamp", "event_name", VISITOR, "batch_page_id")

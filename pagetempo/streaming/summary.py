@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.times import DAY, slot_start
-from pagetempo.operators.filters import having
+from pagetempo.operators.filters import having, near_keys
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.summary import (
     group_name,
@@ -18,13 +18,13 @@ from pagetempo.operators.summary import (
 from pagetempo.operators.upserts import relabelled
 from pagetempo.schema import SESSION, SESSION_IDS_PER_DAY, SUMMARY_COLUMNS, SUMMARY_KEY
 from pagetempo.site_data import SiteData
-from pagetempo.sources.layouts import summary_table
+from pagetempo.sources.changes import with_removals
+from pagetempo.sources.layouts import session_folder, summary_table
 from pagetempo.sources.scratch import Workspace, scratch_path
 from pagetempo.sources.tables import VersionedTable
 from pagetempo.streaming.jobs import UpdatingJob
 
-# The sessions that began on one day share a folder of notes, so a batch opens few of them.
-NOTE_FOLDERS = 64
+SESSION_IDS_PER_HOUR = SESSION_IDS_PER_DAY // 24
 
 
 class LiveSummary(UpdatingJob):
@@ -32,15 +32,14 @@ class LiveSummary(UpdatingJob):
 
     Groups live in Spark's state, keyed by session and metric id, so a huge session is spread like any other rows.
     What a batch needs to know of earlier ones is in a log of notes: a line per session, day and batch, and a line of
-    its own for each group that had a first visit or spans days. A session's old groups are never read again, and
-    only days on which a row may change are rewritten.
+    its own for each group that had a first visit or spans days. A session's old groups are never read again. A batch
+    appends its changed rows, with a tombstone where one has left a day, and rewrites nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.summary = summary_table(spark, f"{root}/summary")
-        folder = F.pmod(F.floor(F.col(SESSION) / SESSION_IDS_PER_DAY), F.lit(NOTE_FOLDERS))
-        self._notes = VersionedTable(spark, f"{root}/notes", {"sessions": folder}, [SESSION])
+        self.summary = summary_table(spark, f"{root}/summary", key=SUMMARY_KEY)
+        self._notes = VersionedTable(spark, f"{root}/notes", {"sessions": session_folder()}, [SESSION])
 
     def updates(self, events: DataFrame) -> DataFrame:
         days = F.collect_set(F.struct(slot_start("event_timestamp", DAY).alias("day")))
@@ -53,15 +52,18 @@ class LiveSummary(UpdatingJob):
     def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
         fresh = _notes_on(updates).withColumn("batch", F.lit(batch_id).cast("long"))
         self._notes.append(fresh, batch_id=batch_id)
-        notes = self._notes.read(self._notes.partitions_of(updates))
+        nearby = near_keys(updates, SESSION, SESSION_IDS_PER_HOUR)
+        notes = self._notes.read(self._notes.partitions_of(updates)).where(nearby)
         notes = lookup(notes, updates.select(SESSION).distinct(), [SESSION], "semi")
         labels, earlier = work.materialize(_labels_by(notes)), notes.where(F.col("batch") < batch_id)
 
         rows = lookup(metric_rows(updates), labels, [SESSION]).select(*SUMMARY_COLUMNS)
-        days = self.summary.stored_partitions_of(_outdated_days(updates, labels, earlier))
-        others = lookup(self.summary.read(days, like=rows), updates.select(*SUMMARY_KEY), SUMMARY_KEY, "anti")
-        others = relabelled(others, labels).select(*SUMMARY_COLUMNS)
-        self.summary.append(others.unionByName(rows), drop=days, batch_id=batch_id)
+        new_labels = labels.subtract(_labels_by(earlier))
+        mislabelled = lookup(earlier, new_labels, [SESSION], "semi").select(F.col("day").alias("event_timestamp"))
+        if days := self.summary.stored_partitions_of(mislabelled):
+            others = relabelled(self.summary.read(days).where(nearby), work.materialize(new_labels))
+            rows = rows.unionByName(lookup(others, updates.select(*SUMMARY_KEY), SUMMARY_KEY, "anti"))
+        self.summary.append(with_removals(rows, _vacated_days(updates, earlier)), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -83,12 +85,13 @@ def _labels_by(notes: DataFrame) -> DataFrame:
     return current.groupBy(SESSION).agg(*session_label_values())
 
 
-def _outdated_days(groups: DataFrame, labels: DataFrame, earlier_notes: DataFrame) -> DataFrame:
-    """The days that hold rows of a session whose labels changed, or may hold the old row of a changed group."""
-    mislabelled = lookup(earlier_notes, labels.subtract(_labels_by(earlier_notes)), [SESSION], "semi")
+def _vacated_days(groups: DataFrame, earlier_notes: DataFrame) -> DataFrame:
+    """The key of each group that spans days, with each other day that may hold its old row."""
     filed = having(earlier_notes, "tracked").groupBy(SESSION, "tracked.metric_id").agg(F.max("day").alias("filed"))
-    candidates = lookup(groups.select(*SUMMARY_KEY, F.inline("days")), filed, SUMMARY_KEY, "left")
-    return candidates.select(F.coalesce("filed", "day")).union(mislabelled.select("day")).toDF("event_timestamp")
+    moving = groups.where(F.array_size("days") > 1).select(*SUMMARY_KEY, "event_timestamp", F.inline("days"))
+    former = F.coalesce("filed", "day")
+    vacated = lookup(moving, filed, SUMMARY_KEY, "left").where(~former.eqNullSafe(slot_start("event_timestamp", DAY)))
+    return vacated.select(*SUMMARY_KEY, former.alias("event_timestamp")).distinct()
 
 
 def stream_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Live tables that follow single visitors: their visits, and what they experienced before a purchase.
 
 Without a watermark, Spark's session windows would emit every visit in every batch, and a join of two streams would
-pair every purchase with every report. So these jobs keep their state in tables by day and open only recent days.
+pair every purchase with every report. So these jobs keep their state in tables that they only append to.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,12 +14,12 @@ from pagetempo.operators.events import flatten
 from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.ordered import with_trailing_totals
-from pagetempo.operators.upserts import upsert
 from pagetempo.schema import CORE_METRICS, METRICS, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import table_by_day
 from pagetempo.sources.scratch import Workspace, scratch_path
 from pagetempo.streaming.jobs import UpdatingJob
+from pagetempo.streaming.logs import HourlyLog
 
 VISIT_GAP = 30 * MINUTE
 LOOK_BACK = 30 * MINUTE
@@ -61,29 +61,25 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
 
 
 class LiveVisits(UpdatingJob):
-    """Cuts each visitor's events into `visits` at gaps of more than half an hour. A late event can join two."""
+    """Cuts each visitor's events into visits at gaps of more than half an hour. A late event can join two.
+
+    A batch appends the visits that it sees by itself and reads nothing. Those of different batches are joined when
+    the table is read, and for good whenever their folders are merged.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.visits = table_by_day(spark, f"{root}/visits", "visit_end")
+        self._pieces = table_by_day(spark, f"{root}/visits", "visit_end", fold=join_pieces)
 
     def updates(self, events: DataFrame) -> DataFrame:
         timed = having(events, VISITOR, "event_timestamp")
         return flatten(timed, VISITOR, "event_time", "event_name", "metric_value")
 
     def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
-        pieces, reach = visit_pieces(updates), shifted(F.min("event_time"), -VISIT_GAP)
-        days = self.visits.stored_partitions_from(updates.select(reach.alias("visit_end")))
-        reopened = (
-            lookup(self.visits.read(days, like=pieces), updates.groupBy(VISITOR).agg(reach.alias("reach")), [VISITOR])
-            .where(F.col("visit_end") >= F.col("reach"))
-            .drop("reach")
-        )
-        visits, outdated = join_pieces(reopened.unionByName(pieces)), reopened.select(VISITOR, "visit_start")
-        upsert(self.visits, self.visits.stored_partitions_of(reopened), outdated, visits, batch_id)
+        self._pieces.append(join_pieces(visit_pieces(updates)), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.visits.read()
+        return join_pieces(self._pieces.read())
 
 
 def stream_visit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +125,8 @@ class PurchaseVitals(UpdatingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._activity = table_by_day(spark, f"{root}/activity", "event_time", "event_name")
-        self.purchases = table_by_day(spark, f"{root}/purchases", "purchased_at")
+        self._activity = HourlyLog(spark, f"{root}/activity", "event_time")
+        self.purchases = table_by_day(spark, f"{root}/purchases", "purchased_at", key=[VISITOR, "purchased_at"])
 
     def updates(self, events: DataFrame) -> DataFrame:
         columns = (VISITOR, "event_time", "event_name")
@@ -143,15 +139,11 @@ class PurchaseVitals(UpdatingJob):
         )
 
     def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
-        self._activity.append(updates, batch_id=batch_id)
-        nearby = _slots_near(updates, -1, 0, 1).withColumnRenamed("slot", "event_time")
-        activity = self._activity.read(self._activity.partitions_of(nearby))
+        self._activity.append(updates, batch_id)
+        activity = self._activity.read(_slots_near(updates, -1, 0, 1).select("slot"), like=updates)
         reached = work.materialize(_in_slots(activity.where(_is_purchase()), "event_time", _slots_near(updates, 0, 1)))
-        outdated = reached.select(VISITOR, F.col("event_time").alias("purchased_at")).distinct()
-
         reports = _in_slots(activity.where(~_is_purchase()), "event_time", _slots_near(reached, -1, 0))
-        purchases = enrich_purchases(reached.unionByName(reports))
-        upsert(self.purchases, self.purchases.stored_partitions_of(outdated), outdated, purchases, batch_id)
+        self.purchases.append(enrich_purchases(reached.unionByName(reports)), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.purchases.read()

@@ -11,13 +11,15 @@ from pagetempo.cli import LIVE_JOBS
 from pagetempo.functions.times import DAY, HOUR, MINUTE
 from pagetempo.operators.summary import summarize
 from pagetempo.site_data import SiteData
+from pagetempo.sources.layouts import table_by_shard
+from pagetempo.streaming.handover import SummaryHandover
 from pagetempo.streaming.jobs import STATE_SETTINGS
 from pagetempo.streaming.monitors import HourlyRatings, PoorShareAlerts
 from pagetempo.streaming.shards import DistinctEvents, LatestShards
 from pagetempo.streaming.summary import LiveSummary
 from pagetempo.streaming.visitors import LiveVisits, PurchaseVitals
 from tests.builders import day, event, frame, instant, thresholds, write_file
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, records, run_sql, tuples
 
 # Each job, the statement of its final result, and the table that it writes last in a batch.
 CASES = [
@@ -47,6 +49,10 @@ def forget_last_commit(job) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+def rows_under(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def shuffled_rows(folder: str, table: str) -> list[dict]:
     rows = pq.read_table(f"{folder}/{table}.parquet").to_pylist()
     random.Random(1).shuffle(rows)
@@ -77,6 +83,73 @@ def test_events_are_passed_on_whole_and_once(spark, odd_site, tmp_path):
     assert_same_rows(job.events(), frame(spark, rows).distinct())
 
 
+def test_deduplication_has_one_state_absorbs_a_flood_and_writes_few_files(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "24"})
+    job, distinct = DistinctEvents(spark, str(tmp_path)), [event("LCP", number) for number in range(200)]
+    write_file(tmp_path / "inbox/0.parquet", distinct + distinct[:1] * 20_000, job.schema)
+    query = job.follow(f"{tmp_path}/inbox", every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal == job.events().count() == 200 and state.customMetrics["numDroppedDuplicateRows"] < 5
+    assert len(job.events().inputFiles()) == 1
+
+
+@pytest.mark.parametrize("name", ["summary", "hourly-ratings", "new-targets", "visits", "purchases", "handover"])
+def test_many_small_batches_write_a_small_multiple_of_what_they_bring(spark, odd_site, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("pagetempo.sources.tables.CROWDED_FOLDERS", 4)
+    if name == "handover":
+        job = SummaryHandover(spark, str(tmp_path), table_by_shard(spark, f"{tmp_path}/daily"))
+    else:
+        job = LIVE_JOBS[name](SiteData(spark, odd_site), str(tmp_path))
+    for n in range(7):
+        shared = {"at": n * MINUTE, "visitor": f"v{n}", "params": [("debug_target", f"#banner{n}")]}
+        rows = [event("LCP", n, f"m{n}", 1000, **shared), event("purchase", n, **shared)]
+        write_file(tmp_path / f"inbox/{n}.parquet", rows, job.schema)
+    job.catch_up(f"{tmp_path}/inbox", batch_bytes=1)
+    assert sum(row.get("experiences", 1) for row in records(job.result())) == 7
+    # Rewriting the day in every batch would write each row four times on average.
+    for log in tmp_path.glob("*/_versions"):
+        held = sum(rows_under(log.parent / name) for name in table_by_shard(spark, str(log.parent)).version().folders)
+        assert rows_under(log.parent) <= 2 * max(held, 7)
+
+
+def test_a_batch_opens_only_the_hours_that_it_concerns(spark, tmp_path, opened):
+    job = PurchaseVitals(spark, str(tmp_path))
+    feed(job, [event("LCP", value=1000, at=hour * HOUR) for hour in range(12)])
+    opened.clear()
+    assert tuples(feed(job, [event("purchase", at=6 * HOUR + MINUTE)]), "reports") == [(1,)]
+    assert len({path.rsplit("/", 1)[1] for path in opened if "/activity/" in path}) == 2
+
+
+@pytest.mark.parametrize("stop_at", ["shard_groups", "summary"])
+def test_a_daily_shard_retires_its_streamed_events_without_a_trace(spark, tmp_path, fail_commit, stop_at):
+    daily = table_by_shard(spark, f"{tmp_path}/daily")
+    history, shard = [event("LCP", 1, "old", 1000)], [event("CLS", 1, "both", 0.1, at=DAY)]
+    retired = [event("CLS", 1, "both", 0.9, at=DAY, revenue=5.0), event("first_visit", at=DAY), event("INP", 2, at=DAY)]
+    awaited = [event("CLS", 1, "both", 0.2, at=2 * DAY), event("LCP", 3, "new", at=2 * DAY, revenue=1.0)]
+
+    def job() -> SummaryHandover:
+        return SummaryHandover(spark, str(tmp_path), daily)
+
+    daily.append(frame(spark, history))
+    before = summarize(frame(spark, history + retired + awaited))
+    assert_same_rows(feed(job(), retired + awaited).drop("live"), before)
+    daily.append(frame(spark, shard))
+    fail_commit(stop_at)
+    with pytest.raises(InterruptedError):
+        job().hand_over()
+    assert_same_rows(job().result().drop("live"), before)
+
+    forget_last_commit(job())
+    shown = feed(job(), retired + awaited[1:])
+    assert_same_rows(shown.drop("live"), summarize(frame(spark, history + shard + awaited + awaited[1:])))
+    assert tuples(shown, "metric_id", "live") == [("both", True), ("new", True), ("old", False)]
+    assert set(tuples(job().parts.read().where("live"), "event_date")) == {("20240306",)}
+
+
 def test_later_events_move_rename_and_relabel_summary_rows(spark, tmp_path):
     job, shown = LiveSummary(spark, str(tmp_path)), ("metric_id", "metric_name", "event_date", "user_type")
     feed(job, [event("LCP", 1, "a"), event("LCP", 1, "b", at=None), event("LCP", 2, "other", at=5 * DAY)])
