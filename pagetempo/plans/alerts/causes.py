@@ -1,6 +1,6 @@
 """Explaining alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import PASSING_SHARE
@@ -15,36 +15,47 @@ from pagetempo.site_data import SiteData
 from pagetempo.sources.scratch import materialize
 
 BASELINE_DAYS = 14
-CAUSES_PER_KIND = 2
-KINDS = ["page", "element", "device", "country", "traffic_medium", "release"]
+WHOLE_SITE = "site"
+KINDS = ["page", "element", "device", "country", "traffic_medium", "release", WHOLE_SITE]
+# To be named, a suspect needs this many measurements and this share of the excess, and the likelihood ratio must
+# exceed these odds times the number of suspects that were tried.
+MIN_MEASUREMENTS, MIN_EXPLAINED_SHARE, MIN_ODDS = 10, 0.1, 20
+# A suspect's earlier share leans on the site's as if that had been seen in this many more of its measurements.
+PRIOR_MEASUREMENTS = 20
 
 
 def explain_alerts(measurements: DataFrame, thresholds: DataFrame, releases: DataFrame, causes: int = 5) -> DataFrame:
-    """For each newly raised alert, the suspects that best account for the worsening, strongest first.
+    """For every alert, up to `causes` suspects that account for the worsening, strongest first.
 
-    A suspect is a page, an element, a device category, a country, a traffic medium or a release. The alert's week
-    has more bad measurements than the share of the two weeks before would give, or, with no earlier data, the share
-    that the limit allows. `excess_bad` is a suspect's part of that excess, whether it got worse, is new and bad, or
-    was always bad and has grown. A suspect that is as slow and as large as ever has none.
+    A suspect is a page, an element, a device category, a country, a traffic medium or a release. Alerts on
+    consecutive mornings are an episode, and each one's week is compared with the two weeks before the episode's
+    first, or, with no earlier data, with the share that the limit allows. `excess_bad` is a suspect's part of the
+    excess, whether it got worse, is new and bad, or was always bad and has grown.
 
-    Suspects of different kinds overlap, so their `explained_share` does not add up to 1. The order is by `evidence`,
-    the excess in standard errors: of two suspects with the same excess it prefers the narrower, so that "mobile"
-    does not hide the one page that got slow.
+    `evidence` is the log of the binomial likelihood ratio of its bad share against the expected one. Of two
+    suspects with the same excess it prefers the narrower, so "mobile" does not hide the one page that got slow.
+    Suspects overlap, so their `explained_share` does not add up to 1. An alert without a `clear` cause gets one row
+    for its best lead, or for the site as a whole if there is not even that.
     """
     rows = materialize(_with_suspects(measurements, thresholds, releases))
-    alerts = materialize(daily_checks(rows, thresholds).where("newly_raised").select(*CHECK_KEY, "p75", "good_max"))
-    ages = F.sequence(F.lit(1), F.lit(CHECKED_DAYS + BASELINE_DAYS))
-    days = alerts.select(*CHECK_KEY, F.explode(ages).alias("age")).withColumn("day", F.date_sub("run_date", "age"))
-
+    began = F.max(F.when(F.col("newly_raised"), F.col("run_date")))
+    alerts = materialize(
+        daily_checks(rows, thresholds)
+        .where("alert")
+        .withColumn("episode_start", began.over(Window.partitionBy("metric_name").orderBy("run_date")))
+        .select(*CHECK_KEY, "p75", "good_max", "episode_start")
+    )
     named = having(rows.unpivot(["metric_name", "day", "is_bad"], KINDS, "kind", "cause"), "cause")
-    totals = _compare_periods(rows, days, []).select(*CHECK_KEY, F.struct("*").alias("total"))
-    suspects = _compare_periods(named, days, ["kind", "cause"]).where(F.col("bad_measurements") > 0)
-    scored = _with_blame(lookup(suspects, totals, CHECK_KEY))
-
-    order = [F.desc("evidence"), "kind", "cause"]
-    leaders = top_per_group(scored, [*CHECK_KEY, "kind"], order, CAUSES_PER_KIND, "kind_rank")
-    shortlist = top_per_group(leaders, CHECK_KEY, order, causes, "cause_rank").where("excess_bad > 0 OR cause_rank = 1")
-    return lookup(shortlist, alerts, CHECK_KEY).select(
+    suspects, is_site = materialize(_compare_periods(named, alerts)), F.col("kind") == WHOLE_SITE
+    totals = suspects.groupBy(*CHECK_KEY).agg(
+        F.max(F.when(is_site, F.struct("measurements", "bad_measurements", "earlier", "earlier_bad"))).alias("total"),
+        F.count("*").alias("tried"),
+    )
+    large = (F.col("measurements") >= MIN_MEASUREMENTS) & (F.col("explained_share") >= MIN_EXPLAINED_SHARE)
+    leads = _with_blame(lookup(suspects, totals, CHECK_KEY)).where(is_site | large)
+    judged = leads.withColumn("clear", ~is_site & (F.col("evidence") >= F.log(MIN_ODDS * F.col("tried"))))
+    ranked = top_per_group(judged, CHECK_KEY, [is_site, F.desc("evidence"), "kind", "cause"], causes, "cause_rank")
+    return lookup(ranked.where("clear OR cause_rank = 1"), alerts, CHECK_KEY).select(
         *alerts.columns,
         "cause_rank",
         "kind",
@@ -55,6 +66,7 @@ def explain_alerts(measurements: DataFrame, thresholds: DataFrame, releases: Dat
         "excess_bad",
         "explained_share",
         "evidence",
+        "clear",
     )
 
 
@@ -74,44 +86,56 @@ def _with_suspects(measurements: DataFrame, thresholds: DataFrame, releases: Dat
         "country",
         "traffic_medium",
         "release",
+        F.lit("all traffic").alias(WHOLE_SITE),
     )
 
 
-def _compare_periods(rows: DataFrame, days: DataFrame, keys: list[str]) -> DataFrame:
-    """For each alert and value of the keys, all and bad measurements in the alert's week and in the weeks before."""
-    daily = rows.groupBy("metric_name", "day", *keys).agg(F.count("*").alias("all"), F.count_if("is_bad").alias("bad"))
-    checked = F.col("age") <= CHECKED_DAYS
+def _compare_periods(named: DataFrame, alerts: DataFrame) -> DataFrame:
+    """For each alert and suspect with a bad measurement in its week: all and bad ones then, and before the episode."""
+    checked, suspect = F.col("age") <= CHECKED_DAYS, ["kind", "cause"]
+    ages = alerts.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(CHECKED_DAYS + BASELINE_DAYS))))
+    day = F.date_sub(F.when(checked, F.col("run_date")).otherwise(F.col("episode_start")), "age")
+    daily = named.groupBy("metric_name", "day", *suspect).agg(
+        F.count("*").alias("all"), F.count_if("is_bad").alias("bad")
+    )
 
     def total(column: str, period: Column) -> Column:
         return F.sum(F.when(period, F.col(column)).otherwise(0))
 
     return (
-        lookup(daily, days, ["metric_name", "day"])
-        .groupBy(*CHECK_KEY, *keys)
+        lookup(daily, ages.select(*CHECK_KEY, "age", day.alias("day")), ["metric_name", "day"])
+        .groupBy(*CHECK_KEY, *suspect)
         .agg(
             total("all", checked).alias("measurements"),
             total("bad", checked).alias("bad_measurements"),
             total("all", ~checked).alias("earlier"),
             total("bad", ~checked).alias("earlier_bad"),
         )
+        .where(F.col("bad_measurements") > 0)
     )
 
 
 def _with_blame(suspects: DataFrame) -> DataFrame:
-    """A suspect's excess over the usual share now, less its excess before at today's traffic."""
+    """As much of a suspect as it had of the traffic before is expected at its own earlier share, more at the site's."""
     size, bad, earlier, earlier_bad = map(F.col, ("measurements", "bad_measurements", "earlier", "earlier_bad"))
     total = F.col("total")
-    usual_share = F.coalesce(F.try_divide(total.earlier_bad, total.earlier), F.lit(1 - PASSING_SHARE))
-    growth = F.zeroifnull(F.try_divide(total.measurements, total.earlier))
-    excess = bad - size * usual_share - growth * (earlier_bad - earlier * usual_share)
-    total_excess = total.bad_measurements - total.measurements * usual_share
-    # The half observation keeps the share off 0 and 1, where there would be no variance.
-    pooled_share = (total.bad_measurements + total.earlier_bad + 0.5) / (total.measurements + total.earlier + 1)
-    return suspects.withColumns(
+    # One measurement at the allowed share stands in for missing history, and keeps the share off 0 and 1.
+    usual_share = (total.earlier_bad + (1 - PASSING_SHARE)) / (total.earlier + 1)
+    own_share = (earlier_bad + PRIOR_MEASUREMENTS * usual_share) / (earlier + PRIOR_MEASUREMENTS)
+    own_share = F.greatest(own_share, earlier_bad / (earlier + 0.5))
+    established = F.least(F.zeroifnull(F.try_divide(earlier, total.earlier)) * total.measurements, size)
+    expected = established * own_share + (size - established) * usual_share
+
+    def surprise(seen: Column, foreseen: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / foreseen)).otherwise(0.0)
+
+    excess, total_excess = bad - F.col("expected"), total.bad_measurements - total.measurements * usual_share
+    ratio = surprise(bad, F.col("expected")) + surprise(size - bad, size - F.col("expected"))
+    return suspects.withColumn("expected", expected).withColumns(
         {
             "excess_bad": excess,
             "explained_share": F.when(total_excess > 0, clamp(excess / total_excess, 0, 1)),
-            "evidence": excess / F.sqrt(pooled_share * (1 - pooled_share) * (size + growth * growth * earlier)),
+            "evidence": F.signum(excess) * ratio,
         }
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import rating_counts
 from pagetempo.functions.numbers import STANDARD_ERRORS_95, is_finite, money_sum, nearest_rank
-from pagetempo.operators.joins import lookup, with_limits
+from pagetempo.operators.joins import lookup, overall, with_limits
 from pagetempo.operators.sessions import landings, with_lcp_rating, with_orders
 from pagetempo.plans.pages.sections import assign_page_groups
 from pagetempo.schema import SESSION
@@ -15,6 +15,8 @@ from pagetempo.sources.scratch import materialize
 AUDIENCE = ["user_type", "device_category", "traffic_medium"]
 # A comparison with this weight, which 100 fast against 100 slow sessions have, is trusted by half.
 PRIOR_WEIGHT = 50
+# With this many buyers, a comparison's variance is taken to be at least half that of its whole audience.
+PRIOR_BUYERS = 5
 
 
 def compare_revenue(measurements: DataFrame, events: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -58,7 +60,8 @@ def estimate_speedup_gain(sessions: DataFrame) -> DataFrame:
     less, do not pass for an effect of speed. A thin comparison leans on the same audience in other page groups, and
     a thin audience on there being no effect. `comparable_share` is the share of slow sessions that had fast peers.
 
-    The interval from `gain_low` to `gain_high` covers chance at 95%, but not causes that the audience leaves out.
+    The interval from `gain_low` to `gain_high` covers, at 95%, chance and the error of leaning on others, which
+    grows with how much page groups are seen to differ. It does not cover causes that the audience leaves out.
     """
     slow, fast = F.col("slow"), ~F.col("slow")
 
@@ -73,24 +76,22 @@ def estimate_speedup_gain(sessions: DataFrame) -> DataFrame:
         weight.alias("weight"),
         F.zeroifnull(weight * gap("orders")).alias("orders_gap"),
         F.zeroifnull(weight * gap("revenue")).alias("revenue_gap"),
-        F.zeroifnull(weight * F.var_pop("revenue")).alias("gap_variance"),
+        F.zeroifnull(F.var_pop("revenue")).alias("own_variance"),
+        F.count_if(F.col("orders") > 0).alias("buyers"),
     )
-    one_row_per_page_group = Window.partitionBy(*AUDIENCE)
-
-    def pooled(column: str) -> Column:
-        return F.sum(column).over(one_row_per_page_group)
-
-    borrowed = PRIOR_WEIGHT / (pooled("weight") + PRIOR_WEIGHT)
+    borrowed = PRIOR_WEIGHT / (_pooled("weight") + PRIOR_WEIGHT)
     scale = F.col("slow_sessions") / (F.col("weight") + PRIOR_WEIGHT)
-    gains = strata.withColumns(
+    gains = _with_uncertainty(materialize(strata)).withColumns(
         {
-            "extra_orders": scale * (F.col("orders_gap") + borrowed * pooled("orders_gap")),
-            "gain": scale * (F.col("revenue_gap") + borrowed * pooled("revenue_gap")),
-            "variance": scale**2 * (F.col("gap_variance") * (1 + 2 * borrowed) + borrowed**2 * pooled("gap_variance")),
+            "extra_orders": scale * (F.col("orders_gap") + borrowed * _pooled("orders_gap")),
+            "gain": scale * (F.col("revenue_gap") + borrowed * _pooled("revenue_gap")),
+            "variance": scale**2 * (F.col("gap_variance") * (1 + 2 * borrowed) + borrowed**2 * _pooled("gap_variance")),
+            "leaning_error": scale * borrowed * F.sqrt("misfit"),
         }
     )
     compared = F.sum(F.when(F.col("weight") > 0, F.col("slow_sessions")).otherwise(0))
-    margin = STANDARD_ERRORS_95 * F.sqrt(F.sum("variance"))
+    # A page group tends to differ from the others alike in all audiences, so those errors add up in full.
+    margin = STANDARD_ERRORS_95 * F.sqrt(F.sum("variance") + F.sum("leaning_error") ** 2)
     return gains.groupBy("page_group").agg(
         F.sum("sessions").alias("sessions"),
         F.sum("slow_sessions").alias("slow_sessions"),
@@ -103,6 +104,37 @@ def estimate_speedup_gain(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _pooled(value: Column | str) -> Column:
+    """The sum over an audience, which has one row per page group."""
+    return F.sum(value).over(Window.partitionBy(*AUDIENCE))
+
+
+def _with_uncertainty(strata: DataFrame) -> DataFrame:
+    """Add the chance `gap_variance` of each weighted gap, and the `misfit` expected of all that it leans on.
+
+    The spread of true gaps between page groups is the moment estimate of DerSimonian and Laird. It is raised by its
+    own standard error, since a few thin groups may show no spread by luck.
+    """
+    weight, size, own = F.col("weight"), F.col("sessions"), F.col("own_variance")
+    everywhere = overall(strata, F.sum(own * size) / F.sum(size))
+    typical = F.coalesce(F.nullifzero(_pooled(own * size) / _pooled(size)), everywhere)
+    compared = strata.withColumns(
+        {
+            "noise": F.greatest(own, typical * PRIOR_BUYERS / (PRIOR_BUYERS + F.col("buyers"))),
+            "freedom": F.when(weight > 0, 1 - weight / _pooled(weight)),
+            "residual": F.try_divide("revenue_gap", weight) - F.try_divide(_pooled("revenue_gap"), _pooled(weight)),
+        }
+    )
+    by_chance = F.col("freedom") * F.col("noise")
+    beyond_chance = F.greatest(F.sum(weight * F.col("residual") ** 2 - by_chance), F.lit(0.0))
+    spread = F.try_divide(beyond_chance + F.sqrt(2 * F.sum(by_chance**2)), F.sum(weight * F.col("freedom")))
+    effect = F.zeroifnull(F.try_divide(F.sum("revenue_gap"), F.sum(weight))) ** 2
+    site = overall(compared, F.struct(F.coalesce(spread, effect).alias("spread"), effect.alias("effect")))
+    others = (_pooled(weight) - weight + PRIOR_WEIGHT) ** 2 + _pooled(weight**2) - weight**2
+    misfit = site["spread"] * others + site["effect"] * PRIOR_WEIGHT**2
+    return compared.withColumns({"gap_variance": weight * F.col("noise"), "misfit": misfit})
+
+
 def landing_outcomes(events: DataFrame, rules: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Each session's audience and orders, the group of its first page, and whether that missed the good LCP limit."""
     rated = with_lcp_rating(landings(events, "page_path", "device_category", "traffic_medium"), thresholds)

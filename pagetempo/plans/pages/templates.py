@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from pagetempo.functions.urls import host_of, is_web_page, path_pieces
 from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
+from pagetempo.operators.ordered import top_per_group
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.plans.pages.sections import page_value_counts
 from pagetempo.site_data import SiteData
-from pagetempo.sources.scratch import materialize
+from pagetempo.sources.scratch import LoopState, Workspace
 
 ID, SLUG = "{id}", "{slug}"
 # A number, or a long hexadecimal token such as a UUID.
@@ -18,37 +19,47 @@ ID_PATTERN = r"\A(?:[0-9]+|(?=.*[0-9])[0-9A-Fa-f-]{16,})\z"
 NUMBERED_SLUG_PATTERN = r"[-_][0-9]{3,}\z"
 # One word directly under the host, such as `cart`, names a part of the site however many of them there are.
 ROUTE_PATTERN = r"\A[\p{L}\p{M}]+\z"
+# A position is a slug if, beyond this many busiest values, the others still carry this share of its traffic.
+BUSY_VALUES, MIN_RARE_SHARE = 7, 0.1
 
 
-def learn_templates(pages: DataFrame, min_variants: int = 8) -> DataFrame:
+def learn_templates(traffic: DataFrame) -> DataFrame:
     """(`page_path`, `template`) for each distinct page, a template being like `shop.example/p/{slug}/{id}`.
 
-    Pieces that look like ids are folded at once. The rest is learned: where `min_variants` addresses differ in one
-    piece only, that piece is a slug. Folding it can make further addresses alike, so this repeats until nothing
-    changes. Scheme, host case, fragments and `;` parameters are ignored. Other than web pages stay as they are.
+    `traffic` has pages with a `weight`, such as their views. Pieces that look like ids are folded at once. The rest
+    is learned: where addresses differ in one piece only, and its rare values together carry a real share of their
+    traffic, that piece is a slug. Stray addresses beside a few busy routes do not, however long the history is.
+    Folding can make further addresses alike, so this repeats until nothing changes. Scheme, host case, fragments
+    and `;` parameters are ignored. Other than web pages stay as they are.
     """
-    page = F.col("page_path")
+    page, weight, loop = F.col("page_path"), F.sum("weight").alias("weight"), LoopState()
     pieces = F.transform(path_pieces(F.regexp_replace(page, ";[^/#]*", "")), _fold_by_shape)
     shape = F.when(is_web_page(page), F.concat(F.array(host_of(page)), pieces)).otherwise(F.array(page))
-    shapes = materialize(having(pages, "page_path").select(page).distinct().withColumn("pieces", shape))
-    while not (folds := materialize(_folds(shapes.select("pieces").distinct(), min_variants))).isEmpty():
-        folded = lookup(shapes, folds, ["pieces"], "left")
-        shapes = materialize(folded.select(page, F.coalesce("folded", "pieces").alias("pieces")))
-    return shapes.select(page, F.array_join("pieces", "/").alias("template"))
+    shapes = loop.store(having(traffic, "page_path").groupBy(page).agg(weight).withColumn("pieces", shape))
+    while True:
+        with Workspace(traffic.sparkSession) as work:
+            folds = work.materialize(_folds(shapes.groupBy("pieces").agg(weight)))
+            if folds.isEmpty():
+                return shapes.select(page, F.array_join("pieces", "/").alias("template"))
+            folded = lookup(shapes, folds, ["pieces"], "left")
+            shapes = loop.store(folded.select(page, "weight", F.coalesce("folded", "pieces").alias("pieces")))
 
 
 def _fold_by_shape(piece: Column) -> Column:
     return F.when(piece.rlike(ID_PATTERN), ID).when(piece.rlike(NUMBERED_SLUG_PATTERN), SLUG).otherwise(piece)
 
 
-def _folds(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """The `pieces` that have a position with enough variants, and the same `folded` at the most varied one."""
+def _folds(shapes: DataFrame) -> DataFrame:
+    """The `pieces` that have a position that is a slug, and the same `folded` at the most varied one."""
     position, piece = F.col("position"), F.col("piece")
     is_fixed = (position == 0) | piece.isin(ID, SLUG) | ((position == 1) & piece.rlike(ROUTE_PATTERN))
     folded = F.transform("pieces", lambda other, index: F.when(index == position, SLUG).otherwise(other))
-    options = shapes.select("pieces", F.posexplode("pieces").alias("position", "piece")).where(~is_fixed)
+    options = shapes.select("pieces", "weight", F.posexplode("pieces").alias("position", "piece")).where(~is_fixed)
     options = options.withColumn("folded", folded)
-    varied = options.groupBy("folded").count().where(F.col("count") >= min_variants)
+    totals = options.groupBy("folded").agg(F.count("*").alias("count"), F.sum("weight").alias("all"))
+    busiest = top_per_group(options.select("folded", "weight"), ["folded"], [F.desc("weight")], BUSY_VALUES, "rank")
+    shares = totals.join(busiest.groupBy("folded").agg(F.sum("weight").alias("busy")), "folded")
+    varied = shares.where(F.col("all") - F.col("busy") >= MIN_RARE_SHARE * F.col("all"))
     best = F.max_by("folded", F.struct("count", "position"))
     return lookup(options, varied, ["folded"]).groupBy("pieces").agg(best.alias("folded"))
 

@@ -9,7 +9,7 @@ from pagetempo.plans.alerts.causes import alert_root_causes, explain_alerts
 from pagetempo.plans.business.revenue import estimate_speedup_gain, speedup_revenue_estimate
 from pagetempo.plans.pages.templates import learn_templates, url_template_discovery
 from pagetempo.schema import RELEASE_SCHEMA
-from tests.builders import frame, instant, measurement, measurements, thresholds
+from tests.builders import day, frame, instant, measurement, measurements, thresholds
 from tests.compare import assert_same_rows, run_sql, tuples
 
 WORDS = "ash birch cedar elm fir larch maple oak pine rowan".split()
@@ -29,10 +29,21 @@ def test_templates_fold_ids_and_slugs_but_keep_routes(spark):
         "https://shop.example": "shop.example",
         "about:blank/1": "about:blank/1",
     }
-    pages = spark.createDataFrame([(page,) for page in [*expected, *expected, None]], "page_path string")
+    pages = spark.createDataFrame([(page, 1) for page in [*expected, *expected, None]], "page_path string, weight int")
     assert tuples(learn_templates(pages)) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("volume", [1, 100])
+def test_busy_routes_survive_stray_siblings_while_product_slugs_fold(spark, volume):
+    routes = {f"https://shop.example/checkout/{step}": 1000 * volume for step in ("pay", "done", "express")}
+    strays = {f"https://shop.example/checkout/typo{number}x": 1 for number in range(100 * volume)}
+    products = {f"https://shop.example/p/item{rank}x": 1000 * volume // rank for rank in range(1, 60)}
+    traffic = spark.createDataFrame((routes | strays | products).items(), "page_path string, weight int")
+    templates = dict(learn_templates(traffic).collect())
+    assert all(templates[page] == page.removeprefix("https://") for page in routes)
+    assert {templates[page] for page in products} == {"shop.example/p/{slug}"}
+
+
 def test_templates_account_for_every_page_and_measurement(spark, any_site):
     totals = url_template_discovery(spark, any_site).groupBy("metric_name").sum("pages", "measurements")
     sql = "SELECT metric_name, count(DISTINCT page_path) AS pages, count(page_path) AS n FROM $measurements GROUP BY 1"
@@ -62,8 +73,22 @@ def test_the_planted_cause_of_an_alert_ranks_first(spark, kind, cause, is_hit):
     shipped = [(1, "a.example", instant(0), "1.0"), (2, "b.example", instant(18 * DAY), "2.0"), (3, "b", None, None)]
     releases = frame(spark, [dict(zip(RELEASE_SCHEMA.names, row)) for row in shipped], RELEASE_SCHEMA)
     causes = explain_alerts(measurements(spark, rows), thresholds(spark), releases)
-    (first,) = causes.where("cause_rank = 1").collect()
-    assert (first.kind, first.cause) == (kind, cause) and first.explained_share == pytest.approx(1, abs=0.2)
+    firsts = causes.where("cause_rank = 1").collect()
+    assert len(firsts) > 1 and {(first.kind, first.cause, first.clear) for first in firsts} == {(kind, cause, True)}
+    assert all(first.explained_share == pytest.approx(1, abs=0.2) for first in firsts)
+
+
+def test_a_long_episode_keeps_its_causes_gains_new_ones_and_names_no_tiny_page(spark):
+    slow_from = {"first": 14, "second": 14, "third": 14, "later": 35}
+    rows = [measurement("LCP", 9.0, 44 * DAY, page_path="tiny")] * 3
+    for number in range(45):
+        for page in [*slow_from, *WORDS[:4]]:
+            bad = 9 if number >= slow_from.get(page, 99) else 1
+            rows += [measurement("LCP", 5.0 if n < bad else 1.0, number * DAY, page_path=page) for n in range(10)]
+    causes = explain_alerts(measurements(spark, rows), thresholds(spark), frame(spark, [], RELEASE_SCHEMA)).collect()
+    assert len({row.episode_start for row in causes}) == 1
+    assert {row.cause for row in causes if row.run_date == day(35)} == {"first", "second", "third"}
+    assert {row.cause for row in causes if row.run_date == day(45)} == set(slow_from)
 
 
 def test_a_slow_audience_is_blamed_if_it_grew_and_not_if_it_stayed(spark):
@@ -73,12 +98,12 @@ def test_a_slow_audience_is_blamed_if_it_grew_and_not_if_it_stayed(spark):
         for country, (count, seconds) in traffic.items():
             rows += [measurement("LCP", seconds, number * DAY, country=country)] * count
     causes = explain_alerts(measurements(spark, rows), thresholds(spark), frame(spark, [], RELEASE_SCHEMA))
-    assert tuples(causes, "cause") == [("slow and growing",)]
+    assert set(tuples(causes, "cause")) == {("slow and growing",)}
 
 
 def test_every_raised_alert_gets_a_short_list_of_causes(spark, any_site):
     causes = alert_root_causes(spark, any_site)
-    raised = run_sql(any_site, "SELECT run_date, metric_name, p75 FROM $threshold_alerts WHERE newly_raised")
+    raised = run_sql(any_site, "SELECT run_date, metric_name, p75 FROM $threshold_alerts WHERE alert")
     assert_same_rows(causes.select(raised.column_names).distinct(), raised)
     for _, ranks in causes.toPandas().groupby(["run_date", "metric_name"]).cause_rank:
         assert sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 5
@@ -109,6 +134,34 @@ def test_the_speedup_estimate_is_not_fooled_by_slow_audiences_that_buy_less(spar
     assert gains["always slow"].comparable_share == 0
 
 
+def sessions_of(spark, strata: list[tuple]):
+    """Sessions from (page group, device, slow, sessions, buyers). Every order is worth 50."""
+    counts = spark.createDataFrame(strata, ["page_group", "device_category", "slow", "size", "buyers"])
+    audience = "'New user' AS user_type", "'email' AS traffic_medium"
+    outcome = "int(number <= buyers) AS orders", "50D * orders AS revenue"
+    return counts.selectExpr("*", "explode(sequence(1, size)) AS number").selectExpr("*", *audience, *outcome)
+
+
+def test_a_thin_group_without_orders_is_not_promised_a_gain(spark):
+    strata = [("big", "tv", False, 5000, 300), ("big", "tv", True, 5000, 100)]
+    strata += [("thin", "tv", slow, 100, 0) for slow in (False, True)]
+    thin = estimate_speedup_gain(sessions_of(spark, strata)).where("page_group = 'thin'").first()
+    assert thin.gain_low < 0 < thin.revenue_gain
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.03, 0.1])
+def test_about_95_in_100_intervals_hold_the_true_gain(spark, spread):
+    dice, strata, truth = random.Random(1), [], {}
+    for group in map(str, range(400)):
+        effect, size = 0.05 + dice.uniform(-spread, spread), dice.choice([20, 100, 500])
+        truth[group] = 2 * size * effect * 50
+        for device, rate in {"mobile": 0.06, "desktop": 0.1}.items():
+            for slow, chance in {True: rate, False: rate + effect}.items():
+                strata.append((group, device, slow, size, sum(dice.random() < chance for _ in range(size))))
+    gains = estimate_speedup_gain(sessions_of(spark, strata)).collect()
+    assert 0.92 <= sum(row.gain_low <= truth[row.page_group] <= row.gain_high for row in gains) / 400 <= 0.99
+
+
 def test_the_speedup_estimate_counts_each_landing_once(spark, any_site):
     totals = speedup_revenue_estimate(spark, any_site).groupBy().sum("sessions", "slow_sessions")
     sql = """
