@@ -1,74 +1,139 @@
-"""One summary table for each of several properties, from their JSON dumps."""
+"""One summary table for each of several properties, from their JSON dumps or their nested shards."""
 
-import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetempo.operators.summary import summarize
-from pagetempo.schema import SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from pagetempo.functions.numbers import is_finite
+from pagetempo.operators.joins import lookup
+from pagetempo.operators.percentiles import percentiles
+from pagetempo.operators.summary import label_counts, summarize
+from pagetempo.schema import EVENT_SCHEMA, SESSION, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from pagetempo.site_data import SiteData
+from pagetempo.sources.folders import Folder
 from pagetempo.sources.json_lines import ACCEPTED, parse_lines
-from pagetempo.sources.layouts import summary_table
-from pagetempo.sources.scratch import scratch_path
+from pagetempo.sources.layouts import list_table, summary_table, table_by_property
+from pagetempo.sources.scratch import materialize, scratch_path
 from pagetempo.sources.tables import VersionedTable, new_write_id, read_folders
 
-log = logging.getLogger(__name__)
+CODE, SHARD_PREFIX = "property_code", "events_"
+# The tables of different properties are opened and switched this many at a time.
+FILE_THREADS = 16
 
 
 @dataclass(frozen=True)
 class PropertyRun:
-    """The property codes whose tables were replaced, and those that were refused for not being numeric."""
+    """The codes whose tables were replaced, the events they were made of, and the codes that are not numeric."""
 
     published: list[str]
-    refused: list[str]
+    events: DataFrame
+    refused: DataFrame
 
 
 def property_table(spark: SparkSession, target: str, code: str) -> VersionedTable:
-    return summary_table(spark, f"{target}/property_code={code}")
+    return summary_table(spark, f"{target}/{CODE}={code}")
 
 
-def publish_properties(lines: DataFrame, properties: Iterable[str], target: str) -> PropertyRun:
-    """Replace the summary table of each named property under `target`; those of other properties stay as they are.
+def refused_table(spark: SparkSession, target: str) -> VersionedTable:
+    """Every code that a run for this target has refused, once."""
+    return list_table(spark, f"{target}/refused")
 
-    All properties share one pass over the lines and one write, so a thousand small ones cost no more than a large
-    one. Each table is then switched to its new files on its own.
+
+def publish_properties(lines: DataFrame, target: str, properties: Iterable[str] | None = None) -> PropertyRun:
+    """Replace the summary table under `target` of each named property, or of each in the JSON dumps.
+
+    The tables of other properties stay as they are. All properties share one pass over the lines and one write, so
+    a thousand small ones cost no more than a large one. Each table is then switched to its new files on its own.
     """
-    named = set(properties)
-    codes = sorted(code for code in named if re.fullmatch("[0-9]+", code))
-    refused = sorted(named.difference(codes))
-    for code in refused:
-        log.warning("Refused property %r: a property code consists of digits only.", code)
-    if not codes:
-        return PropertyRun(codes, refused)
-
-    tables = [property_table(lines.sparkSession, target, code) for code in codes]
-    versions = [table.version() for table in tables]
-    dumped = lines.where(F.col("property_code").isin(codes) & F.col("shard_name").startswith("events_"))
-    events = parse_lines(dumped).where(F.col("status") == ACCEPTED).select("property_code", "event.*")
-
-    write_id = new_write_id()
-    rows = summarize(events, within=["property_code"]).withColumn("write", F.lit(write_id))
-    tables[0].write_files(rows, target, outer_levels=["property_code", "write"])
-    for table, base in zip(tables, versions):
-        table.commit(base, SUMMARY_SCHEMA, table.folders_of(write_id), drop=base.partitions)
-    return PropertyRun(codes, refused)
+    codes, refused = _check_codes(lines, target, properties)
+    events = parse_lines(_shards_of(lines, codes)).where(F.col("status") == ACCEPTED)
+    return _publish(PropertyRun(codes, events.select(CODE, "shard_name", "event.*"), refused), target)
+
+
+def publish_property_shards(
+    spark: SparkSession, store: str, target: str, properties: Iterable[str] | None = None
+) -> PropertyRun:
+    """Like `publish_properties`, from typed shards: a `table_by_property`, or folders `store`/<code>/events_*."""
+    named, table = None if properties is None else set(properties), table_by_property(spark, store)
+    if table.exists():
+        places = {name: re.match("property=([^/]*)", name)[1] for name in table.version().partitions}
+        events = table.read({name for name, code in places.items() if named is None or code in named})
+    else:
+        files = spark.read.schema(EVENT_SCHEMA).parquet(f"{store}/*/{SHARD_PREFIX}*")
+        steps, depth = F.split("_metadata.file_path", "/+"), len(re.split("/+", Folder(spark, store).uri))
+        events = files.withColumns({CODE: steps[depth], "shard_name": steps[depth + 1]})
+    codes, refused = _check_codes(events, target, named)
+    return _publish(PropertyRun(codes, _shards_of(events, codes), refused), target)
+
+
+def _check_codes(rows: DataFrame, target: str, named: Iterable[str] | None) -> tuple[list[str], DataFrame]:
+    """The numeric codes, each of which gets a table, and the others, which are recorded without leaving Spark."""
+    spark = rows.sparkSession
+    given = rows if named is None else spark.tvf.explode(F.lit(list(named)).cast("array<string>")).toDF(CODE)
+    codes, numeric = materialize(given.select(CODE).distinct()), F.col(CODE).rlike(r"\A[0-9]+\z")
+    refused, record = codes.where(~numeric.eqNullSafe(True)), refused_table(spark, target)
+    record.append(refused.subtract(record.read(like=refused)))
+    return sorted(code for (code,) in codes.where(numeric).collect()), refused
+
+
+def _shards_of(rows: DataFrame, codes: list[str]) -> DataFrame:
+    return rows.where(F.col(CODE).isin(codes) & F.col("shard_name").startswith(SHARD_PREFIX))
+
+
+def _publish(run: PropertyRun, target: str) -> PropertyRun:
+    spark, write_id = run.events.sparkSession, new_write_id()
+    tables = [property_table(spark, target, code) for code in run.published]
+    versions = _for_each(VersionedTable.version, tables)
+    rows = summarize(run.events, within=[CODE]).withColumn("write", F.lit(write_id))
+    summary_table(spark, target).write_files(rows, target, outer_levels=[CODE, "write"])
+    _for_each(
+        lambda table, base: table.commit(base, SUMMARY_SCHEMA, table.folders_of(write_id), drop=base.partitions),
+        tables,
+        versions,
+    )
+    return run
+
+
+def _for_each(file_operation: Callable, *arguments: Iterable) -> list:
+    with ThreadPoolExecutor(FILE_THREADS) as pool:
+        return list(pool.map(file_operation, *arguments))
 
 
 def read_properties(spark: SparkSession, target: str, codes: Iterable[str]) -> DataFrame:
     """The summary tables of these properties in one scan, each row under its `property_code`."""
     tables = [property_table(spark, target, code) for code in codes]
-    folders = [f"{table.root}/{folder}" for table in tables for folder in table.version().folders]
-    schema = StructType([*SUMMARY_SCHEMA]).add("property_code", "string").add("write", "string")
-    return read_folders(spark, schema, folders, basePath=target).select("property_code", *SUMMARY_COLUMNS)
+    versions = zip(tables, _for_each(VersionedTable.version, tables))
+    folders = [f"{table.root}/{folder}" for table, version in versions for folder in version.folders]
+    schema = StructType([*SUMMARY_SCHEMA]).add(CODE, "string").add("write", "string")
+    return read_folders(spark, schema, folders, basePath=target).select(CODE, *SUMMARY_COLUMNS)
+
+
+def report_on(run: PropertyRun, target: str) -> DataFrame:
+    """One row per code with its `status` and, if it was published, what was read and what its table now holds."""
+    spark = run.events.sparkSession
+    stored = read_properties(spark, target, run.published)
+    read = run.events.groupBy(CODE).agg(F.count_distinct("shard_name").alias("shards"), F.count("*").alias("events"))
+    held = stored.groupBy(CODE).agg(
+        F.count("*").alias("summary_rows"),
+        F.count_distinct(SESSION).alias("sessions"),
+        *label_counts(),
+        F.max("event_date").alias("last_event_date"),
+    )
+    loading = percentiles(stored.where((F.col("metric_name") == "LCP") & is_finite("metric_value")), [CODE])
+    report = spark.tvf.explode(F.lit(run.published).cast("array<string>")).toDF(CODE)
+    report = report.withColumn("status", F.lit("published"))
+    for figures in (read, held, loading.select(CODE, F.col("p75").alias("lcp_p75"))):
+        report = lookup(report, figures, [CODE], "left")
+    counts = [name for name, kind in report.dtypes if kind == "bigint"]
+    return report.fillna(0, counts).unionByName(run.refused.withColumn("status", F.lit("refused")), True)
 
 
 def summary_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every dumped property with a numeric code, each from a table of its own."""
     lines, target = SiteData(spark, data_dir).export_lines(), scratch_path(spark, "properties")
-    properties = [code for (code,) in lines.select("property_code").distinct().collect()]
-    return read_properties(spark, target, publish_properties(lines, properties, target).published)
+    return read_properties(spark, target, publish_properties(lines, target).published)

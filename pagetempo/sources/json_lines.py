@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from pagetempo.schema import EVENT_SCHEMA
 from pagetempo.session import default_settings
@@ -22,23 +23,42 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line, accepted = F.col("line"), F.col("status") == ACCEPTED
     end_mark = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit("["), line, F.lit(","), end_mark, F.lit("]"))
+    event = _typed(F.col("event"), EVENT_SCHEMA).withField("event_name", F.col("event.event_name").cast("string"))
     with default_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         return materialize(
             lines.withColumn("document", F.try_parse_json(wrapped))
-            .withColumn("event", F.try_variant_get("document", "$[0]", EVENT_SCHEMA.simpleString()))
+            .withColumn("event", F.try_variant_get("document", "$[0]", _untyped(EVENT_SCHEMA).simpleString()))
             .withColumn("status", _status(end_mark))
-            .withColumns({"event": F.when(accepted, F.col("event")), "line": F.when(~accepted, line)})
+            .withColumns({"event": F.when(accepted, event), "line": F.when(~accepted, line)})
             .drop("document")
         )
 
 
+def _untyped(kind: DataType) -> DataType:
+    """The same nesting, with every single value left as the JSON has it."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _untyped(field.dataType)) for field in kind])
+    return ArrayType(_untyped(kind.elementType)) if isinstance(kind, ArrayType) else VariantType()
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    """Text must be a JSON string, and a number must be spelled as one. A plain cast would take 12.7 or true too."""
+    if isinstance(kind, StructType):
+        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _typed(element, kind.elementType))
+    text = value.cast("string")
+    return F.when(F.schema_of_variant(value) == "STRING", text) if kind == StringType() else text.try_cast(kind)
+
+
 def _status(end_mark: Column) -> Column:
     line, event = F.col("line"), F.col("event")
     time, second = (F.try_variant_get("document", path, "string") for path in ("$[0].event_timestamp", "$[1]"))
     return (
         F.when(line.isNull() | (F.trim(line) == ""), "blank")
         .when(event.isNull() | ~second.eqNullSafe(end_mark), "not_object")
-        .when(event["event_name"].isNull(), "no_name")
+        .when(event["event_name"].cast("string").isNull(), "no_name")
         .when(time.isNotNull() & ~(time.rlike(r"\A[+-]?[0-9]+\z") & time.try_cast("long").isNotNull()), "bad_time")
         .otherwise(ACCEPTED)
     )
