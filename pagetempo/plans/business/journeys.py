@@ -98,15 +98,16 @@ def return_rates(events: DataFrame, thresholds: DataFrame) -> DataFrame:
     """New visitors by the week of their first visit and the rating of their first LCP, and their later activity."""
     cohort = ["cohort_week", "rating"]
     timed = flatten(events, VISITOR, "event_name", "event_time")
-    weeks = (
-        having(timed, VISITOR, "event_time")
+    weeks = materialize(
+        having(timed, "event_time")
         .groupBy(VISITOR, monday_of(day_of("event_time")).alias("week"))
         .agg(F.bool_or(F.col("event_name") == "first_visit").alias("is_first"))
     )
     one_row_per_week = Window.partitionBy(VISITOR)
     first_lcp = having(session_groups(events), VISITOR).groupBy(VISITOR).agg(earliest_lcp()["lcp"].alias("lcp"))
     active = (
-        weeks.withColumn("cohort_week", F.min(F.when(F.col("is_first"), F.col("week"))).over(one_row_per_week))
+        having(weeks, VISITOR)
+        .withColumn("cohort_week", F.min(F.when(F.col("is_first"), F.col("week"))).over(one_row_per_week))
         .where(F.col("week") >= F.col("cohort_week"))
         .join(with_lcp_rating(first_lcp, thresholds), VISITOR, "left")
         .fillna({"rating": "unmeasured"})
@@ -115,7 +116,7 @@ def return_rates(events: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
     # Each week with activity also stands for the empty weeks that follow it.
     in_order = Window.partitionBy(*cohort).orderBy("active_week")
-    last_week = weeks_between("cohort_week", overall(timed, day_of(F.max("event_time"))))
+    last_week = weeks_between("cohort_week", overall(weeks, F.max("week")))
     spans = active.withColumn("last_week", last_week).withColumns(
         {
             "cohort_size": F.first("count").over(in_order),

@@ -18,8 +18,10 @@ from pagetempo.sources.tables import VersionedTable
 RANK_ACCURACY = 1000
 # 2^15 registers give distinct counts a standard error of 0.6%.
 LOG_REGISTERS = 15
-# Counts of frequent items are off by less than 0.05% of the total.
-TRACKED_ITEMS = 10_000
+# Counts of frequent items are off by less than 0.2% of the total.
+TRACKED_ITEMS = 1500
+# The sketches of a million reading tasks are merged a thousand at a time.
+SKETCH_LANES = 1000
 # The values in one bucket of a digest differ by less than 1.1%.
 DIGEST_BUCKETS_PER_DOUBLING = 64
 
@@ -129,15 +131,21 @@ def frequent_bad_targets(events: DataFrame, thresholds: DataFrame, share: float
     """Every element with at least `share` of a metric's bad reports, and none with less than half that share.
 
     Each task keeps a frequent-items sketch per metric, so selectors are never shuffled, however many there are.
+    The tasks' sketches are merged in lanes first, and only one sketch per lane reaches a metric's last task.
     """
     flat = flatten(events, "event_name", "debug_target", "metric_value", named=METRICS)
     reports = with_limits(flat.withColumnRenamed("event_name", "metric_name"), thresholds)
     value = in_summary_units(F.col("metric_name"), F.col("metric_value"))
     bad = reports.where((F.col("debug_target") != "") & is_finite("metric_value") & (value > F.col("good_max")))
-    leaders = F.call_function("approx_top_k", F.col("debug_target"), F.lit(round(2 / share)), F.lit(TRACKED_ITEMS))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("debug_target"), F.lit(TRACKED_ITEMS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_ITEMS))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(round(2 / share)))
     return (
-        bad.groupBy("metric_name")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_bad_reports"))
+        bad.withColumn("lane", F.spark_partition_id() % SKETCH_LANES)
+        .groupBy("metric_name", "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("reports"))
+        .groupBy("metric_name")
+        .agg(leaders.alias("leaders"), F.sum("reports").alias("total_bad_reports"))
         .select("metric_name", F.inline("leaders").alias("debug_target", "bad_reports"), "total_bad_reports")
         .where(F.col("bad_reports") >= 0.75 * share * F.col("total_bad_reports"))
     )
