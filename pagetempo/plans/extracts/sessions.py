@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import engagement, in_summary_units, user_type
-from pagetempo.functions.numbers import money_sum, nearest_rank
-from pagetempo.functions.times import DAY, time_slot
+from pagetempo.functions.numbers import floor_divide, money_sum, nearest_rank
+from pagetempo.functions.times import MINUTE, time_slot
 from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup, with_group_totals
+from pagetempo.operators.ordered import with_sums_before
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.operators.summary import (
     group_name,
@@ -58,17 +59,20 @@ def session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_sessions(SiteData(spark, data_dir).daily_events())
 
 
-def nest_measurements(measurements: DataFrame, span: int = DAY) -> DataFrame:
+def nest_measurements(measurements: DataFrame, max_length: int | None = None) -> DataFrame:
     """One row per session and UTC day, holding its measurements in an array ordered by time and metric id.
 
-    An array is one value and has to fit in one task. If a session id is so widely shared that a day of it does
-    not, pass a shorter `span` in microseconds: the day is then spread over several rows, and nothing is cut off.
+    An array is one value and has to fit in one task, which a day of a widely shared session id may not. Given
+    `max_length`, a day is spread in order over rows of that many, numbered by `part` from 0, and nothing is cut off.
     """
+    keys = [SESSION, "day"]
+    if max_length:
+        ordered = measurements.withColumns({"place": F.struct("event_timestamp", "metric_id"), "one": F.lit(1)})
+        counted = with_sums_before(ordered, keys, "place", time_slot("event_timestamp", MINUTE), {"before": "one"})
+        measurements, keys = counted.withColumn("part", floor_divide(F.col("before"), max_length)), [*keys, "part"]
     element = F.struct("event_timestamp", "metric_id", "metric_name", "metric_value", "page_path")
-    return (
-        measurements.groupBy(SESSION, "day", *SESSION_LABELS, time_slot("event_timestamp", span).alias("slot"))
-        .agg(F.count("*").alias("measurement_count"), F.sort_array(F.collect_list(element)).alias("measurements"))
-        .drop("slot")
+    return measurements.groupBy(*keys, *SESSION_LABELS).agg(
+        F.count("*").alias("measurement_count"), F.sort_array(F.collect_list(element)).alias("measurements")
     )
 
 
@@ -82,6 +86,11 @@ def session_measurement_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest_measurements(SiteData(spark, data_dir).labelled_measurements("page_path"))
 
 
+def session_measurement_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's measurements of a day in numbered arrays of at most a hundred, however large the session is."""
+    return nest_measurements(materialize(SiteData(spark, data_dir).labelled_measurements("page_path")), max_length=100)
+
+
 def summarize_visitor_sessions(events: DataFrame) -> DataFrame:
     """A summary in which a session is a visitor and a session id together.
 
