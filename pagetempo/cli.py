@@ -13,17 +13,19 @@ from pagetempo.operators.validation import InvalidEventError
 from pagetempo.plans.alerts.limits import check_and_notify
 from pagetempo.plans.extracts.ingest import DumpStore, write_without_copies
 from pagetempo.plans.summary.backfill import backfill_summary
-from pagetempo.plans.summary.dashboard import publish_view, read_slice
+from pagetempo.plans.summary.dashboard import read_slice
 from pagetempo.plans.summary.erasure import erase_visitors, receipt_table
 from pagetempo.plans.summary.merge import IncrementalSummary
-from pagetempo.plans.summary.properties import publish_properties
+from pagetempo.plans.summary.properties import publish_properties, publish_property_shards
 from pagetempo.plans.summary.quarantine import publish_with_quarantine
 from pagetempo.plans.summary.rebuild import publish_summary
 from pagetempo.schema import DELIVERY_SCHEMA, DUMP_LINE_SCHEMA, ERASURE_REQUEST_SCHEMA
 from pagetempo.session import build_session
-from pagetempo.site_data import SiteData
+from pagetempo.site_data import SiteData, reading_summary
 from pagetempo.sources.export import read_declared, read_shards
 from pagetempo.sources.layouts import summary_table, table_by_metric, table_by_shard
+from pagetempo.streaming.handover import SummaryHandover
+from pagetempo.streaming.jobs import LiveJob
 from pagetempo.streaming.monitors import HourlyRatings, NewTargets, PoorShareAlerts
 from pagetempo.streaming.shards import DistinctEvents, LatestShards
 from pagetempo.streaming.summary import LiveSummary
@@ -57,7 +59,7 @@ def backfill(args: Namespace) -> None:
 def merge(args: Namespace) -> None:
     """Merge delivered shards into the summary at ROOT/summary, which the first run builds from all shards."""
     spark = build_session()
-    stored = IncrementalSummary(spark, args.root)
+    stored = IncrementalSummary(spark, args.root, args.name)
     if not stored.summary.exists():
         stored.build(_events(args))
     stored.merge(read_declared(spark, DELIVERY_SCHEMA, args.deliveries)).groupBy("change_type").count().show()
@@ -72,6 +74,14 @@ def erase(args: Namespace) -> None:
         print(folder)
 
 
+def forget(args: Namespace) -> None:
+    """Erase visitors from the tables that `merge` keeps under ROOT, and print the folders that must then be purged."""
+    spark = build_session()
+    requests = read_declared(spark, ERASURE_REQUEST_SCHEMA, args.requests)
+    for folder in IncrementalSummary(spark, args.root).erase(requests):
+        print(folder)
+
+
 def deduplicate(args: Namespace) -> None:
     """Replace a shard store with the shards, less their repeated rows."""
     write_without_copies(_events(args), table_by_shard(build_session(), args.shards))
@@ -85,8 +95,14 @@ def ingest(args: Namespace) -> None:
 
 def properties(args: Namespace) -> int:
     """Replace the summary table of each property under ROOT. Exits with 1 if a code was refused."""
-    lines = read_declared(build_session(), DUMP_LINE_SCHEMA, args.lines)
-    return 1 if publish_properties(lines, args.codes, args.root).refused else 0
+    spark, codes = build_session(), args.codes or None
+    if args.lines:
+        run = publish_properties(read_declared(spark, DUMP_LINE_SCHEMA, args.lines), args.root, codes)
+    else:
+        run = publish_property_shards(spark, args.store, args.root, codes)
+    if refused := run.refused.count():
+        print(f"Refused {refused} property codes that are not all digits; see {args.root}/refused.", file=sys.stderr)
+    return int(refused > 0)
 
 
 def read(args: Namespace) -> None:
@@ -95,28 +111,33 @@ def read(args: Namespace) -> None:
 
 
 def view(args: Namespace) -> None:
-    """Point a view in Spark's catalog at the summary table. Run it after each job that changes the table."""
-    publish_view(summary_table(build_session(), args.target), args.name)
+    """Give the summary table a name in Spark's catalog. From then on, every job that changes it updates that view."""
+    summary_table(build_session(), args.target, name=args.name).refresh_view()
 
 
 def alert(args: Namespace) -> None:
     """Check the metrics against their limits, and add the alerts that are not yet there to the outbox."""
     site = SiteData(build_session(), args.site)
-    check_and_notify(site.measurements(), site.thresholds(), table_by_metric(site.spark, args.outbox))
+    with reading_summary(site.spark, args.summary):
+        check_and_notify(site.measurements(), site.thresholds(), table_by_metric(site.spark, args.outbox), args.since)
 
 
 def live(args: Namespace) -> None:
     """Take new files into a live table under ROOT: those that are there now, or with --every until stopped."""
-    job = LIVE_JOBS[args.job](SiteData(build_session(), args.site), args.root)
-    if args.every:
-        job.follow(args.inbox, args.every).awaitTermination()
-    else:
-        job.catch_up(args.inbox)
+    _run_live(LIVE_JOBS[args.job](SiteData(build_session(), args.site), args.root), args)
+
+
+def handover(args: Namespace) -> None:
+    """Keep at ROOT/summary the summary of a shard store together with the streamed dates that the store lacks."""
+    spark = build_session()
+    _run_live(SummaryHandover(spark, args.root, table_by_shard(spark, args.shards)), args)
 
 
 def report(args: Namespace) -> None:
     """Run a named query on a site's folder."""
-    _deliver(named_queries()[args.name](build_session(), args.site), args.output)
+    spark = build_session()
+    with reading_summary(spark, args.summary):
+        _deliver(named_queries()[args.name](spark, args.site), args.output)
 
 
 def queries(_: Namespace) -> None:
@@ -130,6 +151,13 @@ def _events(args: Namespace) -> DataFrame:
     return store.read() if store.exists() else read_shards(store.spark, args.source)
 
 
+def _run_live(job: LiveJob, args: Namespace) -> None:
+    if args.every:
+        job.follow(args.inbox, args.every).awaitTermination()
+    else:
+        job.catch_up(args.inbox)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -167,18 +195,24 @@ def _parser() -> argparse.ArgumentParser:
     on_problem.add_argument("--strict", action="store_true", help="fail on a repeated key or a malformed number")
     on_problem.add_argument("--quarantine", help="set events with such problems aside in this table")
     command(backfill, "source", "target")
-    command(merge, "source", "deliveries", "root")
+    command(merge, "source", "deliveries", "root").add_argument("--name", help="a view to keep current, as with 'view'")
+    command(forget, "requests", "root")
     command(erase, "requests", "shards", "target", "receipts")
     command(deduplicate, "source", "shards")
     command(ingest, "lines", "root")
-    command(properties, "lines", "root").add_argument("codes", nargs="+", help="numeric property codes")
     command(view, "target").add_argument("name", help="the view's name in SQL")
-    command(alert, "site", "outbox")
     command(queries)
 
     streaming = command(live, "site", "inbox", "root")
     streaming.add_argument("job", choices=LIVE_JOBS)
-    streaming.add_argument("--every", help="an interval such as '5 minutes'")
+    for options in (streaming, command(handover, "shards", "inbox", "root")):
+        options.add_argument("--every", help="an interval such as '5 minutes'")
+
+    several = command(properties, "root")
+    several.add_argument("codes", nargs="*", help="numeric property codes; without any, all that are found")
+    origin = several.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--lines", help=PATH_HELP["lines"])
+    origin.add_argument("--store", help="the events that 'ingest' stored, or a folder of <code>/events_* shards")
 
     reading, reporting = command(read, "target"), command(report, "site")
     reading.add_argument("metric")
@@ -187,6 +221,10 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("name", choices=named_queries(), metavar="name", help="see the command 'queries'")
     for options in (reading, reporting):
         options.add_argument("--output", help="a new folder for the whole result; without it, some rows are shown")
+    alerting = command(alert, "site", "outbox")
+    alerting.add_argument("--since", type=date.fromisoformat, help="the first morning to check; by default, all")
+    for options in (reporting, alerting):
+        options.add_argument("--summary", help="take measurements from this summary table instead of the daily events")
     return parser
 
 

@@ -1,5 +1,7 @@
 """Checking the metrics against the limits that the site set."""
 
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +41,19 @@ def notify(checks: DataFrame, outbox: VersionedTable) -> None:
     outbox.append(lookup(records, outbox.read(like=records).select(*CHECK_KEY), CHECK_KEY, "anti"))
 
 
-def check_and_notify(measurements: DataFrame, thresholds: DataFrame, outbox: VersionedTable) -> DataFrame:
-    """The daily job: run the checks, record their alerts, and return the checks."""
-    checks = materialize(daily_checks(measurements, thresholds))
+def check_and_notify(
+    measurements: DataFrame, thresholds: DataFrame, outbox: VersionedTable, since: date | None = None
+) -> DataFrame:
+    """The daily job: run the checks, record their alerts, and return the checks.
+
+    Given `since`, only that morning and later ones are checked, and a stored summary's older days are skipped.
+    """
+    if since:
+        # Whether an alert is new depends on the check of the morning before.
+        first_day = datetime.combine(since - timedelta(days=CHECKED_DAYS + 1), time(), UTC)
+        measurements = measurements.where(F.col("event_timestamp") >= first_day)
+    checks = daily_checks(measurements, thresholds)
+    checks = materialize(checks.where(F.col("run_date") >= since) if since else checks)
     notify(checks, outbox)
     return checks
 

@@ -1,16 +1,22 @@
-"""The folder that holds one site's export, its settings and its summary."""
+"""The folder that holds one site's export and its settings."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetempo.operators.measurements import from_summary, labelled_measurements_of, measurements_of
 from pagetempo.schema import TABLE_SCHEMAS
+from pagetempo.session import default_settings
 from pagetempo.sources.export import read_declared
 from pagetempo.sources.layouts import summary_table
-from pagetempo.sources.tables import VersionedTable
 
-SUMMARY_FOLDER = "web_vitals_summary"
+SUMMARY_SETTING = "pagetempo.summary"
+
+
+def reading_summary(spark: SparkSession, root: str | None) -> AbstractContextManager[None]:
+    """Within the block, reports take their measurements from the summary table at `root`, if one is given."""
+    return default_settings(spark, {SUMMARY_SETTING: root} if root else {})
 
 
 @dataclass(frozen=True)
@@ -48,20 +54,18 @@ class SiteData:
         return self._read("page_groups")
 
     def measurements(self) -> DataFrame:
-        """From the summary, if one is published in the folder as `web_vitals_summary`; else from the daily events."""
-        if self._summary.exists():
-            return from_summary(self._summary.read())
-        return measurements_of(self.daily_events())
+        """From the daily events, or from the stored summary if the session names one in `pagetempo.summary`."""
+        summary = self._summary()
+        return measurements_of(self.daily_events()) if summary is None else from_summary(summary)
 
     def labelled_measurements(self, *descriptive: str) -> DataFrame:
         """Like `measurements`, with the session labels and at least the named descriptive columns."""
-        if self._summary.exists():
-            return from_summary(self._summary.read())
-        return labelled_measurements_of(self.daily_events(), *descriptive)
+        summary = self._summary()
+        return labelled_measurements_of(self.daily_events(), *descriptive) if summary is None else from_summary(summary)
 
-    @property
-    def _summary(self) -> VersionedTable:
-        return summary_table(self.spark, f"{self.folder}/{SUMMARY_FOLDER}")
+    def _summary(self) -> DataFrame | None:
+        root = self.spark.conf.get(SUMMARY_SETTING, None)
+        return summary_table(self.spark, root).read() if root else None
 
     def _read(self, table: str) -> DataFrame:
         return read_declared(self.spark, TABLE_SCHEMAS[table], self.path(table))

@@ -11,6 +11,8 @@ from pagetempo.operators.summary import summarize, summarize_reports
 from pagetempo.operators.validation import valid_reports
 from pagetempo.plans.extracts.ingest import DumpStore
 from pagetempo.plans.summary.properties import property_table
+from pagetempo.plans.summary.stable_name import reader_figures
+from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table, table_by_metric, table_by_shard
 from pagetempo.streaming.visitors import LiveVisits
 from tests.builders import day, event, frame
@@ -52,6 +54,13 @@ def test_a_clean_store_can_be_summarised_read_and_erased_from(spark, run, tmp_pa
     assert_same_rows(spark.read.parquet(f"{tmp_path}/slice"), expected)
 
 
+def test_a_merged_summary_keeps_its_name_through_an_erasure(spark, run, stated):
+    run("merge --source {site}/daily_* --deliveries {site}/refresh_* --root {out} --name merged")
+    run("forget --requests {site}/erasure_* --root {out}")
+    expected = stated("summary_stable_name WHERE run_number = 3").drop("run_number")
+    assert_same_rows(reader_figures(spark, "merged"), expected)
+
+
 def test_a_view_shows_the_current_version_and_skips_other_days(spark, run, tmp_path):
     def rows(*times):
         return summarize(frame(spark, [event("LCP", 1, str(at), at=at) for at in times]))
@@ -64,7 +73,6 @@ def test_a_view_shows_the_current_version_and_skips_other_days(spark, run, tmp_p
     table.replace(rows(0, DAY))
     table.append(rows(DAY + 1), drop={f"event_day={day(1)}"})
     table.append(rows(None))
-    run("view vitals --target {out}")
     assert_same_rows(spark.table("vitals").drop("event_day"), rows(0, DAY + 1, None))
     one_day = spark.sql(f"SELECT metric_id FROM vitals WHERE event_day = DATE '{day(1)}'")
     assert tuples(one_day) == [(str(DAY + 1),)]
@@ -98,6 +106,12 @@ def test_live_command(spark, run, stated, tmp_path):
     assert_same_rows(LiveVisits(spark, str(tmp_path)).result(), stated("stream_visit_windows"))
 
 
+def test_handover_command(spark, run, stated, data_root, tmp_path):
+    table_by_shard(spark, f"{tmp_path}/shards").replace(SiteData(spark, f"{data_root}/sf0.001").daily_events())
+    run("handover --shards {out}/shards --inbox {site}/intraday_* --root {out}")
+    assert_same_rows(summary_table(spark, f"{tmp_path}/summary").read(), stated("stream_summary_handover"))
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

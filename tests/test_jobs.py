@@ -4,6 +4,7 @@ import json
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagetempo.functions.times import DAY
 from pagetempo.operators.joins import BROADCAST_BYTES
@@ -18,14 +19,31 @@ from pagetempo.plans.summary.backfill import Backfill, backfill_summary
 from pagetempo.plans.summary.dashboard import read_slice
 from pagetempo.plans.summary.erasure import erase_visitors, receipt_table
 from pagetempo.plans.summary.merge import IncrementalSummary
-from pagetempo.plans.summary.properties import PropertyRun, publish_properties, read_properties
+from pagetempo.plans.summary.properties import (
+    publish_properties,
+    publish_property_shards,
+    read_properties,
+    refused_table,
+    report_on,
+)
 from pagetempo.plans.summary.quarantine import publish_with_quarantine
 from pagetempo.plans.summary.rebuild import publish_summary, rebuild_summary
 from pagetempo.schema import DELIVERY_SCHEMA, DUMP_LINE_SCHEMA, ERASURE_REQUEST_SCHEMA, INTRADAY_SCHEMA, SESSION_LABELS
-from pagetempo.site_data import SiteData
+from pagetempo.site_data import SiteData, reading_summary
 from pagetempo.sources.json_lines import parse_lines
-from pagetempo.sources.layouts import summary_table, table_by_metric, table_by_shard
-from tests.builders import day, event, frame, instant, measurement, measurements, param, thresholds, write_file
+from pagetempo.sources.layouts import summary_table, table_by_metric, table_by_property, table_by_shard
+from tests.builders import (
+    day,
+    event,
+    frame,
+    instant,
+    measurement,
+    measurements,
+    param,
+    thresholds,
+    write_file,
+    write_site,
+)
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.odd_site import dumped
 
@@ -78,27 +96,32 @@ def test_a_slice_opens_only_its_days_and_checks_the_columns(spark, tmp_path):
         read_slice(table, "LCP", day(1), day(2))
 
 
-def test_reports_read_a_published_summary_instead_of_the_events(spark, odd_site, tmp_path):
-    shutil.copy(f"{odd_site}/metric_thresholds.parquet", tmp_path)
-    publish_summary(SiteData(spark, odd_site).daily_events(), f"{tmp_path}/web_vitals_summary")
-    for report in (rating_distribution, audience_cube):
-        assert_same_rows(report(spark, str(tmp_path)), run_sql(odd_site, f"SELECT * FROM ${report.__name__}"))
+def test_reports_read_a_stored_summary_only_when_asked(spark, odd_site, tmp_path):
+    site = write_site(tmp_path)
+    shutil.copy(f"{odd_site}/metric_thresholds.parquet", site)
+    publish_summary(SiteData(spark, odd_site).daily_events(), f"{site}/web_vitals_summary")
+    with reading_summary(spark, f"{site}/web_vitals_summary"):
+        for report in (rating_distribution, audience_cube):
+            assert_same_rows(report(spark, site), run_sql(odd_site, f"SELECT * FROM ${report.__name__}"))
+    assert rating_distribution(spark, site).isEmpty()
 
 
 def test_a_backfill_resumes_without_touching_finished_days(spark, tmp_path, fail_commit):
     rows = [event("LCP", 1, str(number), at=number * DAY) for number in range(5)]
     events = frame(spark, [*rows, event("CLS", 1, "timeless", at=None), event("first_visit", 1, at=9 * DAY)])
     table = summary_table(spark, f"{tmp_path}/summary")
-    with Backfill(events, table) as attempt:
-        days = attempt.pending_days()
-        attempt.publish(days[:2])
-        fail_commit("summary")
-        with pytest.raises(InterruptedError):
-            attempt.publish(days[2:])
+    attempt = Backfill(events, table)
+    days = attempt.pending_days()
+    attempt.publish(days[:2])
+    fail_commit("summary")
+    with pytest.raises(InterruptedError):
+        attempt.publish(days[2:])
+    assert not table.retired_folders()
     assert tuples(table.read(), "metric_id", "user_type") == [("0", "New user"), ("1", "New user")]
 
     finished = set(table.version().folders)
-    backfill_summary(events, table, days_per_commit=1)
+    unreadable = events.where(F.raise_error("The resumed run read the events.").isNull())
+    backfill_summary(unreadable, summary_table(spark, table.root), days_per_commit=1)
     assert finished < set(table.version().folders)
     assert_same_rows(table.read(), summarize(events))
     complete = table.version()
@@ -129,6 +152,59 @@ def test_a_merge_equals_a_rebuild_even_after_a_stop(spark, tmp_path, fail_commit
     assert stored.merge(deliveries).isEmpty() and stored.summary.version() == merged
 
 
+def delivery(spark, number: int, *rows: dict):
+    return frame(spark, [{**row, "delivered_at": instant(number)} for row in rows], DELIVERY_SCHEMA)
+
+
+def test_an_older_delivery_changes_nothing_and_a_name_follows_every_run(spark, tmp_path, fail_commit):
+    def run() -> IncrementalSummary:
+        return IncrementalSummary(spark, f"{tmp_path}/my tables", "followed")
+
+    run().build(frame(spark, [event("CLS", 1, "a", 0.5)]))
+    fail_commit("summary")
+    with pytest.raises(InterruptedError):
+        run().merge(delivery(spark, 2, event("CLS", 1, "a", 0.2)))
+    assert tuples(spark.table("followed"), "metric_value") == [(0.5,)]
+    older = delivery(spark, 1, event("CLS", 1, "a", 0.9), event("CLS", 1, "b", 0.9))
+    assert tuples(run().merge(older), "change_type", "metric_value") == [("update", 0.2)]
+    assert run().merge(older).isEmpty() and tuples(spark.table("followed"), "metric_value") == [(0.2,)]
+
+
+def test_a_merge_opens_no_unrelated_day(spark, tmp_path, opened):
+    def shard(number: int, value: int) -> list[dict]:
+        sessions = (number * 86_400, 50 * 86_400)
+        return [event("INP", session, f"on day {number}", value, at=number * DAY) for session in sessions]
+
+    stored = IncrementalSummary(spark, str(tmp_path))
+    stored.build(frame(spark, shard(0, 1) + shard(1, 1) + shard(2, 1)))
+    opened.clear()
+    assert stored.merge(delivery(spark, 0, *shard(1, 2))).count() == 2
+    # The session that never ends is looked at in every shard, for its labels.
+    others = {path.split("/write=")[1].split("/", 1)[1] for path in opened if not path.endswith("sessions=50")}
+    assert others == {"shard=20240305/sessions=1", f"event_day={day(1)}"}
+
+
+@pytest.mark.parametrize("through", ["the merge's tables", "a shard store"])
+def test_an_erased_visitor_does_not_return(spark, tmp_path, through):
+    staying = [event("LCP", 1, "a", 1000), event("LCP", 1, "far", at=9 * DAY)]
+    leaving = [event("LCP", 1, "a", 9000, visitor="gone"), event("first_visit", 1, at=DAY, visitor="gone")]
+    requests = frame(spark, [{"request_id": 1, "user_pseudo_id": "gone"}], ERASURE_REQUEST_SCHEMA)
+    stored, events = IncrementalSummary(spark, str(tmp_path)), frame(spark, staying + leaving)
+    stored.build(events)
+    if through == "a shard store":
+        shards = table_by_shard(spark, f"{tmp_path}/shards")
+        shards.replace(events)
+        erase_visitors(requests, shards, stored.summary, receipt_table(spark, f"{tmp_path}/receipts"))
+    else:
+        assert stored.erase(requests) and stored.parts.read().where("user_pseudo_id = 'gone'").isEmpty()
+    assert_same_rows(stored.summary.read(), summarize(frame(spark, staying)))
+
+    late = event("LCP", 1, "a", 2000)
+    stored.merge(delivery(spark, 0, staying[0], leaving[0], late))
+    assert_same_rows(stored.summary.read(), summarize(frame(spark, [*staying, late])))
+    assert_same_rows(publish_summary(events, stored.summary.root), summarize(frame(spark, staying)))
+
+
 @pytest.mark.parametrize(("stop_at", "broadcast_bytes"), [("receipts", BROADCAST_BYTES), ("shards", 0)])
 def test_erasure_corrects_shared_sessions(spark, tmp_path, monkeypatch, fail_commit, stop_at, broadcast_bytes):
     monkeypatch.setattr("pagetempo.operators.joins.BROADCAST_BYTES", broadcast_bytes)
@@ -166,13 +242,56 @@ def test_a_property_run_replaces_only_the_named_numeric_properties(spark, tmp_pa
         text = json.dumps(dumped(event("LCP", 1, metric_id)))
         return dump(spark, *((code, "events_20240304", text) for code in ("1", "01", "X-1")))
 
-    run = publish_properties(lines("old"), ["1", "01", "X-1", "../1"], str(tmp_path))
-    assert run == PropertyRun(published=["01", "1"], refused=["../1", "X-1"])
-    publish_properties(lines("new"), ["1"], str(tmp_path))
+    run = publish_properties(lines("old"), str(tmp_path), ["1", "01", "X-1", "../1"])
+    assert run.published == ["01", "1"] and tuples(run.refused) == [("../1",), ("X-1",)]
+    publish_properties(lines("new"), str(tmp_path), ["1", "X-1"])
+    assert_same_rows(refused_table(spark, str(tmp_path)).read(), run.refused)
     stored = read_properties(spark, str(tmp_path), run.published)
     assert tuples(stored, "property_code", "metric_id") == [("01", "old"), ("1", "new")]
 
 
+@pytest.mark.parametrize("layout", ["folders", "store"])
+def test_properties_run_over_nested_shards(spark, tmp_path, layout):
+    shards = {
+        ("1", "events_20240304"): [event("LCP", 1, "a", 1000), event("first_visit"), event("scroll")],
+        ("1", "events_intraday_20240305"): [event("LCP", 2, "b", 3000, at=DAY)],
+        ("1", "users_20240304"): [event("LCP", 3, "stray", 9000)],
+        ("2", "events_20240304"): [event("CLS", 1, "a", 0.1, at=None)],
+        ("3", "events_20240304"): [event("scroll")],
+        ("x", "events_20240304"): [event("LCP")],
+    }
+    store, target = f"{tmp_path}/events_store", f"{tmp_path}/tables"
+    for (code, name), rows in shards.items():
+        if layout == "folders":
+            write_file(tmp_path / "events_store" / code / name / "part.parquet", rows)
+        else:
+            origin = {"property_code": F.lit(code), "shard_name": F.lit(name)}
+            table_by_property(spark, store).append(frame(spark, rows).withColumns(origin))
+    assert tuples(report_on(publish_property_shards(spark, store, target), target)) == [
+        ("1", "published", 2, 4, 2, 2, 1, 0, "20240305", 3.0),
+        ("2", "published", 1, 1, 1, 1, 0, 0, None, None),
+        ("3", "published", 1, 1, 0, 0, 0, 0, None, None),
+        ("x", "refused", *[None] * 8),
+    ]
+    before = set(read_properties(spark, target, "12").inputFiles())
+    publish_property_shards(spark, store, target, ["2"])
+    assert {"code=2" in name for name in before ^ set(read_properties(spark, target, "12").inputFiles())} == {True}
+
+
+def test_dumped_values_of_the_wrong_type_read_as_null(spark):
+    # These values are wrong on purpose, but for the last of each field.
+    values = [
+        {"string_value": 5, "int_value": 12.7, "double_value": True},
+        {"string_value": [1], "int_value": True, "double_value": "much"},
+        {"string_value": {"a": 1}, "int_value": "12.7", "double_value": [1.5]},
+        {"string_value": "5", "int_value": "-12", "double_value": 0.1},
+    ]
+    line = json.dumps({"event_name": "a", "user_pseudo_id": [1], "event_params": [{"value": one} for one in values]})
+    parsed = parse_lines(dump(spark, ("1", "events_20240304", line))).first().event
+    assert parsed.user_pseudo_id is None
+    assert [tuple(entry.value) for entry in parsed.event_params] == [(None,) * 4] * 3 + [("5", -12, None, 0.1)]
+
+
 def test_ingest_restores_dumped_events_exactly_and_only_once(spark, odd_site, tmp_path):
     events = SiteData(spark, odd_site).refresh_events().drop("delivered_at").where("event_name IS NOT NULL")
     texts = [json.dumps(dumped(row)) for row in records(events)]
@@ -216,6 +335,15 @@ def test_an_alert_is_recorded_once(spark, tmp_path):
     assert tuples(outbox.read(), "run_date", "metric_name") == [(day(1), "LCP"), (day(2), "LCP")]
 
 
+def test_checking_only_recent_mornings_gives_the_same_checks(spark, tmp_path):
+    rows = measurements(spark, [measurement("LCP", value, n * DAY) for n, value in [(1, 9.0), (8, 9.0), (19, 1.0)]])
+    every, recent = (
+        check_and_notify(rows, thresholds(spark), table_by_metric(spark, f"{tmp_path}/{since}"), since)
+        for since in (None, day(9))
+    )
+    assert_same_rows(recent, every.where(F.col("run_date") >= day(9)))
+
+
 def test_a_sample_is_a_fair_and_repeatable_tenth_of_whole_sessions(spark, large_shop, tmp_path):
     events, extract = SiteData(spark, large_shop).daily_events(), summary_table(spark, str(tmp_path))
     draw = write_session_sample(events.repartition(3), extract)
