@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagetempo.llm.arrays import bounds_of, run_bounds, spread, steps
-from pagetempo.llm.frames import batch_udf, bounded_sample, join_side, shuffle_width, uniform
+from pagetempo.llm.frames import attach, batch_udf, bounded_sample, join_side, shuffle_width, uniform
 from pagetempo.llm.vectors import as_matrix, is_usable, unit_rows
 from pagetempo.operators.joins import lookup
+from pagetempo.operators.ordered import top_per_group
 from pagetempo.sources.scratch import materialize
 
 LLOYD_STEPS, MAX_DEPTH = 10, 12
@@ -95,14 +96,16 @@ def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> tup
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """The tree and the stored `rows` (`vec_id`, `embedding`, `leaf`).
+    """The tree, all stored `rows` (`vec_id`, `embedding`, `leaf`), and the `candidates` for the best `max_k` of them.
 
-    Leaf i has the slots from `slots[i]` to `slots[i + 1]`, as many as it has rows, and each `shard_rows` slots are
+    Leaf i has the slots from `slots[i]` to `slots[i + 1]`, one for each candidate, and each `shard_rows` slots are
     a shard. So small leaves share a shard, and a crowded leaf spreads over many.
     """
 
     tree: KMeansTree
     rows: DataFrame
+    candidates: DataFrame
+    max_k: int
     slots: np.ndarray
     shard_rows: int
 
@@ -112,11 +115,13 @@ class TreeIndex:
         Gives `query_id`, `rank`, `vec_id`, `score` and `leaf`. A query is no neighbour of itself, ties go to the
         smaller id, and more leaves are visited if these hold too few rows. With all leaves the search is exact.
         """
+        if k > self.max_k:
+            raise ValueError(f"This index was built for at most {self.max_k} neighbours.")
         trips = materialize(self._trips(queries, k, visits))
         # A shard that many queries visit is copied into lanes, so both sides of a task stay small.
         lanes = join_side(trips.groupBy("shard").agg(F.ceil(F.count("*") / self.shard_rows).alias("lanes")))
         asking = lookup(trips, lanes, ["shard"]).withColumn("lane", F.pmod(F.xxhash64("query_id"), F.col("lanes")))
-        offered = lookup(self.rows.withColumn("shard", self._shard()), lanes, ["shard"]).withColumn(
+        offered = lookup(self.candidates.withColumn("shard", self._shard()), lanes, ["shard"]).withColumn(
             "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
         )
         width, cell, tasks = self.tree.width, ("shard", "lane"), shuffle_width(trips)
@@ -207,6 +212,7 @@ def _scan_leaves(asked: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Tabl
 
 def build_index(
     embeddings: DataFrame,
+    max_k: int = 100,
     max_sample: int = 50_000,
     branching: int = 16,
     leaf_size: int = 48,
@@ -231,8 +237,20 @@ def build_index(
 
     distinct = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     rows = materialize(distinct.withColumn("leaf", batch_udf(file, "int")("embedding")))
-    sizes = dict(rows.groupBy("leaf").count().collect())
-    return TreeIndex(tree, rows, bounds_of([sizes.get(leaf, 0) for leaf in range(len(tree.leaves))]), shard_rows)
+    candidates = _first_copies(rows, max_k + 1)
+    sizes = dict(candidates.groupBy("leaf").count().collect())
+    slots = bounds_of([sizes.get(leaf, 0) for leaf in range(len(tree.leaves))])
+    return TreeIndex(tree, rows, candidates, max_k, slots, shard_rows)
+
+
+def _first_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Of equal vectors, the `most` with the smallest ids. As ties go to those, no search can return another."""
+    sameness = {"hash": F.xxhash64("embedding")}
+    common = join_side(rows.groupBy(sameness["hash"].alias("hash")).count().where(F.col("count") > most))
+    if common.isEmpty():
+        return rows
+    firsts = top_per_group(attach(rows, common, sameness, "semi"), ["embedding"], ["vec_id"], most, "copy")
+    return attach(rows, common, sameness, "anti").union(materialize(firsts.drop("copy")))
 
 
 def nearest_neighbours(index: TreeIndex, is_query: Column, k: int, recall: float = 0.95) -> DataFrame:

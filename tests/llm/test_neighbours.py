@@ -41,11 +41,13 @@ def test_clustered_vectors_of_unequal_length_need_few_leaves(spark):
     assert recall(index.search(queries, 10, visits).collect(), exhaustive(vectors, range(0, 3000, 10), 10)) >= 0.9
 
 
-def test_ties_in_a_crowded_leaf_go_to_the_smallest_ids(spark):
+@pytest.mark.parametrize("max_k, candidates", [(100, 300), (5, 206)])
+def test_ties_in_a_crowded_leaf_go_to_the_smallest_ids(spark, max_k, candidates):
     random = np.random.default_rng(1)
     vectors = dict(enumerate(random.normal(0, 0.1, (300, 33)).tolist()))
     vectors |= dict.fromkeys(range(0, 300, 3), random.standard_normal(33).tolist())
-    index = build_index(frame(spark, list(vectors.items()), EMBEDDINGS), shard_rows=16)
+    index = build_index(frame(spark, list(vectors.items()), EMBEDDINGS), max_k, shard_rows=16)
+    assert index.slots[-1] == candidates
     found = nearest_neighbours(index, F.col("vec_id") % 6 == 0, 5)
     assert sorted(map(tuple, found.collect())) == exhaustive(vectors, range(0, 300, 6), 5)
 
