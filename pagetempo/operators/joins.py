@@ -53,18 +53,23 @@ def with_limits(rows: DataFrame, thresholds: DataFrame, how: str = "inner") -> D
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], **totals: tuple[Callable[[Column], Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    small_slice: Column | None = None,
+    **totals: tuple[Callable[[Column], Column], Column],
 ) -> DataFrame:
     """Put aggregates of each group on all its rows, as a window would, without bringing the group to one task.
 
     Each total is (function, expression), the function being `min`, `max` or a sum. Rows must be distinct and
     keys not null. A group is cut into slices by a hash of the row, and only one line per slice meets in a window.
     The hash takes in every column, so both sides of the join read the same shuffle and the input is computed once.
+
+    Hashing leaves a small group as many slices as rows. Where the number `small_slice` is not null, it is the slice.
     """
     # A sum of doubles may change in its last bits when a lost task is run again, and must not change slices then.
     row_hash = F.xxhash64(*(F.isnull(name) if kind == "double" else name for name, kind in rows.dtypes))
     # With the keys mixed in, this one number decides nearly every comparison in the join's sort.
-    row_slice = F.xxhash64(*keys, F.pmod(row_hash, F.lit(pieces_per_group(rows))))
+    row_slice = F.xxhash64(*keys, F.coalesce(F.lit(small_slice), F.pmod(row_hash, F.lit(pieces_per_group(rows)))))
     sliced, slice_key = shuffled_into(rows, "_slice", row_slice, keys), ["_slice", *keys]
     per_slice = sliced.groupBy(*slice_key).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     group = Window.partitionBy(*keys)

@@ -101,10 +101,16 @@ def label_counts() -> list[Column]:
 
 
 def with_session_labels(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Put `user_type` and `session_engagement` on every group, however many groups a session has."""
+    """Put `user_type` and `session_engagement` on every group, however many groups a session has.
+
+    A session is hot because its id is frozen and lives on. So only groups from outside a session's first hour are
+    spread by hash. The others stay together, a quarter of an hour at a time.
+    """
+    age = F.try_subtract(F.unix_seconds("event_timestamp"), F.col(SESSION))
     flagged = with_group_totals(
         groups,
         [SESSION, *within],
+        small_slice=F.when(age.between(0, 3599), F.floor(age / 900)),
         user_type=(F.max, marks_new_user()),
         session_engagement=(F.max, marks_engagement()),
     )

@@ -95,6 +95,11 @@ def test_no_shuffle_brings_the_hot_key_to_one_task(hot_rows, name):
     assert max(map(max, shuffles)) < 0.12 * max(map(sum, shuffles))
 
 
+def test_ordinary_sessions_are_not_salted(spark, shop):
+    sizes = sorted(map(sum, shuffle_sizes(final_plan(summarize(SiteData(spark, shop).daily_events())))))
+    assert sizes[0] + sizes[1] < 0.15 * sizes[-1]
+
+
 def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(hot_rows):
     joined = lookup(hot_rows, hot_rows.groupBy("key").count(), ["key"])
     assert "skew=true" in final_plan(joined.groupBy("key").sum("metric_value", "count")).toString()
