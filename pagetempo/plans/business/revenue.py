@@ -125,13 +125,17 @@ def _with_uncertainty(strata: DataFrame) -> DataFrame:
             "residual": F.try_divide("revenue_gap", weight) - F.try_divide(_pooled("revenue_gap"), _pooled(weight)),
         }
     )
-    by_chance = F.col("freedom") * F.col("noise")
-    beyond_chance = F.greatest(F.sum(weight * F.col("residual") ** 2 - by_chance), F.lit(0.0))
-    spread = F.try_divide(beyond_chance + F.sqrt(2 * F.sum(by_chance**2)), F.sum(weight * F.col("freedom")))
-    effect = F.zeroifnull(F.try_divide(F.sum("revenue_gap"), F.sum(weight))) ** 2
-    site = overall(compared, F.struct(F.coalesce(spread, effect).alias("spread"), effect.alias("effect")))
+    deviations = compared.groupBy("page_group").agg(
+        F.sum(weight * F.col("residual")).alias("deviation"),
+        F.sum(weight * F.col("freedom")).alias("leverage"),
+        F.nullifzero(F.sum(weight * F.col("freedom") * F.col("noise"))).alias("by_chance"),
+    )
+    groups, by_chance = F.count("by_chance"), F.col("by_chance")
+    beyond_chance = F.greatest(F.sum(F.col("deviation") ** 2 / by_chance) - groups, F.lit(0.0))
+    spread = overall(deviations, (beyond_chance + F.sqrt(2 * groups)) / F.sum(F.col("leverage") ** 2 / by_chance))
+    effect = overall(strata, F.zeroifnull(F.try_divide(F.sum("revenue_gap"), F.sum(weight))) ** 2)
     others = (_pooled(weight) - weight + PRIOR_WEIGHT) ** 2 + _pooled(weight**2) - weight**2
-    misfit = site["spread"] * others + site["effect"] * PRIOR_WEIGHT**2
+    misfit = F.coalesce(spread, effect) * others + effect * PRIOR_WEIGHT**2
     return compared.withColumns({"gap_variance": weight * F.col("noise"), "misfit": misfit})
 
 

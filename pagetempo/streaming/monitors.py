@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import RATINGS, in_summary_units, rating
 from pagetempo.functions.numbers import is_finite
-from pagetempo.functions.times import DAY, HOUR, MINUTE, shifted, slot_start
+from pagetempo.functions.times import HOUR, MINUTE, shifted, slot_start
 from pagetempo.operators.events import flatten
 from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup, with_limits
