@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagetempo.operators.parted_summary import PartedSummary, shard_reports
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table, table_by_shard
-from pagetempo.sources.scratch import Workspace, scratch_path
+from pagetempo.sources.scratch import Workspace, scratch_path, session_workspace
 
 
 class IncrementalSummary(PartedSummary):
@@ -37,7 +37,7 @@ class IncrementalSummary(PartedSummary):
             recent = F.col("delivered_at") >= F.timestamp_micros(F.lit(min(due.values())))
             parts = self.parts_of(shard_reports(deliveries.where(recent & wanted)))
             self.parts.append(parts, drop=self.partitions_in(due), delivered=applied | due)
-        return self.catch_up(Workspace(self._spark))
+        return self.catch_up(session_workspace(self._spark))
 
     def erase(self, requests: DataFrame) -> list[str]:
         """Take the requesting visitors out for good, and return the retired folders that still hold their data."""

@@ -1,8 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
-import functools
 import re
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +45,28 @@ class Workspace:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
-@functools.cache
-def _session_workspace(spark: SparkSession) -> Workspace:
-    return Workspace(spark)
+_session_workspaces: dict[SparkSession, Workspace] = {}
+_session_workspaces_lock = threading.Lock()
+
+
+def session_workspace(spark: SparkSession) -> Workspace:
+    """The working space that results lie in until `release_scratch` or the end of the application."""
+    with _session_workspaces_lock:
+        if spark not in _session_workspaces:
+            _session_workspaces[spark] = Workspace(spark)
+        return _session_workspaces[spark]
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Free what the session's jobs have stored so far. For long-lived sessions, once their results are consumed."""
+    with _session_workspaces_lock:
+        if workspace := _session_workspaces.pop(spark, None):
+            workspace.remove()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path for data that lasts as long as the application."""
-    return _session_workspace(spark).new_path(name)
+    return session_workspace(spark).new_path(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,7 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Use it before several branches read a costly result, which Spark would otherwise compute for each. Each then
     reads only its own columns, and the planner knows the result's real size when it decides what to broadcast.
     """
-    return _session_workspace(rows.sparkSession).materialize(rows)
+    return session_workspace(rows.sparkSession).materialize(rows)
 
 
 class LoopState:

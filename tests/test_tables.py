@@ -12,7 +12,7 @@ from pagetempo.plans.summary.rebuild import publish_summary
 from pagetempo.site_data import SiteData
 from pagetempo.sources.changes import with_removals
 from pagetempo.sources.folders import NULL_PARTITION, Folder
-from pagetempo.sources.scratch import LoopState, Workspace, materialize, shared_folder
+from pagetempo.sources.scratch import LoopState, Workspace, materialize, release_scratch, shared_folder
 from pagetempo.sources.tables import CROWDED_FOLDERS, VersionedTable
 from tests.compare import tuples
 
@@ -137,6 +137,13 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert lasting.exists() and not passing.exists()
 
 
+def test_a_session_can_free_its_own_results_and_go_on(spark):
+    other = spark.newSession()
+    lasting, passing = (first_file(materialize(session.range(3))) for session in (spark, other))
+    release_scratch(other)
+    assert lasting.exists() and not passing.exists() and numbers(materialize(other.range(2))) == [0, 1]
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     loop = LoopState()
     first = loop.store(spark.range(3))
