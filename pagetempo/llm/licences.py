@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.llm.frames import attach, document_key, join_side
-from pagetempo.llm.licence_texts import known_texts
+from pagetempo.llm.licence_texts import LONG_LICENCE_DIGESTS, known_texts
 from pagetempo.operators.joins import lookup
 
 # Spellings that mean the same in a licence, each with the one that replaces it.
@@ -66,26 +66,31 @@ def with_digest(rows: DataFrame) -> DataFrame:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(`licence`, `text`) of the built-in wordings and notices."""
-    texts = json.dumps([{"licence": licence, "text": text} for licence, text in known_texts()])
-    return spark.tvf.inline(F.from_json(F.lit(texts), "array<struct<licence string, text string>>"))
+    """(`licence`, `digest`) of the built-in wordings and notices, and of the long licences known by digest alone."""
+    texts = _literal_table(spark, known_texts(), "text")
+    return with_digest(texts).union(_literal_table(spark, LONG_LICENCE_DIGESTS, "digest"))
+
+
+def _literal_table(spark: SparkSession, pairs: list[tuple[str, str]], value: str) -> DataFrame:
+    rows = json.dumps([dict(zip(("licence", value), pair)) for pair in pairs])
+    return spark.tvf.inline(F.from_json(F.lit(rows), f"array<struct<licence string, {value} string>>"))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """(`licence`, `text`) of the files in a folder, such as the SPDX texts. A file's name, less `.txt`, names it."""
-    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
-    return spark.read.text(folder, wholetext=True).select(name.alias("licence"), F.col("value").alias("text"))
+    """(`licence`, `digest`) of the files in a folder, such as the SPDX texts. A file's name, less `.txt`, names it."""
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "").alias("licence")
+    return with_digest(spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text")))
 
 
 def with_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add the sorted `licences` of `catalogue` (`licence`, `text`) that each `text` holds, and their `matches`.
+    """Add the sorted `licences` of `catalogue` (`licence`, `digest`) that each `text` holds, and their `matches`.
 
     A match gives the `licence`, the `scope` (`text`, `paragraph` or `line`), the `first` such unit, counted from 1,
     and the number of `occurrences`. Null, blank and unmatched texts have empty lists. If two licences have one
     canonical form, both match. Every row stays, repeated or not, and columns of these two names are replaced.
     """
     key = document_key()
-    digests = join_side(with_digest(catalogue.select("licence", "text")).dropna().distinct())
+    digests = join_side(catalogue.select("licence", "digest").dropna().distinct())
     cuts = docs.select(*(value.alias(name) for name, value in key.items()), F.explode(_cuts()).alias("scope", "units"))
     # A text that has only one paragraph or line is already looked up as a whole.
     several = cuts.where((F.col("scope") == "text") | (F.size("units") > 1))

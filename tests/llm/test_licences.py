@@ -1,7 +1,10 @@
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from pagetempo.llm.licence_texts import WORDINGS
-from pagetempo.llm.licences import known_licences, read_licences, with_digest, with_licences
+from pagetempo.llm.licences import known_licences, read_licences, with_licences
 from pagetempo.llm.queries import corpus_table, licence_findings
 from tests.llm.corpus import bag, frame, odd_documents, prose, with_clashes
 
@@ -52,6 +55,17 @@ def test_the_corpus_against_a_plain_search(spark, shop):
         assert row.licences == sorted({NOTICES[line] for line in row.text.split("\n") if line in NOTICES})
 
 
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2.0-only": "GPL-2", "GPL-3.0-only": "GPL-3", "MPL-2.0": "MPL-2.0"}
+    paths = {licence: Path("/usr/share/common-licenses", name) for licence, name in files.items()}
+    if not all(path.exists() for path in paths.values()):
+        pytest.skip("This system keeps no copies of the licences.")
+    texts = [(path.read_text().upper().replace("LICENSE", "Licence"), licence) for licence, path in paths.items()]
+    texts += [("".join(text.partition("END OF TERMS AND CONDITIONS")[:2]), licence) for text, licence in texts]
+    scanned = with_licences(frame(spark, [(1, text, None, licence) for text, licence in texts]), known_licences(spark))
+    assert all((row.source, "text", 1, 1) in map(tuple, row.matches) for row in scanned.collect())
+
+
 def test_a_catalogue_of_files(spark, tmp_path):
     for name, text in {"Mine-1.0.txt": "Do as\nyou like.", "Twin.txt": "Do as you like!", "Blank.txt": "--"}.items():
         (tmp_path / name).write_text(text)
@@ -63,7 +77,7 @@ def test_a_catalogue_of_files(spark, tmp_path):
 
 
 def test_built_in_licences_have_distinct_digests_and_need_no_python(spark):
-    digests = with_digest(known_licences(spark)).distinct()
+    digests = known_licences(spark).distinct()
     assert digests.groupBy("digest").count().where("count > 1 OR digest IS NULL").isEmpty()
     plan = digests._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ExistingRDD" not in plan
