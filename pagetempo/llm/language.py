@@ -162,7 +162,10 @@ def with_language(docs: DataFrame, network: ByteConvNet) -> DataFrame:
 def keep_identified(docs: DataFrame, network: ByteConvNet, min_score: float = 0.4) -> DataFrame:
     """The rows, unchanged, whose text is in a known language with at least this score.
 
-    The default keeps a text that is half in one language and half in another.
+    The default keeps a text that is half in one language and half in another. A network that knows no language
+    has nothing to judge by, and rejects only the texts that are null or have no letter.
     """
+    if not network.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     judged = with_language(docs.select(F.struct("*").alias("row"), "text"), network)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

@@ -48,6 +48,8 @@ def test_too_little_to_learn_from(spark, rows, expected):
     unsure = fit_language_network(frame(spark, rows))
     assert with_language(frame(spark, [(1, "text")]), unsure).first().lang_pred == expected
     assert with_language(frame(spark, []), unsure).collect() == []
+    kept = keep_identified(frame(spark, [(1, "text"), (2, "123"), (3, None)]), unsure)
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_gradients_match_finite_differences():
