@@ -8,18 +8,17 @@ from pagetempo.operators.events import flatten
 from pagetempo.operators.joins import lookup
 from pagetempo.site_data import SiteData
 from pagetempo.sources.json_lines import ACCEPTED, parse_lines
-from pagetempo.sources.layouts import table_by_shard
+from pagetempo.sources.layouts import table_by_property, table_by_shard
 from pagetempo.sources.scratch import scratch_path
-from pagetempo.sources.tables import VersionedTable, folder_safe
+from pagetempo.sources.tables import VersionedTable
 
 
 class DumpStore:
     """Typed `events` by property and shard, and a `quarantine` of the lines that could not be read."""
 
     def __init__(self, spark: SparkSession, root: str):
-        levels = {"property": folder_safe(F.col("property_code")), "shard": folder_safe(F.col("shard_name"))}
-        self.events = VersionedTable(spark, f"{root}/events", levels)
-        self.quarantine = VersionedTable(spark, f"{root}/quarantine", levels)
+        self.events = table_by_property(spark, f"{root}/events")
+        self.quarantine = table_by_property(spark, f"{root}/quarantine")
 
     def load(self, lines: DataFrame) -> None:
         """Store every line as an event or, with its text and the reason, in the quarantine.
