@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pagetempo.functions.times import DAY, HOUR
+from pagetempo.functions.times import DAY
 from pagetempo.operators.events import flatten
 from pagetempo.operators.summary import summarize
 from pagetempo.plans.extracts.sessions import nest_measurements, unnest_measurements
@@ -115,8 +115,10 @@ def test_a_parameter_is_its_first_entry_even_if_that_is_empty(spark):
     assert values == [1.0, None, None, 5.0, None]
 
 
-def test_nested_measurements_unnest_to_themselves_at_any_span(spark, odd_site):
+def test_nested_measurements_unnest_to_themselves_at_any_length(spark, odd_site):
     flat = SiteData(spark, odd_site).labelled_measurements("page_path")
-    for span in (DAY, HOUR):
-        unnested = unnest_measurements(nest_measurements(flat, span))
+    for max_length in (None, 3):
+        nested = nest_measurements(flat, max_length)
+        unnested = unnest_measurements(nested).drop("part")
         assert_same_rows(unnested, flat.select(unnested.columns))
+        assert nested.where(F.size("measurements") > 3).isEmpty() == bool(max_length)
