@@ -18,25 +18,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetempo.llm.arrays import bounds_of, spread, steps
-from pagetempo.llm.frames import attach, batch_udf, shuffle_width
+from pagetempo.llm.frames import attach, batch_udf, join_side, shuffle_width
 from pagetempo.llm.tiles import roots_of, tiled, whole_tiles, with_component_ids
 from pagetempo.llm.vectors import as_matrix, is_usable, unit_rows
 from pagetempo.operators.joins import lookup
 from pagetempo.sources.scratch import materialize
 
-BLOCKS, CODEWORDS, MIN_BLOCK_WIDTH = 3, 256, 16
+BLOCKS, MIN_CODEWORDS, MIN_BLOCK_WIDTH = 3, 256, 16
+# A code has at least this many filters for each vector of a label, so that few are shared by chance.
+FILTERS_PER_VECTOR = 100
 # The share of vectors that pass some filter of one code. A lower one takes more codes, but fewer filters in all.
-PASSING_SHARE, CALIBRATION_PAIRS = 0.4, 4096
+PASSING_SHARE, CALIBRATION_PAIRS = 0.15, 4096
 VECTORS_PER_PASS = 512
 
 
 class CapFilters:
     """As many product codes as it takes for a pair at `min_cosine` to share no filter with chance `miss_rate`.
 
-    The codes are random, so that chance depends on the pair's angle alone and is measured on random pairs.
+    The codes share their codewords, and each shuffles and mirrors the coordinates in its own way. All that is
+    random, so the chance depends on the pair's angle alone and is measured on random pairs.
     """
 
-    def __init__(self, width: int, min_cosine: float, miss_rate: float, seed: int):
+    def __init__(self, width: int, min_cosine: float, miss_rate: float, seed: int, vectors: int = 0):
         random = np.random.default_rng(seed)
         padded = BLOCKS * max(math.ceil(width / BLOCKS), MIN_BLOCK_WIDTH)
         self.rotation = np.linalg.qr(random.standard_normal((padded, width)))[0].T
@@ -45,23 +48,27 @@ class CapFilters:
             return unit_rows(random.standard_normal((count, length))).astype(np.float32)
 
         def new_code() -> tuple[np.ndarray, np.ndarray]:
-            codewords = directions(BLOCKS * CODEWORDS, padded // BLOCKS).reshape(BLOCKS, CODEWORDS, -1)
-            return random.permutation(padded).reshape(BLOCKS, -1), codewords / math.sqrt(BLOCKS)
+            return random.permutation(padded), random.choice(np.float32([-1, 1]), padded)
 
+        self.size = max(MIN_CODEWORDS, math.ceil((FILTERS_PER_VECTOR * vectors) ** (1 / BLOCKS)))
+        self.codewords = np.stack([directions(self.size, padded // BLOCKS).T / BLOCKS**0.5 for _ in range(BLOCKS)])
         trial, first, aside = new_code(), directions(CALIBRATION_PAIRS, padded), directions(CALIBRATION_PAIRS, padded)
         aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
         second = min_cosine * first + math.sqrt(1 - min_cosine**2) * aside
-        self.height = np.quantile(self.block_scores(first, trial).max(axis=2).sum(axis=0), 1 - PASSING_SHARE)
-        passed = [set(zip(*self.list_decode(side, trial))) for side in (first, second)]
-        shared = len({pair for pair, _ in passed[0] & passed[1]}) / CALIBRATION_PAIRS
+        passes, shared = list(steps(CALIBRATION_PAIRS, VECTORS_PER_PASS)), 0.0
+        highest = [self.block_scores(first[some], trial).max(axis=2).sum(axis=0) for some in passes]
+        self.height = np.quantile(highest, 1 - PASSING_SHARE)
+        for some in passes:
+            one, other = (set(zip(*self.list_decode(side[some], trial))) for side in (first, second))
+            shared += len({pair for pair, _ in one & other}) / CALIBRATION_PAIRS
         if shared < 0.01:
             raise ValueError(f"Vectors at cosine {min_cosine} are too far apart to be found by these filters.")
         self.codes = [new_code() for _ in range(math.ceil(math.log(miss_rate) / math.log1p(-shared)))]
 
-    @staticmethod
-    def block_scores(rotated: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    def block_scores(self, rotated: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """Inner products by block, vector and codeword. That with a filter is the sum of its three codewords'."""
-        return np.stack([rotated[:, columns] @ codewords.T for columns, codewords in zip(*code)])
+        order, signs = code
+        return (rotated.take(order, axis=1) * signs).reshape(len(rotated), BLOCKS, -1).swapaxes(0, 1) @ self.codewords
 
     def list_decode(self, rotated: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """All (vector, filter) above the height. A choice of codewords goes on while the best of the rest would do."""
@@ -76,7 +83,7 @@ class CapFilters:
             choices, places = spread(counts[vectors])
             vectors = vectors[choices]
             chosen = codewords[bounds_of(counts)[vectors] + places]
-            filters, left = filters[choices] * CODEWORDS + chosen, left[choices] - losses[vectors, chosen]
+            filters, left = filters[choices] * self.size + chosen, left[choices] - losses[vectors, chosen]
             vectors, filters, left = vectors[left >= 0], filters[left >= 0], left[left >= 0]
         return passing[vectors], filters
 
@@ -85,7 +92,7 @@ class CapFilters:
         rotated = (unit_rows(as_matrix(vectors, len(self.rotation))) @ self.rotation).astype(np.float32)
         decoded = [self.list_decode(rotated, code) for code in self.codes]
         owners = np.concatenate([found for found, _ in decoded])
-        filters = np.concatenate([found + number * CODEWORDS**BLOCKS for number, (_, found) in enumerate(decoded)])
+        filters = np.concatenate([found + number * self.size**BLOCKS for number, (_, found) in enumerate(decoded)])
         bounds = pa.array(bounds_of(np.bincount(owners, minlength=len(vectors))), pa.int32())
         return pa.ListArray.from_arrays(bounds, filters[np.argsort(owners, kind="stable")])
 
@@ -106,8 +113,6 @@ def embedding_groups(
     # Rows find their class again by 128 bits of hash, so that their vectors are shuffled only once.
     identity = {f"hash_{n}": F.when(usable, F.xxhash64(F.lit(n), "label", "embedding")) for n in range(2)}
     rows = embeddings.select("vec_id", "label", "embedding")
-    (width,) = rows.where(usable).agg(F.max(F.size("embedding"))).first()
-    filters = CapFilters(width or 1, min_cosine, miss_rate, seed)
     classes = materialize(
         rows.where(usable)
         .withColumns(identity)
@@ -115,6 +120,9 @@ def embedding_groups(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumns({"node": F.monotonically_increasing_id(), "scope": F.xxhash64("label", F.size("embedding"))})
     )
+    scopes = classes.groupBy("label", F.size("embedding").alias("width")).count()
+    width, vectors = scopes.agg(F.max("width"), F.max("count")).first()
+    filters = CapFilters(width or 1, min_cosine, miss_rate, seed, vectors or 0)
     found = materialize(_verified_links(classes, filters, min_cosine, part_rows))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = lookup(with_component_ids(classes, found.select("node", "root")), degrees, ["node"], "left")
@@ -138,29 +146,44 @@ def _passed(filters: CapFilters) -> Column:
 
 
 def _verified_links(classes: DataFrame, filters: CapFilters, min_cosine: float, part_rows: int) -> DataFrame:
-    """From each tile, (`node`, `links`, `root`) of its linked members. Vectors go only to filters that they share."""
+    """From each tile, (`node`, `links`, `root`) of its linked members.
+
+    Vectors go only to filters that they share, the fullest coming first. The first is a vector's home, and vectors
+    with one home need not meet again elsewhere. So a group of near copies is compared about once, not per filter.
+    """
     dealt = classes.select("node", "scope", "embedding").repartition(shuffle_width(classes), "node")
-    postings = materialize(dealt.select("node", "scope", _passed(filters).alias("filters"))).select(
-        "node", F.explode(F.transform("filters", lambda number: number.bitwiseXOR(F.col("scope")))).alias("bucket")
+    passed = materialize(dealt.select("node", "scope", _passed(filters).alias("filters")))
+    postings = passed.select("node", "scope", F.explode("filters").alias("filter")).select(
+        "node", F.col("filter").bitwiseXOR(F.col("scope")).alias("bucket")
+    )
+    shared = join_side(postings.groupBy("bucket").count().where(F.col("count") > 1))
+    route = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("order"), "bucket")))
+    routes = materialize(lookup(postings, shared, ["bucket"]).groupBy("node").agg(route.alias("route")))
+    stops = routes.select("node", F.col("route")[0].alias("home"), F.explode("route.bucket").alias("bucket"))
+    by_home = stops.groupBy("bucket", "home").count().groupBy("bucket")
+    sizes = join_side(
+        by_home.agg(F.sum("count").alias("count"), F.min(F.struct("home", "count")).alias("main"))
+        .withColumn("settled_home", F.nullif("main.home.bucket", "bucket"))
+        .withColumn("settled", F.nvl2("settled_home", "main.count", F.lit(0)))
+        .where(F.col("count") > F.col("settled"))
     )
-    sizes = materialize(postings.groupBy("bucket").count().where(F.col("count") > 1))
-    shared = lookup(postings, sizes, ["bucket"], "semi").groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-    entries = classes.select("node", "scope", "copies", "embedding").join(shared, "node")
+    calls = lookup(stops, sizes, ["bucket"]).withColumn("settled", F.equal_null("home.bucket", "settled_home"))
+    due = calls.groupBy("node").agg(F.collect_list(F.struct("bucket", "settled")).alias("due"))
+    entries = classes.join(due, "node").join(routes, "node").select("*", F.inline("due"))
+    earlier = F.slice("route.bucket", 1, F.array_position("route.bucket", F.col("bucket")).cast("int") - 1)
+    entries = entries.select("bucket", "settled", "node", "scope", "copies", "embedding", earlier.alias("earlier"))
     width = len(filters.rotation)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_verify_tiles(rows, bounds, width, min_cosine) for rows, bounds in whole_tiles(batches))
 
-    tiles = tiled(entries.withColumn("bucket", F.explode("buckets")), sizes, part_rows)
-    return tiles.mapInArrow(verify, "node long, links long, root long")
+    return tiled(entries, sizes, part_rows).mapInArrow(verify, "node long, links long, root long")
 
 
 def _verify_tiles(rows: pa.RecordBatch, bounds: np.ndarray, width: int, min_cosine: float) -> pa.RecordBatch:
     nodes, scopes, copies, sides = (rows[name].to_numpy() for name in ("node", "scope", "copies", "side"))
     units = unit_rows(as_matrix(rows["embedding"], width))
-    holders, buckets = spread(pc.list_value_length(rows["buckets"]).to_numpy())[0], rows["buckets"].flatten().to_numpy()
-    earlier = buckets < rows["bucket"].to_numpy()[holders]
-    holders, buckets = holders[earlier], buckets[earlier]
+    holders, buckets = spread(pc.list_value_length(rows["earlier"]).to_numpy())[0], rows["earlier"].flatten().to_numpy()
     links, roots = np.zeros(len(rows), np.int64), nodes.copy()
     for (start, end), (first, last) in zip(pairwise(bounds), pairwise(np.searchsorted(holders, bounds))):
         tile = slice(start, end)

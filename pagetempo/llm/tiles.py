@@ -21,17 +21,26 @@ def tiled(entries: DataFrame, sizes: DataFrame, part_rows: int) -> DataFrame:
     """Entries (`bucket`, `node`, ...) shuffled and sorted into tiles, given the `count` of each `bucket`.
 
     Two entries of a tile are to be compared if their `side`s add up to 0, which holds in exactly one tile for
-    any two entries of a bucket.
+    any two entries of a bucket. If entries are marked as `settled`, and `sizes` counts those under that name too,
+    a crowded bucket gets no tiles in which only they would meet.
     """
-    crowded = sizes.select("bucket", F.ceil(F.col("count") / part_rows).alias("parts")).where(F.col("parts") > 1)
-    parts = F.coalesce("parts", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), parts), F.col("other")
+    if "settled" not in entries.columns:
+        entries, sizes = entries.withColumn("settled", F.lit(False)), sizes.withColumn("settled", F.lit(0))
+    crowded = sizes.where(F.col("count") > part_rows).select(
+        "bucket",
+        F.ceil((F.col("count") - F.col("settled")) / part_rows).alias("open_parts"),
+        F.ceil(F.col("settled") / part_rows).alias("settled_parts"),
+    )
+    open_parts, settled_parts = F.coalesce("open_parts", F.lit(1)), F.coalesce("settled_parts", F.lit(0))
+    apart, draw, other = F.col("settled") & (settled_parts > 0), F.xxhash64("node"), F.col("other")
+    own = F.when(apart, open_parts + F.pmod(draw, settled_parts)).otherwise(F.pmod(draw, open_parts))
+    partners = F.when(apart, open_parts).otherwise(open_parts + settled_parts)
     tiles = (
         lookup(entries, join_side(crowded), ["bucket"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("tile", F.least(own, other) * parts + F.greatest(own, other))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("tile", F.greatest(own, other) * open_parts + F.least(own, other))
         .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("parts", "other")
+        .drop("settled", "open_parts", "settled_parts", "other")
     )
     dealt = tiles.repartition(shuffle_width(entries), "bucket", "tile")
     return dealt.sortWithinPartitions("bucket", "tile", "side", "node")

@@ -5,8 +5,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pagetempo.llm import cap_filters
 from pagetempo.llm.cap_filters import CapFilters, embedding_groups
 from pagetempo.llm.queries import EMBEDDING_DUPLICATES_SQL, embedding_duplicates
+from pagetempo.llm.tiles import tiled
 from pagetempo.llm.vectors import unit_rows
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import EMBEDDINGS, ODD_VECTORS, bag, frame, smallest_reachable, table, with_clashes
@@ -75,5 +77,13 @@ def test_pairs_at_the_threshold_share_a_filter(width):
     assert all(set(a) & set(b) for a, b in zip(one, other))
 
 
+def test_a_tight_group_is_compared_about_once_and_not_under_every_filter(spark, monkeypatch):
+    entries = []
+    monkeypatch.setattr(cap_filters, "tiled", lambda rows, *more: entries.append(rows.count()) or tiled(rows, *more))
+    crowd = turned(np.ones((200, 64)) / 8, 0.9995, np.random.default_rng(0))
+    groups = embedding_groups(frame(spark, [(n, vector, 0) for n, vector in enumerate(crowd.tolist())], EMBEDDINGS))
+    assert bag(groups.select("n_links", "component_id")) == {(199, 0): 200} and entries == [200]
+
+
 def test_no_vectors_give_no_groups(spark):
     assert embedding_groups(frame(spark, [], EMBEDDINGS)).count() == 0
