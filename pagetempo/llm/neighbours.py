@@ -9,11 +9,12 @@ Each vector gets one more coordinate that makes all of them equally long, so the
 with the largest inner product.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,10 @@ from pagetempo.operators.joins import lookup
 from pagetempo.operators.ordered import top_per_group
 from pagetempo.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 LLOYD_STEPS, MAX_DEPTH = 10, 12
-QUERIES_PER_PASS, PAIRS_PER_PASS = 128, 2**14
+QUERIES_PER_PASS, PAIRS_PER_PASS, TRIPS_PER_BATCH = 128, 2**14, 4096
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int32(), "score": pa.float64()})
 
 
@@ -145,6 +148,7 @@ class TreeIndex:
         while needed and visits < everything:
             recalls = np.array([(places <= visits).mean() for places in needed])
             if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall:
+                log.info("%d of %d leaves give a recall of %.3f.", visits, everything, recalls.mean())
                 break
             visits = math.ceil(visits * 1.05)
         return min(visits, everything)
@@ -155,31 +159,31 @@ class TreeIndex:
 
     def _trips(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """One row for each query and shard, with the `leaves` that the query visits there."""
-        tree, slots, shard_rows = self.tree, self.slots.tolist(), self.shard_rows
+        tree, slots, shard_rows = self.tree, self.slots, self.shard_rows
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for asked in (batch[some] for batch in batches for some in steps(len(batch), QUERIES_PER_PASS)):
-                vectors = as_matrix(asked["embedding"], tree.width)
-                routes = [_route(tree.best_bins(query), slots, shard_rows, k, visits) for query in vectors]
-                trips = asked.take(spread(np.array([len(stops) for stops in routes]))[0])
-                shards = pa.array([shard for stops in routes for shard in stops], pa.int64())
-                leaves = pa.array([some for stops in routes for some in stops.values()], pa.list_(pa.int32()))
-                yield trips.append_column("shard", shards).append_column("leaves", leaves)
+            for asked in batches:
+                for row, query in enumerate(as_matrix(asked["embedding"], tree.width)):
+                    shards, leaves = _stops(tree.best_bins(query), slots, shard_rows, k, visits)
+                    for some in steps(len(shards), TRIPS_PER_BATCH):
+                        trips = asked.take(np.full(len(shards[some]), row)).append_column("shard", shards[some])
+                        yield trips.append_column("leaves", leaves[some])
 
         asking = queries.select(F.col("query_id").cast("long"), F.slice("embedding", 1, tree.width).alias("embedding"))
         schema = f"query_id long, embedding {asking.dtypes[1][1]}, shard long, leaves array<int>"
         return asking.mapInArrow(route, schema)
 
 
-def _route(bins: Iterator[int], slots: list[int], shard_rows: int, k: int, visits: int) -> dict[int, list[int]]:
-    stops, rows = {}, 0
-    for visited, leaf in enumerate(bins):
-        if visited >= visits and rows > k:
-            break
-        rows += slots[leaf + 1] - slots[leaf]
-        for shard in range(slots[leaf] // shard_rows, (slots[leaf + 1] - 1) // shard_rows + 1):
-            stops.setdefault(shard, []).append(leaf)
-    return stops
+def _stops(bins: Iterator[int], slots: np.ndarray, shard_rows: int, k: int, visits: int) -> tuple[pa.Array, pa.Array]:
+    """The shards that a query goes to, and its leaves in each."""
+    visited, sizes = list(islice(bins, visits)), np.diff(slots)
+    while sizes[visited].sum() <= k and (leaf := next(bins, None)) is not None:
+        visited.append(leaf)
+    leaves = np.intersect1d(visited, np.flatnonzero(sizes)).astype(np.int32)
+    first = slots[leaves] // shard_rows
+    pieces, offsets = spread((slots[leaves + 1] - 1) // shard_rows - first + 1)
+    shards, counts = np.unique(first[pieces] + offsets, return_counts=True)
+    return pa.array(shards), pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), leaves[pieces])
 
 
 def _scan_leaves(asked: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Table:
