@@ -32,7 +32,7 @@ from pagetempo.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-LLOYD_STEPS, MAX_DEPTH = 10, 12
+LLOYD_STEPS, MAX_DEPTH, MIN_SHARD_ROWS = 10, 12, 512
 QUERIES_PER_PASS, PAIRS_PER_PASS, TRIPS_PER_BATCH = 128, 2**14, 4096
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int32(), "score": pa.float64()})
 
@@ -225,6 +225,8 @@ def build_index(
 ) -> TreeIndex:
     """Fit a tree to at most `max_sample` vectors, with about `leaf_size` of them per leaf, and file every vector.
 
+    A shard has `shard_rows` rows, or fewer if that would leave tasks without one.
+
     Rows whose `vec_id` is null, or whose `embedding` is null, empty, zero or not finite, take no part. An id counts
     once, with the smallest of its vectors. Shorter vectors count as filled up with zeros. Other columns are
     ignored, and an index of no rows finds nothing.
@@ -244,6 +246,7 @@ def build_index(
     candidates = _first_copies(rows, max_k + 1)
     sizes = dict(candidates.groupBy("leaf").count().collect())
     slots = bounds_of([sizes.get(leaf, 0) for leaf in range(len(tree.leaves))])
+    shard_rows = min(shard_rows, max(MIN_SHARD_ROWS, math.ceil(slots[-1] / shuffle_width(rows))))
     return TreeIndex(tree, rows, candidates, max_k, slots, shard_rows)
 
 
