@@ -7,9 +7,9 @@ documents, and Spark averages the copies several times per epoch.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetempo.llm.arrays import TextBlock, bounds_of, run_bounds, steps, text_blocks
+from pagetempo.llm.arrays import TextBlock, run_bounds, spread, steps, text_blocks
 from pagetempo.llm.frames import batch_udf, with_fields
 from pagetempo.sources.scratch import Workspace
 
@@ -25,9 +25,10 @@ from pagetempo.sources.scratch import Workspace
 BYTE_KINDS = bytes(0 if bytes([b]).isspace() else 1 if b > 127 or bytes([b]).isalnum() else 2 for b in range(256))
 # Id 0 stands beyond the ends of a text. Ids 1 to 31 are rare tokens of that many bytes, the last also of more.
 EDGE, LONG_TOKEN = 0, 31
-EMBEDDING_SIZE, HIDDEN_SIZE = 16, 32
-TOKENS_PER_PASS, COUNTING_BYTES = 4096, 2**23
-LEARNING_RATE, MAX_LOGIT = 0.1, 40.0
+EMBEDDING_SIZE, HIDDEN_SIZE, CLASSES = 16, 32, 20
+TOKENS_PER_PASS, COUNTING_BYTES = 8192, 2**23
+# Logits are in bits, since powers of two are the quickest to take.
+LEARNING_RATE, MAX_LOGIT, LEAST_CHANCE = 0.15, 60.0, 1e-37
 
 
 def tokenize(block: TextBlock) -> tuple[pa.Array, np.ndarray]:
@@ -78,26 +79,29 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
 class WindowNetwork:
     """Embeddings of `reach` tokens on each side, one hidden layer, and a softmax in two steps: class, then member.
 
-    All weights are views of one vector. The last hidden unit is always 1, so its weights are the output's biases.
-    They begin at the corpus frequencies: before any training, this is the unigram model.
+    Common tokens are in small classes, which keeps the second step short on average. All weights are views of one
+    vector. The last hidden unit is always 1, so its weights are the output's biases. They begin at the corpus
+    frequencies: before any training, this is the unigram model.
     """
 
     def __init__(self, vocabulary: Vocabulary, reach: int, seed: int):
-        self.vocabulary, self.reach = vocabulary, reach
-        self.classes = side = math.ceil(math.sqrt(len(vocabulary.counts)))
-        inputs = 2 * reach * EMBEDDING_SIZE
-        self._shapes = (side**2, EMBEDDING_SIZE), (inputs, HIDDEN_SIZE), (HIDDEN_SIZE, side), (side, HIDDEN_SIZE, side)
+        self.vocabulary, self.reach, counts = vocabulary, reach, vocabulary.counts + 0.01
+        reached = np.cumsum(np.sqrt(counts))
+        self._class_bounds = run_bounds(np.ceil(reached * CLASSES / reached[-1]))
+        self._class_of = spread(np.diff(self._class_bounds))[0].astype(np.uint8)
+        class_counts, inputs = np.bincount(self._class_of, counts), 2 * reach * EMBEDDING_SIZE
+        outputs = (len(class_counts), HIDDEN_SIZE), (len(counts), HIDDEN_SIZE)
+        self._shapes = (len(counts), EMBEDDING_SIZE), (inputs, HIDDEN_SIZE), *outputs
         self.weights = np.zeros(sum(map(math.prod, self._shapes)), np.float32)
         embeddings, hidden, to_class, to_member = self._layers(self.weights)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         hidden[:] = random.normal(0, inputs**-0.5, hidden.shape)
-        counts = np.pad(vocabulary.counts, (0, side**2 - len(vocabulary.counts))).reshape(side, side) + 0.01
-        to_class[-1] = np.log(counts.sum(axis=1) / counts.sum())
-        to_member[:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        to_class[:, -1] = np.log2(class_counts / counts.sum())
+        to_member[:, -1] = np.log2(counts / class_counts[self._class_of])
 
     def _layers(self, vector: np.ndarray) -> list[np.ndarray]:
-        bounds = pairwise(bounds_of([math.prod(shape) for shape in self._shapes]))
+        bounds = pairwise(accumulate(map(math.prod, self._shapes), initial=0))
         return [vector[start:end].reshape(shape) for (start, end), shape in zip(bounds, self._shapes)]
 
     def lay_out(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,46 +114,51 @@ class WindowNetwork:
     def predict(self, line: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
         """The log-probability of the token at each place. Given `gradient`, writes that of minus their sum into it."""
         embeddings, hidden, to_class, to_member = self._layers(self.weights)
-        order = np.argsort((line[places] // self.classes).astype(np.uint16), kind="stable")
-        places, rows = places[order], np.arange(len(places))
-        classes, members = np.divmod(line[places], self.classes)
-        groups = [(classes[start], slice(start, end)) for start, end in pairwise(run_bounds(classes).tolist())]
-        neighbours = line[places[:, None] + np.r_[-self.reach : 0, 1 : self.reach + 1]].astype(np.intp).ravel()
-        inputs = embeddings.take(neighbours, axis=0).reshape(len(places), -1)
+        classes = self._class_of.take(line.take(places))
+        order = np.argsort(classes, kind="stable")
+        classes, windows = classes[order], line.take(np.arange(-self.reach, self.reach + 1)[:, None] + places[order])
+        targets, neighbours = windows[self.reach], np.delete(windows, self.reach, axis=0).astype(np.intp)
+        inputs = embeddings.take(neighbours.T, axis=0).reshape(len(places), -1)
         state = np.tanh(inputs @ hidden)
         state[:, -1] = 1
-        odds = np.empty((2, len(places), self.classes), np.float32)
-        class_odds, member_odds = odds
-        np.matmul(state, to_class, out=class_odds)
-        for number, group in groups:
-            np.dot(state[group], to_member[number], out=member_odds[group])
-        np.exp(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
-        sums = odds @ np.ones(self.classes, np.float32)
+
+        learning = gradient is not None
+        if learning:
+            gradient.fill(0)
+            of_embeddings, of_hidden, of_class, of_member = self._layers(gradient)
+        chances, errors = _softmax(to_class, state, classes, of_class if learning else None)
+        edges = np.searchsorted(classes, np.arange(len(to_class) + 1, dtype=np.uint8)).tolist()
+        for (start, end), (low, high) in zip(pairwise(edges), pairwise(self._class_bounds.tolist())):
+            slope = of_member[low:high] if learning else None
+            chance, error = _softmax(to_member[low:high], state[start:end], targets[start:end] - low, slope)
+            chances[start:end] *= chance
+            if learning:
+                errors[start:end] += error
+        if learning:
+            errors *= 1 - state * state
+            of_hidden[:] = inputs.T @ errors
+            # Read as complex numbers, the errors are added to their embeddings two columns at a time.
+            seen, input_errors = neighbours.T.ravel(), (errors @ hidden.T).reshape(-1, EMBEDDING_SIZE)
+            for sums, terms in zip(of_embeddings.view(np.complex64).T, input_errors.view(np.complex64).T):
+                np.add.at(sums, seen, terms)
         result = np.empty(len(places))
-        result[order] = np.log(class_odds[rows, classes] / sums[0]) + np.log(member_odds[rows, members] / sums[1])
-        if gradient is not None:
-            odds *= 1 / sums[:, :, None]
-            class_odds[rows, classes] -= 1
-            member_odds[rows, members] -= 1
-            self._propagate(odds, groups, state, inputs, neighbours, gradient)
+        result[order] = np.log(np.maximum(chances, LEAST_CHANCE))
         return result
 
-    def _propagate(self, errors, groups, state, inputs, neighbours, gradient) -> None:
-        _, hidden, to_class, to_member = self._layers(self.weights)
-        of_embeddings, of_hidden, of_class, of_member = self._layers(gradient)
-        class_errors, member_errors = errors
-        of_class[:], of_member[:] = state.T @ class_errors, 0
-        state_errors = np.empty_like(state)
-        for number, group in groups:
-            np.dot(state[group].T, member_errors[group], out=of_member[number])
-            np.dot(member_errors[group], to_member[number].T, out=state_errors[group])
-        state_errors += class_errors @ to_class.T
-        state_errors *= 1 - state**2
-        of_hidden[:] = inputs.T @ state_errors
-        input_errors = (hidden @ state_errors.T).reshape(2 * self.reach, EMBEDDING_SIZE, -1)
-        by_offset = neighbours.reshape(len(state), -1).T.ravel()
-        for column in range(EMBEDDING_SIZE):
-            of_embeddings[:, column] = np.bincount(by_offset, input_errors[:, column].ravel(), len(of_embeddings))
+    def train(self, blocks: Iterable[TextBlock], tokens_per_step: int, seed: int) -> int:
+        """Run AdaGrad once over every token of these texts, and return how many there were."""
+        self.weights, random, seen = self.weights.copy(), np.random.default_rng(seed), 0
+        gradient, squares, step = np.ones((3, len(self.weights)), np.float32)
+        for tokens, bounds in map(tokenize, blocks):
+            line, places = self.lay_out(self.vocabulary.ids(tokens), bounds)
+            random.shuffle(places)
+            for some in steps(len(places), tokens_per_step):
+                self.predict(line, places[some], gradient)
+                squares += np.square(gradient, out=step)
+                np.divide(gradient, np.sqrt(squares, out=step), out=step)
+                self.weights -= np.multiply(step, LEARNING_RATE, out=step)
+            seen += len(places)
+        return seen
 
     def score(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of tokens, and the sum of their log-probabilities."""
@@ -164,6 +173,22 @@ class WindowNetwork:
         return lengths, np.bincount(np.repeat(np.arange(len(block)), lengths), scores, len(block)).astype(float)
 
 
+def _softmax(
+    weights: np.ndarray, state: np.ndarray, targets: np.ndarray, slope: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """Each target's probability. Given `slope`, fills it with the weights' gradient and returns the states' too."""
+    odds = weights @ state.T
+    np.exp2(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
+    sums, right = np.ones(len(odds), np.float32) @ odds, np.arange(len(targets)) + np.intp(len(targets)) * targets
+    chances = odds.take(right) / sums
+    if slope is None:
+        return chances, None
+    odds *= math.log(2) / sums
+    odds.ravel()[right] = math.log(2) * (chances - 1)
+    np.matmul(odds, state, out=slope)
+    return chances, odds.T @ weights
+
+
 def fit_window_network(
     docs: DataFrame,
     vocabulary_size: int = 4096,
@@ -187,21 +212,11 @@ def fit_window_network(
 
 
 def _train_copies(texts: DataFrame, network: WindowNetwork, tokens_per_step: int, seed: int) -> np.ndarray:
-    """Run AdaGrad in every task, and return the mean of the tasks' weights by the tokens that each saw."""
+    """Train a copy in every task, and return the mean of the tasks' weights by the tokens that each saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network.weights, random, seen = network.weights.copy(), np.random.default_rng(seed), 0
-        gradient, squares = np.zeros_like(network.weights), np.ones_like(network.weights)
-        for block in (block for batch in batches for block in text_blocks(batch["text"])):
-            tokens, bounds = tokenize(block)
-            line, places = network.lay_out(network.vocabulary.ids(tokens), bounds)
-            random.shuffle(places)
-            for some in steps(len(places), tokens_per_step):
-                network.predict(line, places[some], gradient)
-                squares += gradient**2
-                network.weights -= LEARNING_RATE * gradient / np.sqrt(squares)
-            seen += len(places)
-        if seen:
+        blocks = (block for batch in batches for block in text_blocks(batch["text"]))
+        if seen := network.train(blocks, tokens_per_step, seed):
             yield pa.record_batch({"tokens": [seen], "weights": [network.weights.tobytes()]})
 
     copies = texts.mapInArrow(train, "tokens long, weights binary").rdd

@@ -51,7 +51,7 @@ def test_tokens_of_unseen_text_are_predicted_from_either_side(network):
 
 
 def test_the_hidden_token_is_not_seen_so_its_alternatives_add_up_to_one(network):
-    windows = np.array([[33, 44, hidden, 45, 36] for hidden in range(network.classes**2)])
+    windows = np.array([[33, 44, hidden, 45, 36] for hidden in range(len(network.vocabulary.counts))])
     assert np.exp(network.predict(windows.ravel(), np.arange(len(windows)) * 5 + 2)).sum() == pytest.approx(1, 1e-5)
 
 
