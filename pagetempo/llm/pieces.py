@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole texts, without a shuffle.
 
 A task cuts its texts wherever no piece can span the cut, searches the transducer once for each distinct segment,
-and puts the ids together with Arrow.
+and puts the ids together with Arrow. Results leave the task about a megabyte at a time.
 """
 
 from collections.abc import Iterator
@@ -10,14 +10,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pagetempo.llm.arrays import TextBlock, bounds_of, portions, text_slices
-from pagetempo.llm.frames import batch_udf
+from pagetempo.llm.arrays import TextBlock, bounds_of, portions
 from pagetempo.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from pagetempo.llm.transducer import Normaliser, PieceTransducer
 
-SLICE_BYTES, SLICE_IDS = 2**21, 2**20
+BYTES_PER_SLICE, IDS_PER_SLICE = 2**19, 2**17
 CACHED_PAIRS, CACHED_SEGMENTS, LONGEST_CACHED = 2**16, 2**17, 64
 # Python's stand-ins for bytes that are no UTF-8, each of which decodes to the replacement character.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
@@ -28,67 +28,91 @@ def read_piece_model(spark: SparkSession, path: str) -> PieceModel:
     return PieceModel.parse(bytes(spark.read.format("binaryFile").load(path).first()["content"]))
 
 
-def encode(text: Column | str, model: PieceModel) -> Column:
-    """The ids of a text's pieces. A null gives null, and an empty text no ids."""
-    normalise, transducer = Normaliser(model), PieceTransducer(model)
+def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Replace `text` by its piece `ids`, their number `n_tokens`, and `round_trip`: whether they decode to it exactly.
 
-    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    They do unless the normaliser changes the text, as it does a `▁`. A null text has null ids, and an empty one
+    none. Every row stays, with its other columns; those of these three names are replaced.
+    """
+    normalise, transducer, decode = Normaliser(model), PieceTransducer(model), _Decoder(model)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grammar = lru_cache(CACHED_PAIRS)(transducer.grammar)
 
         def search(segment: bytes) -> bytes:
             return np.array(transducer.shortest_path(segment.decode(), grammar), np.int32).tobytes()
 
         recall = lru_cache(CACHED_SEGMENTS)(search)
-
-        def encode_slice(texts: pa.Array) -> pa.Array:
-            block = TextBlock.of(pa.array([normalise(one or "") for one in texts.to_pylist()], pa.large_string()))
+        for rows in _slices(batches, "text", pc.binary_length, BYTES_PER_SLICE):
+            texts = rows["text"].to_pylist()
+            block = TextBlock.of(pa.array([normalise(text or "") for text in texts], pa.large_string()))
             segments, bounds = block.cut(transducer.gaps(block.data))
             coded = segments.to_arrow().dictionary_encode()
             paths = [(recall if len(one) <= LONGEST_CACHED else search)(one) for one in coded.dictionary.to_pylist()]
-            ids = TextBlock.of(pa.array(paths, pa.large_binary()).take(coded.indices))
-            offsets = pa.array(ids.bounds[bounds] // 4, pa.int32())
-            return pa.ListArray.from_arrays(offsets, ids.data.view(np.int32), mask=texts.is_null())
-
-        for batch in batches:
-            yield pa.concat_arrays([encode_slice(texts) for texts in text_slices(batch, SLICE_BYTES)])
+            packed = TextBlock.of(pa.array(paths, pa.large_binary()).take(coded.indices))
+            offsets = pa.array(packed.bounds[bounds] // 4, pa.int32())
+            ids = pa.ListArray.from_arrays(offsets, packed.data.view(np.int32), mask=rows["text"].is_null())
+            same = pa.array([decoded == text for decoded, text in zip(decode(ids), texts)])
+            counted = rows.append_column("ids", ids).append_column("n_tokens", ids.value_lengths())
+            yield counted.append_column("round_trip", same).drop_columns("text")
 
-    return batch_udf(encode_batches, "array<int>")(text)
+    return _exchange(docs, "text", encode, "ids array<int>, n_tokens int, round_trip boolean")
 
 
-def decode(ids: Column | str, model: PieceModel) -> Column:
-    """The text that these ids spell: the encoded text after normalisation, in which a `▁` has become a space.
+def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """Replace `ids` by the `text` that they spell. Every row stays, with its other columns.
 
     A null list gives null. Control pieces spell nothing, null ids and ids outside the model spell its sign for the
     unknown, and a byte that is not part of a character becomes U+FFFD.
     """
-    kinds = np.array([kind for _, _, kind in model.pieces])
-    unknown, sounds = kinds.tolist().index(UNKNOWN), kinds != CONTROL
-    spellings = [_spelling(text, kind, model) for text, _, kind in model.pieces]
-    drops_space = (kinds == NORMAL) & (model.adds_prefix or model.squeezes_spaces)
-    # The second half of the table is for the piece that opens a text, without the space that the normaliser added.
-    openings = [spelling.removeprefix(b" ") if drops else spelling for spelling, drops in zip(spellings, drops_space)]
-    table = pa.array(spellings + openings, pa.large_binary())
-    continues, invalid = np.array([b"\x80" <= spelling < b"\xc0" for spelling in spellings]), spellings.index(b"\xff")
-
-    def decode_slice(lists: pa.Array) -> pa.Array:
-        bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        numbers = lists.flatten().fill_null(unknown).to_numpy()
-        numbers = np.where((numbers >= 0) & (numbers < len(kinds)), numbers, unknown)
+    decoder = _Decoder(model)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches, "ids", pc.list_value_length, IDS_PER_SLICE):
+            yield rows.append_column("text", pa.array(decoder(rows["ids"]), pa.string())).drop_columns("ids")
+
+    return _exchange(encoded, "ids", decode, "text string")
+
+
+def _exchange(rows: DataFrame, column: str, step, new_columns: str) -> DataFrame:
+    """Run a step that replaces a column by new ones. The others travel under plain names, which `mapInArrow` needs."""
+    added = StructType.fromDDL(new_columns)
+    given = rows.drop(*added.names)
+    plain = given.toDF(*(name if name == column else f"other_{place}" for place, name in enumerate(given.columns)))
+    result = plain.mapInArrow(step, StructType([*plain.drop(column).schema, *added]))
+    return result.toDF(*given.drop(column).columns, *added.names)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], column: str, length, budget: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[start:end] for start, end in portions(length(batch[column]).fill_null(0).to_numpy(), budget))
+
+
+class _Decoder:
+    """The lexicon read backwards: a table of what each id spells."""
+
+    def __init__(self, model: PieceModel):
+        kinds = np.array([kind for _, _, kind in model.pieces])
+        spellings = [_spelling(text, kind, model) for text, _, kind in model.pieces]
+        drops_space = (kinds == NORMAL) & (model.adds_prefix or model.squeezes_spaces)
+        # The table's second half is for the piece that opens a text, without the space that the normaliser added.
+        openings = [one.removeprefix(b" ") if drops else one for one, drops in zip(spellings, drops_space)]
+        self._table, self._sounds = pa.array(spellings + openings, pa.large_binary()), kinds != CONTROL
+        self._continues = np.array([b"\x80" <= one < b"\xc0" for one in spellings])
+        self._unknown, self._invalid = kinds.tolist().index(UNKNOWN), spellings.index(b"\xff")
+
+    def __call__(self, lists: pa.Array) -> list[str | None]:
+        bounds, size = bounds_of(lists.value_lengths().fill_null(0).to_numpy()), len(self._sounds)
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
         # A character cannot run across a control piece.
-        numbers[1:][continues[numbers[1:]] & ~sounds[numbers[:-1]]] = invalid
-        spoken = np.append(np.flatnonzero(sounds[numbers]), len(numbers))
+        ids[1:][self._continues[ids[1:]] & ~self._sounds[ids[:-1]]] = self._invalid
+        spoken = np.append(np.flatnonzero(self._sounds[ids]), len(ids))
         firsts = spoken[np.searchsorted(spoken, bounds[:-1])]
-        numbers[firsts[firsts < bounds[1:]]] += len(kinds)
-        spelled = TextBlock.of(table.take(numbers))
+        ids[firsts[firsts < bounds[1:]]] += size
+        spelled = TextBlock.of(self._table.take(ids))
         texts = TextBlock(spelled.data, spelled.bounds[bounds]).to_arrow().to_pylist()
-        return pa.array(list(map(_as_text, texts)), pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
-
-    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            slices = portions(pc.list_value_length(lists).fill_null(0).to_numpy(), SLICE_IDS)
-            yield pa.concat_arrays([decode_slice(lists[start:end]) for start, end in slices])
-
-    return batch_udf(decode_batches, "string")(ids)
+        return [_as_text(text) if given else None for text, given in zip(texts, lists.is_valid().to_pylist())]
 
 
 def _spelling(text: str, kind: int, model: PieceModel) -> bytes:

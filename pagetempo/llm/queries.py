@@ -11,7 +11,7 @@ from pagetempo.llm.language import fit_language_network, with_language
 from pagetempo.llm.licences import known_licences, with_licences
 from pagetempo.llm.mixing import cyclic_weights, measure, plan_mix, with_copies
 from pagetempo.llm.neighbours import build_index, nearest_neighbours
-from pagetempo.llm.pieces import decode, encode, read_piece_model
+from pagetempo.llm.pieces import encode_texts, read_piece_model
 from pagetempo.llm.pseudo_likelihood import fit_window_network, with_pseudo_likelihood
 from pagetempo.llm.quality import score_quality
 from pagetempo.llm.simhash import simhash_groups
@@ -53,12 +53,8 @@ def piece_model_path(tokenizer_dir: str | None = None) -> str:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to its very text."""
-    model = read_piece_model(spark, piece_model_path())
-    encoded = corpus_table(spark, data_dir, "documents").select("doc_id", "text", encode("text", model).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode("ids", model))
-    return decoded.select(
-        "doc_id", "ids", F.array_size("ids").alias("n_tokens"), F.equal_null("decoded", "text").alias("round_trip")
-    )
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, read_piece_model(spark, piece_model_path()))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,9 +67,8 @@ class PieceTransducer:
         self._scores, self._remembers = {text: score for _, text, score in pieces}, model.merges_pairs
         self._fallback_weight = FALLBACK_PENALTY - min(self._scores.values(), default=0.0)
         if model.merges_pairs:
-            self._histories = {text: history for text in self._scores if (history := self._history(text))}
-            pieces = [(number, text, 0.0) for number, text, _ in pieces if text in self._histories]
-            self._fallback_weight = 0.0
+            pieces = [(number, text, 0.0) for number, text, _ in pieces if self._history(text)]
+            self._fallback_weight, self._histories = 0.0, {}
         # A state of the lexicon maps characters to next states, and None to the arc that ends a piece.
         self._start = {}
         self._inside_piece = np.zeros((256, 256), bool)
@@ -100,7 +99,8 @@ class PieceTransducer:
 
     def grammar(self, left: str, right: str) -> float:
         """The weight of `right` after `left`: infinite if BPE would merge across them before both are built."""
-        lefts, rights = (iter(self._histories.get(piece) or [(piece, piece, NEVER)]) for piece in (left, right))
+        known = self._histories
+        lefts, rights = (iter(known.get(one) or known.setdefault(one, self._history(one))) for one in (left, right))
         (_, tail, left_next), (head, _, right_next) = next(lefts), next(rights)
         while True:
             # Of merges with equal scores, the leftmost is made first.

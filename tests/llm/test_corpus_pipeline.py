@@ -41,4 +41,4 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
-    assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens"] and result.count() == 0
+    assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "round_trip"] and result.count() == 0

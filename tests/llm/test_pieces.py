@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 
 from pagetempo.llm.piece_model import BPE, UNIGRAM, PieceModel
-from pagetempo.llm.pieces import decode, encode, read_piece_model
+from pagetempo.llm.pieces import decode_ids, encode_texts, read_piece_model
 from pagetempo.llm.queries import corpus_table, piece_model_path, sentence_pieces
 from tests.llm.corpus import ODD_TEXTS, frame, odd_documents, with_clashes
 
@@ -64,21 +64,21 @@ def test_odd_texts_encode_as_in_the_library_and_come_back(spark, library, model)
     texts = noise(" \n\r=-.aet▁é漢😀\U000e0001", 1500) + noise(pieces, 1500)
     texts += [" " * n for n in range(70)] + ["<s><0x41>"]
     docs = with_clashes(frame(spark, list(enumerate(texts)) + odd_documents()), "ids")
-    ids = encode("text", model)
-    rows = docs.withColumn("ids", ids).withColumn("decoded", decode("ids", model)).collect()
-    assert len(rows) == len(texts) + len(odd_documents())
+    encoded = encode_texts(docs.withColumn("given", docs.text), model)
+    rows = decode_ids(encoded.withColumn("pieces", encoded.ids), model).collect()
+    assert len(rows) == len(texts) + len(odd_documents()) and {row["a.b c"] for row in rows} == {"mine"}
     for row in rows:
-        assert row.ids == (None if row.text is None else library.encode(row.text))
-        assert row.decoded == (row.text and row.text.replace("▁", " "))
-    assert frame(spark, []).select(decode(ids, model)).collect() == []
-    assert frame(spark, [(1, None), (2, "")]).select(decode(ids, model)).collect() == [(None,), ("",)]
+        assert row.pieces == (None if row.given is None else library.encode(row.given))
+        assert row.text == (row.given and row.given.replace("▁", " ")) and row.round_trip == (row.text == row.given)
+    for few in ([], [(1, None), (2, "")]):
+        assert decode_ids(encode_texts(frame(spark, few), model), model).select("doc_id", "text").collect() == few
 
 
 def test_any_ids_decode_as_in_the_library(spark, library, model):
     draw = random.Random(0)
     lists = [draw.choices([0, 1, 2, 35, 28705, *range(130, 300, 7)], k=draw.randrange(6)) for _ in range(2000)]
     rows = frame(spark, [(ids,) for ids in [*lists, [None, -1, 32_000]]], pa.schema({"ids": pa.list_(pa.int32())}))
-    decoded = [text for (text,) in rows.select(decode("ids", model)).collect()]
+    decoded = [text for (text,) in decode_ids(rows, model).collect()]
     assert decoded == [library.decode(ids) for ids in [*lists, [0, 0, 0]]]
 
 
@@ -86,7 +86,7 @@ def test_any_ids_decode_as_in_the_library(spark, library, model):
 def test_other_models_and_their_normalisers(spark, kind):
     content = made_up_model(kind)
     texts = noise([*"abcabc  xe\t́ﬁＡ①​　", "각", "ｶﾞ"], 1500) + ODD_TEXTS[1:6]
-    encoded = frame(spark, list(enumerate(texts))).select(encode("text", PieceModel.parse(content))).collect()
+    encoded = encode_texts(frame(spark, list(enumerate(texts))), PieceModel.parse(content)).select("ids").collect()
     assert [ids for (ids,) in encoded] == sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
 
 
