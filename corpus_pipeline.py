@@ -1,45 +1,57 @@
 """From crawled documents to the token ids of a training mix, in five stages.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder. All but the last return
-rows of `docs` as they are, so stages can be run, stored and inspected one by one.
+rows of `docs` as they are, with any further columns, so stages can be run, stored and inspected one by one. Every
+stage reads texts whole, however long they are, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagetempo.llm import queries
 from pagetempo.llm.language import fit_language_network, keep_identified
 from pagetempo.llm.mixing import measure, take_mix
-from pagetempo.llm.pieces import encode, read_piece_model
+from pagetempo.llm.pieces import encode_texts, read_piece_model
 from pagetempo.llm.quality import keep_good
 from pagetempo.llm.simhash import drop_near_copies
 from pagetempo.sources.scratch import LoopState
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the corpus is labelled with."""
+    """Drop the documents that are not clearly in one of the languages that the corpus is labelled with.
+
+    Texts that are null or have no letter go. A row without a `lang` is judged like any other, and repeats alike.
+    """
     return keep_identified(docs, fit_language_network(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely bad than good, by their text and their site."""
+    """Drop the documents that are more likely bad than good, by their text and their site.
+
+    Null and blank texts go, and even odds stay. A null id or source is no fault, and repeated rows fare alike.
+    """
     return keep_good(docs, queries.judge_quality(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of repeated rows one stays. A null id comes last, and null and blank texts form one group.
+    """
     return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    A null source is the last source, a null or blank text counts no words, and repeated rows are taken alike.
+    """
     return take_mix(docs, queries.production_plan(measure(docs)), queries.MIX_BUDGET)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of every row of the mix, repeats included."""
-    ids = encode("text", read_piece_model(spark, queries.piece_model_path()))
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.array_size("ids"))
+    """The piece ids of every row of the mix, repeats included. A null text has null ids, and an empty one none."""
+    model = read_piece_model(spark, queries.piece_model_path())
+    return encode_texts(docs.select("doc_id", "lang", "source", "text"), model)
 
 
 STAGES = [
