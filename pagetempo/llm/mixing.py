@@ -17,7 +17,7 @@ from pagetempo.operators.joins import lookup
 from pagetempo.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-DRAW_BITS, BUCKET_BITS = 60, 12
+DRAW_BITS, BUCKET_BITS = 56, 8
 
 
 def _draw() -> Column:
@@ -81,10 +81,15 @@ def _targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
 
 
 def _thresholds(ledger: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Narrow each quota's boundary down, twelve bits at a time, until its bucket holds a single draw."""
+    """Narrow each quota's boundary down, eight bits at a time, until its bucket holds a single draw.
+
+    The ledger is read twice. After that, only what was set aside from the boundary buckets is.
+    """
     boundaries = join_side(quotas.where("wanted > 0").select("source", "budget", "wanted", F.lit(0).alias("bucket")))
     for shift in range(DRAW_BITS, 0, -BUCKET_BITS):
         keys = {"source": F.col("source"), "bucket": F.shiftright("draw", shift)}
+        if shift < DRAW_BITS:
+            ledger = materialize(attach(ledger.select("source", "size", "draw"), boundaries, keys, "semi"))
         inside = attach(ledger, boundaries.select(*keys, "budget", "wanted"), keys, "inner")
         finer = F.shiftright("draw", shift - BUCKET_BITS).alias("bucket")
         histogram = inside.groupBy("source", "budget", "wanted", finer).agg(
