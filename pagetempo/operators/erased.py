@@ -3,6 +3,9 @@
 The list lies inside the summary's folder and holds hashes, not cookies.
 """
 
+import functools
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +20,32 @@ class ErasedVisitors:
     def __init__(self, summary: VersionedTable):
         self._hashes = list_table(summary.spark, f"{summary.root}/erased")
 
+    def exists(self) -> bool:
+        return self._hashes.exists()
+
+    def hashes(self) -> DataFrame:
+        return self._hashes.read()
+
     def add(self, requests: DataFrame) -> None:
         asked = having(requests, VISITOR).select(F.sha2(VISITOR, 256).alias("visitor_hash")).distinct()
         self._hashes.append(asked.subtract(self._hashes.read(like=asked)))
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add `erased`, which tells whether a row's visitor is on the list."""
-        if not self._hashes.exists():
+        if not self.exists():
             return rows.withColumn("erased", F.lit(False))
-        listed = self._hashes.read().withColumn("erased", F.lit(True))
+        listed = self.hashes().withColumn("erased", F.lit(True))
         joined = lookup(rows.withColumn("visitor_hash", F.sha2(VISITOR, 256)), listed, ["visitor_hash"], "left")
         return joined.withColumn("erased", F.isnotnull("erased")).drop("visitor_hash")
 
     def leave_out(self, rows: DataFrame) -> DataFrame:
-        return self.flag(rows).where(~F.col("erased")).drop("erased") if self._hashes.exists() else rows
+        return self.flag(rows).where(~F.col("erased")).drop("erased") if self.exists() else rows
+
+
+def leave_out_by(rows: DataFrame, column: str, lists: Mapping[str, ErasedVisitors]) -> DataFrame:
+    """`leave_out` for the rows of several summaries at once, which the values of `column` tell apart."""
+    listed = [visitors.hashes().withColumn(column, F.lit(value)) for value, visitors in lists.items()]
+    if not listed:
+        return rows
+    hashed, keys = rows.withColumn("visitor_hash", F.sha2(VISITOR, 256)), ["visitor_hash", column]
+    return lookup(hashed, functools.reduce(DataFrame.union, listed), keys, "anti").drop("visitor_hash")

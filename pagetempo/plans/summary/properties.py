@@ -4,15 +4,17 @@ import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetempo.functions.numbers import is_finite
+from pagetempo.operators.erased import ErasedVisitors, leave_out_by
 from pagetempo.operators.joins import lookup
 from pagetempo.operators.percentiles import percentiles
-from pagetempo.operators.summary import label_counts, summarize
+from pagetempo.operators.summary import kept_reports, label_counts, summarize_reports
 from pagetempo.schema import EVENT_SCHEMA, SESSION, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from pagetempo.site_data import SiteData
 from pagetempo.sources.folders import Folder
@@ -89,7 +91,10 @@ def _publish(run: PropertyRun, target: str) -> PropertyRun:
     spark, write_id = run.events.sparkSession, new_write_id()
     tables = [property_table(spark, target, code) for code in run.published]
     versions = _for_each(VersionedTable.version, tables)
-    rows = summarize(run.events, within=[CODE]).withColumn("write", F.lit(write_id))
+    lists = list(map(ErasedVisitors, tables))
+    erased = dict(compress(zip(run.published, lists), _for_each(ErasedVisitors.exists, lists)))
+    reports = leave_out_by(kept_reports(run.events, CODE), CODE, erased)
+    rows = summarize_reports(reports, within=[CODE]).withColumn("write", F.lit(write_id))
     summary_table(spark, target).write_files(rows, target, outer_levels=[CODE, "write"])
     _for_each(
         lambda table, base: table.commit(base, SUMMARY_SCHEMA, table.folders_of(write_id), drop=base.partitions),

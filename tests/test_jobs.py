@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetempo.functions.times import DAY
+from pagetempo.operators.erased import ErasedVisitors
 from pagetempo.operators.joins import BROADCAST_BYTES
 from pagetempo.operators.summary import summarize
 from pagetempo.operators.validation import InvalidEventError
@@ -20,6 +21,7 @@ from pagetempo.plans.summary.dashboard import read_slice
 from pagetempo.plans.summary.erasure import erase_visitors, receipt_table
 from pagetempo.plans.summary.merge import IncrementalSummary
 from pagetempo.plans.summary.properties import (
+    property_table,
     publish_properties,
     publish_property_shards,
     read_properties,
@@ -250,6 +252,13 @@ def test_a_property_run_replaces_only_the_named_numeric_properties(spark, tmp_pa
     assert tuples(stored, "property_code", "metric_id") == [("01", "old"), ("1", "new")]
 
 
+def test_a_visitor_erased_from_one_property_stays_out_of_that_one_only(spark, tmp_path):
+    text = json.dumps(dumped(event("LCP", 1, "a", visitor="gone")))
+    ErasedVisitors(property_table(spark, str(tmp_path), "1")).add(frame(spark, [event("LCP", visitor="gone")]))
+    run = publish_properties(dump(spark, *((code, "events_20240304", text) for code in "12")), str(tmp_path))
+    assert tuples(read_properties(spark, str(tmp_path), run.published), "property_code") == [("2",)]
+
+
 @pytest.mark.parametrize("layout", ["folders", "store"])
 def test_properties_run_over_nested_shards(spark, tmp_path, layout):
     shards = {
