@@ -8,7 +8,7 @@ import numpy as np
 
 SPACE_MARK = "▁"
 # Numbers of the file format: the kinds of pieces, and the kinds of models.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
 
@@ -25,23 +25,22 @@ class PieceModel:
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """Raises ValueError unless this is a unigram or BPE model with byte fallback and only learned pieces."""
+        """Raises ValueError unless this is a unigram or BPE model that marks word starts and uses all its pieces."""
         fields = list(_fields(content))
         # A message that is given in several parts is their concatenation.
         specifications = (b"".join(part for number, part in fields if number == wanted) for wanted in (2, 3))
         trainer, normaliser = (dict(_fields(message)) for message in specifications)
         pieces = [
-            (piece[1].decode().replace(SPACE_MARK, " "), piece.get(2, 0.0), piece.get(3, NORMAL))
+            (piece[1].decode(), piece.get(2, 0.0), piece.get(3, NORMAL))
             for piece in (dict(_fields(message)) for number, message in fields if number == 1)
         ]
-        kind, byte_fallback = trainer.get(3, UNIGRAM), trainer.get(35, False)
-        marks_lead_words = normaliser.get(5, True) and not trainer.get(24, False)
-        if kind not in (UNIGRAM, BPE) or not byte_fallback or not marks_lead_words:
-            raise ValueError("Only unigram and BPE models with byte fallback and leading space marks are supported.")
-        if any(piece[2] not in (NORMAL, UNKNOWN, CONTROL, BYTE) for piece in pieces):
-            raise ValueError("Models with user-defined or unused pieces are not supported.")
+        kind, marks_lead_words = trainer.get(3, UNIGRAM), normaliser.get(5, True) and not trainer.get(24, False)
+        if kind not in (UNIGRAM, BPE) or not marks_lead_words:
+            raise ValueError("Only unigram and BPE models with leading space marks are supported.")
+        if any(sort == UNUSED or " " in text for text, _, sort in pieces):
+            raise ValueError("Models with pieces that are unused or hold an unmarked space are not supported.")
         return cls(
-            pieces,
+            [(text.replace(SPACE_MARK, " "), score, sort) for text, score, sort in pieces],
             merges_pairs=kind == BPE,
             rewrites=_rewrites(normaliser[2]) if normaliser.get(2) else {},
             adds_prefix=bool(normaliser.get(3, True)),
@@ -49,6 +48,15 @@ class PieceModel:
             unknown_text=trainer.get(44, " ⁇ ".encode()).decode(),
         )
 
+    def ids_of(self, kind: int) -> dict[str, int]:
+        """The ids of the pieces of one kind, by their text."""
+        return {text: number for number, (text, _, sort) in enumerate(self.pieces) if sort == kind}
+
+    @property
+    def unknown_id(self) -> int:
+        (number,) = self.ids_of(UNKNOWN).values()
+        return number
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:
     """The (number, value) of each field of a protocol buffer that holds integers, floats and byte strings."""

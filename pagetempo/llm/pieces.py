@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pagetempo.llm.arrays import TextBlock, bounds_of, portions
-from pagetempo.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from pagetempo.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from pagetempo.llm.transducer import Normaliser, PieceTransducer
 
 BYTES_PER_SLICE, IDS_PER_SLICE = 2**19, 2**17
@@ -31,8 +31,9 @@ def read_piece_model(spark: SparkSession, path: str) -> PieceModel:
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Replace `text` by its piece `ids`, their number `n_tokens`, and `round_trip`: whether they decode to it exactly.
 
-    They do unless the normaliser changes the text, as it does a `▁`. A null text has null ids, and an empty one
-    none. Every row stays, with its other columns; those of these three names are replaced.
+    They do unless the normaliser changes the text, as it does a `▁`, or a model without byte fallback lacks one of
+    its characters. A null text has null ids, and an empty one none. Every row stays, with its other columns; those
+    of these three names are replaced.
     """
     normalise, transducer, decode = Normaliser(model), PieceTransducer(model), _Decoder(model)
 
@@ -40,7 +41,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
         grammar = lru_cache(CACHED_PAIRS)(transducer.grammar)
 
         def search(segment: bytes) -> bytes:
-            return np.array(transducer.shortest_path(segment.decode(), grammar), np.int32).tobytes()
+            return np.array(transducer.ids(segment.decode(), grammar), np.int32).tobytes()
 
         recall = lru_cache(CACHED_SEGMENTS)(search)
         for rows in _slices(batches, "text", pc.binary_length, BYTES_PER_SLICE):
@@ -50,8 +51,8 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
             coded = segments.to_arrow().dictionary_encode()
             paths = [(recall if len(one) <= LONGEST_CACHED else search)(one) for one in coded.dictionary.to_pylist()]
             packed = TextBlock.of(pa.array(paths, pa.large_binary()).take(coded.indices))
-            offsets = pa.array(packed.bounds[bounds] // 4, pa.int32())
-            ids = pa.ListArray.from_arrays(offsets, packed.data.view(np.int32), mask=rows["text"].is_null())
+            flat, offsets = _merge_runs(packed.data.view(np.int32), packed.bounds[bounds] // 4, transducer.unknown_id)
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat, mask=rows["text"].is_null())
             same = pa.array([decoded == text for decoded, text in zip(decode(ids), texts)])
             counted = rows.append_column("ids", ids).append_column("n_tokens", ids.value_lengths())
             yield counted.append_column("round_trip", same).drop_columns("text")
@@ -59,6 +60,12 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     return _exchange(docs, "text", encode, "ids array<int>, n_tokens int, round_trip boolean")
 
 
+def _merge_runs(ids: np.ndarray, bounds: np.ndarray, unknown: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts and their bounds, with one id left of each run of unknown characters within a text."""
+    repeats = np.setdiff1d(np.flatnonzero((ids[1:] == unknown) & (ids[:-1] == unknown)) + 1, bounds)
+    return np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
+
+
 def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Replace `ids` by the `text` that they spell. Every row stays, with its other columns.
 
@@ -94,12 +101,12 @@ class _Decoder:
     def __init__(self, model: PieceModel):
         kinds = np.array([kind for _, _, kind in model.pieces])
         spellings = [_spelling(text, kind, model) for text, _, kind in model.pieces]
-        drops_space = (kinds == NORMAL) & (model.adds_prefix or model.squeezes_spaces)
+        drops_space = np.isin(kinds, (NORMAL, USER_DEFINED)) & (model.adds_prefix or model.squeezes_spaces)
         # The table's second half is for the piece that opens a text, without the space that the normaliser added.
         openings = [one.removeprefix(b" ") if drops else one for one, drops in zip(spellings, drops_space)]
         self._table, self._sounds = pa.array(spellings + openings, pa.large_binary()), kinds != CONTROL
         self._continues = np.array([b"\x80" <= one < b"\xc0" for one in spellings])
-        self._unknown, self._invalid = kinds.tolist().index(UNKNOWN), spellings.index(b"\xff")
+        self._unknown, self._invalid = model.unknown_id, model.ids_of(BYTE).get("<0xFF>", model.unknown_id)
 
     def __call__(self, lists: pa.Array) -> list[str | None]:
         bounds, size = bounds_of(lists.value_lengths().fill_null(0).to_numpy()), len(self._sounds)
@@ -118,7 +125,7 @@ class _Decoder:
 def _spelling(text: str, kind: int, model: PieceModel) -> bytes:
     if kind == BYTE:
         return bytes([int(text[1:-1], 16)])
-    return {NORMAL: text, UNKNOWN: model.unknown_text, CONTROL: ""}[kind].encode()
+    return {UNKNOWN: model.unknown_text, CONTROL: ""}.get(kind, text).encode()
 
 
 def _as_text(data: bytes) -> str:

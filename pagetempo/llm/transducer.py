@@ -3,7 +3,8 @@
     ids = shortest path of (text ∘ normaliser ∘ lexicon ∘ grammar)
 
 The lexicon is a trie that reads a piece and writes its id, or reads a character that is no piece and writes its
-bytes. In a unigram model a piece weighs minus its score, and any piece may follow any other.
+bytes, or the unknown id if the model has none. In a unigram model a piece weighs minus its score, a user-defined
+one next to nothing, and any piece may follow any other.
 
 The scores of a BPE model are ranks of merges, and their sums mean nothing. But a sequence of pieces is what BPE
 produces exactly if each two neighbours are (Berglund and van der Merwe, Formalizing BPE Tokenization, 2023). So
@@ -18,9 +19,10 @@ from itertools import pairwise
 
 import numpy as np
 
-from pagetempo.llm.piece_model import BYTE, NORMAL, SPACE_MARK, PieceModel
+from pagetempo.llm.piece_model import BYTE, NORMAL, SPACE_MARK, USER_DEFINED, PieceModel
 
-FALLBACK_PENALTY = 10.0
+# What SentencePiece charges beyond the worst piece for an unknown character, and in all for a user-defined piece.
+FALLBACK_PENALTY, USER_DEFINED_WEIGHT = 10.0, 0.1
 NEVER = -math.inf
 
 Grammar = Callable[[str, str], float]
@@ -33,7 +35,8 @@ class Normaliser:
         self._rules, self._prefix, self._squeezes = model.rewrites, " " * model.adds_prefix, model.squeezes_spaces
         self._longest = max(map(len, self._rules), default=0)
         alone, later = (rule for rule in self._rules if len(rule) == 1), (c for rule in self._rules for c in rule[1:])
-        self._affected = re.compile(f"(?s).{_one_of(later)}+|{_one_of(alone)}")
+        protected = _longest_of(text.replace(" ", SPACE_MARK) for text in model.ids_of(USER_DEFINED))
+        self._affected = re.compile(f"(?s)({protected})|.{_one_of(later)}+|{_one_of(alone)}")
 
     def __call__(self, text: str) -> str:
         output = self._affected.sub(self._rewrite, text) if self._rules else text
@@ -43,7 +46,9 @@ class Normaliser:
         return output.rstrip(" ") if self._squeezes else output
 
     def _rewrite(self, found: re.Match) -> str:
-        """Apply the longest rule at each place."""
+        """Apply the longest rule at each place, unless a user-defined piece was found."""
+        if found[1]:
+            return found[1]
         run, place, output = found[0], 0, []
         while place < len(run):
             candidates = (run[place : place + length] for length in range(self._longest, 1, -1))
@@ -58,17 +63,25 @@ def _one_of(characters: Iterable[str]) -> str:
     return f"[{members}]" if members else r"[^\s\S]"
 
 
+def _longest_of(texts: Iterable[str]) -> str:
+    return "|".join(map(re.escape, sorted(texts, key=len, reverse=True))) or "(?!)"
+
+
 class PieceTransducer:
     """The lexicon and the grammar. They are composed with a text lazily, as far as the search looks."""
 
     def __init__(self, model: PieceModel):
         pieces = [(number, text, score) for number, (text, score, kind) in enumerate(model.pieces) if kind == NORMAL]
-        self._byte_ids = {int(text[1:-1], 16): i for i, (text, _, kind) in enumerate(model.pieces) if kind == BYTE}
+        self._byte_ids = {int(text[1:-1], 16): number for text, number in model.ids_of(BYTE).items()}
+        self.unknown_id, defined = model.unknown_id, model.ids_of(USER_DEFINED)
         self._scores, self._remembers = {text: score for _, text, score in pieces}, model.merges_pairs
         self._fallback_weight = FALLBACK_PENALTY - min(self._scores.values(), default=0.0)
         if model.merges_pairs:
             pieces = [(number, text, 0.0) for number, text, _ in pieces if self._history(text)]
             self._fallback_weight, self._histories = 0.0, {}
+        pieces += [(number, text, -USER_DEFINED_WEIGHT) for text, number in defined.items()]
+        self._frozen = {text: [number] for text, number in defined.items() if model.merges_pairs}
+        self._around_frozen = re.compile(f"({_longest_of(self._frozen)})")
         # A state of the lexicon maps characters to next states, and None to the arc that ends a piece.
         self._start = {}
         self._inside_piece = np.zeros((256, 256), bool)
@@ -114,6 +127,13 @@ class PieceTransducer:
             else:
                 head, _, right_next = next(rights)
 
+    def ids(self, text: str, grammar: Grammar) -> list[int]:
+        """The ids of a normalised text. BPE takes user-defined pieces first, from the left, and never merges them."""
+        if not self._frozen:
+            return self.shortest_path(text, grammar)
+        parts = self._around_frozen.split(text)
+        return [number for part in parts for number in self._frozen.get(part) or self.shortest_path(part, grammar)]
+
     def shortest_path(self, text: str, grammar: Grammar) -> list[int]:
         """The ids on the lightest path through a normalised text, by Dijkstra's search. `grammar` may be cached.
 
@@ -133,13 +153,18 @@ class PieceTransducer:
             settled.add((unread, last))
             state, first = self._start, text[-unread]
             if None not in state.get(first, ()):
-                ids = tuple(self._byte_ids[byte] for byte in first.replace(" ", SPACE_MARK).encode())
+                ids = self._fallback(first)
                 heappush(frontier, (weight + self._fallback_weight, unread - 1, first, last, ids, path))
             while unread and (state := state.get(text[-unread])):
                 unread -= 1
                 if arc := state.get(None):
                     heappush(frontier, (weight + arc[2], unread, arc[0], last, arc[1], path))
 
+    def _fallback(self, character: str) -> tuple[int, ...]:
+        if not self._byte_ids:
+            return (self.unknown_id,)
+        return tuple(self._byte_ids[byte] for byte in character.replace(" ", SPACE_MARK).encode())
+
 
 def _unwind(path: tuple | None) -> list[int]:
     backwards = []

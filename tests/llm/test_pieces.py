@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from pagetempo.llm.piece_model import BPE, UNIGRAM, PieceModel
+from pagetempo.llm.piece_model import BPE, UNIGRAM, UNUSED, USER_DEFINED, PieceModel
 from pagetempo.llm.pieces import decode_ids, encode_texts, read_piece_model
 from pagetempo.llm.queries import corpus_table, piece_model_path, sentence_pieces
 from tests.llm.corpus import ODD_TEXTS, frame, odd_documents, with_clashes
@@ -31,11 +31,12 @@ def message(*fields: tuple[int, int | float | bytes]) -> bytes:
     return b"".join(field(*one) for one in fields)
 
 
-def made_up_model(kind: int, byte_fallback: int = 1) -> bytes:
+def made_up_model(kind: int, byte_fallback: int = 1, further=()) -> bytes:
     """A model file with pieces and scores made up for the test, and the library's standard NFKC normaliser."""
     draw = random.Random(kind)
     words = "▁ a b c é ▁a ab bc ca abc ▁ab cab aa aaa aaaa fi x▁ bx".split()
-    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((f"<0x{b:02X}>", 0.0, 6) for b in range(256))]
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *further]
+    pieces += [(f"<0x{byte:02X}>", 0.0, 6) for byte in range(256 * byte_fallback)]
     pieces += [(word, -draw.uniform(1, 9), 1) for word in words if kind == BPE or "aa" not in word]
     normaliser = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
     vocabulary = ((1, message((1, text.encode()), (2, score), (3, sort))) for text, score, sort in pieces)
@@ -90,6 +91,20 @@ def test_other_models_and_their_normalisers(spark, kind):
     assert [ids for (ids,) in encoded] == sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
 
 
-def test_a_model_without_byte_fallback_is_refused():
-    with pytest.raises(ValueError, match="byte fallback"):
-        PieceModel.parse(made_up_model(BPE, byte_fallback=0))
+@pytest.mark.parametrize("byte_fallback", [0, 1])
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_user_defined_pieces_and_unknown_characters_fare_as_in_the_library(spark, kind, byte_fallback):
+    defined = ["<turn>", "<turn>>", "<Ａ>", "▁<pad>", "\n", "\n\n", "cc"]
+    content = made_up_model(kind, byte_fallback, [(text, 0.0, USER_DEFINED) for text in defined])
+    library, model = sentencepiece.SentencePieceProcessor(model_proto=content), PieceModel.parse(content)
+    texts = ["漢", "字漢", "", *noise([*"abab  x<>Ａ漢😀", "<turn>", "<Ａ>", " <pad>", "\na", "\n\na", "cca", "bca"], 1500)]
+    encoded = encode_texts(frame(spark, list(enumerate(texts))), model)
+    rows = decode_ids(encoded.withColumn("pieces", encoded.ids), model).collect()
+    assert [row.pieces for row in rows] == library.encode(texts)
+    assert [row.text for row in rows] == [library.decode(row.pieces) for row in rows]
+
+
+@pytest.mark.parametrize("piece", [("zz", 0.0, UNUSED), ("z z", 0.0, USER_DEFINED)])
+def test_a_model_with_a_piece_that_no_text_yields_is_refused(piece):
+    with pytest.raises(ValueError, match="not supported"):
+        PieceModel.parse(made_up_model(BPE, further=[piece]))
