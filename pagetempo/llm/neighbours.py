@@ -118,8 +118,7 @@ class TreeIndex:
         Gives `query_id`, `rank`, `vec_id`, `score` and `leaf`. A query is no neighbour of itself, ties go to the
         smaller id, and more leaves are visited if these hold too few rows. With all leaves the search is exact.
         """
-        if k > self.max_k:
-            raise ValueError(f"This index was built for at most {self.max_k} neighbours.")
+        self._check_reach(k)
         trips = materialize(self._trips(queries, k, visits))
         # A shard that many queries visit is copied into lanes, so both sides of a task stay small.
         lanes = join_side(trips.groupBy("shard").agg(F.ceil(F.count("*") / self.shard_rows).alias("lanes")))
@@ -131,15 +130,24 @@ class TreeIndex:
         left, right = (side.drop("lanes").repartition(tasks, *cell).groupBy(*cell) for side in (asking, offered))
         cells = left.cogroup(right)
         found = cells.applyInArrow(lambda asked, rows: _scan_leaves(asked, rows, width, k), from_arrow_schema(FOUND))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf").where(F.col("rank") <= k)
+        return _ranked(found, k)
+
+    def search_exhaustively(self, queries: pa.Table, k: int) -> DataFrame:
+        """What `search` gives with all leaves, for a few queries. They go to every task, and no vector is shuffled."""
+        self._check_reach(k)
+        width = self.tree.width
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                yield from _scan_leaves(queries, pa.table(rows), width, k).to_batches()
+
+        return _ranked(self.candidates.mapInArrow(scan, from_arrow_schema(FOUND)), k)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, max_queries: int = 256) -> int:
         """The fewest visits at which at most `max_queries` of the queries, less two standard errors, reach `recall`."""
         share = max_queries / max(queries.count(), 1)
-        sample = bounded_sample(queries, uniform(F.lit("calibration"), "query_id"), share, max_queries)
-        everything = len(self.tree.leaves)
-        truth = self.search(queries.sparkSession.createDataFrame(sample), k, everything).toArrow()
+        sample = bounded_sample(self._asking(queries), uniform(F.lit("calibration"), "query_id"), share, max_queries)
+        everything, truth = len(self.tree.leaves), self.search_exhaustively(sample, k).toArrow()
         owners, leaves, needed = truth["query_id"].to_numpy(), truth["leaf"].to_numpy(), []
         for query_id, query in zip(sample["query_id"].to_pylist(), as_matrix(sample["embedding"], self.tree.width)):
             if query_id in owners:
@@ -153,6 +161,15 @@ class TreeIndex:
             visits = math.ceil(visits * 1.05)
         return min(visits, everything)
 
+    def _check_reach(self, k: int) -> None:
+        if k > self.max_k:
+            raise ValueError(f"This index was built for at most {self.max_k} neighbours.")
+
+    def _asking(self, queries: DataFrame) -> DataFrame:
+        """Components beyond the longest indexed vector add nothing to any inner product."""
+        embedding = F.slice("embedding", 1, self.tree.width).alias("embedding")
+        return queries.select(F.col("query_id").cast("long"), embedding)
+
     def _shard(self) -> Column:
         slots, leaf = F.from_json(F.lit(str(self.slots.tolist())), "array<long>"), F.col("leaf")
         return F.floor((slots[leaf] + F.pmod(F.xxhash64("vec_id"), slots[leaf + 1] - slots[leaf])) / self.shard_rows)
@@ -169,11 +186,16 @@ class TreeIndex:
                         trips = asked.take(np.full(len(shards[some]), row)).append_column("shard", shards[some])
                         yield trips.append_column("leaves", leaves[some])
 
-        asking = queries.select(F.col("query_id").cast("long"), F.slice("embedding", 1, tree.width).alias("embedding"))
+        asking = self._asking(queries)
         schema = f"query_id long, embedding {asking.dtypes[1][1]}, shard long, leaves array<int>"
         return asking.mapInArrow(route, schema)
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf").where(F.col("rank") <= k)
+
+
 def _stops(bins: Iterator[int], slots: np.ndarray, shard_rows: int, k: int, visits: int) -> tuple[pa.Array, pa.Array]:
     """The shards that a query goes to, and its leaves in each."""
     visited, sizes = list(islice(bins, visits)), np.diff(slots)
@@ -192,14 +214,10 @@ def _scan_leaves(asked: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Tabl
         return FOUND.empty_table()
     rows = rows.sort_by("leaf")
     ids, leaves, vectors = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy(), as_matrix(rows["embedding"], width)
-    spans, largest, found = list(pairwise(run_bounds(leaves))), np.abs(vectors).max(), []
+    largest, found = np.abs(vectors).max(), []
     for some in (asked[part] for part in steps(len(asked), QUERIES_PER_PASS)):
         query_ids, queries = some["query_id"].to_numpy(), as_matrix(some["embedding"], width)
-        visitors, _ = spread(pc.list_value_length(some["leaves"]).to_numpy())
-        visited, scores = pc.list_flatten(some["leaves"]).to_numpy(), np.full((len(some), len(rows)), -np.inf)
-        for start, end in spans:
-            guests = visitors[visited == leaves[start]]
-            scores[guests, start:end] = queries[guests] @ vectors[start:end].T
+        scores = _visited_scores(some, queries, vectors, leaves)
         scores[query_ids[:, None] == ids] = -np.inf
         # A matrix product rounds by position. All that come near the cut are summed again, so that equals tie.
         cut = np.partition(scores, -min(k, len(rows)), axis=1)[:, -min(k, len(rows))]
@@ -214,6 +232,18 @@ def _scan_leaves(asked: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Tabl
     return pa.Table.from_batches(found, FOUND)
 
 
+def _visited_scores(asked: pa.Table, queries: np.ndarray, vectors: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """Inner products by query and row. If the queries name their `leaves`, all other rows score minus infinity."""
+    if "leaves" not in asked.column_names:
+        return queries @ vectors.T
+    visitors, _ = spread(pc.list_value_length(asked["leaves"]).to_numpy())
+    visited, scores = pc.list_flatten(asked["leaves"]).to_numpy(), np.full((len(queries), len(vectors)), -np.inf)
+    for start, end in pairwise(run_bounds(leaves)):
+        guests = visitors[visited == leaves[start]]
+        scores[guests, start:end] = queries[guests] @ vectors[start:end].T
+    return scores
+
+
 def build_index(
     embeddings: DataFrame,
     max_k: int = 100,
@@ -241,8 +271,7 @@ def build_index(
     def file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(tree.file(as_matrix(batch, tree.width))) for batch in batches)
 
-    distinct = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    rows = materialize(distinct.withColumn("leaf", batch_udf(file, "int")("embedding")))
+    rows = materialize(_one_per_id(vectors).withColumn("leaf", batch_udf(file, "int")("embedding")))
     candidates = _first_copies(rows, max_k + 1)
     sizes = dict(candidates.groupBy("leaf").count().collect())
     slots = bounds_of([sizes.get(leaf, 0) for leaf in range(len(tree.leaves))])
@@ -250,6 +279,16 @@ def build_index(
     return TreeIndex(tree, rows, candidates, max_k, slots, shard_rows)
 
 
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    """The smallest vector of each id. Only the vectors of ids that repeat are shuffled."""
+    key = {"vec_id": F.col("vec_id")}
+    repeated = join_side(vectors.groupBy(*key).count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return vectors
+    chosen = attach(vectors, repeated, key, "semi").groupBy(*key).agg(F.min("embedding").alias("embedding"))
+    return attach(vectors, repeated, key, "anti").union(chosen)
+
+
 def _first_copies(rows: DataFrame, most: int) -> DataFrame:
     """Of equal vectors, the `most` with the smallest ids. As ties go to those, no search can return another."""
     sameness = {"hash": F.xxhash64("embedding")}

@@ -41,6 +41,18 @@ def test_clustered_vectors_of_unequal_length_need_few_leaves(spark):
     assert recall(index.search(queries, 10, visits).collect(), exhaustive(vectors, range(0, 3000, 10), 10)) >= 0.9
 
 
+def test_the_search_that_calibrates_is_exact_across_batches(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    vectors = dict(enumerate(np.random.default_rng(2).integers(1, 4, (400, 5)).astype(float).tolist()))
+    index = build_index(frame(spark, list(vectors.items()), EMBEDDINGS), max_k=7)
+    queries = index.rows.where("vec_id < 150").withColumnRenamed("vec_id", "query_id").toArrow()
+    assert sorted(row[:4] for row in index.search_exhaustively(queries, 7).collect()) == exhaustive(
+        vectors, range(150), 7
+    )
+    with pytest.raises(ValueError, match="at most 7"):
+        index.search_exhaustively(queries, 8)
+
+
 @pytest.mark.parametrize("max_k, candidates", [(100, 300), (5, 206)])
 def test_ties_in_a_crowded_leaf_go_to_the_smallest_ids(spark, max_k, candidates):
     random = np.random.default_rng(1)
