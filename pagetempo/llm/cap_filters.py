@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetempo.llm.arrays import bounds_of, spread, steps
-from pagetempo.llm.frames import attach, batch_udf, join_side, shuffle_width
+from pagetempo.llm.frames import attach, batch_udf, join_side
 from pagetempo.llm.tiles import roots_of, tiled, whole_tiles, with_component_ids
 from pagetempo.llm.vectors import as_matrix, is_usable, unit_rows
 from pagetempo.operators.joins import lookup
@@ -151,8 +151,7 @@ def _verified_links(classes: DataFrame, filters: CapFilters, min_cosine: float,
     Vectors go only to filters that they share, the fullest coming first. The first is a vector's home, and vectors
     with one home need not meet again elsewhere. So a group of near copies is compared about once, not per filter.
     """
-    dealt = classes.select("node", "scope", "embedding").repartition(shuffle_width(classes), "node")
-    passed = materialize(dealt.select("node", "scope", _passed(filters).alias("filters")))
+    passed = materialize(classes.select("node", "scope", _passed(filters).alias("filters")))
     postings = passed.select("node", "scope", F.explode("filters").alias("filter")).select(
         "node", F.col("filter").bitwiseXOR(F.col("scope")).alias("bucket")
     )
