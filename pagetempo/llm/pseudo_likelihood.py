@@ -8,7 +8,8 @@ documents, and Spark averages the copies several times per epoch.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -25,6 +26,8 @@ from pagetempo.sources.scratch import Workspace
 BYTE_KINDS = bytes(0 if bytes([b]).isspace() else 1 if b > 127 or bytes([b]).isalnum() else 2 for b in range(256))
 # Id 0 stands beyond the ends of a text. Ids 1 to 31 are rare tokens of that many bytes, the last also of more.
 EDGE, LONG_TOKEN = 0, 31
+# No token holds a space. So one stands before a token's first byte, and marks the counts of pairs among those of tokens.
+SPACE, BYTE_PAIRS = b" ", 2**16
 EMBEDDING_SIZE, HIDDEN_SIZE, CLASSES = 16, 32, 20
 TOKENS_PER_PASS, COUNTING_BYTES = 8192, 2**23
 # Logits are in bits, since powers of two are the quickest to take.
@@ -39,41 +42,71 @@ def tokenize(block: TextBlock) -> tuple[pa.Array, np.ndarray]:
     return runs.to_arrow().take(solid), np.searchsorted(solid, bounds)
 
 
+def _byte_pairs(tokens: TextBlock) -> np.ndarray:
+    """For each byte of some tokens, one number for the byte before it and itself."""
+    before = np.roll(tokens.data, 1)
+    before[tokens.bounds[:-1]] = ord(SPACE)
+    return before.astype(np.uint16) << 8 | tokens.data
+
+
+def _pair_counts(tokens: pa.Array, counts: np.ndarray) -> np.ndarray:
+    spelled = TextBlock.of(tokens)
+    return np.bincount(_byte_pairs(spelled), np.repeat(counts, np.diff(spelled.bounds)), BYTE_PAIRS).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest tokens, and how often each id occurs. A rare token is predicted by its length, then spelled."""
+    """The commonest tokens, and how often each id occurs. A rare token is predicted by its length, then spelled.
+
+    `rare_pairs` counts which byte follows which, over every occurrence of every rare token.
+    """
 
     tokens: pa.Array
     counts: np.ndarray
+    rare_pairs: np.ndarray = field(default_factory=lambda: np.zeros(BYTE_PAIRS, np.int64))
 
     def ids(self, tokens: pa.Array) -> np.ndarray:
         ranks = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
         return np.where(ranks < 0, np.minimum(pc.binary_length(tokens).to_numpy(), LONG_TOKEN), ranks + LONG_TOKEN + 1)
 
     def spelling(self, tokens: pa.Array) -> np.ndarray:
-        """The log-probability of these tokens' bytes, by their frequencies within the vocabulary."""
-        frequencies, spelled = np.bincount(TextBlock.of(self.tokens).data, minlength=256) + 1, TextBlock.of(tokens)
-        return np.add.reduceat(np.log(frequencies / frequencies.sum()).take(spelled.data), spelled.bounds[:-1])
+        """The log-probability of these tokens' bytes, each given the one before."""
+        spelled = TextBlock.of(tokens)
+        return np.add.reduceat(self._pair_scores.take(_byte_pairs(spelled)), spelled.bounds[:-1])
+
+    @cached_property
+    def _pair_scores(self) -> np.ndarray:
+        """After each byte, one further count is shared out by the bytes' overall frequencies."""
+        pairs = self.rare_pairs.reshape(256, 256)
+        overall = pairs.sum(axis=0) + 1
+        return np.log((pairs + overall / overall.sum()) / (pairs.sum(axis=1, keepdims=True) + 1)).ravel()
 
 
 def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     """Count every token of every text exactly, and keep the commonest as `size` ids. Ties go to the smaller token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(BYTE_PAIRS, np.int64)
         for block in (block for batch in batches for block in text_blocks(batch["text"], COUNTING_BYTES)):
             tokens, counts = tokenize(block)[0].value_counts().flatten()
+            pairs += _pair_counts(tokens, counts.to_numpy())
             yield pa.record_batch({"token": pc.binary_slice(tokens, 0, LONG_TOKEN).cast(pa.binary()), "count": counts})
+        marked = pa.array([SPACE + pair.to_bytes(2) for pair in np.flatnonzero(pairs).tolist()], pa.binary())
+        yield pa.record_batch({"token": marked, "count": pairs[pairs > 0]})
 
     partial = docs.select("text").mapInArrow(count, "token binary, count long")
     with Workspace(docs.sparkSession) as workspace:
-        totals = workspace.materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
-        by_length = dict(totals.groupBy(F.length("token")).agg(F.sum("count")).collect())
-        whole = totals.where(F.length("token") < LONG_TOKEN)
+        summed = partial.groupBy("token").agg(F.sum("count").alias("count"))
+        totals = workspace.materialize(summed.withColumn("is_pair", F.startswith("token", F.lit(SPACE))))
+        by_pair = {int.from_bytes(marked[1:]): total for marked, total, _ in totals.where("is_pair").collect()}
+        by_length = dict(totals.where(~F.col("is_pair")).groupBy(F.length("token")).agg(F.sum("count")).collect())
+        whole = totals.where(~F.col("is_pair") & (F.length("token") < LONG_TOKEN))
         common = whole.orderBy(F.desc("count"), "token").limit(size - LONG_TOKEN - 1).toArrow()
     tokens, counts = common["token"].cast(pa.large_binary()).combine_chunks(), common["count"].to_numpy()
     covered = np.bincount(pc.binary_length(tokens).to_numpy(), counts, LONG_TOKEN + 1)
     rare = [by_length.get(length, 0) for length in range(LONG_TOKEN + 1)] - covered
-    return Vocabulary(tokens, np.concatenate([rare, counts]))
+    rare_pairs = [by_pair.get(pair, 0) for pair in range(BYTE_PAIRS)] - _pair_counts(tokens, counts)
+    return Vocabulary(tokens, np.concatenate([rare, counts]), rare_pairs)
 
 
 class WindowNetwork:

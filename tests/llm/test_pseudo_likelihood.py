@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,15 @@ def test_vocabulary_counts_every_token(spark):
     assert vocabulary.tokens.to_pylist() == common
     assert vocabulary.counts[-20:].tolist() == [counts[token] for token in common]
     assert vocabulary.counts.sum() == counts.total()
+    pairs = Counter(pair for token in counts.elements() if token not in common for pair in pairwise(b" " + token))
+    assert {divmod(pair, 256): count for pair, count in enumerate(vocabulary.rare_pairs) if count} == pairs
+
+
+def test_rare_tokens_are_spelled_as_the_corpus_spells_them(spark):
+    vocabulary = count_vocabulary(frame(spark, [(seed, prose(seed)) for seed in range(20)]), LONG_TOKEN + 5)
+    likely, jumbled = vocabulary.spelling(pa.array([b"kanimutakoti", b"aaiiuoknmtkt"]))
+    assert likely > jumbled + 20
+    assert np.exp(vocabulary.spelling(pa.array([pair.to_bytes(2) for pair in range(2**16)]))).sum() == pytest.approx(1)
 
 
 def test_tokens_of_unseen_text_are_predicted_from_either_side(network):
