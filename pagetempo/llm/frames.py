@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.sources.scratch import materialize
 
 BROADCAST_BYTES, BYTES_PER_ROW = 32 * 2**20, 48
+BATCH_LIMIT, TEXT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def document_key() -> dict[str, Column]:
@@ -38,6 +39,15 @@ def batch_udf(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], resu
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Outside its heap, an executor holds each batch several times over. The setting stays in the session, since Spark
+    reads it only when a result is computed.
+    """
+    spark.conf.set(BATCH_LIMIT, spark.conf.get(BATCH_LIMIT, str(TEXT_BATCH_BYTES)))
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same names."""
     name = _spare_prefix(rows)

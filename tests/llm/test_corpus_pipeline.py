@@ -1,9 +1,11 @@
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import sentencepiece
 
 import corpus_pipeline
+from pagetempo.llm.frames import BATCH_LIMIT, TEXT_BATCH_BYTES, limit_text_batches
 from pagetempo.llm.queries import corpus_table, piece_model_path
 from tests.llm.corpus import DOCUMENTS, LABELS, PAGES, bag, odd_documents, prose, table, with_clashes
 
@@ -39,6 +41,21 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert sorted(library.decode(row.ids) for row in seen[5].collect()) == sorted(row.text for row in seen[4].collect())
 
 
+def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark, settings):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch() -> int:
+        limit_text_batches(spark)
+        texts = spark.range(0, 200, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
+        return max(size for (size,) in texts.mapInArrow(sizes, "size long").collect())
+
+    settings({BATCH_LIMIT: "16m"})
+    assert largest_batch() > 3 * TEXT_BATCH_BYTES
+    spark.conf.unset(BATCH_LIMIT)
+    assert largest_batch() < 1.1 * TEXT_BATCH_BYTES
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "round_trip"] and result.count() == 0
