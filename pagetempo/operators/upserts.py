@@ -16,21 +16,13 @@ from pagetempo.sources.tables import VersionedTable
 REVENUE_TOLERANCE = 0.000001
 
 
-def upsert(
-    table: VersionedTable,
-    partitions: Collection[str] | None,
-    outdated: DataFrame,
-    rows: DataFrame,
-    batch_id: int | None = None,
-    **marks,
-) -> None:
+def upsert(table: VersionedTable, partitions: Collection[str], outdated: DataFrame, rows: DataFrame, **marks) -> None:
     """In one step, remove the rows that match the key columns of `outdated` and add `rows`.
 
-    Only `partitions` are searched and rewritten. None means all, which suits small tables.
+    Only `partitions` are searched and rewritten.
     """
-    partitions = table.version().partitions if partitions is None else partitions
     kept = lookup(table.read(partitions, like=rows), outdated, outdated.columns, "anti")
-    table.append(kept.unionByName(rows), partitions, batch_id, **marks)
+    table.append(kept.unionByName(rows), partitions, **marks)
 
 
 def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:

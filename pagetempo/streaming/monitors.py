@@ -9,9 +9,9 @@ from pagetempo.functions.times import HOUR, MINUTE, shifted, slot_start
 from pagetempo.operators.events import flatten
 from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup, with_limits
-from pagetempo.operators.upserts import upsert
 from pagetempo.schema import METRICS
 from pagetempo.site_data import SiteData
+from pagetempo.sources.changes import with_removals
 from pagetempo.sources.layouts import table_by_metric
 from pagetempo.sources.scratch import Workspace, materialize, scratch_path
 from pagetempo.streaming.jobs import UpdatingJob
@@ -19,6 +19,7 @@ from pagetempo.streaming.logs import HourlyLog
 
 EXPERIENCE = ["metric_id", "metric_name"]
 HOURLY = ["hour_start", "metric_name"]
+WINDOW = ["window_start", "metric_name"]
 TARGET = ["metric_name", "debug_target"]
 # A window raises an alert with this many reports, if one in so many is poor.
 MIN_REPORTS, REPORTS_PER_POOR = 5, 5
@@ -107,7 +108,7 @@ class PoorShareAlerts(UpdatingJob):
     def __init__(self, spark: SparkSession, root: str, thresholds: DataFrame):
         super().__init__(spark, root)
         self._thresholds = thresholds
-        self.alerts = table_by_metric(spark, f"{root}/alerts", "window_start")
+        self.alerts = table_by_metric(spark, f"{root}/alerts", "window_start", key=WINDOW)
 
     def updates(self, events: DataFrame) -> DataFrame:
         return (
@@ -117,8 +118,11 @@ class PoorShareAlerts(UpdatingJob):
         )
 
     def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
+        """Nothing stored is read. Counts only grow, so they tell which windows may have an alert to withdraw."""
         reports, poor = F.col("reports"), F.col("poor_reports")
-        raised = updates.where((reports >= MIN_REPORTS) & (poor * REPORTS_PER_POOR >= reports)).select(
+        piled_up = poor * REPORTS_PER_POOR >= reports
+        diluted = updates.where((reports > MIN_REPORTS) & (poor > 0) & ~piled_up).select(*WINDOW)
+        raised = updates.where((reports >= MIN_REPORTS) & piled_up).select(
             "window_start",
             shifted("window_start", 60 * MINUTE).alias("window_end"),
             "metric_name",
@@ -126,7 +130,7 @@ class PoorShareAlerts(UpdatingJob):
             poor,
             (poor / reports).alias("poor_share"),
         )
-        upsert(self.alerts, None, updates.select("window_start", "metric_name"), raised, batch_id)
+        self.alerts.append(with_removals(raised, diluted), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -196,6 +196,14 @@ def test_a_diluted_alert_is_withdrawn(spark, tmp_path):
     job = PoorShareAlerts(spark, str(tmp_path), thresholds(spark))
     assert feed(job, [event("INP", value=value) for value in (501, 500, 1, 1, 1)]).count() == 4
     assert feed(job, [event("INP", value=1)]).isEmpty()
+    assert tuples(feed(job, [event("INP", value=501)]), "reports", "poor_reports") == [(7, 2)] * 4
+
+
+def test_standing_alerts_are_not_written_again(spark, tmp_path):
+    job = PoorShareAlerts(spark, str(tmp_path), thresholds(spark))
+    for hour in range(3):
+        alerts = feed(job, [event("INP", value=501, at=hour * HOUR), event("CLS", value=0, at=hour * HOUR)] * 6)
+    assert alerts.count() == rows_under(tmp_path / "alerts") == 12
 
 
 def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path):
