@@ -9,7 +9,7 @@ import pytest
 from pagetempo.catalog import named_queries
 from pagetempo.functions.times import DAY, HOUR, MINUTE, SECOND
 from pagetempo.schema import PAGE_GROUP_SCHEMA, RELEASE_SCHEMA
-from tests.builders import day, event, instant, limit_rows, write_site
+from tests.builders import START_MICROS, day, event, instant, limit_rows, param, write_site
 from tests.compare import records
 
 QUERIES, EXAMPLES, IDS = named_queries(), {}, itertools.count()
@@ -372,6 +372,175 @@ def session_measurement_parts():
     return daily(rows), [(1, day(0), n, "Returning user", "Not engaged", len(it), it) for n, it in enumerate(parts)]
 
 
+@example
+def session_measurement_arrays():
+    def element(at: int, metric_id: str | None) -> dict:
+        known = {"event_timestamp": instant(at), "metric_id": metric_id}
+        return {**known, "metric_name": "LCP", "metric_value": 1.5, "page_path": None}
+
+    days = [[(0, None), (0, "B"), (0, "b"), (DAY - 1, "a")], [(DAY, "c")]]
+    rows = [event("LCP", 1, metric_id, 1500, at=at) for reports in days for at, metric_id in reversed(reports)]
+    later = [event("first_visit", 1, "d", at=2 * DAY), event("LCP", 1, "e", math.nan, at=2 * DAY)]
+    nested = [[element(*report) for report in reports] for reports in days]
+    return daily(rows, later), [(1, day(n), "New user", "Not engaged", len(it), it) for n, it in enumerate(nested)]
+
+
+@example
+def ambiguous_group_values():
+    countries = [event("LCP", 1, "m", geo={"country": name}) for name in ("b", "B", "", "b", None)]
+    without_id = [event("first_visit"), event("CLS", visitor=None), event("scroll", visitor="w")]
+    without_session = [event(name, None, "m") for name in ("LCP", "CLS")]
+    expected = [(1, "m", "country", 3, "", "b"), (1, None, "event_name", 2, "CLS", "first_visit")]
+    return daily(countries, without_id, without_session), expected
+
+
+@example
+def metric_coverage():
+    counted = load({"LCP": 1000, "CLS": math.nan, "lcp": 1}, at=7 * DAY - 1) * 2 + load({})
+    left_out = measured("INP", 1, batch_page_id=-1) + load({"FID": 1}, at=None) + load({"TTFB": 1}, visitor=None)
+    reported = {"LCP": 1, "FID": 0, "CLS": 0, "INP": 0, "TTFB": 0}
+    return daily(counted, left_out), [(day(0), None, name, 2, count, count / 2) for name, count in reported.items()]
+
+
+@example
+def automated_visitor_flags():
+    busy = [event("scroll", visitor="busy", batch_page_id=n) for n in range(200)]
+    keen = [event("scroll", None, visitor="keen", batch_page_id=n, at=n // 199 * DAY) for n in range(200)]
+    frozen = [event("scroll", visitor="frozen", at=n * DAY) for n in range(7)]
+    regular = [event("scroll", n // 6, visitor="regular", at=n * DAY) for n in range(7)]
+    return daily(busy, keen, frozen, regular, [event("scroll", visitor=None), event("scroll", at=None)]), [
+        ("busy", 200, 200 / 414, 1, 200, 1, True),
+        ("keen", 200, 200 / 414, 2, 199, 0, False),
+        ("frozen", 7, 7 / 414, 7, 0, 7, True),
+        ("regular", 7, 7 / 414, 7, 0, 6, False),
+    ]
+
+
+@example
+def traffic_source_drilldown():
+    named = measured("INP", 200, 201, traffic_source={"medium": "cpc", "source": "a"})
+    unnamed = measured("INP", 900, traffic_source={"medium": "cpc"}, visitor=None)
+    totals = [("INP", depth, medium, None, None, 3, 1, 900, 1 / 3) for depth, medium in enumerate([None, "cpc"])]
+    sources = [("a", None, 2, 1, 201, 0.5), (None, None, 1, 0, 900, 0)]
+    return daily(named, unnamed), totals + [("INP", depth, "cpc", *source) for depth in (2, 3) for source in sources]
+
+
+@example
+def country_ranking():
+    values = {None: [300] * 10, "": [300] * 10, "(not set)": range(1, 11), "small": [900] * 9, "tiny": [900] * 9}
+    rows = [measured("INP", *some, geo={"country": country}) for country, some in values.items()]
+    # The 36th of all 48 values is from a country that is too small to be ranked.
+    ranked = [(None, 300, 1), ("", 300, 1), ("(not set)", 8, 3)]
+    return daily(*rows), [("INP", None, country, 10, p75, 900, rank) for country, p75, rank in ranked]
+
+
+@example
+def fid_to_inp_impact():
+    pages = {
+        "/a": ([1, 1, 1, 100, 999], [500] * 5),
+        "/b": ([101] * 5, [501] * 6),
+        "/c": ([1] * 5, [501] * 4),
+        None: ([1] * 5, [501] * 5),
+    }
+    rows = [measured("FID", *fid, page=page) + measured("INP", *inp, page=page) for page, (fid, inp) in pages.items()]
+    return daily(*rows), [
+        ("/a", None, 5, 5, 100, 500, "good", "needs_improvement", True),
+        ("/b", None, 5, 6, 101, 501, "needs_improvement", "poor", False),
+    ]
+
+
+@example
+def slow_segment_mining():
+    audience = {"geo": {"country": "x"}, "device": {"category": "tv"}}
+    # The audience has just 20 measurements and just twice the overall poor share. The page has one too few.
+    slow = measured("INP", 501, 501, *[500] * 17, page="/p", **audience) + measured("INP", 1, **audience)
+    segments = [("x", None, 1), (None, "tv", 1), ("x", "tv", 2)]
+    expected = [("INP", country, category, None, None, None, fixed, 20, 2, 2) for country, category, fixed in segments]
+    return daily(slow, measured("INP", *[1] * 20), measured("CLS", *[0] * 20, **audience)), expected
+
+
+@example
+def engagement_by_landing_speed():
+    tied = measured("LCP", 9000, 499, batch_page_id=1, params=[("session_engaged", 1)])
+    negative, slowest = measured("LCP", -100, session=2), measured("LCP", 99_000, session=4)
+    faster_later = measured("LCP", 500, session=3) + measured("LCP", 1, session=3, at=1)
+    others = [event("scroll", visitor="w", batch_page_id=2), event("first_visit", 4), event("INP", 5, "m", 1)]
+    expected = [("Returning user", 0, 2, 0.5, 0.5), ("Returning user", 1, 1, 0, 1), ("New user", 16, 1, 0, 1)]
+    return daily(tied, negative, slowest, faster_later, others), expected
+
+
+@example
+def visitor_identity_clusters():
+    chain = [("c", "1"), ("b", "1"), ("b", "2"), ("B", "2")]
+    apart = [("d", ""), ("e", ""), (None, "2"), (None, "3"), ("e", "3")]
+    signed_in = [event("scroll", visitor=cookie, user_id=account) for cookie, account in chain + apart]
+    loads = measured("LCP", 1000, 2000, visitor="c") + measured("LCP", 3000, 4000, visitor="B")
+    alone = [("d", "d", 1, 0, None), ("e", "e", 1, 1, None)]
+    return daily(signed_in, loads), [(cookie, "B", 3, 2, 3) for cookie in "Bbc"] + alone
+
+
+@example
+def page_load_vitals():
+    reported = measured("LCP", 1000, 2500, math.inf, page="/b", at=5, batch_page_id=1)
+    others = measured("CLS", -1, session=None, at=None, batch_page_id=1)
+    others += measured("scroll", 9000, page="/a?q", at=2, batch_page_id=1)
+    blank = measured("INP", None, at=None, batch_page_id=2)
+    left_out = [event("page_view", batch_page_id=3), event("LCP", value=1), event("LCP", visitor=None, batch_page_id=1)]
+    expected = [("v", 1, instant(2), "/a", None, None, 2.5, None, -1, None, None), ("v", 2, *[None] * 9)]
+    return daily(reported, others, blank, left_out), expected
+
+
+@example
+def metric_rollup():
+    later = event("LCP", 1, "m", 900, at=2, visitor="a")
+    earlier = event("CLS", 1, "m", 2000, at=1, visitor="b", params=[("session_engaged", "1")])
+    return daily([later, earlier, event("lcp", 1, "m", 9000)], [event("purchase", None, revenue=2.5)] * 2), [
+        (1, "m", 2, "CLS", *[None] * 8, "a", instant(2), 2000, 1, None),
+        (None, None, 2, "purchase", *[None] * 8, "v", instant(0), None, None, 5),
+    ]
+
+
+@example
+def session_labels():
+    new = [event("first_visit"), event("LCP", 1, "m", at=DAY, params=[("session_engaged", 0.5)])]
+    hidden = [event("first_visit", 2), event("LCP", 2, params=[("session_engaged", -1)])]
+    silent = [event("purchase", 3, at=None), event("scroll", 3, params=[("session_engaged", 1)]), event("scroll", 4)]
+    return daily(new * 2, hidden, silent), [
+        (1, "New user", "Engaged", 1, instant(0), instant(DAY), 2),
+        (2, "Returning user", "Not engaged", 1, instant(0), instant(0), 1),
+        (3, "Returning user", "Not engaged", 0, None, None, 1),
+    ]
+
+
+@example
+def summary_by_visitor_session():
+    buyer = [event("first_visit"), event("LCP", 1, "m", 1500), event("INP", 1, "m", 80, revenue=9.0)]
+    other = [event("LCP", 1, "m", 4000, visitor="w"), event("CLS", visitor="w", params=[("session_engaged", 1)])]
+    return daily(buyer, other, [event("purchase", revenue=3.0)] * 2, [event("LCP", 1, "m", 1, visitor=None)]), [
+        ("v", 1, "LCP", "m", 1.5, instant(0), None, "New user", "Not engaged", 6),
+        ("v", 1, "INP", "m", 80, instant(0), None, "New user", "Not engaged", 6),
+        ("w", 1, "LCP", "m", 4, instant(0), None, "Returning user", "Engaged", None),
+    ]
+
+
+@example
+def deduplicate_shards():
+    purchases = [event("purchase", at=at, revenue=5.0) for at in (0, 0, 1)]
+    both = [param("a", 1), param("b", 1)]
+    unnamed = [event(None, event_params=entries) for entries in (None, None, [], both, both[::-1])]
+    return daily(purchases, unnamed), [("20240304", "purchase", 3, 2, 15, 10), ("20240304", None, 5, 4, None, None)]
+
+
+@example
+def summary_input_quarantine():
+    offending = event("LCP", None, params=[("session_engaged", "true"), ("session_engaged", 1)])
+    clean = event("CLS", params=[("page_title", "a"), ("page_title", "a"), ("session_engaged", "0.0")])
+    unchecked = event("scroll", params=[("session_engaged", "")])
+    problems = ("repeated_key", "malformed_number") * 2
+    expected = [("20240304", START_MICROS, "LCP", "v", problem, "session_engaged") for problem in problems]
+    return daily([offending, offending, clean, unchecked]), expected
+
+
 @pytest.fixture(scope="module")
 def results(spark, request, tmp_path_factory):
     """On tiny tables a query mostly waits for the planner, so the selected ones run ahead, four at a time."""
