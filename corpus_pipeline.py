@@ -2,12 +2,14 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder. All but the last return
 rows of `docs` as they are, with any further columns, so stages can be run, stored and inspected one by one. Every
-stage reads texts whole, however long they are, and turns no rows into no rows.
+stage reads texts whole, however long they are, and turns no rows into no rows. Those that hand texts to Python
+give the session a limit on the bytes of an Arrow batch, if it has none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetempo.llm import queries
+from pagetempo.llm.frames import limit_text_batches
 from pagetempo.llm.language import fit_language_network, keep_identified
 from pagetempo.llm.mixing import measure, take_mix
 from pagetempo.llm.pieces import encode_texts, read_piece_model
@@ -21,6 +23,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts that are null or have no letter go. A row without a `lang` is judged like any other, and repeats alike.
     """
+    limit_text_batches(spark)
     return keep_identified(docs, fit_language_network(docs))
 
 
@@ -29,6 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and blank texts go, and even odds stay. A null id or source is no fault, and repeated rows fare alike.
     """
+    limit_text_batches(spark)
     return keep_good(docs, queries.judge_quality(docs, sf_dir))
 
 
@@ -37,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of repeated rows one stays. A null id comes last, and null and blank texts form one group.
     """
+    limit_text_batches(spark)
     return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -50,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every row of the mix, repeats included. A null text has null ids, and an empty one none."""
+    limit_text_batches(spark)
     model = read_piece_model(spark, queries.piece_model_path())
     return encode_texts(docs.select("doc_id", "lang", "source", "text"), model)
 
