@@ -26,7 +26,7 @@ from pagetempo.sources.scratch import Workspace
 BYTE_KINDS = bytes(0 if bytes([b]).isspace() else 1 if b > 127 or bytes([b]).isalnum() else 2 for b in range(256))
 # Id 0 stands beyond the ends of a text. Ids 1 to 31 are rare tokens of that many bytes, the last also of more.
 EDGE, LONG_TOKEN = 0, 31
-# No token holds a space. So one stands before a token's first byte, and marks the counts of pairs among those of tokens.
+# No token holds a space. So one stands before a token's first byte, and sets the counts of pairs apart.
 SPACE, BYTE_PAIRS = b" ", 2**16
 EMBEDDING_SIZE, HIDDEN_SIZE, CLASSES = 16, 32, 20
 TOKENS_PER_PASS, COUNTING_BYTES = 8192, 2**23
