@@ -1,10 +1,11 @@
 """Comparing the members of buckets with each other, when one bucket may hold a large share of all rows.
 
 A crowded bucket is dealt into parts, and each two parts meet in a tile of their own, in any task. A tile answers
-with at most one row per member, never with its pairs.
+with at most one row per member, never with its pairs. Members that have nothing to learn about each other, as most
+of a group of near copies, get no tiles among themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pagetempo.llm.arrays import run_bounds
 from pagetempo.llm.frames import join_side, shuffle_width
 from pagetempo.operators.graphs import connected_components
 from pagetempo.operators.joins import lookup
+from pagetempo.sources.scratch import materialize
 
 
 def tiled(entries: DataFrame, sizes: DataFrame, part_rows: int) -> DataFrame:
@@ -42,10 +44,50 @@ def tiled(entries: DataFrame, sizes: DataFrame, part_rows: int) -> DataFrame:
         .withColumn("side", F.signum(own - other).cast("byte"))
         .drop("settled", "open_parts", "settled_parts", "other")
     )
-    dealt = tiles.repartition(shuffle_width(entries), "bucket", "tile")
+    return _gathered(tiles)
+
+
+def _gathered(tiles: DataFrame) -> DataFrame:
+    dealt = tiles.repartition(shuffle_width(tiles), "bucket", "tile")
     return dealt.sortWithinPartitions("bucket", "tile", "side", "node")
 
 
+def settle(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries and sizes for `tiled`, given that entries with the same `party`, unless null, need not meet.
+
+    The largest party of each bucket is `settled`, and a bucket that holds nothing else is left out.
+    """
+    parties = entries.groupBy("bucket", "party").count()
+    largest = F.max(F.when(F.col("party").isNotNull(), F.struct("count", "party")))
+    sizes = join_side(
+        parties.groupBy("bucket")
+        .agg(F.sum("count").alias("count"), largest["count"].alias("settled"), largest["party"].alias("main"))
+        .fillna({"settled": 0})
+        .where(F.col("count") > F.col("settled"))
+    )
+    settled = F.coalesce(F.col("party") == F.col("main"), F.lit(False)).alias("settled")
+    return lookup(entries, sizes, ["bucket"]).select(*entries.drop("party").columns, settled), sizes
+
+
+def connecting_links(entries: DataFrame, link: Callable[[DataFrame], DataFrame], part_rows: int) -> DataFrame:
+    """Links (`node`, `root`) that connect entries (`bucket`, `node`) as comparing all pairs of each bucket would.
+
+    `link` turns tiles into links. At first, each part of a crowded bucket is only compared within itself, which
+    already connects nearly all of a group of near copies. Then those outside the bucket's largest component meet
+    every member. No pair is skipped unless its ends are connected.
+    """
+    crowded = join_side(entries.groupBy("bucket").count().where(F.col("count") > part_rows))
+    part = F.coalesce(F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("count") / part_rows)), F.lit(0))
+    counted = lookup(entries, crowded, ["bucket"], "left")
+    links = link(_gathered(counted.select(*entries.columns, part.alias("tile"), F.lit(0).cast("byte").alias("side"))))
+    if crowded.isEmpty():
+        return links
+    known = connected_components(links).toDF("node", "root")
+    members = lookup(lookup(entries, crowded, ["bucket"], "semi"), known, ["node"], "left")
+    parties = materialize(members.select(*entries.columns, F.coalesce("root", "node").alias("party")))
+    return known.union(link(tiled(*settle(parties), part_rows)))
+
+
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The batches of `tiled` cut anew so that no tile is split, each with the bounds of its tiles."""
     unfinished = []
