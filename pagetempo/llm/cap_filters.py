@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.llm.arrays import bounds_of, spread, steps
 from pagetempo.llm.frames import attach, batch_udf, join_side
-from pagetempo.llm.tiles import roots_of, tiled, whole_tiles, with_component_ids
+from pagetempo.llm.tiles import roots_of, settle, tiled, whole_tiles, with_component_ids
 from pagetempo.llm.vectors import as_matrix, is_usable, unit_rows
 from pagetempo.operators.joins import lookup
 from pagetempo.sources.scratch import materialize
@@ -29,7 +29,7 @@ BLOCKS, MIN_CODEWORDS, MIN_BLOCK_WIDTH = 3, 256, 16
 FILTERS_PER_VECTOR = 100
 # The share of vectors that pass some filter of one code. A lower one takes more codes, but fewer filters in all.
 PASSING_SHARE, CALIBRATION_PAIRS = 0.15, 4096
-VECTORS_PER_PASS = 512
+VECTORS_PER_PASS, MEDIAN_ACCURACY, ROUNDING_MARGIN = 512, 100, 1e-9
 
 
 class CapFilters:
@@ -146,10 +146,11 @@ def _passed(filters: CapFilters) -> Column:
 
 
 def _verified_links(classes: DataFrame, filters: CapFilters, min_cosine: float, part_rows: int) -> DataFrame:
-    """From each tile, (`node`, `links`, `root`) of its linked members.
+    """From each tile and each core, (`node`, `links`, `root`) of its linked members.
 
     Vectors go only to filters that they share, the fullest coming first. The first is a vector's home, and vectors
-    with one home need not meet again elsewhere. So a group of near copies is compared about once, not per filter.
+    with one home need not meet again elsewhere. So a group of near copies is compared about once, not per filter,
+    and its core not at all.
     """
     passed = materialize(classes.select("node", "scope", _passed(filters).alias("filters")))
     postings = passed.select("node", "scope", F.explode("filters").alias("filter")).select(
@@ -158,25 +159,61 @@ def _verified_links(classes: DataFrame, filters: CapFilters, min_cosine: float,
     shared = join_side(postings.groupBy("bucket").count().where(F.col("count") > 1))
     route = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("order"), "bucket")))
     routes = materialize(lookup(postings, shared, ["bucket"]).groupBy("node").agg(route.alias("route")))
-    stops = routes.select("node", F.col("route")[0].alias("home"), F.explode("route.bucket").alias("bucket"))
-    by_home = stops.groupBy("bucket", "home").count().groupBy("bucket")
-    sizes = join_side(
-        by_home.agg(F.sum("count").alias("count"), F.min(F.struct("home", "count")).alias("main"))
-        .withColumn("settled_home", F.nullif("main.home.bucket", "bucket"))
-        .withColumn("settled", F.nvl2("settled_home", "main.count", F.lit(0)))
-        .where(F.col("count") > F.col("settled"))
+    homes = routes.select("node", F.col("route")[0]["bucket"].alias("home"), F.col("route")[0]["order"].alias("order"))
+    crowds = classes.join(join_side(homes.where(-F.col("order") > part_rows).drop("order")), "node")
+    cores = join_side(_cores(crowds, min_cosine))
+    routes = routes.join(cores.select("node", "home"), "node", "left").select(
+        "node", F.col("route.bucket").alias("route"), F.isnotnull("home").alias("in_core")
     )
-    calls = lookup(stops, sizes, ["bucket"]).withColumn("settled", F.equal_null("home.bucket", "settled_home"))
+    stops, home = routes.withColumn("bucket", F.explode("route")), F.col("route")[0]
+    party = F.when(F.col("in_core") | (F.col("bucket") != home), home)
+    calls, sizes = settle(stops.select("node", "bucket", party.alias("party")))
     due = calls.groupBy("node").agg(F.collect_list(F.struct("bucket", "settled")).alias("due"))
     entries = classes.join(due, "node").join(routes, "node").select("*", F.inline("due"))
-    earlier = F.slice("route.bucket", 1, F.array_position("route.bucket", F.col("bucket")).cast("int") - 1)
-    entries = entries.select("bucket", "settled", "node", "scope", "copies", "embedding", earlier.alias("earlier"))
+    # The members of a core count as having met at their home already.
+    behind = F.greatest(F.array_position("route", F.col("bucket")).cast("int") - 1, F.col("in_core").cast("int"))
+    earlier = F.slice("route", 1, behind).alias("earlier")
+    entries = entries.select("bucket", "settled", "node", "scope", "copies", "embedding", earlier)
     width = len(filters.rotation)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_verify_tiles(rows, bounds, width, min_cosine) for rows, bounds in whole_tiles(batches))
 
-    return tiled(entries, sizes, part_rows).mapInArrow(verify, "node long, links long, root long")
+    compared = tiled(entries, sizes, part_rows).mapInArrow(verify, "node long, links long, root long")
+    return compared.union(_core_links(cores))
+
+
+def _cores(crowds: DataFrame, min_cosine: float) -> DataFrame:
+    """The vectors within half the linking angle of the median direction of their `home`.
+
+    By the triangle inequality any two of them link, so one cosine for each verifies all their pairs.
+    """
+
+    def scaled(vector: str, by: Column) -> Column:
+        return F.zip_with(vector, F.array_repeat(by, F.size(vector)), F.try_divide)
+
+    def dot(one: str, other: str) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+    core, largest = ["home", "scope"], F.greatest(F.array_max("embedding"), -F.array_min("embedding")).cast("double")
+    bounded = crowds.select(*core, "node", "copies", scaled("embedding", largest).alias("unit"))
+    members = materialize(bounded.withColumn("unit", scaled("unit", F.sqrt(dot("unit", "unit")))))
+    centres = (
+        members.select(*core, F.posexplode("unit").alias("axis", "value"))
+        .groupBy(*core, "axis")
+        .agg(F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("value"))
+        .groupBy(*core)
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    )
+    cosine = F.try_divide(dot("unit", "centre"), F.sqrt(dot("centre", "centre")))
+    inside = cosine >= math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN
+    return lookup(members, centres, core).where(inside).select(*core, "node", "copies")
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("home", "scope").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return lookup(cores, totals, ["home", "scope"]).select("node", links, "root")
 
 
 def _verify_tiles(rows: pa.RecordBatch, bounds: np.ndarray, width: int, min_cosine: float) -> pa.RecordBatch:

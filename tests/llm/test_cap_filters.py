@@ -85,5 +85,22 @@ def test_a_tight_group_is_compared_about_once_and_not_under_every_filter(spark,
     assert bag(groups.select("n_links", "component_id")) == {(199, 0): 200} and entries == [200]
 
 
+def test_the_core_of_a_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    entries = []
+    monkeypatch.setattr(cap_filters, "tiled", lambda rows, *more: entries.append(rows.count()) or tiled(rows, *more))
+    crowd = turned(np.ones((200, 64)) / 8, 0.9995, np.random.default_rng(0))
+    embeddings = frame(spark, [(n, vector, 0) for n, vector in enumerate(crowd.tolist())], EMBEDDINGS)
+    groups = embedding_groups(embeddings, part_rows=16)
+    assert bag(groups.select("n_links", "component_id")) == {(199, 0): 200} and entries == [0]
+
+
+def test_cores_with_copies_and_a_fringe_match_brute_force(spark):
+    random = np.random.default_rng(2)
+    cosines = random.choice([0.9999, 0.996, 0.99499, 0.99498, 0.99, 0.98, 0.96], (240, 1))
+    crowd = turned(np.ones((240, 4)) / 2, cosines, random) * 10.0 ** random.integers(-30, 30, (240, 1))
+    rows = [(number, vector, number % 2) for number, vector in enumerate(crowd.tolist() + crowd[:40].tolist())]
+    assert bag(embedding_groups(frame(spark, rows, EMBEDDINGS), part_rows=32)) == plain_groups(rows)
+
+
 def test_no_vectors_give_no_groups(spark):
     assert embedding_groups(frame(spark, [], EMBEDDINGS)).count() == 0
