@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.llm.arrays import portions, run_bounds, spread
 from pagetempo.llm.frames import attach, batch_udf, document_key, join_side
-from pagetempo.llm.tiles import roots_of, tiled, whole_tiles, with_component_ids
+from pagetempo.llm.tiles import connecting_links, roots_of, whole_tiles, with_component_ids
 from pagetempo.operators.joins import lookup
 from pagetempo.sources.scratch import materialize
 
@@ -72,7 +72,7 @@ def fingerprint_links(nodes: DataFrame, max_distance: int, part_rows: int = 512)
     """Links (`node`, `root`) that connect distinct fingerprints (`node`) just as all pairs within the distance do.
 
     Shards fix more positions as the corpus grows, which keeps them small and leaves the result as it is. A shard
-    of more than `part_rows` fingerprints, as near copies make them, is worked off in tiles.
+    of more than `part_rows` fingerprints, as near copies make them, is spread over many tasks.
     """
     if not 0 <= max_distance < POSITIONS:
         raise ValueError("Only fingerprints that differ in 0 to 7 bits are sure to share a byte.")
@@ -89,7 +89,7 @@ def fingerprint_links(nodes: DataFrame, max_distance: int, part_rows: int = 512)
             for first, last in portions(sizes**2, PAIRS_PER_PASS):
                 yield _link_tiles(rows[bounds[first] : bounds[last]], sizes[first:last], indexed, max_distance)
 
-    return tiled(entries, entries.groupBy("bucket").count(), part_rows).mapInArrow(link, "node long, root long")
+    return connecting_links(entries, lambda tiles: tiles.mapInArrow(link, "node long, root long"), part_rows)
 
 
 def _shard(number: int, layout: Sequence[int]) -> Column:

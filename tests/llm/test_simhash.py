@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from pagetempo.llm import simhash
+from pagetempo.llm import simhash, tiles
 from pagetempo.llm.queries import corpus_table, simhash_duplicates
 from pagetempo.llm.simhash import drop_near_copies, fingerprint_links, shard_layouts, simhash_groups
 from pagetempo.llm.tiles import tiled
@@ -79,12 +79,31 @@ def test_index_finds_exactly_the_links_within_the_distance(spark, settings, dist
 
 def test_a_crowded_bucket_is_cut_into_small_tiles_that_hold_every_pair_once(spark):
     entries = spark.range(200).selectExpr("id AS node", "7L AS bucket")
-    tiles = {}
+    by_tile = {}
     for row in tiled(entries, entries.groupBy("bucket").count(), 20).collect():
-        tiles.setdefault(row.tile, []).append(row)
-    met = [(a.node, b.node) for rows in tiles.values() for a, b in combinations(rows, 2) if a.side + b.side == 0]
+        by_tile.setdefault(row.tile, []).append(row)
+    met = [(a.node, b.node) for rows in by_tile.values() for a, b in combinations(rows, 2) if a.side + b.side == 0]
     assert sorted(tuple(sorted(pair)) for pair in met) == list(combinations(range(200), 2))
-    assert max(map(len, tiles.values())) < 70
+    assert max(map(len, by_tile.values())) < 70
+
+
+def test_a_crowd_is_connected_part_by_part_and_its_fringe_is_still_found(spark, monkeypatch):
+    draw, shares = random.Random(0), []
+    crowd = sorted({draw.getrandbits(14) for _ in range(1500)})
+    # Each of these is within the distance of exactly one member of the crowd, or just beyond it.
+    fringe = [crowd[n] ^ sum(1 << bit for bit in draw.sample(range(16, 48), 4 + n % 2)) for n in range(0, 1400, 35)]
+    nodes = crowd + fringe
+
+    def recording(entries, *more):
+        shares.append(entries.selectExpr("avg(int(settled))").first()[0])
+        return tiled(entries, *more)
+
+    monkeypatch.setattr(tiles, "tiled", recording)
+    found = np.zeros((len(nodes), len(nodes)), bool)
+    for ends in fingerprint_links(spark.createDataFrame(pa.table({"node": nodes})), 4, 128).collect():
+        found[tuple(map(nodes.index, ends))] = True
+    assert smallest_reachable(nodes, found | found.T) == smallest_reachable(nodes, within(nodes, 4))
+    assert 0.98 < shares[0] < 1
 
 
 def test_one_row_of_each_group_stays_unchanged(spark):
