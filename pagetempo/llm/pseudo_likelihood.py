@@ -2,11 +2,14 @@
 
 A small network sees the tokens on both sides of a hidden one and predicts it. A document's score is the sum, over
 all its tokens, of the log-probability of each given its neighbours (Salazar et al., Masked Language Model Scoring,
-2020). Vocabulary and network both come from the whole corpus. Tasks train copies of the network on their own
-documents, and Spark averages the copies several times per epoch.
+2020). Vocabulary and network both come from the whole corpus, and grow with it. A token too rare for weights of its
+own is split up: the network reads it by its byte pairs, and predicts it byte by byte from its neighbours. Tasks train
+copies of the network on their own documents, and Spark averages the copies several times per epoch.
 """
 
+import copy
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -19,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetempo.llm.arrays import TextBlock, run_bounds, spread, steps, text_blocks
-from pagetempo.llm.frames import batch_udf, with_fields
+from pagetempo.llm.frames import BATCH_LIMIT, TEXT_BATCH_BYTES, batch_udf, shuffle_width, with_fields
+from pagetempo.session import default_settings
 from pagetempo.sources.scratch import Workspace
 
 # A token is a run of letters, digits and non-ASCII characters (1), or a run of other signs (2), never a space (0).
@@ -28,11 +32,14 @@ BYTE_KINDS = bytes(0 if bytes([b]).isspace() else 1 if b > 127 or bytes([b]).isa
 EDGE, LONG_TOKEN = 0, 31
 # No token holds a space. So one stands before a token's first byte, and sets the counts of pairs apart.
 SPACE, BYTE_PAIRS = b" ", 2**16
-EMBEDDING_SIZE, HIDDEN_SIZE, CLASSES = 16, 32, 20
-TOKENS_PER_PASS, COUNTING_BYTES = 8192, 2**23
+EMBEDDING_SIZE, HIDDEN_SIZE, FORK_SIZE, CLASSES = 16, 32, 8, 64
+TOKENS_PER_PASS, PAIRS_PER_PASS, COUNTING_BYTES, WEIGHTS_PER_PART = 8192, 512, 2**23, 2**16
 # Logits are in bits, since powers of two are the quickest to take.
 LEARNING_RATE, MAX_LOGIT, LEAST_CHANCE = 0.15, 60.0, 1e-37
 
+# A layer's gradient: the distinct rows that have one, and their values.
+Slope = tuple[np.ndarray, np.ndarray]
+
 
 def tokenize(block: TextBlock) -> tuple[pa.Array, np.ndarray]:
     """All tokens of some texts, and each text's bounds among them."""
@@ -54,9 +61,28 @@ def _pair_counts(tokens: pa.Array, counts: np.ndarray) -> np.ndarray:
     return np.bincount(_byte_pairs(spelled), np.repeat(counts, np.diff(spelled.bounds)), BYTE_PAIRS).astype(np.int64)
 
 
+class Spellings:
+    """Some tokens, each as its distinct byte pairs and the times that it holds them."""
+
+    def __init__(self, tokens: pa.Array):
+        spelled = TextBlock.of(tokens)
+        self.lengths, firsts = np.diff(spelled.bounds), np.arange(len(spelled) + 1) * BYTE_PAIRS
+        keys, times = np.unique(np.repeat(firsts[:-1], self.lengths) + _byte_pairs(spelled), return_counts=True)
+        self._bounds, self._pairs, self._times = keys.searchsorted(firsts), keys % BYTE_PAIRS, times.astype(np.float32)
+
+    def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair of the tokens with these numbers: its token's place among them, itself, and its times."""
+        owners, offsets = spread(self._bounds[numbers + 1] - self._bounds[numbers])
+        chosen = self._bounds[numbers][owners] + offsets
+        return owners, self._pairs[chosen], self._times[chosen]
+
+
+NO_SPELLINGS = Spellings(pa.array([], pa.large_binary()))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest tokens, and how often each id occurs. A rare token is predicted by its length, then spelled.
+    """The common tokens, and how often each id occurs. A rare token is predicted by its length, then spelled.
 
     `rare_pairs` counts which byte follows which, over every occurrence of every rare token.
     """
@@ -66,24 +92,43 @@ class Vocabulary:
     rare_pairs: np.ndarray = field(default_factory=lambda: np.zeros(BYTE_PAIRS, np.int64))
 
     def ids(self, tokens: pa.Array) -> np.ndarray:
-        ranks = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
-        return np.where(ranks < 0, np.minimum(pc.binary_length(tokens).to_numpy(), LONG_TOKEN), ranks + LONG_TOKEN + 1)
+        # The vocabulary is looked up among the distinct tokens, whose hash table stays small as the corpus grows.
+        encoded = tokens.dictionary_encode()
+        found = pc.index_in(self.tokens, encoded.dictionary).fill_null(-1).to_numpy()
+        ids, ranks = np.minimum(pc.binary_length(encoded.dictionary).to_numpy(), LONG_TOKEN), np.flatnonzero(found >= 0)
+        ids[found[ranks]] = ranks + LONG_TOKEN + 1
+        return ids.take(encoded.indices.to_numpy())
+
+    def encode(self, tokens: pa.Array) -> tuple[np.ndarray, Spellings]:
+        """Ids that tell all these tokens apart. The rare ones are numbered on from the last id, and spelled."""
+        ids = self.ids(tokens)
+        rare = np.flatnonzero(ids <= LONG_TOKEN)
+        ids[rare] = len(self.counts) + np.arange(len(rare))
+        return ids, Spellings(tokens.take(rare))
 
     def spelling(self, tokens: pa.Array) -> np.ndarray:
-        """The log-probability of these tokens' bytes, each given the one before."""
+        """The log-probability of these tokens' bytes, each given only the one before, as before any training."""
         spelled = TextBlock.of(tokens)
-        return np.add.reduceat(self._pair_scores.take(_byte_pairs(spelled)), spelled.bounds[:-1])
+        return np.add.reduceat(self.pair_scores.take(_byte_pairs(spelled)), spelled.bounds[:-1])
 
     @cached_property
-    def _pair_scores(self) -> np.ndarray:
+    def pair_scores(self) -> np.ndarray:
         """After each byte, one further count is shared out by the bytes' overall frequencies."""
         pairs = self.rare_pairs.reshape(256, 256)
         overall = pairs.sum(axis=0) + 1
         return np.log((pairs + overall / overall.sum()) / (pairs.sum(axis=1, keepdims=True) + 1)).ravel()
 
+    @cached_property
+    def pair_logits(self) -> np.ndarray:
+        """`pair_scores` in bits, with a column for each byte that comes first."""
+        return np.ascontiguousarray(self.pair_scores.reshape(256, 256).T / math.log(2), np.float32)
+
 
-def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
-    """Count every token of every text exactly, and keep the commonest as `size` ids. Ties go to the smaller token."""
+def count_vocabulary(docs: DataFrame, min_count: int) -> Vocabulary:
+    """Count every token of every text exactly. All that occur `min_count` times get an id, unless they are long.
+
+    The commonest come first, and ties go to the smaller token.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(BYTE_PAIRS, np.int64)
@@ -101,7 +146,8 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
         by_pair = {int.from_bytes(marked[1:]): total for marked, total, _ in totals.where("is_pair").collect()}
         by_length = dict(totals.where(~F.col("is_pair")).groupBy(F.length("token")).agg(F.sum("count")).collect())
         whole = totals.where(~F.col("is_pair") & (F.length("token") < LONG_TOKEN))
-        common = whole.orderBy(F.desc("count"), "token").limit(size - LONG_TOKEN - 1).toArrow()
+        common = whole.where(F.col("count") >= min_count).select("token", "count").toArrow()
+    common = common.sort_by([("count", "descending"), ("token", "ascending")])
     tokens, counts = common["token"].cast(pa.large_binary()).combine_chunks(), common["count"].to_numpy()
     covered = np.bincount(pc.binary_length(tokens).to_numpy(), counts, LONG_TOKEN + 1)
     rare = [by_length.get(length, 0) for length in range(LONG_TOKEN + 1)] - covered
@@ -110,28 +156,43 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
 
 
 class WindowNetwork:
-    """Embeddings of `reach` tokens on each side, one hidden layer, and a softmax in two steps: class, then member.
+    """Embeddings of `reach` tokens on each side, one hidden layer, and a softmax in steps: class, forks, then bytes.
+
+    A class is a binary tree of its members in alphabetical order, so similar tokens share forks, and a prediction
+    costs the logarithm of the vocabulary. Common tokens are in small classes. Forks see the last few hidden units.
+    Only a rare token goes on to its bytes. As a neighbour, it is the embedding of its length plus those of its pairs.
 
-    Common tokens are in small classes, which keeps the second step short on average. All weights are views of one
-    vector. The last hidden unit is always 1, so its weights are the output's biases. They begin at the corpus
-    frequencies: before any training, this is the unigram model.
+    All weights are views of one vector. The last hidden unit is always 1, so its weights are the output's biases.
+    They begin at the corpus frequencies: before any training, this is the unigram model.
     """
 
     def __init__(self, vocabulary: Vocabulary, reach: int, seed: int):
         self.vocabulary, self.reach, counts = vocabulary, reach, vocabulary.counts + 0.01
-        reached = np.cumsum(np.sqrt(counts))
+        reached = np.cumsum(counts)
         self._class_bounds = run_bounds(np.ceil(reached * CLASSES / reached[-1]))
-        self._class_of = spread(np.diff(self._class_bounds))[0].astype(np.uint8)
-        class_counts, inputs = np.bincount(self._class_of, counts), 2 * reach * EMBEDDING_SIZE
-        outputs = (len(class_counts), HIDDEN_SIZE), (len(counts), HIDDEN_SIZE)
-        self._shapes = (len(counts), EMBEDDING_SIZE), (inputs, HIDDEN_SIZE), *outputs
+        sizes = np.diff(self._class_bounds)
+        classes, members = spread(sizes)
+        alphabetical = np.concatenate([np.arange(-LONG_TOKEN, 1), pc.rank(vocabulary.tokens).to_numpy().astype(int)])
+        # In a tree, node 1 is the root and node n forks into 2n and 2n + 1.
+        self._class_of, self._leaf_of = classes.astype(np.uint8), np.empty(len(counts), np.int32)
+        self._leaf_of[np.lexsort((alphabetical, classes))] = sizes[classes] + members
+
+        inputs = 2 * reach * EMBEDDING_SIZE
+        outputs = (len(sizes), HIDDEN_SIZE), (len(counts), FORK_SIZE), (256, HIDDEN_SIZE)
+        self._shapes = (len(counts) + BYTE_PAIRS, EMBEDDING_SIZE), (inputs, HIDDEN_SIZE), *outputs
         self.weights = np.zeros(sum(map(math.prod, self._shapes)), np.float32)
-        embeddings, hidden, to_class, to_member = self._layers(self.weights)
+        embeddings, hidden, to_class, to_fork, _ = self._layers(self.weights)
         random = np.random.default_rng(seed)
-        embeddings[:] = random.normal(0, 0.3, embeddings.shape)
+        # A token with few occurrences could not unlearn much noise, so it starts with little.
+        own = random.standard_normal(dtype=np.float32, out=embeddings[: len(counts)])
+        own *= (0.3 * counts / (counts + 100))[:, None]
         hidden[:] = random.normal(0, inputs**-0.5, hidden.shape)
-        to_class[:, -1] = np.log2(class_counts / counts.sum())
-        to_member[:, -1] = np.log2(counts / class_counts[self._class_of])
+        to_class[:, -1] = np.log2(np.bincount(classes, counts) / counts.sum())
+        sides = np.full((len(counts), 2), LEAST_CHANCE)
+        for some in steps(len(counts), TOKENS_PER_PASS):
+            owners, forks, turns = self._paths(np.arange(some.start, some.stop))
+            np.add.at(sides.ravel(), 2 * forks + turns, counts[some][owners])
+        to_fork[:, -1] = np.log2(sides[:, 1] / sides[:, 0])
 
     def _layers(self, vector: np.ndarray) -> list[np.ndarray]:
         bounds = pairwise(accumulate(map(math.prod, self._shapes), initial=0))
@@ -144,87 +205,160 @@ class WindowNetwork:
         line[places] = ids
         return line, places
 
-    def predict(self, line: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
+    def predict(
+        self, line: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None, rare: Spellings = NO_SPELLINGS
+    ) -> np.ndarray:
         """The log-probability of the token at each place. Given `gradient`, writes that of minus their sum into it."""
-        embeddings, hidden, to_class, to_member = self._layers(self.weights)
-        classes = self._class_of.take(line.take(places))
-        order = np.argsort(classes, kind="stable")
-        classes, windows = classes[order], line.take(np.arange(-self.reach, self.reach + 1)[:, None] + places[order])
-        targets, neighbours = windows[self.reach], np.delete(windows, self.reach, axis=0).astype(np.intp)
-        inputs = embeddings.take(neighbours.T, axis=0).reshape(len(places), -1)
+        scores, slopes = self._run(line, places, rare, gradient is not None)
+        if gradient is not None:
+            gradient.fill(0)
+            for layer, (rows, values) in zip(self._layers(gradient), slopes):
+                layer[rows] = values
+        return scores
+
+    def _run(
+        self, line: np.ndarray, places: np.ndarray, rare: Spellings, learning: bool
+    ) -> tuple[np.ndarray, list[Slope]]:
+        """The log-probability of the token at each place and, when learning, each layer's slope."""
+        embeddings, hidden, to_class, to_fork, to_byte = self._layers(self.weights)
+        known, around = len(self._leaf_of), np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
+        targets, neighbours = line.take(places), line.take(places[:, None] + around).ravel().astype(np.intp)
+        (spelled, spelled_numbers), (read, read_numbers) = (_to_lengths(x, known, rare) for x in (targets, neighbours))
+        readers, read_pairs, times = rare.of(read_numbers)
+        shares = (times / np.sqrt(np.bincount(readers, times * times), dtype=np.float32)[readers])[:, None]
+        inputs = embeddings.take(neighbours, axis=0)
+        inputs[read] += _sum_rows(readers, shares * embeddings.take(known + read_pairs, axis=0), len(read))
+        inputs = inputs.reshape(len(places), -1)
         state = np.tanh(inputs @ hidden)
         state[:, -1] = 1
 
-        learning = gradient is not None
-        if learning:
-            gradient.fill(0)
-            of_embeddings, of_hidden, of_class, of_member = self._layers(gradient)
-        chances, errors = _softmax(to_class, state, classes, of_class if learning else None)
-        edges = np.searchsorted(classes, np.arange(len(to_class) + 1, dtype=np.uint8)).tolist()
-        for (start, end), (low, high) in zip(pairwise(edges), pairwise(self._class_bounds.tolist())):
-            slope = of_member[low:high] if learning else None
-            chance, error = _softmax(to_member[low:high], state[start:end], targets[start:end] - low, slope)
-            chances[start:end] *= chance
+        of_class, of_byte = (np.zeros_like(layer) if learning else None for layer in (to_class, to_byte))
+        scores, errors = _softmax(to_class, state, self._class_of.take(targets), of_class)
+
+        owners, forks, turns = self._paths(targets)
+        weights, seen = to_fork.take(forks, axis=0), state[:, -FORK_SIZE:].take(owners, axis=0)
+        signs = 1 - 2 * turns.astype(np.float32)
+        chances = 1 / (1 + np.exp2((signs * np.einsum("ij,ij->i", weights, seen)).clip(-MAX_LOGIT, MAX_LOGIT)))
+        scores += np.bincount(owners, np.log(chances), len(places))
+
+        spellers, pairs, times = rare.of(spelled_numbers)
+        for some in steps(len(pairs), PAIRS_PER_PASS):
+            at, (before, byte) = spelled[spellers[some]], np.divmod(pairs[some], 256)
+            prior = self.vocabulary.pair_logits.take(before, axis=1)
+            score, error = _softmax(to_byte, state.take(at, axis=0), byte, of_byte, prior, times[some])
+            np.add.at(scores, at, score)
             if learning:
-                errors[start:end] += error
-        if learning:
-            errors *= 1 - state * state
-            of_hidden[:] = inputs.T @ errors
-            # Read as complex numbers, the errors are added to their embeddings two columns at a time.
-            seen, input_errors = neighbours.T.ravel(), (errors @ hidden.T).reshape(-1, EMBEDDING_SIZE)
-            for sums, terms in zip(of_embeddings.view(np.complex64).T, input_errors.view(np.complex64).T):
-                np.add.at(sums, seen, terms)
-        result = np.empty(len(places))
-        result[order] = np.log(np.maximum(chances, LEAST_CHANCE))
-        return result
+                firsts = run_bounds(at)[:-1]
+                errors[at[firsts]] += np.add.reduceat(error, firsts)
+        if not learning:
+            return scores, []
+
+        misses = (math.log(2) * signs * (1 - chances))[:, None]
+        errors[:, -FORK_SIZE:] += _sum_rows(owners, np.multiply(weights, misses, out=weights), len(places))
+        of_fork = _slope(forks, np.multiply(seen, misses, out=seen), len(to_fork))
+        errors *= 1 - state * state
+        input_errors = (errors @ hidden.T).reshape(-1, EMBEDDING_SIZE)
+        input_errors = np.concatenate([input_errors, shares * input_errors.take(read[readers], axis=0)])
+        of_embeddings = _slope(np.concatenate([neighbours, known + read_pairs]), input_errors, len(embeddings))
+        of_hidden, of_class, of_byte = ((np.arange(len(one)), one) for one in (inputs.T @ errors, of_class, of_byte))
+        return scores, [of_embeddings, of_hidden, of_class, of_fork, of_byte]
+
+    def _paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each fork on the way to each of these ids: the id's place among them, the fork, and the side taken."""
+        leaves = self._leaf_of.take(ids)
+        owners, heights = spread(np.frexp(leaves)[1] - 1)
+        nodes = leaves.take(owners) >> heights
+        return owners, self._class_bounds.take(self._class_of.take(ids)).take(owners) + (nodes >> 1), nodes & 1
 
     def train(self, blocks: Iterable[TextBlock], tokens_per_step: int, seed: int) -> int:
         """Run AdaGrad once over every token of these texts, and return how many there were."""
         self.weights, random, seen = self.weights.copy(), np.random.default_rng(seed), 0
-        gradient, squares, step = np.ones((3, len(self.weights)), np.float32)
+        layers = list(zip(self._layers(self.weights), self._layers(np.ones_like(self.weights))))
         for tokens, bounds in map(tokenize, blocks):
-            line, places = self.lay_out(self.vocabulary.ids(tokens), bounds)
+            ids, rare = self.vocabulary.encode(tokens)
+            line, places = self.lay_out(ids, bounds)
             random.shuffle(places)
             for some in steps(len(places), tokens_per_step):
-                self.predict(line, places[some], gradient)
-                squares += np.square(gradient, out=step)
-                np.divide(gradient, np.sqrt(squares, out=step), out=step)
-                self.weights -= np.multiply(step, LEARNING_RATE, out=step)
+                for (layer, squares), (rows, slope) in zip(layers, self._run(line, places[some], rare, True)[1]):
+                    slope /= np.sqrt(_add_rows(squares, rows, slope * slope))
+                    _add_rows(layer, rows, np.multiply(slope, -LEARNING_RATE, out=slope))
             seen += len(places)
         return seen
 
     def score(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of tokens, and the sum of their log-probabilities."""
         tokens, bounds = tokenize(block)
-        ids, lengths = self.vocabulary.ids(tokens), np.diff(bounds)
+        (ids, rare), lengths = self.vocabulary.encode(tokens), np.diff(bounds)
         line, places = self.lay_out(ids, bounds)
         scores = np.empty(len(ids))
         for some in steps(len(ids), TOKENS_PER_PASS):
-            scores[some] = self.predict(line, places[some])
-        rare = np.flatnonzero(ids <= LONG_TOKEN)
-        scores[rare] += self.vocabulary.spelling(tokens.take(rare))
+            scores[some] = self.predict(line, places[some], rare=rare)
         return lengths, np.bincount(np.repeat(np.arange(len(block)), lengths), scores, len(block)).astype(float)
 
 
+def _to_lengths(ids: np.ndarray, known: int, rare: Spellings) -> tuple[np.ndarray, np.ndarray]:
+    """Give the rare tokens among these the ids of their lengths. Returns their places, and their numbers in `rare`."""
+    places = np.flatnonzero(ids >= known)
+    numbers = ids[places] - known
+    ids[places] = np.minimum(rare.lengths[numbers], LONG_TOKEN)
+    return places, numbers
+
+
+def _sum_rows(rows: np.ndarray, terms: np.ndarray, height: int) -> np.ndarray:
+    """For each of `height` rows, the sum of its terms. Read as complex numbers, they add two columns at a time."""
+    sums = np.zeros((height, terms.shape[1]), np.float32)
+    for column, values in zip(sums.view(np.complex64).T, terms.view(np.complex64).T):
+        np.add.at(column, rows, values)
+    return sums
+
+
+def _slope(rows: np.ndarray, terms: np.ndarray, height: int) -> Slope:
+    """`_sum_rows` for only the rows that have terms, in a time that does not depend on `height`."""
+    slots, numbers = np.empty(height, np.int32), np.arange(len(rows), dtype=np.int32)
+    slots[rows] = numbers
+    distinct = rows.compress(slots.take(rows) == numbers)
+    slots[distinct] = numbers[: len(distinct)]
+    return distinct, _sum_rows(slots.take(rows).astype(np.intp), terms, len(distinct))
+
+
+def _add_rows(layer: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Add to distinct rows, and return their sums in place of the terms. Each row is stored as one item."""
+    terms += layer.take(rows, axis=0)
+    item = np.dtype((np.void, layer.strides[0]))
+    layer.view(item).put(rows, terms.view(item))
+    return terms
+
+
 def _softmax(
-    weights: np.ndarray, state: np.ndarray, targets: np.ndarray, slope: np.ndarray | None
+    weights: np.ndarray,
+    state: np.ndarray,
+    targets: np.ndarray,
+    slope: np.ndarray | None,
+    prior: np.ndarray | None = None,
+    times: np.ndarray | int = 1,
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """Each target's probability. Given `slope`, fills it with the weights' gradient and returns the states' too."""
+    """The log-probability of each target, counted `times` times, with `prior` added to the logits.
+
+    Given `slope`, adds the weights' gradient to it and returns the states' too.
+    """
     odds = weights @ state.T
+    if prior is not None:
+        odds += prior
     np.exp2(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
     sums, right = np.ones(len(odds), np.float32) @ odds, np.arange(len(targets)) + np.intp(len(targets)) * targets
     chances = odds.take(right) / sums
+    scores = times * np.log(np.maximum(chances, LEAST_CHANCE)).astype(float)
     if slope is None:
-        return chances, None
-    odds *= math.log(2) / sums
-    odds.ravel()[right] = math.log(2) * (chances - 1)
-    np.matmul(odds, state, out=slope)
-    return chances, odds.T @ weights
+        return scores, None
+    odds *= math.log(2) * times / sums
+    odds.ravel()[right] = math.log(2) * times * (chances - 1)
+    slope += odds @ state
+    return scores, odds.T @ weights
 
 
 def fit_window_network(
     docs: DataFrame,
-    vocabulary_size: int = 4096,
+    min_count: int = 5,
     reach: int = 2,
     epochs: int = 1,
     averagings: int = 4,
@@ -233,33 +367,53 @@ def fit_window_network(
 ) -> WindowNetwork:
     """Train on every token of every `text`, once per epoch. Without any token, the network stays untrained.
 
+    Tokens that occur `min_count` times have weights of their own, about 100 bytes each, of which every task holds
+    a few copies. The others are read and predicted by their bytes.
+
     An epoch deals the documents by hash into `averagings` shares, and averages the tasks' copies after each. The
     network thus depends on how the corpus is partitioned, and is the same for the same files and settings.
     """
-    network = WindowNetwork(count_vocabulary(docs, vocabulary_size), reach, seed)
-    for epoch in range(epochs):
-        share = F.pmod(F.xxhash64(F.lit(epoch), "text"), F.lit(averagings))
-        for number in range(averagings):
-            network.weights = _train_copies(docs.select("text").where(share == number), network, tokens_per_step, seed)
+    network = WindowNetwork(count_vocabulary(docs, min_count), reach, seed)
+    with default_settings(docs.sparkSession, {BATCH_LIMIT: str(TEXT_BATCH_BYTES)}):
+        for epoch in range(epochs):
+            share = F.pmod(F.xxhash64(F.lit(epoch), "text"), F.lit(averagings))
+            for number in range(averagings):
+                _train_copies(docs.select("text").where(share == number), network, tokens_per_step, seed)
     return network
 
 
-def _train_copies(texts: DataFrame, network: WindowNetwork, tokens_per_step: int, seed: int) -> np.ndarray:
-    """Train a copy in every task, and return the mean of the tasks' weights by the tokens that each saw."""
+def _train_copies(texts: DataFrame, network: WindowNetwork, tokens_per_step: int, seed: int) -> None:
+    """Train a copy in every task, and move the network to the mean of the copies by the tokens that each saw.
+
+    Tasks send only what they changed, in half precision, and each part of the weights is averaged on its own.
+    """
+    shared, size = texts.sparkSession.sparkContext.broadcast(network), len(network.weights)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in text_blocks(batch["text"]))
-        if seen := network.train(blocks, tokens_per_step, seed):
-            yield pa.record_batch({"tokens": [seen], "weights": [network.weights.tobytes()]})
-
-    copies = texts.mapInArrow(train, "tokens long, weights binary").rdd
-    tokens, total = copies.treeAggregate(
-        (0, 0.0),
-        lambda sums, row: (sums[0] + row[0], sums[1] + row[0] * np.frombuffer(row[1], np.float32).astype(float)),
-        lambda one, other: (one[0] + other[0], one[1] + other[1]),
-        depth=2 if copies.getNumPartitions() <= 1024 else 4,
-    )
-    return (total / tokens).astype(np.float32) if tokens else network.weights
+        blocks, own = (block for batch in batches for block in text_blocks(batch["text"])), copy.copy(shared.value)
+        if seen := own.train(blocks, tokens_per_step, seed):
+            for part in steps(size, WEIGHTS_PER_PART):
+                moves = own.weights[part] - shared.value.weights[part]
+                moved, moves = np.packbits(moves != 0).tobytes(), moves[moves != 0].astype(np.float16).tobytes()
+                yield pa.record_batch({"start": [part.start], "tokens": [seen], "moved": [moved], "moves": [moves]})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, tokens = defaultdict(lambda: np.zeros(WEIGHTS_PER_PART)), Counter()
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            moved = np.flatnonzero(np.unpackbits(np.frombuffer(row["moved"], np.uint8)).view(bool))
+            np.add.at(sums[row["start"]], moved, row["tokens"] * np.frombuffer(row["moves"], np.float16).astype(float))
+            tokens[row["start"]] += row["tokens"]
+        for start, total in sums.items():
+            mean = (total[: size - start] / tokens[start]).astype(np.float32)
+            yield pa.record_batch({"start": [start], "moves": [mean.tobytes()]})
+
+    copies = texts.mapInArrow(train, "start long, tokens long, moved binary, moves binary")
+    means = copies.repartition(shuffle_width(texts), "start").mapInArrow(average, "start long, moves binary")
+    try:
+        for start, moves in zip(*means.toArrow().columns):
+            network.weights[start.as_py() :][:WEIGHTS_PER_PART] += np.frombuffer(moves.as_buffer(), np.float32)
+    finally:
+        shared.destroy()
 
 
 def with_pseudo_likelihood(docs: DataFrame, network: WindowNetwork) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pagetempo.llm.arrays import TextBlock
 from pagetempo.llm.pseudo_likelihood import (
     LONG_TOKEN,
     Vocabulary,
@@ -38,17 +39,64 @@ def network(spark):
 def test_vocabulary_counts_every_token(spark):
     rows = [(seed, prose(seed)) for seed in range(20)] + odd_documents()
     counts = Counter(token for row in rows for token in plain_tokens(row[1]))
-    common = sorted((token for token in counts if len(token) < LONG_TOKEN), key=lambda one: (-counts[one], one))[:20]
-    vocabulary = count_vocabulary(frame(spark, rows), LONG_TOKEN + 21)
+    short = sorted((token for token in counts if len(token) < LONG_TOKEN), key=lambda one: (-counts[one], one))
+    common = [token for token in short if counts[token] >= 5]
+    vocabulary = count_vocabulary(frame(spark, rows), min_count=5)
+    assert 20 <= len(common) < len(short)
     assert vocabulary.tokens.to_pylist() == common
-    assert vocabulary.counts[-20:].tolist() == [counts[token] for token in common]
+    assert vocabulary.counts[LONG_TOKEN + 1 :].tolist() == [counts[token] for token in common]
     assert vocabulary.counts.sum() == counts.total()
     pairs = Counter(pair for token in counts.elements() if token not in common for pair in pairwise(b" " + token))
     assert {divmod(pair, 256): count for pair, count in enumerate(vocabulary.rare_pairs) if count} == pairs
 
 
+def test_the_vocabulary_grows_with_the_corpus(spark):
+    for size in (3000, 9000):
+        words = [f"word{number}" for number in range(size)]
+        trained = fit_window_network(frame(spark, [(number, " ".join(words)) for number in range(5)]), averagings=1)
+        assert len(trained.vocabulary.tokens) == size
+
+
+def test_unseen_words_are_predicted_from_their_neighbours_and_predict_them(spark):
+    # Two made-up dialects, whose words are all equally long and hardly ever repeat.
+    draw, letters = random.Random(0), {"north": "abcdef", "south": "uvwxyz"}
+
+    def word(dialect: str) -> str:
+        return "".join(draw.choices(letters[dialect], k=10))
+
+    def score(text: str) -> float:
+        return trained.score(TextBlock.of(pa.array([text])))[1][0]
+
+    def token_scores(*tokens: str) -> np.ndarray:
+        ids, rare = trained.vocabulary.encode(pa.array(tokens, pa.large_binary()))
+        return trained.predict(*trained.lay_out(ids, np.array([0, len(ids)])), rare=rare)
+
+    docs = frame(spark, list(enumerate(f"{dialect} {word(dialect)}" for dialect in [*letters] * 3000)))
+    trained, northern, southern = fit_window_network(docs, averagings=2, tokens_per_step=32), *map(word, letters)
+    fitting = score(f"north {northern}") + score(f"south {southern}")
+    assert fitting > score(f"north {southern}") + score(f"south {northern}") + 2
+    assert token_scores("north", northern)[1] > token_scores("south", northern)[1] + 1
+    assert token_scores("north", northern)[0] > token_scores("north", southern)[0] + 1
+
+
+def test_a_deep_softmax_starts_as_unigrams_and_always_adds_up_to_one():
+    draw, words = np.random.default_rng(0), [b"word%d" % number for number in range(9000)]
+    vocabulary = Vocabulary(pa.array(words), draw.integers(5, 500, LONG_TOKEN + 1 + len(words)))
+    network, known = WindowNetwork(vocabulary, 1, 0), len(vocabulary.counts)
+    unseen = pa.array([pair.to_bytes(2) for pair in range(2**16)])
+    ids, rare = vocabulary.encode(unseen)
+    line = np.array([[40, hidden, ids[7]] for hidden in [*range(known), *ids]]).ravel()
+    scores = network.predict(line, np.arange(1, len(line), 3), rare=rare)
+    assert np.allclose(scores[:known], np.log(vocabulary.counts / vocabulary.counts.sum()), atol=0.003)
+    assert np.allclose(scores[known:], scores[2] + vocabulary.spelling(unseen))
+    network.weights += draw.normal(0, 0.2, len(network.weights))
+    chances = np.exp(network.predict(line, np.arange(1, len(line), 3), rare=rare))
+    assert chances[:known].sum() == pytest.approx(1, 1e-5)
+    assert chances[known:].sum() == pytest.approx(chances[2], 1e-4)
+
+
 def test_rare_tokens_are_spelled_as_the_corpus_spells_them(spark):
-    vocabulary = count_vocabulary(frame(spark, [(seed, prose(seed)) for seed in range(20)]), LONG_TOKEN + 5)
+    vocabulary = count_vocabulary(frame(spark, [(seed, prose(seed)) for seed in range(20)]), min_count=36)
     likely, jumbled = vocabulary.spelling(pa.array([b"kanimutakoti", b"aaiiuoknmtkt"]))
     assert likely > jumbled + 20
     assert np.exp(vocabulary.spelling(pa.array([pair.to_bytes(2) for pair in range(2**16)]))).sum() == pytest.approx(1)
@@ -66,12 +114,16 @@ def test_the_hidden_token_is_not_seen_so_its_alternatives_add_up_to_one(network)
 
 
 def test_scores_are_sums_over_single_windows_also_for_odd_rows(spark, network):
+    def window_score(window: tuple[bytes | None, ...]) -> float:
+        line = np.zeros(5, int)
+        ids, rare = network.vocabulary.encode(pa.array(filter(None, window), pa.large_binary()))
+        line[[token is not None for token in window]] = ids
+        return network.predict(line, np.array([2]), rare=rare)[0]
+
     def plain_score(text: str | None) -> float:
-        tokens = pa.array(plain_tokens(text), pa.large_binary())
-        ids = [0, 0, *network.vocabulary.ids(tokens).tolist(), 0, 0]
-        windows = Counter(tuple(ids[start : start + 5]) for start in range(len(tokens)))
-        spelled = network.vocabulary.spelling(tokens.filter(np.array(ids[2:-2]) <= LONG_TOKEN)).sum()
-        return spelled + sum(n * network.predict(np.array(window), np.array([2]))[0] for window, n in windows.items())
+        tokens = [None, None, *plain_tokens(text), None, None]
+        windows = Counter(tuple(tokens[start : start + 5]) for start in range(len(tokens) - 4))
+        return sum(n * window_score(window) for window, n in windows.items())
 
     rows = [(1, couples(1)), (2, "left1")] + odd_documents()
     scored = with_pseudo_likelihood(with_clashes(frame(spark, rows), "n_tokens"), network).collect()
@@ -106,6 +158,22 @@ def test_gradient_matches_finite_differences():
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(gradient @ direction, rel=0.01, abs=0.02)
 
 
+def test_gradient_of_forks_and_spellings_matches_finite_differences():
+    draw, words = np.random.default_rng(0), [b"word%d" % number for number in range(900)]
+    network = WindowNetwork(Vocabulary(pa.array(words[:600]), np.ones(LONG_TOKEN + 601)), 2, 0)
+    network.weights += draw.normal(0, 0.2, len(network.weights))
+    ids, rare = network.vocabulary.encode(pa.array([b"ab" * 20, *random.Random(0).choices(words, k=39)]))
+    line, places = network.lay_out(ids, np.array([0, 15, 40]))
+    gradient, start = np.zeros_like(network.weights), network.weights
+    network.predict(line, places, gradient, rare)
+    for direction in draw.standard_normal((4, len(start)), np.float32):
+        losses = []
+        for step in (1e-3, -1e-3):
+            network.weights = start + step * direction
+            losses.append(-network.predict(line, places, rare=rare).sum())
+        assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(gradient @ direction, rel=0.01, abs=0.02)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_corpus_without_tokens(spark, rows):
     docs = frame(spark, rows)
