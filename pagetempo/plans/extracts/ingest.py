@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from pagetempo.functions.numbers import money_sum
 from pagetempo.operators.events import flatten
 from pagetempo.operators.joins import lookup
+from pagetempo.operators.sieves import sift_repeats
 from pagetempo.site_data import SiteData
 from pagetempo.sources.json_lines import ACCEPTED, parse_lines
 from pagetempo.sources.layouts import table_by_property, table_by_shard
-from pagetempo.sources.scratch import scratch_path
+from pagetempo.sources.scratch import Workspace, scratch_path
 from pagetempo.sources.tables import VersionedTable
 
 
@@ -49,14 +50,19 @@ def export_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_without_copies(events: DataFrame, shards: VersionedTable) -> DataFrame:
-    """Store one of each set of rows that are equal in every field, and compare counts and revenue before and after."""
+    """Store one of each set of rows that are equal in every field, and compare counts and revenue before and after.
+
+    Only rows that may share their hash with another are brought together and compared. The rest are copied as read.
+    """
     keys = ["event_date", "event_name"]
 
     def totals(rows: DataFrame, when: str) -> DataFrame:
         revenue = money_sum("ecommerce.purchase_revenue")
         return rows.groupBy(*keys).agg(F.count("*").alias(f"rows_{when}"), revenue.alias(f"revenue_{when}"))
 
-    shards.replace(events.distinct())
+    with Workspace(events.sparkSession) as work:
+        suspects, single = sift_repeats(events, events.columns, work)
+        shards.replace(suspects.distinct(), carried=single)
     compared = lookup(totals(events, "before"), totals(shards.read(), "after"), keys)
     return compared.select(*keys, "rows_before", "rows_after", "revenue_before", "revenue_after")
 

@@ -29,6 +29,8 @@ from pagetempo.sources.views import point_view
 # Appends add a folder each. More than this many of one tier in a partition are folded into one of the next tier, so
 # a row is rewritten once each time that its partition has grown by about this factor.
 CROWDED_FOLDERS = 16
+# Rows take up to forty times their stored size in memory, so a task that may have to sort them reads less at once.
+WRITE_SETTINGS = SETTINGS | {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def folder_safe(text: Column) -> Column:
@@ -167,13 +169,18 @@ class VersionedTable:
         laid_out = rows.withColumns(dict(self.partition_by))
         if self.rebalance:
             laid_out = laid_out.hint("rebalance", *levels)
-        with default_settings(rows.sparkSession, SETTINGS):
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
             laid_out.sortWithinPartitions(*levels, *self.cluster_by).write.parquet(path, "append", partitionBy=levels)
 
-    def stage(self, rows: DataFrame, tier: int = 0) -> list[str]:
-        """Write rows where no reader looks yet, and return their folders for `commit`."""
+    def stage(self, rows: DataFrame, tier: int = 0, carried: DataFrame | None = None) -> list[str]:
+        """Write rows where no reader looks yet, and return their folders for `commit`.
+
+        `carried` rows go to the same folders, but `without_shuffle`.
+        """
         write_id = new_write_id(tier)
         self.write_files(rows, f"{self.root}/write={write_id}")
+        if carried is not None:
+            self.without_shuffle().write_files(carried, f"{self.root}/write={write_id}")
         return self.folders_of(write_id)
 
     def folders_of(self, write_id: str) -> list[str]:
@@ -206,11 +213,18 @@ class VersionedTable:
             levels = stored.select([value.alias(name) for name, value in self.partition_by.items()]).schema
             point_view(self.spark, version.name, root, version.folders, stored.schema, levels, version.key)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None, **marks) -> None:
-        """Make these rows the whole table."""
-        self.append(rows, self.version().partitions, batch_id, **marks)
-
-    def append(self, rows: DataFrame, drop: Collection[str] = (), batch_id: int | None = None, **marks) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None, carried: DataFrame | None = None, **marks) -> None:
+        """Make these rows, and any `carried` ones, the whole table."""
+        self.append(rows, self.version().partitions, batch_id, carried, **marks)
+
+    def append(
+        self,
+        rows: DataFrame,
+        drop: Collection[str] = (),
+        batch_id: int | None = None,
+        carried: DataFrame | None = None,
+        **marks,
+    ) -> None:
         """Add rows and, in the same step, drop what the partitions `drop` held before and set these marks.
 
         A streaming batch that the table already includes is ignored, so replaying it is harmless.
@@ -220,8 +234,10 @@ class VersionedTable:
             return
         if self.key or base.key:
             rows = changes.stamped(rows, base.number + 1)
+            carried = None if carried is None else changes.stamped(carried, base.number + 1)
         last_batch = base.last_batch if batch_id is None else batch_id
-        self.commit(base, rows.schema, self.stage(rows), drop, last_batch=last_batch, marks=base.marks | marks)
+        folders = self.stage(rows, carried=carried)
+        self.commit(base, rows.schema, folders, drop, last_batch=last_batch, marks=base.marks | marks)
         self._fold_crowded_folders()
 
     def retired_folders(self) -> list[str]:

@@ -1,9 +1,11 @@
 """What decides whether a plan survives a large cluster: what it reads, and how evenly it spreads a hot key."""
 
+import random
 import re
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pagetempo.catalog import named_queries
@@ -13,12 +15,15 @@ from pagetempo.operators.joins import lookup, with_group_totals
 from pagetempo.operators.ordered import with_previous, with_sums_before, with_trailing_totals
 from pagetempo.operators.percentiles import percentiles
 from pagetempo.operators.shards import MAX_LISTED_SHARDS, on_shards_of, prefer_shards
+from pagetempo.operators.sieves import SIEVE_WORDS
 from pagetempo.operators.summary import kept_reports, summarize, summarize_reports
 from pagetempo.operators.validation import strict_reports, valid_reports
 from pagetempo.plans.dashboards.distributions import metric_histogram
+from pagetempo.plans.extracts.ingest import write_without_copies
 from pagetempo.schema import EVENT_SCHEMA
 from pagetempo.site_data import SiteData
 from pagetempo.sources.export import read_shards
+from pagetempo.sources.layouts import table_by_shard
 from pagetempo.sources.scratch import materialize
 from tests.builders import event, frame, write_file, write_site
 from tests.compare import tuples
@@ -166,3 +171,47 @@ def test_both_sides_of_a_join_back_share_one_shuffle(spark, odd_site, name):
 def test_reports_without_descriptive_columns_neither_read_nor_sort_them(spark, shop):
     plan = final_plan(metric_histogram(spark, shop)).toString()
     assert not re.search("SortAggregate|device|traffic_source", plan)
+
+
+def distinct_shuffles(*plans) -> list[int]:
+    """The bytes of each shuffle. One that two branches of a plan read is written, and counted, once."""
+    return [sum(sizes) for plan in plans for sizes in set(map(tuple, shuffle_sizes(plan)))]
+
+
+def shuffled_by(*plans) -> int:
+    return sum(distinct_shuffles(*plans))
+
+
+def one_shuffle_of(rows) -> int:
+    return shuffled_by(final_plan(rows.repartition("event_timestamp")))
+
+
+def varied_events() -> list[dict]:
+    """Two hundred visitors, whose addresses are made up of random digits so that they do not compress away."""
+    pages = ([("page_location", random.Random(number).randbytes(200).hex())] for number in range(2000))
+    return [event("INP", n // 10, str(n), 1, at=n, visitor=f"v{n // 10}", params=page) for n, page in enumerate(pages)]
+
+
+@pytest.fixture
+def written(monkeypatch, settings) -> list:
+    """The finished plans of all that has been written."""
+    settings({"spark.sql.adaptive.forceApply": "true", "spark.sql.shuffle.partitions": "8"})
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, *args, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.mark.parametrize("words", [SIEVE_WORDS, 1])
+def test_deduplication_gathers_only_rows_that_may_be_copies(spark, tmp_path, monkeypatch, written, words):
+    monkeypatch.setattr("pagetempo.operators.sieves.SIEVE_WORDS", words)
+    distinct = varied_events()
+    events = read_shards(spark, write_file(tmp_path / "export", distinct + distinct[:5]))
+    shards = table_by_shard(spark, f"{tmp_path}/shards")
+    write_without_copies(events, shards)
+    assert shuffled_by(*written) < 0.5 * one_shuffle_of(events)
+    assert tuples(shards.read(), "event_timestamp") == [(row["event_timestamp"],) for row in distinct]
