@@ -10,6 +10,12 @@ from pagetempo.schema import METRICS
 
 PIECES_PER_TASK, MIN_PIECES = 4, 64
 BROADCAST_BYTES, BYTES_PER_ENTRY = 64 * 2**20, 64
+ROWS_PER_FILE = 500_000
+# Two sides that are partitioned alike by one of their join keys are joined where they are.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+# From the hash of some rows that belong together to a number for the file that they go to.
+Filing = Callable[[Column], Column]
 
 
 def pieces_per_group(rows: DataFrame) -> int:
@@ -19,6 +25,12 @@ def pieces_per_group(rows: DataFrame) -> int:
     return max(MIN_PIECES, PIECES_PER_TASK * int(tasks or settings.get("spark.sql.shuffle.partitions")))
 
 
+def filing_by(rows: DataFrame, folder: Column) -> Filing:
+    """Count the rows of the largest folder, and cut every folder into as many files as that one needs."""
+    (most,) = rows.groupBy(folder).count().agg(F.max("count")).first()
+    return lambda code: F.xxhash64(folder, F.pmod(code, F.lit((most or 0) // ROWS_PER_FILE + 1)))
+
+
 def shuffled_into(rows: DataFrame, name: str, piece: Column, keys: Sequence[str]) -> DataFrame:
     """The rows partitioned by their keys and `piece`, which is added as the column `name`.
 
@@ -56,6 +68,7 @@ def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
     small_slice: Column | None = None,
+    filing: Filing | None = None,
     **totals: tuple[Callable[[Column], Column], Column],
 ) -> DataFrame:
     """Put aggregates of each group on all its rows, as a window would, without bringing the group to one task.
@@ -65,15 +78,19 @@ def with_group_totals(
     The hash takes in every column, so both sides of the join read the same shuffle and the input is computed once.
 
     Hashing leaves a small group as many slices as rows. Where the number `small_slice` is not null, it is the slice.
+    With a `filing`, and under JOIN_IN_PLACE, the rows of a file end in one task and need no shuffle to be written.
     """
     # A sum of doubles may change in its last bits when a lost task is run again, and must not change slices then.
     row_hash = F.xxhash64(*(F.isnull(name) if kind == "double" else name for name, kind in rows.dtypes))
     # With the keys mixed in, this one number decides nearly every comparison in the join's sort.
     row_slice = F.xxhash64(*keys, F.coalesce(F.lit(small_slice), F.pmod(row_hash, F.lit(pieces_per_group(rows)))))
-    sliced, slice_key = shuffled_into(rows, "_slice", row_slice, keys), ["_slice", *keys]
+    piece, spread_by = (filing(row_slice), ()) if filing else (row_slice, keys)
+    sliced, slice_key = shuffled_into(rows, "_slice", piece, spread_by), ["_slice", *keys]
     per_slice = sliced.groupBy(*slice_key).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     group = Window.partitionBy(*keys)
     per_group = per_slice.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})
+    if filing:
+        per_group = per_group.repartition("_slice")
     return block_pushdown(sliced.join(per_group, slice_key).select(*rows.columns, *totals), *rows.columns)
 
 

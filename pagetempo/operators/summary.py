@@ -16,7 +16,7 @@ from pagetempo.functions.numbers import money_sum
 from pagetempo.functions.times import compact_date, day_of
 from pagetempo.operators.events import flatten
 from pagetempo.operators.filters import block_pushdown, having
-from pagetempo.operators.joins import with_group_totals
+from pagetempo.operators.joins import JOIN_IN_PLACE, Filing, filing_by, with_group_totals
 from pagetempo.schema import (
     DESCRIPTIVE_COLUMNS,
     ENGAGED,
@@ -27,6 +27,8 @@ from pagetempo.schema import (
     SUMMARY_COLUMNS,
     SUMMARY_KEY,
 )
+from pagetempo.session import default_settings
+from pagetempo.sources.tables import VersionedTable
 
 
 def kept_reports(events: DataFrame, *extra: str | Column) -> DataFrame:
@@ -100,17 +102,23 @@ def label_counts() -> list[Column]:
     ]
 
 
-def with_session_labels(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def opening_quarter() -> Column:
+    """In which quarter of its session's first hour a row lies; null outside that hour."""
+    age = F.try_subtract(F.unix_seconds("event_timestamp"), F.col(SESSION))
+    return F.when(age.between(0, 3599), F.floor(age / 900))
+
+
+def with_session_labels(groups: DataFrame, within: Sequence[str] = (), filing: Filing | None = None) -> DataFrame:
     """Put `user_type` and `session_engagement` on every group, however many groups a session has.
 
     A session is hot because its id is frozen and lives on. So only groups from outside a session's first hour are
     spread by hash. The others stay together, a quarter of an hour at a time.
     """
-    age = F.try_subtract(F.unix_seconds("event_timestamp"), F.col(SESSION))
     flagged = with_group_totals(
         groups,
         [SESSION, *within],
-        small_slice=F.when(age.between(0, 3599), F.floor(age / 900)),
+        small_slice=opening_quarter(),
+        filing=filing,
         user_type=(F.max, marks_new_user()),
         session_engagement=(F.max, marks_engagement()),
     )
@@ -143,3 +151,19 @@ def summarize_reports(reports: DataFrame, within: Sequence[str] = ()) -> DataFra
 def summarize(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The summary of nested events. Sessions never merge across different values of the columns `within`."""
     return summarize_reports(kept_reports(events, *within), within)
+
+
+def store_groups(table: VersionedTable, groups: DataFrame, like: DataFrame, extra: Sequence[str] = (), **marks) -> None:
+    """Replace a `summary_table` with the summary of these groups and their `extra` columns.
+
+    One shuffle both labels the groups and gathers their days. Days are sized by `like`, the reports or parts that the
+    groups are made of, of which only the times are read.
+    """
+    labelled = with_session_labels(groups, filing=filing_by(like, day_of("event_timestamp")))
+    with default_settings(groups.sparkSession, JOIN_IN_PLACE):
+        table.without_shuffle().replace(metric_rows(labelled).select(*SUMMARY_COLUMNS, *extra), **marks)
+
+
+def store_summary(table: VersionedTable, reports: DataFrame) -> None:
+    """Replace a `summary_table` with the summary of `kept_reports`."""
+    store_groups(table, merge_groups(in_sessions(reports)), like=reports)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.operators.filters import near_keys
 from pagetempo.operators.joins import lookup
+from pagetempo.operators.sieves import sift
 from pagetempo.operators.summary import merge_groups, metric_rows, session_label_values
 from pagetempo.schema import SESSION, SESSION_IDS_PER_DAY, SESSION_LABELS, SUMMARY_KEY
 from pagetempo.sources.changes import with_removals
@@ -19,10 +20,11 @@ REVENUE_TOLERANCE = 0.000001
 def upsert(table: VersionedTable, partitions: Collection[str], outdated: DataFrame, rows: DataFrame, **marks) -> None:
     """In one step, remove the rows that match the key columns of `outdated` and add `rows`.
 
-    Only `partitions` are searched and rewritten.
+    Only `partitions` are searched and rewritten, and of their rows only those that may be outdated are shuffled.
     """
-    kept = lookup(table.read(partitions, like=rows), outdated, outdated.columns, "anti")
-    table.append(kept.unionByName(rows), partitions, **marks)
+    suspects, untouched = sift(table.read(partitions, like=rows), outdated)
+    kept = lookup(suspects, outdated, outdated.columns, "anti")
+    table.append(kept.unionByName(rows), partitions, carried=untouched, **marks)
 
 
 def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pagetempo.operators.erased import ErasedVisitors
 from pagetempo.operators.events import flatten
 from pagetempo.operators.filters import having
 from pagetempo.operators.joins import fits_broadcast, lookup
-from pagetempo.operators.summary import kept_reports, merge_groups, summarize
+from pagetempo.operators.sieves import candidates, sift
+from pagetempo.operators.summary import kept_reports, merge_groups, store_summary
 from pagetempo.operators.upserts import correct_groups
 from pagetempo.schema import KEPT_EVENTS, SESSION, SUMMARY_KEY, VISITOR
 from pagetempo.site_data import SiteData
@@ -37,12 +38,14 @@ def erase_visitors(
     visitors = materialize(having(requests, VISITOR).groupBy(VISITOR).agg(F.min("request_id").alias("request_id")))
     ErasedVisitors(summary).add(visitors)
     events = shards.read()
-    flat = flatten(having(events, VISITOR), VISITOR, "event_date", "event_name", *SUMMARY_KEY)
+    suspects = candidates(having(events, VISITOR), visitors.select(VISITOR))
+    flat = flatten(suspects, VISITOR, "event_date", "event_name", *SUMMARY_KEY)
     found = materialize(lookup(flat, visitors, [VISITOR]).drop(VISITOR))
     touched = shards.partitions_of(found)
     if touched:
         summarised = having(found, SESSION).where(F.col("event_name").isin(*KEPT_EVENTS))
-        affected = lookup(kept_reports(events), summarised.select(SESSION).distinct(), [SESSION], "semi")
+        sessions = materialize(summarised.select(SESSION).distinct())
+        affected = lookup(candidates(kept_reports(events), sessions), sessions, [SESSION], "semi")
         remaining = materialize(merge_groups(lookup(affected, visitors, [VISITOR], "anti")))
         correct_groups(summary, summarised.select(*SUMMARY_KEY).distinct(), remaining)
     _record_receipts(requests, found, receipts)
@@ -52,10 +55,16 @@ def erase_visitors(
 
 
 def _remove_events(shards: VersionedTable, partitions: set[str], visitors: DataFrame) -> None:
-    """A short list of visitors is sent to the shards, which are then rewritten without any shuffle."""
+    """A short list of visitors is sent to the shards, which are then rewritten without any shuffle.
+
+    A long one is joined with only the events that may be theirs.
+    """
+    events, untouched = shards.read(partitions), None
     if fits_broadcast(visitors, VISITOR):
         shards, visitors = shards.without_shuffle(), F.broadcast(visitors)
-    shards.append(lookup(shards.read(partitions), visitors, [VISITOR], "anti"), drop=partitions)
+    else:
+        events, untouched = sift(events, visitors)
+    shards.append(lookup(events, visitors, [VISITOR], "anti"), drop=partitions, carried=untouched)
 
 
 def _record_receipts(requests: DataFrame, found: DataFrame, receipts: VersionedTable) -> None:
@@ -70,6 +79,6 @@ def summary_visitor_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     site, root = SiteData(spark, data_dir), scratch_path(spark, "erasure")
     shards, summary = table_by_shard(spark, f"{root}/shards"), summary_table(spark, f"{root}/summary")
     shards.without_shuffle().replace(site.daily_events())
-    summary.replace(summarize(shards.read()))
+    store_summary(summary, kept_reports(shards.read()))
     erase_visitors(site.erasure_requests(), shards, summary, receipt_table(spark, f"{root}/receipts"))
     return summary.read()

@@ -31,6 +31,8 @@ from pagetempo.sources.views import point_view
 CROWDED_FOLDERS = 16
 # Rows take up to forty times their stored size in memory, so a task that may have to sort them reads less at once.
 WRITE_SETTINGS = SETTINGS | {"spark.sql.files.maxPartitionBytes": "32m"}
+# With a file open for each partition, Spark need not sort a task's rows by partition before it writes them.
+UNSORTED_WRITE_SETTINGS = WRITE_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "100"}
 
 
 def folder_safe(text: Column) -> Column:
@@ -169,8 +171,10 @@ class VersionedTable:
         laid_out = rows.withColumns(dict(self.partition_by))
         if self.rebalance:
             laid_out = laid_out.hint("rebalance", *levels)
-        with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            laid_out.sortWithinPartitions(*levels, *self.cluster_by).write.parquet(path, "append", partitionBy=levels)
+        if sorting := self.rebalance or self.cluster_by:
+            laid_out = laid_out.sortWithinPartitions(*levels, *self.cluster_by)
+        with default_settings(rows.sparkSession, WRITE_SETTINGS if sorting else UNSORTED_WRITE_SETTINGS):
+            laid_out.write.parquet(path, "append", partitionBy=levels)
 
     def stage(self, rows: DataFrame, tier: int = 0, carried: DataFrame | None = None) -> list[str]:
         """Write rows where no reader looks yet, and return their folders for `commit`.

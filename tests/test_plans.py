@@ -20,6 +20,7 @@ from pagetempo.operators.summary import kept_reports, summarize, summarize_repor
 from pagetempo.operators.validation import strict_reports, valid_reports
 from pagetempo.plans.dashboards.distributions import metric_histogram
 from pagetempo.plans.extracts.ingest import write_without_copies
+from pagetempo.plans.summary.erasure import summary_visitor_erasure
 from pagetempo.schema import EVENT_SCHEMA
 from pagetempo.site_data import SiteData
 from pagetempo.sources.export import read_shards
@@ -215,3 +216,16 @@ def test_deduplication_gathers_only_rows_that_may_be_copies(spark, tmp_path, mon
     write_without_copies(events, shards)
     assert shuffled_by(*written) < 0.5 * one_shuffle_of(events)
     assert tuples(shards.read(), "event_timestamp") == [(row["event_timestamp"],) for row in distinct]
+
+
+@pytest.fixture
+def varied_site(tmp_path) -> str:
+    requests = [{"request_id": 1, "user_pseudo_id": "v7"}]
+    return write_site(tmp_path / "site", daily_events=varied_events(), erasure_requests=requests)
+
+
+def test_an_erasure_sorts_no_nested_events_and_shuffles_few_rows(spark, varied_site, written):
+    summary = summary_visitor_erasure(spark, varied_site)
+    of_shards = [plan.toString() for plan in written if "event_params" in plan.schema().fieldNames()]
+    assert len(of_shards) == 2 and not any("Sort" in plan for plan in of_shards)
+    assert shuffled_by(*written) < 2.7 * one_shuffle_of(summary)
