@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetempo.functions.metrics import engagement, user_type
+from pagetempo.functions.times import HOUR, time_slot
 from pagetempo.operators.erased import ErasedVisitors
 from pagetempo.operators.filters import near_keys
-from pagetempo.operators.joins import lookup
+from pagetempo.operators.joins import filing_by, lookup
+from pagetempo.operators.sieves import candidates, sift_repeats
 from pagetempo.operators.summary import (
     group_values,
     in_sessions,
@@ -22,11 +24,11 @@ from pagetempo.operators.summary import (
     marks_engagement,
     marks_new_user,
     merge_groups,
-    metric_rows,
-    with_session_labels,
+    opening_quarter,
+    store_groups,
 )
 from pagetempo.operators.upserts import corrections, rewrite_changed_days
-from pagetempo.schema import SESSION, SESSION_IDS_PER_DAY, SESSION_LABELS, SUMMARY_COLUMNS, SUMMARY_KEY, VISITOR
+from pagetempo.schema import SESSION, SESSION_IDS_PER_DAY, SESSION_LABELS, SUMMARY_KEY, VISITOR
 from pagetempo.sources.layouts import session_folder
 from pagetempo.sources.scratch import Workspace
 from pagetempo.sources.tables import VersionedTable, folder_safe
@@ -48,17 +50,29 @@ class PartedSummary:
         self.summary, self.parts = summary, VersionedTable(summary.spark, parts_root, levels, [SESSION])
         self.erased, self._flags = ErasedVisitors(summary), flags
 
-    def parts_of(self, reports: DataFrame) -> DataFrame:
-        by_visitor = merge_groups(reports.withColumn("sender", F.col(VISITOR)), within=["event_date", "sender"])
-        return self.erased.leave_out(by_visitor.drop("sender"))
+    def add_parts(self, reports: DataFrame, drop: Collection[str] = (), batch_id: int | None = None, **marks) -> None:
+        """Append the parts of these `shard_reports`, which have the flags, as `VersionedTable.append` does.
+
+        One shuffle both forms the parts and gathers their files. So that no group floods a task, one that lasts may
+        get a part in several files of its shard.
+        """
+        scattered = F.xxhash64("metric_id", time_slot("event_timestamp", HOUR))
+        file = filing_by(reports, F.col("event_date"))(F.xxhash64(SESSION, F.coalesce(opening_quarter(), scattered)))
+        filed = self.erased.leave_out(reports).withColumns({"sender": F.col(VISITOR), "file": file}).repartition("file")
+        parts = merge_groups(filed, within=["event_date", *self._flags, "sender", "file"]).drop("sender", "file")
+        self.parts.without_shuffle().append(parts, drop, batch_id, **marks)
 
     def partitions_in(self, shards: Collection[str]) -> set[str]:
         """The partitions of the parts that belong to these shards, named like `shard=20240301`."""
         return {name for name in self.parts.version().partitions if name.split("/")[0] in shards}
 
     def rebuild(self) -> None:
-        rows = metric_rows(with_session_labels(self._groups(self.parts.read())))
-        self.summary.replace(rows.select(*SUMMARY_COLUMNS, *self._flags), parts=self.parts.version().number)
+        """Most groups have a single part, which is the group. Only the others have to be put together."""
+        parts = self.parts.read()
+        with Workspace(self.parts.spark) as work:
+            shared, whole = sift_repeats(parts, SUMMARY_KEY, work)
+            groups = self._groups(shared).unionByName(whole.drop("event_date"))
+            store_groups(self.summary, groups, like=parts, extra=self._flags, parts=self.parts.version().number)
 
     def catch_up(self, work: Workspace, apply: Callable[..., None] = rewrite_changed_days) -> DataFrame:
         """Bring the summary up to the parts, and return its changed rows, which last as long as `work`.
@@ -104,7 +118,7 @@ class PartedSummary:
             # Any metric's name is smaller than that of a first visit, and hides it within a group.
             facts[f"{era}_new"] = F.bool_or(counts & marks_new_user()) & ~F.bool_or(counts & is_metric_group())
             facts[f"{era}_engaged"] = F.count_if(counts & marks_engagement()) > 0
-        concerned = self.erased.flag(lookup(parts, changed.select(SESSION).distinct(), [SESSION], "semi"))
+        concerned = self.erased.flag(candidates(parts, changed.select(SESSION)))
         groups = concerned.groupBy(*SUMMARY_KEY).agg(
             *(value.alias(name) for name, value in facts.items()),
             F.sort_array(F.collect_set(self.parts.partition_name())).alias("folders"),
@@ -120,8 +134,10 @@ class PartedSummary:
         relabelled = differs("new") | differs("engaged") | F.bool_or("lost_visitor")
         of_changed = union(F.when(F.col("changed"), F.concat("folders", "days")))
         marked = lookup(groups, changed.withColumn("changed", F.lit(True)), SUMMARY_KEY, "left")
-        return marked.groupBy(SESSION).agg(
+        sessions = marked.groupBy(SESSION).agg(
+            F.bool_or("changed").alias("changed"),
             user_type(F.bool_or("is_new")).alias("user_type"),
             engagement(F.bool_or("is_engaged")).alias("session_engagement"),
             F.when(relabelled, F.concat(of_changed, union(F.col("days")))).otherwise(of_changed).alias("places"),
         )
+        return sessions.where("changed").drop("changed")

@@ -21,7 +21,7 @@ class IncrementalSummary(PartedSummary):
 
     def build(self, events: DataFrame) -> None:
         """Start, or start over, from the whole history. Erased visitors stay erased."""
-        self.parts.replace(self.parts_of(shard_reports(events)), delivered={})
+        self.add_parts(shard_reports(events), drop=self.parts.version().partitions, delivered={})
         self.rebuild()
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ class IncrementalSummary(PartedSummary):
         if due:
             wanted = F.concat_ws("@", self._shard, moment).isin([f"{shard}@{time}" for shard, time in due.items()])
             recent = F.col("delivered_at") >= F.timestamp_micros(F.lit(min(due.values())))
-            parts = self.parts_of(shard_reports(deliveries.where(recent & wanted)))
-            self.parts.append(parts, drop=self.partitions_in(due), delivered=applied | due)
+            reports = shard_reports(deliveries.where(recent & wanted))
+            self.add_parts(reports, drop=self.partitions_in(due), delivered=applied | due)
         return self.catch_up(session_workspace(self._spark))
 
     def erase(self, requests: DataFrame) -> list[str]:

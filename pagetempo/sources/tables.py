@@ -251,11 +251,11 @@ class VersionedTable:
         return [f"{self.root}/{folder}" for folder in self.folders_of("*") if folder not in current]
 
     def _fold_crowded_folders(self) -> None:
-        tier = 0
+        tier, gathering = 0, dataclasses.replace(self, rebalance=True)
         while crowded := (base := self.version()).crowded_folders(tier):
             rows = self._newest_in(crowded) if base.key else self.rows_in(crowded)
             tier += 1
-            self.commit(base, rows.schema, self.stage(self.fold(rows) if self.fold else rows, tier), crowded)
+            self.commit(base, rows.schema, gathering.stage(self.fold(rows) if self.fold else rows, tier), crowded)
 
     def _newest_in(self, folders: Iterable[str]) -> DataFrame:
         return changes.newest(self.rows_in(folders), [*self.version().key, *self.partition_by.values()])

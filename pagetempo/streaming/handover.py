@@ -36,7 +36,7 @@ class SummaryHandover(UpdatingJob):
     def apply(self, updates: DataFrame, batch_id: int, work: Workspace) -> None:
         self.hand_over()
         awaited = updates.where(~self._daily.partition_name().isin(list(self._retired())))
-        self.parts.append(self._stored.parts_of(awaited).withColumn("live", F.lit(True)), batch_id=batch_id)
+        self._stored.add_parts(awaited.withColumn("live", F.lit(True)), batch_id=batch_id)
         self._show(append_changes)
 
     def catch_up(self, inbox: str, batch_bytes: int = BATCH_BYTES) -> None:
@@ -51,8 +51,8 @@ class SummaryHandover(UpdatingJob):
             shards[partition_of(folder)].append(folder)
         if due := {shard: folders for shard, folders in shards.items() if folders != retired.get(shard)}:
             events = self._daily.rows_in(folder for folders in due.values() for folder in folders)
-            parts = self._stored.parts_of(shard_reports(events)).withColumn("live", F.lit(False))
-            self.parts.append(parts, drop=self._stored.partitions_in(due), retired=retired | due)
+            reports = shard_reports(events).withColumn("live", F.lit(False))
+            self._stored.add_parts(reports, drop=self._stored.partitions_in(due), retired=retired | due)
         if self.parts.exists():
             self._show(rewrite_changed_days)
 

@@ -26,6 +26,7 @@ from pagetempo.site_data import SiteData
 from pagetempo.sources.export import read_shards
 from pagetempo.sources.layouts import table_by_shard
 from pagetempo.sources.scratch import materialize
+from pagetempo.streaming.handover import SummaryHandover
 from tests.builders import event, frame, write_file, write_site
 from tests.compare import tuples
 
@@ -229,3 +230,11 @@ def test_an_erasure_sorts_no_nested_events_and_shuffles_few_rows(spark, varied_s
     of_shards = [plan.toString() for plan in written if "event_params" in plan.schema().fieldNames()]
     assert len(of_shards) == 2 and not any("Sort" in plan for plan in of_shards)
     assert shuffled_by(*written) < 2.7 * one_shuffle_of(summary)
+
+
+def test_taking_over_a_history_shuffles_its_rows_only_twice(spark, varied_site, tmp_path, written):
+    daily = table_by_shard(spark, f"{tmp_path}/daily").without_shuffle()
+    daily.append(SiteData(spark, varied_site).daily_events())
+    job = SummaryHandover(spark, str(tmp_path), daily)
+    job.hand_over()
+    assert shuffled_by(*written) < 2.7 * one_shuffle_of(job.result())
