@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetempo.operators.filters import having
 from pagetempo.operators.joins import lookup
+from pagetempo.operators.sieves import candidates
 from pagetempo.schema import VISITOR
 from pagetempo.sources.layouts import list_table
 from pagetempo.sources.tables import VersionedTable
@@ -38,6 +39,11 @@ class ErasedVisitors:
         joined = lookup(rows.withColumn("visitor_hash", F.sha2(VISITOR, 256)), listed, ["visitor_hash"], "left")
         return joined.withColumn("erased", F.isnotnull("erased")).drop("visitor_hash")
 
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows whose visitor is on the list."""
+        suspects = candidates(rows.withColumn("visitor_hash", F.sha2(VISITOR, 256)), self.hashes())
+        return lookup(suspects, self.hashes(), ["visitor_hash"], "semi").drop("visitor_hash")
+
     def leave_out(self, rows: DataFrame) -> DataFrame:
         return self.flag(rows).where(~F.col("erased")).drop("erased") if self.exists() else rows
 

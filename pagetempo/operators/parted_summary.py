@@ -74,11 +74,18 @@ class PartedSummary:
             groups = self._groups(shared).unionByName(whole.drop("event_date"))
             store_groups(self.summary, groups, like=parts, extra=self._flags, parts=self.parts.version().number)
 
-    def catch_up(self, work: Workspace, apply: Callable[..., None] = rewrite_changed_days) -> DataFrame:
+    def is_current(self) -> bool:
+        """Whether the summary shows the newest version of the parts."""
+        return self.summary.version().marks.get("parts", 0) == self.parts.version().number
+
+    def catch_up(
+        self, work: Workspace, apply: Callable[..., None] = rewrite_changed_days, differing: DataFrame | None = None
+    ) -> DataFrame:
         """Bring the summary up to the parts, and return its changed rows, which last as long as `work`.
 
         Only groups whose parts differ are computed again. Other folders of the parts are opened only for sessions
         of the same days, and days of the summary only if they hold a changed group or a relabelled session.
+        A caller who knows the keys of all `differing` parts spares the comparison of old and new ones.
         """
         before, now = self.parts.version_at(self.summary.version().marks.get("parts", 0)), self.parts.version()
         if before.number == now.number:
@@ -90,8 +97,10 @@ class PartedSummary:
 
         old, new = set(before.folders), set(now.folders)
         exchanged = signed(old - new, -1).union(signed(new - old, 1))
-        balances = exchanged.groupBy(*exchanged.columns[:-1]).agg(F.sum("sign").alias("balance"))
-        changed = work.materialize(balances.where(F.col("balance") != 0).select(*SUMMARY_KEY).distinct())
+        if differing is None:
+            balances = exchanged.groupBy(*exchanged.columns[:-1]).agg(F.sum("sign").alias("balance"))
+            differing = balances.where(F.col("balance") != 0)
+        changed = work.materialize(differing.select(*SUMMARY_KEY).distinct())
         nearby = near_keys(changed, SESSION, SESSION_IDS_PER_DAY)
         endings = tuple(f"/sessions={number}" for (number,) in changed.select(session_folder()).distinct().collect())
         related = signed([folder for folder in old & new if folder.endswith(endings)], 0)

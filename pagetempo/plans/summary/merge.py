@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetempo.operators.parted_summary import PartedSummary, shard_reports
+from pagetempo.operators.upserts import upsert
+from pagetempo.schema import SUMMARY_KEY, VISITOR
 from pagetempo.site_data import SiteData
 from pagetempo.sources.layouts import summary_table, table_by_shard
 from pagetempo.sources.scratch import Workspace, scratch_path, session_workspace
@@ -42,10 +44,12 @@ class IncrementalSummary(PartedSummary):
     def erase(self, requests: DataFrame) -> list[str]:
         """Take the requesting visitors out for good, and return the retired folders that still hold their data."""
         self.erased.add(requests)
-        if touched := self.parts.partitions_of(self.erased.flag(self.parts.read()).where("erased")):
-            self.parts.append(self.erased.leave_out(self.parts.read(touched)), drop=touched)
         with Workspace(self._spark) as work:
-            self.catch_up(work)
+            leaving = work.materialize(self.erased.among(self.parts.read().select(*SUMMARY_KEY, "event_date", VISITOR)))
+            differing = leaving if self.is_current() else None
+            if touched := self.parts.partitions_of(leaving):
+                upsert(self.parts, touched, leaving.select(VISITOR).distinct(), self.parts.read(()))
+            self.catch_up(work, differing=differing)
         return self.parts.retired_folders() + self.summary.retired_folders()
 
 

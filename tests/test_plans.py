@@ -21,6 +21,7 @@ from pagetempo.operators.validation import strict_reports, valid_reports
 from pagetempo.plans.dashboards.distributions import metric_histogram
 from pagetempo.plans.extracts.ingest import write_without_copies
 from pagetempo.plans.summary.erasure import summary_visitor_erasure
+from pagetempo.plans.summary.merge import IncrementalSummary
 from pagetempo.schema import EVENT_SCHEMA
 from pagetempo.site_data import SiteData
 from pagetempo.sources.export import read_shards
@@ -238,3 +239,11 @@ def test_taking_over_a_history_shuffles_its_rows_only_twice(spark, varied_site,
     job = SummaryHandover(spark, str(tmp_path), daily)
     job.hand_over()
     assert shuffled_by(*written) < 2.7 * one_shuffle_of(job.result())
+
+
+def test_erasing_from_the_parts_shuffles_less_than_the_summary_holds(spark, varied_site, tmp_path, written):
+    site, stored = SiteData(spark, varied_site), IncrementalSummary(spark, str(tmp_path))
+    stored.build(site.daily_events())
+    written.clear()
+    assert stored.erase(site.erasure_requests())
+    assert shuffled_by(*written) < one_shuffle_of(stored.summary.read())
