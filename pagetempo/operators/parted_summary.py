@@ -107,9 +107,9 @@ class PartedSummary:
         sessions = work.materialize(self._outline(related.union(exchanged).where(nearby), changed))
 
         places = {name for (name,) in sessions.select(F.explode("places")).distinct().collect()}
-        parts = self.erased.leave_out(lookup(self.parts.read(places).where(nearby), changed, SUMMARY_KEY, "semi"))
+        parts = self.erased.leave_out(self.parts.read(places).where(nearby))
         stored, labels = self.summary.read(places).where(nearby), sessions.select(SESSION, *SESSION_LABELS)
-        changes = work.materialize(corrections(stored, changed, self._groups(parts), labels))
+        changes = work.materialize(corrections(stored, changed, parts, labels, self._flags))
         apply(self.summary, changes, parts=now.number)
         return changes.drop("stored_timestamp")
 

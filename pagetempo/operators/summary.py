@@ -129,7 +129,11 @@ def with_session_labels(groups: DataFrame, within: Sequence[str] = (), filing: F
 
 def metric_rows(groups: DataFrame) -> DataFrame:
     """The groups that are metrics, named, dated and in summary units. Label sessions before this drops the rest."""
-    return groups.where(is_metric_group()).withColumns(
+    return as_metrics(groups.where(is_metric_group()))
+
+
+def as_metrics(groups: DataFrame) -> DataFrame:
+    return groups.withColumns(
         {
             "metric_name": F.col("event_name"),
             "metric_value": in_summary_units(F.col("event_name"), F.col("metric_value")),

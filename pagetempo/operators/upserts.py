@@ -1,14 +1,14 @@
 """Correcting stored tables by writing only what changes."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetempo.operators.filters import near_keys
 from pagetempo.operators.joins import lookup
-from pagetempo.operators.sieves import sift
-from pagetempo.operators.summary import merge_groups, metric_rows, session_label_values
+from pagetempo.operators.sieves import candidates, sift
+from pagetempo.operators.summary import as_metrics, group_values, is_metric_group, merge_groups, session_label_values
 from pagetempo.schema import SESSION, SESSION_IDS_PER_DAY, SESSION_LABELS, SUMMARY_KEY
 from pagetempo.sources.changes import with_removals
 from pagetempo.sources.scratch import materialize
@@ -27,24 +27,20 @@ def upsert(table: VersionedTable, partitions: Collection[str], outdated: DataFra
     table.append(kept.unionByName(rows), partitions, carried=untouched, **marks)
 
 
-def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that turn one summary into another, in the columns of the old one.
+def summary_changes(pairs: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn the summary rows `before` into those `after`, structs or null.
 
     A row has its `change_type`, the new values (the old ones for a delete), and in `stored_timestamp` the time
     under which it is filed now, since an update can move it to another day.
     """
     before, after = F.col("before"), F.col("after")
-    pairs = old.select(F.struct(*old.columns).alias("before")).join(
-        new.select(F.struct(*old.columns).alias("after")),
-        [before[key].eqNullSafe(after[key]) for key in SUMMARY_KEY],
-        "full",
-    )
     revenue = "session_revenue"
     same_revenue = before[revenue].eqNullSafe(after[revenue]) | (
         F.abs(before[revenue] - after[revenue]) <= REVENUE_TOLERANCE
     )
     change = (
-        F.when(before.isNull(), "insert")
+        F.when(before.isNull() & after.isNull(), None)
+        .when(before.isNull(), "insert")
         .when(after.isNull(), "delete")
         .when(same_revenue & (before.dropFields(revenue) == after.dropFields(revenue)), None)
         .otherwise("update")
@@ -66,11 +62,22 @@ def relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumns({name: new[name] for name in SESSION_LABELS}).drop("new_labels")
 
 
-def corrections(stored: DataFrame, changed: DataFrame, groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """`summary_changes` of stored rows, given the keys that `changed`, their `groups` and their sessions' `labels`."""
-    outdated, rebuilt = lookup(stored, changed, SUMMARY_KEY, "semi"), lookup(metric_rows(groups), labels, [SESSION])
-    others = lookup(relabelled(stored, labels), changed, SUMMARY_KEY, "anti")
-    return summary_changes(outdated, rebuilt).union(others.select(F.lit("update"), *stored.columns, "event_timestamp"))
+def corrections(
+    stored: DataFrame, changed: DataFrame, parts: DataFrame, labels: DataFrame, flags: Sequence[str] = ()
+) -> DataFrame:
+    """`summary_changes` of stored rows, given the keys that `changed`, all their `parts` and their sessions' `labels`.
+
+    A key meets its parts and its stored row in one aggregate, so no task has to hold the whole list of keys.
+    """
+    outdated = candidates(stored, changed).select(*SUMMARY_KEY, F.struct(*stored.columns).alias("before"))
+    facts = candidates(parts, changed).unionByName(outdated, allowMissingColumns=True)
+    facts = facts.unionByName(changed.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+    further = (F.max(name).alias(name) for name in (*flags, "before", "changed"))
+    groups = facts.groupBy(*SUMMARY_KEY).agg(*group_values(), *further).where("changed")
+    after = F.when(is_metric_group(), F.struct(*stored.columns))
+    pairs = as_metrics(lookup(groups, labels, [SESSION], "left")).select("before", after.alias("after"))
+    others = lookup(relabelled(stored, labels), changed.hint("merge"), SUMMARY_KEY, "anti")
+    return summary_changes(pairs).union(others.select(F.lit("update"), *stored.columns, "event_timestamp"))
 
 
 def rewrite_changed_days(summary: VersionedTable, changes: DataFrame, **marks) -> None:
@@ -101,5 +108,4 @@ def correct_groups(summary: VersionedTable, changed: DataFrame, parts: DataFrame
     parts, stored = parts.where(nearby), summary.read().where(nearby)
     sessions = lookup(parts, changed.select(SESSION).distinct(), [SESSION], "semi")
     labels = materialize(merge_groups(sessions).groupBy(SESSION).agg(*session_label_values()))
-    groups = merge_groups(lookup(parts, changed, SUMMARY_KEY, "semi"))
-    rewrite_changed_days(summary, materialize(corrections(stored, changed, groups, labels)))
+    rewrite_changed_days(summary, materialize(corrections(stored, changed, parts, labels)))

@@ -17,12 +17,13 @@ from pagetempo.operators.percentiles import percentiles
 from pagetempo.operators.shards import MAX_LISTED_SHARDS, on_shards_of, prefer_shards
 from pagetempo.operators.sieves import SIEVE_WORDS
 from pagetempo.operators.summary import kept_reports, summarize, summarize_reports
+from pagetempo.operators.upserts import corrections
 from pagetempo.operators.validation import strict_reports, valid_reports
 from pagetempo.plans.dashboards.distributions import metric_histogram
 from pagetempo.plans.extracts.ingest import write_without_copies
 from pagetempo.plans.summary.erasure import summary_visitor_erasure
 from pagetempo.plans.summary.merge import IncrementalSummary
-from pagetempo.schema import EVENT_SCHEMA
+from pagetempo.schema import EVENT_SCHEMA, SESSION, SESSION_LABELS, SUMMARY_KEY
 from pagetempo.site_data import SiteData
 from pagetempo.sources.export import read_shards
 from pagetempo.sources.layouts import table_by_shard
@@ -247,3 +248,20 @@ def test_erasing_from_the_parts_shuffles_less_than_the_summary_holds(spark, vari
     written.clear()
     assert stored.erase(site.erasure_requests())
     assert shuffled_by(*written) < one_shuffle_of(stored.summary.read())
+
+
+@pytest.mark.parametrize("words", [SIEVE_WORDS, 1])
+def test_a_correction_neither_broadcasts_its_keys_nor_shuffles_all_rows(spark, varied_site, monkeypatch, settings, words):
+    reports = kept_reports(SiteData(spark, varied_site).daily_events())
+    monkeypatch.setattr("pagetempo.operators.sieves.SIEVE_WORDS", words)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    stored = materialize(summarize_reports(reports))
+    some = materialize(stored.where(F.col(SESSION).isin(0, 199)))
+    raised = reports.withColumn("metric_value", F.lit(2.0))
+    changes = corrections(stored, some.select(*SUMMARY_KEY), raised, some.select(SESSION, *SESSION_LABELS).distinct())
+    found = tuples(changes, SESSION, "change_type", "metric_value")
+    assert found == [(0, "update", 2.0)] * 10 + [(199, "update", 2.0)] * 10
+    plan = final_plan(changes)
+    assert not re.search(r"BroadcastHashJoin.*_lookup_metric_id", plan.toString())
+    # A sieve of one word is full and lets many other rows through, which must not change the result.
+    assert (shuffled_by(plan) < 0.2 * one_shuffle_of(stored)) == (words > 1)
