@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetempo.operators.erased import ErasedVisitors
 from pagetempo.operators.shards import latest_deliveries, prefer_shards
-from pagetempo.operators.summary import kept_reports, summarize_reports
+from pagetempo.operators.summary import kept_reports, store_summary
 from pagetempo.operators.validation import strict_reports
 from pagetempo.site_data import SiteData
 from pagetempo.sources.export import read_shards
@@ -20,7 +20,7 @@ from pagetempo.sources.scratch import scratch_path
 def publish_reports(reports: DataFrame, target: str) -> DataFrame:
     """Replace the table at `target` with the summary of these `kept_reports`, and return it as stored."""
     table = summary_table(reports.sparkSession, target)
-    table.replace(summarize_reports(ErasedVisitors(table).leave_out(reports)))
+    store_summary(table, ErasedVisitors(table).leave_out(reports))
     return table.read()
 
 

@@ -23,6 +23,7 @@ from pagetempo.plans.dashboards.distributions import metric_histogram
 from pagetempo.plans.extracts.ingest import write_without_copies
 from pagetempo.plans.summary.erasure import summary_visitor_erasure
 from pagetempo.plans.summary.merge import IncrementalSummary
+from pagetempo.plans.summary.rebuild import publish_summary
 from pagetempo.schema import EVENT_SCHEMA, SESSION, SESSION_LABELS, SUMMARY_KEY
 from pagetempo.site_data import SiteData
 from pagetempo.sources.export import read_shards
@@ -30,7 +31,7 @@ from pagetempo.sources.layouts import table_by_shard
 from pagetempo.sources.scratch import materialize
 from pagetempo.streaming.handover import SummaryHandover
 from tests.builders import event, frame, write_file, write_site
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 
 ROWS, PARTITIONS = 90_000, 32
 # The JVM only interprets methods of more bytes than this, which is over ten times slower.
@@ -265,3 +266,15 @@ def test_a_correction_neither_broadcasts_its_keys_nor_shuffles_all_rows(spark, v
     assert not re.search(r"BroadcastHashJoin.*_lookup_metric_id", plan.toString())
     # A sieve of one word is full and lets many other rows through, which must not change the result.
     assert (shuffled_by(plan) < 0.2 * one_shuffle_of(stored)) == (words > 1)
+
+
+def test_a_rebuild_shuffles_twice_and_spreads_a_large_day(spark, tmp_path, monkeypatch, settings, written):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr("pagetempo.operators.joins.ROWS_PER_FILE", 1500)
+    rows = [event("first_visit"), *(event("LCP", 1, str(number), at=number) for number in range(5000))]
+    events = read_shards(spark, write_file(tmp_path / "export", rows))
+    stored = publish_summary(events, f"{tmp_path}/summary")
+    sizes = distinct_shuffles(*written)
+    assert sum(size > 0.1 * max(sizes) for size in sizes) == 2
+    assert len(stored.inputFiles()) > 1
+    assert_same_rows(stored, summarize(events))
