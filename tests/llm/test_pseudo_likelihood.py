@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -10,9 +11,11 @@ import pytest
 
 from pagetempo.llm.arrays import TextBlock
 from pagetempo.llm.pseudo_likelihood import (
+    HIDDEN_SIZE,
     LONG_TOKEN,
     Vocabulary,
     WindowNetwork,
+    _token_counts,
     count_vocabulary,
     fit_window_network,
     with_pseudo_likelihood,
@@ -50,6 +53,15 @@ def test_vocabulary_counts_every_token(spark):
     assert {divmod(pair, 256): count for pair, count in enumerate(vocabulary.rare_pairs) if count} == pairs
 
 
+@pytest.mark.parametrize("counts_per_merge", [1, 100, 10**6])
+def test_counts_do_not_depend_on_how_a_task_merges_its_blocks(monkeypatch, counts_per_merge):
+    texts = [None, " ", *map(prose, range(20)), ""]
+    monkeypatch.setattr("pagetempo.llm.pseudo_likelihood.COUNTS_PER_MERGE", counts_per_merge)
+    merged = _token_counts(TextBlock.of(pa.array([text], pa.string())) for text in texts)
+    totals = sum((Counter(dict(zip(tokens.to_pylist(), counts))) for tokens, counts in merged), Counter())
+    assert totals == Counter(token for text in texts for token in plain_tokens(text))
+
+
 def test_the_vocabulary_grows_with_the_corpus(spark):
     for size in (3000, 9000):
         words = [f"word{number}" for number in range(size)]
@@ -57,6 +69,63 @@ def test_the_vocabulary_grows_with_the_corpus(spark):
         assert len(trained.vocabulary.tokens) == size
 
 
+def made_up_vocabulary(size: int) -> Vocabulary:
+    words = pa.array([b"word%d" % number for number in range(size)], pa.large_binary())
+    return Vocabulary(words, np.ones(LONG_TOKEN + 1 + size), np.random.default_rng(0).integers(0, 50, 2**16))
+
+
+@pytest.mark.parametrize("size", [0, 1, 20000])
+def test_tokens_get_the_ids_that_a_dictionary_gives(size):
+    vocabulary = made_up_vocabulary(size)
+    known = {token: number for number, token in enumerate(vocabulary.tokens.to_pylist(), LONG_TOKEN + 1)}
+    tokens = [b"word%d" % number for number in range(30000)] + [b"word0", b"word0\0", b"\xff" * 70000, b"word1"]
+    ids = vocabulary.ids(pa.array(tokens, pa.large_binary()))
+    assert ids.tolist() == [known.get(token, min(len(token), LONG_TOKEN)) for token in tokens]
+
+
+def test_looking_up_tokens_does_not_go_through_the_whole_vocabulary():
+    def working_memory(vocabulary: Vocabulary) -> int:
+        vocabulary.ids(tokens)
+        tracemalloc.start()
+        try:
+            vocabulary.ids(tokens)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    tokens = pa.array([b"word%d" % number for number in range(100)], pa.large_binary())
+    assert working_memory(made_up_vocabulary(200000)) < 2 * working_memory(made_up_vocabulary(200))
+
+
+def test_a_long_rare_token_takes_no_more_powers_than_a_short_one(monkeypatch):
+    network, exp2, sizes = WindowNetwork(made_up_vocabulary(10), 2, 0), np.exp2, []
+
+    def counting(values: np.ndarray, **options) -> np.ndarray:
+        sizes.append(values.size)
+        return exp2(values, **options)
+
+    def powers(text: str) -> int:
+        sizes.clear()
+        network.score(TextBlock.of(pa.array([text])))
+        return sum(sizes)
+
+    monkeypatch.setattr(np, "exp2", counting)
+    assert 0 < powers("abcdefghijklmnopqrstuvwxyz") <= powers("ab")
+
+
+def test_rare_tokens_score_as_one_plain_softmax_for_each_byte():
+    vocabulary, logits = made_up_vocabulary(10), np.random.default_rng(1).normal(0, 2, 256)
+    network, tokens = WindowNetwork(vocabulary, 1, 0), [b"x", b"banana", "größer".encode(), b"abc" * 50]
+    # The last weights are those of the bytes, and each byte's last weight is its bias.
+    network.weights[-256 * HIDDEN_SIZE :].reshape(256, HIDDEN_SIZE)[:, -1] = logits
+    odds = np.exp(vocabulary.pair_scores).reshape(256, 256) * 2**logits
+    plain = np.log(odds / odds.sum(axis=1, keepdims=True))
+    ids, rare = vocabulary.encode(pa.array(tokens, pa.large_binary()))
+    scores = network.predict(*network.lay_out(ids, np.array([0, len(ids)])), rare=rare)
+    spellings = [sum(plain[pair] for pair in pairwise(b" " + token)) for token in tokens]
+    assert scores + math.log(len(vocabulary.counts)) == pytest.approx(spellings, 1e-5)
+
+
 def test_unseen_words_are_predicted_from_their_neighbours_and_predict_them(spark):
     # Two made-up dialects, whose words are all equally long and hardly ever repeat.
     draw, letters = random.Random(0), {"north": "abcdef", "south": "uvwxyz"}
